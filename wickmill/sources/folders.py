@@ -1,0 +1,82 @@
+"""Folders on any file system that Spark can reach, through the session's Hadoop configuration."""
+
+import uuid
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
+
+
+class Folder:
+    """A location that may or may not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    @cached_property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def children(self) -> list["Folder"]:
+        """The folders directly inside, by name; none if this one is missing."""
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return [self / name for name in sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())]
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def mark(self, marker: str) -> None:
+        """Leave an empty file as evidence that a step has finished."""
+        self._file_system.createNewFile((self / marker)._hadoop_path)
+
+    def is_marked(self, marker: str) -> bool:
+        return (self / marker).exists()
+
+    def new_child(self, prefix: str) -> "OwnedFolder":
+        """A folder inside this one, under a name that nothing else has."""
+        return OwnedFolder(self, prefix)
+
+    def read_parquet(self, schema: str) -> DataFrame:
+        """The table here. A missing table is empty; any other failure to read it is raised."""
+        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else empty_frame(self.spark, schema)
+
+
+class OwnedFolder(Folder):
+    """A uniquely named folder made by this process: the only kind that the library removes or rearranges."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}_{uuid.uuid4().hex}")
+
+    def remove(self, part: str | None = None) -> None:
+        """Remove the folder, or only the named part of it."""
+        self._file_system.delete((self / part if part else self)._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self.create()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename something within the folder."""
+        if not self._file_system.rename((self / source)._hadoop_path, (self / target)._hadoop_path):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")

@@ -1,0 +1,45 @@
+"""Scratch space in the cluster's shared checkpoint folder, where results outlive the loss of an executor."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wickmill.sources.folders import Folder, OwnedFolder
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
+    """A new, empty folder that lasts until the application ends."""
+    folder = Folder(spark, _shared_root(spark)).new_child(f"wickmill_{purpose}")
+    folder.remove_at_exit()
+    return folder
+
+
+def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write rows as a new Parquet table and return them read back. An existing table is an error."""
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, for results that are costly and read several times."""
+    return write_table(rows, scratch_folder(rows.sparkSession, "rows") / "table")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors within the block. Lineage stays, so lost partitions are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
