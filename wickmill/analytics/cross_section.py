@@ -100,7 +100,7 @@ def top_turnover(hourly: DataFrame, places: int = 10) -> DataFrame:
         "place",
         "symbol",
         "amount",
-        per_positive(F.col("amount"), F.col("market_amount")).alias("amount_share"),
+        per_positive("amount", "market_amount").alias("amount_share"),
         (~F.array_contains(F.collect_list("symbol").over(day_before), F.col("symbol"))).alias("is_new"),
     )
 

@@ -25,7 +25,7 @@ def high_low_spread(minutes: DataFrame) -> DataFrame:
         .where(F.isnotnull("previous_hi"))
     )
     apart = log_ratio("hi", "lo") ** 2 + log_ratio("previous_hi", "previous_lo") ** 2
-    together = log_ratio(F.greatest("hi", "previous_hi"), F.least("lo", "previous_lo"))
+    together = log_ratio("greatest(hi, previous_hi)", "least(lo, previous_lo)")
     k = 3 - 2 * math.sqrt(2)
     return (
         pairs.withColumn("alpha", F.sqrt(apart) * ((math.sqrt(2) - 1) / k) - together / math.sqrt(k))
@@ -55,15 +55,14 @@ def direction_entropy(minutes: DataFrame) -> DataFrame:
 
 def order_flow(bars: DataFrame) -> DataFrame:
     """Per bar: volume-weighted prices by side, taker imbalance, trade size and the day's net buying so far."""
-    volume, amount, bought, spent = map(F.col, ("volume", "amount", "buy_volume", "buy_amount"))
     day_so_far = Window.partitionBy(bucket_start("timestamp", DAY), *SERIES).orderBy("timestamp")
     return bars.select(
         *SERIES_TIME,
-        per_positive(amount, volume).alias("vwap"),
-        per_positive(spent, bought).alias("buy_vwap"),
-        per_positive(amount - spent, volume - bought).alias("sell_vwap"),
-        per_positive(2 * bought - volume, volume).alias("imbalance"),
-        per_positive(amount, F.col("trades")).alias("trade_amount"),
+        per_positive("amount", "volume").alias("vwap"),
+        per_positive("buy_amount", "buy_volume").alias("buy_vwap"),
+        per_positive("amount - buy_amount", "volume - buy_volume").alias("sell_vwap"),
+        per_positive("2 * buy_volume - volume", "volume").alias("imbalance"),
+        per_positive("amount", "trades").alias("trade_amount"),
         F.sum(net_buying()).over(day_so_far).alias("day_net_buying"),
     )
 
@@ -105,17 +104,17 @@ def price_impact(bars: DataFrame, min_bars: int = 12) -> DataFrame:
 
 def intraday_profile(hourly: DataFrame) -> DataFrame:
     """Turnover and range by UTC hour of day. The median is over one value per day, the window over 24 rows."""
-    whole_day = F.sum("mean_amount").over(Window.partitionBy(*SERIES))
     return (
         hourly.groupBy(*SERIES, (F.pmod("timestamp", DAY) / HOUR).cast("int").alias("hour_of_day"))
         .agg(
             F.count("*").alias("bars"),
             F.avg("amount").alias("mean_amount"),
             F.median("amount").alias("median_amount"),
-            F.avg("ln_hi_lo_mean").alias("log_range"),
+            F.avg("ln_hi_lo_mean").alias("mean_log_range"),
         )
-        .withColumns({"amount_share": per_positive(F.col("mean_amount"), whole_day), "mean_log_range": F.col("log_range")})
-        .drop("log_range")
+        .withColumn("day_amount", F.sum("mean_amount").over(Window.partitionBy(*SERIES)))
+        .withColumn("amount_share", per_positive("mean_amount", "day_amount"))
+        .select(*SERIES, "hour_of_day", "bars", "mean_amount", "median_amount", "amount_share", "mean_log_range")
     )
 
 
@@ -132,7 +131,7 @@ def spot_perp_basis(bars: DataFrame, step: int = FIVE_MINUTES) -> DataFrame:
         .where(F.isnotnull("perp_cl") & F.isnotnull("spot_cl"))
         .withColumn("basis_bps", BASIS_POINTS * (F.col("perp_cl") - F.col("spot_cl")) / F.col("spot_cl"))
     )
-    perp_share = per_positive(F.col("perp_amount"), F.col("perp_amount") + F.col("spot_amount"))
+    perp_share = per_positive("perp_amount", "perp_amount + spot_amount")
     return with_nearby(paired, ["symbol"], step, basis_8h_bps=trailing(F.avg("basis_bps"), 8 * HOUR)).select(
         "symbol", "timestamp", "perp_cl", "spot_cl", "basis_bps", "basis_8h_bps", perp_share.alias("perp_amount_share")
     )

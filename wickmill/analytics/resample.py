@@ -21,7 +21,7 @@ def daily(hourly: DataFrame) -> DataFrame:
     return (
         hourly.groupBy(*SERIES, utc_date("timestamp").alias("bar_date"))
         .agg(F.count("*").alias("hours"), *_combined(*PRICES, *FLOWS), F.avg("twap").alias("twap"))
-        .withColumn("vwap", per_positive(F.col("amount"), F.col("volume")))
+        .withColumn("vwap", per_positive("amount", "volume"))
     )
 
 
@@ -68,5 +68,5 @@ def with_hourly_context(five_minute: DataFrame, hourly: DataFrame) -> DataFrame:
         fold_before(timeline, SERIES, time_block(FIVE_MINUTES), ["timestamp", "is_bar"], context=greatest("hour"))
         .where("is_bar")
         .select(*SERIES_TIME, "cl", "context.*")
-        .withColumn("z_score", per_positive(F.col("cl") - F.col("hour_twap"), F.col("hour_cl_std")))
+        .withColumn("z_score", per_positive("cl - hour_twap", "hour_cl_std"))
     )

@@ -45,7 +45,7 @@ def trailing_day(hourly: DataFrame) -> DataFrame:
         "hi_24h",
         "lo_24h",
         "amount_24h",
-        per_positive(F.col("bought_24h"), F.col("amount_24h")).alias("buy_share"),
+        per_positive("bought_24h", "amount_24h").alias("buy_share"),
     )
 
 

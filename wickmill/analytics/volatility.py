@@ -36,7 +36,7 @@ def realized(minutes: DataFrame, steps: Sequence[int] = (MINUTE, FIVE_MINUTES, H
     closes = (
         minutes.where(F.col("cl") > 0)
         .withColumn("step_seconds", F.explode(F.lit(list(steps)).cast("array<long>")))
-        .groupBy(*sampling, bucket_start("timestamp", F.col("step_seconds")).alias("bucket"))
+        .groupBy(*sampling, bucket_start("timestamp", "step_seconds").alias("bucket"))
         .agg(F.max_by("cl", "timestamp").alias("cl"))
         .withColumn("slot", F.expr("bucket div step_seconds"))
     )

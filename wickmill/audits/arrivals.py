@@ -1,38 +1,33 @@
 """Checks of a decoded arrival log: what came late, out of order or not at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.epochs import bucket_start, floor_div
-from wickmill.functions.numeric import any_of
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_before, greatest, time_block, with_quantile_block, with_steps
 from wickmill.operators.revisions import clean_arrivals, with_lateness
 from wickmill.schemas import ARRIVAL_ORDER, HOUR, MINUTE, SERIES, SERIES_TIME
+from wickmill.sources.scratch import materialize
 
 
 def late_arrivals(arrivals: DataFrame) -> DataFrame:
     """The rows that the lateness rule drops, how late each was, and whether no row of its minute was on time."""
     rows = arrivals.select(*ARRIVAL_ORDER, *SERIES_TIME)
-    blocked = with_quantile_block(rows, "seq", "arrival_block")
-    calls = blocked.groupBy(*SERIES, "arrival_block", "seq").agg(F.max("timestamp").alias("reached"))
-    calls = fold_before(calls, SERIES, F.col("arrival_block"), ["seq"], newest_timestamp=greatest("reached"))
-    late = (
-        lookup(rows, calls.drop("arrival_block", "reached"), [*SERIES, "seq"])
-        .where(F.col("newest_timestamp") > F.col("timestamp"))
-        .distinct()
-    )
-    # Once an arrival of a minute is late, all later ones are; so the minute is lost if its first one is.
-    first_arrivals = rows.groupBy(*SERIES_TIME).agg(F.min("seq").alias("first_seq"))
+    blocked = with_quantile_block(rows, "seq", "arrival_block").distinct()
+    # Taken in time order, the rows of one call cannot make each other late.
+    order = ["seq", "timestamp", "pos"]
+    judged = fold_before(blocked, SERIES, F.col("arrival_block"), order, newest_timestamp=greatest("timestamp"))
+    late = materialize(judged.where("newest_timestamp > timestamp"))
+    # Once an arrival of a minute is late, all later ones are; only an earlier one can have saved the minute.
     first_late = late.groupBy(*SERIES_TIME).agg(F.min("seq").alias("first_late_seq"))
-    verdicts = first_late.join(first_arrivals, list(SERIES_TIME))
-    return lookup(late, verdicts, SERIES_TIME).select(
-        *ARRIVAL_ORDER,
-        *SERIES_TIME,
-        "newest_timestamp",
-        (F.col("newest_timestamp") - F.col("timestamp")).alias("late_seconds"),
-        (F.col("first_late_seq") == F.col("first_seq")).alias("minute_lost"),
+    verdicts = (
+        lookup(rows, first_late, SERIES_TIME)
+        .groupBy(*SERIES_TIME)
+        .agg(F.bool_and(F.col("seq") >= F.col("first_late_seq")).alias("minute_lost"))
     )
+    late_seconds = (F.col("newest_timestamp") - F.col("timestamp")).alias("late_seconds")
+    return lookup(late, verdicts, SERIES_TIME).select(*rows.columns, "newest_timestamp", late_seconds, "minute_lost")
 
 
 def late_rule_impact(arrivals: DataFrame) -> DataFrame:
@@ -55,28 +50,49 @@ def late_rule_impact(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def _regressed(revision: str) -> Column:
+    """Whether the named revision takes a running total back from the one ``before``."""
+    shrank = " OR ".join(f"{revision}.{name} < before.{name}" for name in ("volume", "trades", "hi"))
+    return F.expr(f"{shrank} OR {revision}.lo > before.lo")
+
+
 def revision_regressions(arrivals: DataFrame) -> DataFrame:
-    """Minutes whose running totals went backwards between revisions: a stale message overwrote a newer one."""
-    rising, falling = ["volume", "trades", "hi"], ["lo"]
-    revisions = with_quantile_block(clean_arrivals(arrivals, rising + falling), "seq", "arrival_block").distinct()
-    previous = greatest(F.struct(*ARRIVAL_ORDER, *rising, *falling))
-    regressed = any_of(
-        [
-            *(F.col(name) < F.col(f"previous.{name}") for name in rising),
-            *(F.col(name) > F.col(f"previous.{name}") for name in falling),
-        ]
-    )
-    return (
-        fold_before(revisions, SERIES_TIME[::-1], F.col("arrival_block"), ARRIVAL_ORDER, previous=previous)
-        .groupBy(*SERIES_TIME)
+    """Minutes whose running totals went backwards between revisions: a stale message overwrote a newer one.
+
+    A minute's revisions are compared within blocks of arrivals, and then across the seams of those blocks.
+    """
+    totals = ["volume", "trades", "hi", "lo"]
+    minute = SERIES_TIME[::-1]
+    in_block = Window.partitionBy(*minute, "arrival_block").orderBy(*ARRIVAL_ORDER)
+    blocks = (
+        with_quantile_block(clean_arrivals(arrivals, totals), "seq", "arrival_block")
+        .distinct()
+        .withColumn("revision", F.struct(*ARRIVAL_ORDER, *totals))
+        .withColumn("before", F.lag("revision").over(in_block))
+        .withColumn("regressed_at", F.when(_regressed("revision"), F.col("seq")))
+        .groupBy(*minute, "arrival_block")
         .agg(
             F.count("*").alias("arrivals"),
-            F.count_if(regressed).alias("regressions"),
-            F.min(F.when(regressed, F.col("seq"))).alias("first_regression_seq"),
-            F.max_by("volume", F.struct(*ARRIVAL_ORDER)).alias("final_volume"),
+            F.count("regressed_at").alias("regressions"),
+            F.min("regressed_at").alias("regressed_at"),
             F.max("volume").alias("peak_volume"),
+            F.min("revision").alias("first"),
+            F.max("revision").alias("last"),
+        )
+    )
+    return (
+        blocks.withColumn("before", F.lag("last").over(Window.partitionBy(*minute).orderBy("arrival_block")))
+        .withColumn("seam_regressed_at", F.when(_regressed("first"), F.col("first.seq")))
+        .groupBy(*minute)
+        .agg(
+            F.sum("arrivals").alias("arrivals"),
+            (F.sum("regressions") + F.count("seam_regressed_at")).alias("regressions"),
+            F.min(F.least("regressed_at", "seam_regressed_at")).alias("first_regression_seq"),
+            F.max("last")["volume"].alias("final_volume"),
+            F.max("peak_volume").alias("peak_volume"),
         )
         .where(F.col("regressions") > 0)
+        .select(*SERIES_TIME, "arrivals", "regressions", "first_regression_seq", "final_volume", "peak_volume")
     )
 
 
@@ -120,7 +136,7 @@ def market_outages(arrivals: DataFrame) -> DataFrame:
         .withColumn("timestamp", F.explode(F.array("before", "after")))
     )
     symbols = (
-        lookup(present, edges, ["market", "timestamp"])
+        lookup(present, materialize(edges), ["market", "timestamp"])
         .groupBy(*SERIES, "before", "after")
         .agg(
             (F.min("timestamp") == F.col("before")).alias("seen_before"),
@@ -131,7 +147,7 @@ def market_outages(arrivals: DataFrame) -> DataFrame:
         "market",
         (F.col("before") + MINUTE).alias("outage_start"),
         (F.col("after") - MINUTE).alias("outage_end"),
-        (floor_div(F.col("after") - F.col("before"), MINUTE) - 1).alias("minutes"),
+        (floor_div("after - before", MINUTE) - 1).alias("minutes"),
     ).agg(
         F.count_if("seen_before").alias("symbols_before"),
         F.count_if(F.col("seen_before") & F.col("seen_after")).alias("symbols_returned"),

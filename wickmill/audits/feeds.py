@@ -17,7 +17,7 @@ def run_intake(parsed: DataFrame) -> DataFrame:
     kinds = materialize(parsed.select("origin", "run_id", "seq", "kind"))
     before_stop = F.isnull("stop_seq") | (F.col("seq") < F.col("stop_seq"))
     return (
-        lookup(kinds, run_stops(kinds), ["run_id"], "left")
+        lookup(kinds, materialize(run_stops(kinds)), ["run_id"], "left")
         .groupBy("run_id", "stop_seq", "stop_kind")
         .agg(
             F.count_if(before_stop & (F.col("kind") == "bar")).alias("bars_taken"),

@@ -36,7 +36,7 @@ def distinct_coverage(arrivals: DataFrame) -> DataFrame:
     )
     return (
         hours.withColumn("period_seconds", F.explode(F.lit([HOUR, DAY]).cast("array<long>")))
-        .groupBy("market", "period_seconds", bucket_start("hour", F.col("period_seconds")).alias("period_start"))
+        .groupBy("market", "period_seconds", bucket_start("hour", "period_seconds").alias("period_start"))
         .agg(
             F.sum("arrivals").alias("arrivals"),
             *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct),

@@ -1,4 +1,7 @@
-"""Epoch arithmetic on longs: exact, right before 1970, and independent of the session's time zone."""
+"""Epoch arithmetic on longs: exact, right before 1970, and independent of the session's time zone.
+
+Arguments are column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,22 +9,16 @@ from pyspark.sql import functions as F
 from wickmill.schemas import DAY
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def floor_div(value: Column | str, divisor: int) -> Column:
+def floor_div(value: str, divisor: str | int) -> Column:
     """Integer division towards minus infinity by a positive divisor."""
-    value = _column(value)
-    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+    return F.expr(f"({value}) div {divisor} - bigint(({value}) % {divisor} < 0)")
 
 
-def bucket_start(timestamp: Column | str, seconds: Column | int) -> Column:
+def bucket_start(timestamp: str, seconds: str | int) -> Column:
     """The start of the epoch-aligned bucket that holds the timestamp."""
-    timestamp = _column(timestamp)
-    return timestamp - F.pmod(timestamp, seconds)
+    return F.expr(f"{timestamp} - pmod({timestamp}, {seconds})")
 
 
-def utc_date(timestamp: Column | str) -> Column:
+def utc_date(timestamp: str) -> Column:
     """The UTC date of a time in epoch seconds."""
-    return F.date_from_unix_date(floor_div(timestamp, DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(timestamp, DAY))

@@ -1,4 +1,4 @@
-"""Arithmetic that gives null instead of NaN, infinity or an error."""
+"""Arithmetic that gives null instead of NaN, infinity or an error. Text arguments are column names or SQL."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 RELATIVE_TOLERANCE = 1e-9
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> Column:
     """The value, or null if it is NaN or infinite; zero times either of those is NaN."""
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    return F.expr(f"nanvl({value} + 0D * ({value}), NULL)")
 
 
 def all_finite(names: Iterable[str]) -> Column:
@@ -21,17 +21,17 @@ def all_finite(names: Iterable[str]) -> Column:
     return F.expr(f"coalesce({checks}, false)")
 
 
-def per_positive(amount: Column, divisor: Column) -> Column:
+def per_positive(amount: str, divisor: str) -> Column:
     """``amount / divisor``, or null unless the divisor is positive."""
-    return F.when(divisor > 0, F.try_divide(amount, divisor))
+    return F.expr(f"if({divisor} > 0, try_divide({amount}, {divisor}), NULL)")
 
 
-def log_ratio(above: Column | str, below: Column | str) -> Column:
+def log_ratio(above: str, below: str) -> Column:
     """``ln(above / below)``, or null unless that is finite."""
-    return F.ln(finite(F.try_divide(above, below)))
+    return F.ln(finite(f"try_divide({above}, {below})"))
 
 
-def pearson(x: Column | str, y: Column | str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """Aggregate: the correlation, or null for a constant side, on which ``corr`` raises in ANSI mode."""
     return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
 

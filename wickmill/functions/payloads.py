@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickmill.functions.naming import QUOTE_ASSET
-from wickmill.functions.numeric import any_of
 from wickmill.schemas import MINUTE_MEASURES
 
 # The twelve fields of a bar in the order of a history row, each with its key in a live message.
@@ -33,100 +32,91 @@ WIRE_FIELDS = {
 BAR_EVENT = "kline"
 ERROR_EVENT = "error"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A JSON number too large for a double reaches us as the word Infinity inside quotation marks.
 _MEASURE = r'(?:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|"-?Infinity")'
-_OPENS_WITH_INTEGER = r"\A\s*+\[\s*+-?[0-9]++\s*+,"
 
+# Whether each of the nine ``texts`` is null, a decimal number or NaN; one pattern match checks them all.
+_ALL_NUMERIC = rf"array_join(texts, ' ', 'NaN') RLIKE r'\A{' '.join([_MEASURE] * len(MINUTE_MEASURES))}\z'"
 
-def _parse_whole(payload: Column, schema: str) -> Column:
-    """An array holding the parsed payload, or null unless the text is exactly one JSON value.
 
-    ``from_json`` ignores whatever follows the first value. Inside an object that goes on to a closing
-    field, such a tail becomes a syntax error or keeps the parser from reaching that field.
-    """
-    wrapped = F.concat(F.lit('{"values":['), payload, F.lit('],"parsed_to_end":true}'))
-    return F.from_json(wrapped, f"values array<{schema}>, parsed_to_end boolean", _STRICT_JSON)
-
-
-def only_value(parsed: Column) -> Column:
-    """The value inside the result of ``parse_row`` or ``parse_message``, null if there is not exactly one."""
-    return F.when(parsed["parsed_to_end"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` bound to ``value``, which is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def parse_row(payload: Column) -> Column:
-    """Parse a history payload into its elements as text; unwrap with ``only_value``."""
-    return _parse_whole(payload, "array<string>")
+def _parse_whole(schema: str, renamed: str) -> str:
+    """SQL for the parsed ``payload`` with its fields renamed; null unless the text is exactly one JSON value.
 
-
-def parse_message(payload: Column) -> Column:
-    """Parse a live payload into ``data(event, sent_ms, symbol, bar)``; unwrap with ``only_value``.
-
-    Wire keys differ only in case (``t`` and ``T``), which column names may not, so a cast renames them.
+    ``from_json`` ignores whatever follows the first value. Inside an object that goes on to a closing
+    entry, such a tail becomes a syntax error, adds an entry, or keeps the parser from reaching the last.
     """
-
-    def envelope(event: str, sent: str, symbol: str, bar: str, fields: Iterable[str], final: str) -> str:
-        open_time, *others = fields
-        texts = ", ".join(f"{name}: string" for name in others)
-        return (
-            f"struct<data: struct<{event}: string, {sent}: long, {symbol}: string, "
-            f"{bar}: struct<{open_time}: long, {texts}, {final}: boolean>>>"
-        )
-
-    on_the_wire = envelope("e", "E", "s", "k", WIRE_FIELDS.values(), "x")
-    renamed = envelope("event", "sent_ms", "symbol", "bar", WIRE_FIELDS, "is_final")
-    return _parse_whole(payload, on_the_wire).cast(f"struct<values: array<{renamed}>, parsed_to_end: boolean>")
-
-
-def row_measures(elements: Column) -> Column:
-    """The texts of a history row's nine measures."""
-    return F.array(*(F.get(elements, list(WIRE_FIELDS).index(name)) for name in MINUTE_MEASURES))
-
-
-def message_measures(data: Column) -> Column:
-    """The texts of a live bar's nine measures."""
-    bar = data["bar"]
-    return F.array(*(bar[name] for name in MINUTE_MEASURES))
+    wrapped = """concat('{"found":[', payload, '],"parsed_to_end":[]}')"""
+    is_whole = "cardinality(parsed) = 2 AND parsed.parsed_to_end IS NOT NULL AND array_size(parsed.found) = 1"
+    return _let(
+        "parsed",
+        f"from_json({wrapped}, 'map<string, array<{schema}>>', {_STRICT_JSON})",
+        f"if({is_whole}, CAST(parsed.found[0] AS {renamed}), NULL)",
+    )
 
 
-def _all_numeric(measures: Column) -> Column:
-    """True if each text is null, a decimal number or NaN; one pattern match checks them all."""
-    pattern = " ".join([_MEASURE] * len(MINUTE_MEASURES))
-    return F.array_join(measures, " ", "NaN").rlike(rf"\A{pattern}\z")
+def _as_columns(struct: str) -> Column:
+    """A generator of one row. Filters cannot be pushed through it, so none repeats the parsing."""
+    return F.expr(f"inline(array({struct}))")
 
 
-def _is_string(payload: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), path, "variant")).eqNullSafe("STRING")
+def decode_row() -> Column:
+    """The columns of a history ``payload``: its ``fault`` if unreadable, ``open_ms`` and the nine ``values``."""
+    texts = ", ".join(f"get(elements, {list(WIRE_FIELDS).index(name)})" for name in MINUTE_MEASURES)
+    open_ms = "try_cast(get(elements, 0) AS long)"
+    fault = rf"""CASE
+        WHEN payload IS NULL THEN 'the payload is null'
+        WHEN elements IS NULL THEN 'the payload is not a JSON array'
+        WHEN array_size(elements) != {len(WIRE_FIELDS)} THEN 'the array does not have {len(WIRE_FIELDS)} elements'
+        WHEN {open_ms} IS NULL OR NOT payload RLIKE r'\A\s*+\[\s*+-?[0-9]++\s*+,'
+            THEN 'the open time is not a 64-bit integer'
+        WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
+    result = f"named_struct('fault', {fault}, 'open_ms', {open_ms}, 'values', try_cast(texts AS array<double>))"
+    elements = _parse_whole("array<string>", "array<string>")
+    return _as_columns(_let("elements", elements, _let("texts", f"array({texts})", result)))
 
 
-def row_fault(payload: Column, elements: Column, measures: Column) -> Column:
-    """Why a history row is unreadable, or null if it can be read."""
-    integer_time = payload.rlike(_OPENS_WITH_INTEGER) & F.get(elements, 0).try_cast("long").isNotNull()
+def _envelope(event: str, sent: str, symbol: str, bar: str, fields: Iterable[str], final: str) -> str:
+    open_time, *others = fields
+    texts = ", ".join(f"{name}: string" for name in others)
     return (
-        F.when(payload.isNull(), "the payload is null")
-        .when(elements.isNull(), "the payload is not a JSON array")
-        .when(F.array_size(elements) != len(WIRE_FIELDS), f"the array does not have {len(WIRE_FIELDS)} elements")
-        .when(~integer_time, "the open time is not a 64-bit integer")
-        .when(~_all_numeric(measures), "a measure is not a number")
+        f"struct<data: struct<{event}: string, {sent}: long, {symbol}: string, "
+        f"{bar}: struct<{open_time}: long, {texts}, {final}: boolean>>>"
     )
 
 
-def message_fault(payload: Column, data: Column, measures: Column) -> Column:
-    """Why a live message is unreadable, or null if it is a sound bar, error or other event."""
-    event, symbol, bar = data["event"], data["symbol"], data["bar"]
-    keys = F.json_object_keys(F.get_json_object(payload, "$.data.k"))
-    has_null = any_of(bar[name].isNull() for name in WIRE_FIELDS)
-    lacks_key = has_null & (F.array_size(F.array_except(F.lit(list(WIRE_FIELDS.values())), keys)) > 0)
-    return (
-        F.when(payload.isNull(), "the payload is null")
-        .when(event.isNull(), "the payload is not a JSON object with an event type")
-        .when(event != BAR_EVENT, F.when(~_is_string(payload, "$.data.e"), "the event type is not a string"))
-        .when(
-            symbol.isNull() | ~(symbol.endswith(QUOTE_ASSET) | _is_string(payload, "$.data.s")),
-            "the symbol is not a string",
-        )
-        .when(bar["open_ms"].isNull(), "the open time is not a 64-bit integer")
-        .when(lacks_key, "the bar lacks one of its keys")
-        .when(~_all_numeric(measures), "a measure is not a number")
+def _is_string(key: str) -> str:
+    """SQL for whether a key of the message's data holds a JSON string."""
+    return f"schema_of_variant(from_json(payload, 'data struct<{key}: variant>').data.{key}) <=> 'STRING'"
+
+
+def decode_message() -> Column:
+    """The columns of ``decode_row`` for a live ``payload``, and its ``event``, ``symbol``, ``sent_ms`` and ``is_final``."""
+    texts = ", ".join(f"data.bar.{name}" for name in MINUTE_MEASURES)
+    has_null = " OR ".join(f"data.bar.{name} IS NULL" for name in WIRE_FIELDS)
+    keys = ", ".join(f"'{key}'" for key in WIRE_FIELDS.values())
+    absent_keys = f"array_except(array({keys}), json_object_keys(get_json_object(payload, '$.data.k')))"
+    fault = f"""CASE
+        WHEN payload IS NULL THEN 'the payload is null'
+        WHEN data.event IS NULL THEN 'the payload is not a JSON object with an event type'
+        WHEN data.event != '{BAR_EVENT}' THEN if({_is_string("e")}, NULL, 'the event type is not a string')
+        WHEN data.symbol IS NULL OR NOT (endswith(data.symbol, '{QUOTE_ASSET}') OR {_is_string("s")})
+            THEN 'the symbol is not a string'
+        WHEN data.bar.open_ms IS NULL THEN 'the open time is not a 64-bit integer'
+        WHEN ({has_null}) AND array_size({absent_keys}) > 0 THEN 'the bar lacks one of its keys'
+        WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
+    result = f"""named_struct(
+        'fault', {fault}, 'open_ms', data.bar.open_ms, 'values', try_cast(texts AS array<double>),
+        'event', data.event, 'symbol', data.symbol, 'sent_ms', data.sent_ms, 'is_final', data.bar.is_final)"""
+    # Wire keys differ only in case, as t and T do, which column names may not.
+    message = _parse_whole(
+        _envelope("e", "E", "s", "k", WIRE_FIELDS.values(), "x"),
+        _envelope("event", "sent_ms", "symbol", "bar", WIRE_FIELDS, "is_final"),
     )
+    return _as_columns(_let("data", f"{message}.data", _let("texts", f"array({texts})", result)))

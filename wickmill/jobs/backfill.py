@@ -16,8 +16,7 @@ from wickmill.sources.warehouse import Warehouse
 
 def set_aside(parsed: DataFrame, quarantine: Folder) -> DataFrame:
     """Add the rejects among parsed payloads to a quarantine table, once each, and return that table."""
-    known = quarantine.read_parquet(QUARANTINE_SCHEMA)
-    rejects = rejects_among(parsed).join(known, ["origin", *ARRIVAL_ORDER], "left_anti")
+    rejects = rejects_among(parsed).subtract(quarantine.read_parquet(QUARANTINE_SCHEMA))
     rejects.write.parquet(quarantine.path, mode="append")
     return quarantine.read_parquet(QUARANTINE_SCHEMA)
 

@@ -8,12 +8,14 @@ from wickmill.functions.naming import settings_problem
 from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors
 from wickmill.operators.decode import parse_history, parse_live, rejects_among
 from wickmill.operators.joins import union_all
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, QUARANTINE_SCHEMA, TABLES
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, QUARANTINE_SCHEMA
 from wickmill.sources.folders import Folder
-from wickmill.sources.landing import read_inbox
-from wickmill.sources.scratch import cached, materialize
+from wickmill.sources.landing import read_history_files, read_inbox
+from wickmill.sources.scratch import materialize, temporary_table
 from wickmill.sources.versioned import BatchLog
-from wickmill.streaming.bars import LiveBarStream
+from wickmill.sources.warehouse import Warehouse
+from wickmill.streaming.bars import BarBuilder
+from wickmill.streaming.job import Intake, MicroBatchJob
 
 _BACKFILL_BATCH = -1
 
@@ -28,7 +30,7 @@ def _require_valid(settings: DataFrame) -> None:
         raise InvalidSettings(f"{row.problem}: market={row.market!r} assets={row.assets!r} intervals={row.intervals!r}")
 
 
-class Collector(LiveBarStream):
+class Collector(MicroBatchJob):
     """Keeps the warehouse at ``destination`` current for any number of deployments.
 
     ``settings`` has a row of ``market``, ``assets`` and ``intervals`` for each. Creating the collector
@@ -39,6 +41,9 @@ class Collector(LiveBarStream):
     def __init__(self, settings: DataFrame, destination: Folder):
         _require_valid(settings)
         super().__init__(destination)
+        self.intake = Intake(self.progress)
+        self.builder = BarBuilder(self.progress)
+        self.warehouse = Warehouse(destination)
         self.warehouse.recover()
         self.cursors = materialize(recover_cursors(settings, self.warehouse.read()))
         self.quarantine = BatchLog(destination / "rejected_payloads", QUARANTINE_SCHEMA)
@@ -48,20 +53,16 @@ class Collector(LiveBarStream):
 
         A collector that resumes from saved progress has done this already.
         """
-        if self.pending.is_blank():
+        if self.builder.pending.is_blank():
             self._take_in(materialize(parse_history(history)), _BACKFILL_BATCH)
 
     def follow(self, live: DataFrame, refetched: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
         """Start on a stream of live messages and one of the history rows fetched to cover its gaps."""
-        feeds = {"live": live, "history": refetched}
-        tagged = (feed.withColumn("origin", F.lit(origin)) for origin, feed in feeds.items() if feed is not None)
-        return self.start(union_all(tagged), every)
+        feeds = [parse_live(live)] if refetched is None else [parse_live(live), parse_history(refetched)]
+        return self.start(union_all(feeds), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parts = [parse_live(batch.where(F.col("origin") == "live"))]
-        if "pos" in batch.columns:
-            parts.append(parse_history(batch.where(F.col("origin") == "history")))
-        with cached(union_all(parts)) as parsed:
+        with temporary_table(batch) as parsed:
             self._take_in(parsed, batch_id)
 
     def appended(self) -> DataFrame:
@@ -70,11 +71,8 @@ class Collector(LiveBarStream):
 
     def _take_in(self, parsed: DataFrame, batch_id: int) -> None:
         self.quarantine.append(rejects_among(parsed), batch_id)
-        taken = self.intake.take(parsed, batch_id)
-        self._advance(after_resume_point(taken, self.cursors).drop("resume_point"), batch_id)
-
-    def _store(self, bars: DataFrame) -> None:
-        super()._store(after_cursor(bars, self.cursors))
+        arrivals = after_resume_point(self.intake.take(parsed, batch_id), self.cursors).drop("resume_point")
+        self.builder.advance(arrivals, batch_id, lambda bars: self.warehouse.append(after_cursor(bars, self.cursors)))
 
 
 def run_collector(
@@ -98,6 +96,6 @@ def run_collector(
     values = {"market": market, "assets": assets, "intervals": intervals}
     settings = spark.range(1).select(*(F.lit(value).cast("string").alias(name) for name, value in values.items()))
     collector = Collector(settings, Folder(spark, destination))
-    collector.backfill(spark.read.schema(TABLES["history_rows"]).parquet(history))
+    collector.backfill(read_history_files(spark, history))
     refetched = read_inbox(spark, refetch_inbox, "history_rows") if refetch_inbox else None
     return collector, collector.follow(read_inbox(spark, live_inbox, "live_messages"), refetched, every)

@@ -28,7 +28,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("bars"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
-            F.coalesce(F.sum(finite(F.col("volume"))), F.lit(0.0)).alias("volume"),
+            F.coalesce(F.sum(finite("volume")), F.lit(0.0)).alias("volume"),
         )
     )
 

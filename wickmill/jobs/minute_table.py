@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.functions.numeric import any_of
 from wickmill.jobs.backfill import set_aside
 from wickmill.operators.decode import bars_among, parse_history
 from wickmill.operators.revisions import clean_arrivals, latest_minutes
-from wickmill.schemas import ARRIVAL_ORDER, MINUTE_SCHEMA, SERIES
+from wickmill.schemas import MINUTE_SCHEMA, SERIES
 from wickmill.sources.folders import Folder
 from wickmill.sources.landing import read_history_files
 from wickmill.sources.scratch import materialize
@@ -28,20 +27,13 @@ class MinuteTable:
         return self._table.read()
 
 
-def _parse_records(records: DataFrame) -> DataFrame:
-    """Files can lack what a table guarantees: a record without its series or arrival order is unreadable."""
-    unplaced = any_of(F.isnull(name) for name in (*SERIES, *ARRIVAL_ORDER))
-    whole_record = F.to_json(F.struct(*records.columns))
-    return parse_history(records.withColumn("payload", F.when(unplaced, whole_record).otherwise(F.col("payload"))))
-
-
 def import_history(landed: Folder, file_format: str, destination: Folder) -> DataFrame:
-    """Load a folder of 'csv' or 'json' history into ``destination/minutes`` and account for every record.
+    """Load a folder of history files into ``destination/minutes`` and account for every record.
 
     Unreadable records go to ``destination/quarantine``. The result has, per series, the ``records`` read,
     how many were ``unreadable``, and what the minute table now holds.
     """
-    parsed = materialize(_parse_records(read_history_files(landed.spark, landed.path, file_format)))
+    parsed = materialize(parse_history(read_history_files(landed.spark, landed.path, file_format)))
     set_aside(parsed, destination / "quarantine")
     table = MinuteTable(destination / "minutes")
     table.upsert(bars_among(parsed))

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.functions.numeric import finite, log_ratio, per_positive
+from wickmill.functions.numeric import finite, log_ratio
 from wickmill.operators.joins import lookup
 from wickmill.schemas import SERIES, SERIES_TIME
 from wickmill.sources.scratch import materialize
@@ -34,7 +34,7 @@ def _features(minutes: DataFrame) -> DataFrame:
         log_ratio("cl", "op"),
         F.cbrt(log_ratio("hi", "lo")),
         F.asinh("volume"),
-        finite(per_positive(F.col("buy_volume"), F.col("volume"))),
+        F.when(F.col("volume") > 0, finite("try_divide(buy_volume, volume)")),
     )
     features = minutes.select(*SERIES_TIME, *(value.alias(name) for name, value in zip(FEATURES, values)))
     return features.withColumn("pattern", sum(F.isnotnull(name).cast("int") * 2**i for i, name in enumerate(FEATURES)))

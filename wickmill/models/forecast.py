@@ -58,7 +58,7 @@ def forecast_range_variance(hourly: DataFrame) -> DataFrame:
     bar's own value and the series' means over the last six hours and the last day.
     """
     features = ["own", "six_hour_mean", "day_mean"]
-    levels = hourly.select(*SERIES_TIME, F.ln(finite(F.col("ln_hi_lo_sqr_mean"))).alias("own")).dropna()
+    levels = hourly.select(*SERIES_TIME, F.ln(finite("ln_hi_lo_sqr_mean")).alias("own")).dropna()
     frames = {
         "actual": value_at("own", HOUR),
         "six_hour_mean": trailing(F.avg("own"), 6 * HOUR),

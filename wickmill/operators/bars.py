@@ -15,14 +15,14 @@ from wickmill.functions.epochs import bucket_start
 from wickmill.functions.measures import bar_aggregates, close_change, minute_terms
 from wickmill.functions.numeric import listed_where
 from wickmill.operators.joins import lookup
-from wickmill.operators.ordered import fold_before, total
+from wickmill.operators.ordered import fold_before, time_block, total
 from wickmill.operators.revisions import latest_minutes, newest_timestamps
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, DAY, FIVE_MINUTES, HOUR, INTERVALS, SERIES, SERIES_TIME
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, FIVE_MINUTES, HOUR, INTERVALS, MINUTE, SERIES, SERIES_TIME
 
 
 def with_adjacent(minutes: DataFrame, seconds: int) -> DataFrame:
     """Add ``span``, the minute's bucket of that length, and the timestamps and close of its neighbours in it."""
-    in_span = Window.partitionBy("span", *SERIES).orderBy("timestamp")
+    in_span = Window.partitionBy("symbol", "market", "span").orderBy("timestamp")
     return minutes.withColumn("span", bucket_start("timestamp", seconds)).withColumns(
         {
             "previous_timestamp": F.lag("timestamp").over(in_span),
@@ -46,7 +46,7 @@ def roll_up(minutes: DataFrame, lengths: Iterable[int], **extras: Column) -> Dat
         with_adjacent(minutes, math.lcm(*lengths))
         .withColumns(minute_terms())
         .withColumn("interval_seconds", F.explode(F.lit(lengths).cast("array<long>")))
-        .withColumn("bucket", bucket_start("timestamp", seconds))
+        .withColumn("bucket", bucket_start("timestamp", "interval_seconds"))
         .withColumn("cl_diff", close_change(bucket))
         .groupBy("span", *SERIES, "interval_seconds", "bucket")
         .agg(
@@ -109,7 +109,7 @@ def rejected_bars(minutes: DataFrame) -> DataFrame:
 
 def describe_minutes(minutes: DataFrame) -> DataFrame:
     """Each minute's place in its series, its buckets and the terms that it contributes to their measures."""
-    numbered = fold_before(with_adjacent(minutes, DAY), SERIES, F.col("span"), earlier=total(F.lit(1)))
+    numbered = with_adjacent(fold_before(minutes, SERIES, time_block(MINUTE), earlier=total(F.lit(1))), HOUR)
     bucket_5m, bucket_1h = bucket_start("timestamp", FIVE_MINUTES), bucket_start("timestamp", HOUR)
     return numbered.withColumns(minute_terms()).select(
         *SERIES_TIME,

@@ -1,27 +1,25 @@
 """From raw history rows and live messages to typed minute bars, with every bad payload accounted for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions import payloads
 from wickmill.functions.epochs import floor_div
 from wickmill.functions.numeric import finite
-from wickmill.operators.joins import lookup
+from wickmill.operators.joins import lookup, union_all
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, SERIES_TIME
 
 FATAL_KINDS = ("error", "unreadable")
 ARRIVAL_COLUMNS = (*SERIES_TIME, *ARRIVAL_ORDER, "origin", *MINUTE_MEASURES)
+_PARSED_COLUMNS = (*ARRIVAL_COLUMNS, "run_id", "kind", "reason", "payload")
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-element generator, so that no later filter inlines a copy of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _with_measures(rows: DataFrame, texts: Column) -> DataFrame:
-    """Casting the texts as one array keeps the generated code short enough for the JIT compiler."""
-    rows = rows.withColumn("_values", texts.try_cast("array<double>"))
-    return rows.withColumns({name: finite(F.get("_values", index)) for index, name in enumerate(MINUTE_MEASURES)})
+def _with_bar(decoded: DataFrame) -> DataFrame:
+    """Turn wire values into a minute bar, and keep only the payloads that have a ``reason`` to be set aside."""
+    measures = {name: finite(f"get(values, {index})") for index, name in enumerate(MINUTE_MEASURES)}
+    return decoded.withColumns(
+        {"timestamp": floor_div("open_ms", 1000), "payload": F.expr("if(reason IS NULL, NULL, payload)"), **measures}
+    )
 
 
 def parse_history(rows: DataFrame) -> DataFrame:
@@ -30,25 +28,10 @@ def parse_history(rows: DataFrame) -> DataFrame:
     Bars have a timestamp and the nine measures, non-finite ones null. Only unreadable rows keep their
     ``payload``, along with a ``reason``.
     """
-    payload, elements = F.col("payload"), F.col("_elements")
-    texts = payloads.row_measures(elements)
-    rows = _evaluated_once(rows, "_parsed", payloads.parse_row(payload))
-    rows = rows.withColumn("_elements", payloads.only_value(F.col("_parsed")))
-    rows = _evaluated_once(rows, "reason", payloads.row_fault(payload, elements, texts))
-    unreadable = F.col("reason").isNotNull()
-    return _with_measures(rows, texts).select(
-        F.lit("history").alias("origin"),
-        "seq",
-        "pos",
-        "run_id",
-        F.when(unreadable, "unreadable").otherwise("bar").alias("kind"),
-        "reason",
-        F.when(unreadable, payload).alias("payload"),
-        "market",
-        "symbol",
-        floor_div(F.get(elements, 0).try_cast("long"), 1000).alias("timestamp"),
-        *MINUTE_MEASURES,
+    decoded = rows.select("*", payloads.decode_row()).withColumns(
+        {"origin": F.lit("history"), "kind": F.expr("if(fault IS NULL, 'bar', 'unreadable')"), "reason": F.col("fault")}
     )
+    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS)
 
 
 def parse_live(messages: DataFrame) -> DataFrame:
@@ -57,35 +40,14 @@ def parse_live(messages: DataFrame) -> DataFrame:
     The columns are those of ``parse_history``, plus ``received_ms``, the exchange's ``sent_ms`` and its
     ``is_final`` flag. The symbol is the one inside the payload, whatever the channel says.
     """
-    payload, data = F.col("payload"), F.col("_data")
-    texts = payloads.message_measures(data)
-    rows = _evaluated_once(messages, "_parsed", payloads.parse_message(payload))
-    rows = rows.withColumn("_data", payloads.only_value(F.col("_parsed"))["data"])
-    rows = _evaluated_once(rows, "_fault", payloads.message_fault(payload, data, texts))
-    is_error = data["event"] == payloads.ERROR_EVENT
-    reason = F.coalesce("_fault", F.when(is_error, "the feed reported an error"))
-    kind = (
-        F.when(F.col("_fault").isNotNull(), "unreadable")
-        .when(data["event"] == payloads.BAR_EVENT, "bar")
-        .when(is_error, "error")
-        .otherwise("other")
-    )
-    return _with_measures(rows, texts).select(
-        F.lit("live").alias("origin"),
-        "seq",
-        F.lit(0).cast("long").alias("pos"),
-        "run_id",
-        kind.alias("kind"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), payload).alias("payload"),
-        "market",
-        data["symbol"].alias("symbol"),
-        floor_div("_data.bar.open_ms", 1000).alias("timestamp"),
-        *MINUTE_MEASURES,
-        "received_ms",
-        data["sent_ms"].alias("sent_ms"),
-        F.col("_data.bar.is_final").alias("is_final"),
+    is_error = f"event = '{payloads.ERROR_EVENT}'"
+    kind = f"""CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN event = '{payloads.BAR_EVENT}' THEN 'bar'
+                    WHEN {is_error} THEN 'error' ELSE 'other' END"""
+    reason = f"if({is_error}, 'the feed reported an error', fault)"
+    decoded = messages.select("*", payloads.decode_message()).withColumns(
+        {"origin": F.lit("live"), "pos": F.expr("0L"), "kind": F.expr(kind), "reason": F.expr(reason)}
     )
+    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS, "received_ms", "sent_ms", "is_final")
 
 
 def bars_among(parsed: DataFrame) -> DataFrame:
@@ -99,16 +61,16 @@ def rejects_among(parsed: DataFrame) -> DataFrame:
     return rejects.select("origin", "seq", "pos", "run_id", "kind", "reason", "payload").distinct()
 
 
-def run_stops(parsed: DataFrame) -> DataFrame:
-    """For each run that stopped, the ``stop_seq`` and ``stop_kind`` of its first bad live message."""
-    fatal = parsed.where((F.col("origin") == "live") & F.col("kind").isin(*FATAL_KINDS))
-    return first_stops(fatal.select("run_id", F.col("seq").alias("stop_seq"), F.col("kind").alias("stop_kind")))
-
+def run_stops(parsed: DataFrame, *known: DataFrame) -> DataFrame:
+    """For each run that stopped, the ``stop_seq`` and ``stop_kind`` of its first bad live message.
 
-def first_stops(stops: DataFrame) -> DataFrame:
-    """The earliest of each run's stops."""
-    return stops.groupBy("run_id").agg(
-        F.min("stop_seq").alias("stop_seq"), F.min_by("stop_kind", "stop_seq").alias("stop_kind")
+    ``known`` are stops found in earlier messages.
+    """
+    fatal = parsed.where((F.col("origin") == "live") & F.col("kind").isin(*FATAL_KINDS))
+    return (
+        union_all([fatal.selectExpr("run_id", "seq AS stop_seq", "kind AS stop_kind"), *known])
+        .groupBy("run_id")
+        .agg(F.min("stop_seq").alias("stop_seq"), F.min_by("stop_kind", "stop_seq").alias("stop_kind"))
     )
 
 

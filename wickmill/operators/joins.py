@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key ``facts`` to ``rows``, in which one key may be very frequent.
 
-    Spark broadcasts ``facts`` when their size allows. Otherwise adaptive execution splits the hot key
-    over many tasks, but only if both sides come straight from a shuffle and no later step relies on the
-    join's partitioning. An aggregate on the same keys, before or after, would prevent that. Joining on
-    a digest of the keys as well gives the join a partitioning of its own, and the sort a cheap prefix.
+    Spark broadcasts ``facts`` if they are below its size threshold. It overestimates aggregates, so
+    materialize those that are usually tiny: with their true size known, ``rows`` are not shuffled at all.
+
+    Beyond the threshold, adaptive execution splits a hot key over many tasks, but only if both sides come
+    straight from a shuffle and no later step relies on the join's partitioning. An aggregate on the same
+    keys, before or after, would prevent that. Joining on a digest of the keys as well gives the join a
+    partitioning of its own, and its sort a cheap prefix.
     """
     digest = F.xxhash64(*keys)
     joined = rows.withColumn("_digest", digest).join(facts.withColumn("_digest", digest), ["_digest", *keys], how)

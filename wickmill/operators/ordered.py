@@ -17,31 +17,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.epochs import floor_div
+from wickmill.operators.joins import union_all
 
 BLOCK_ROWS = 1024
 
 
 class Fold(NamedTuple):
-    """An associative aggregate of ``value``, with the way to merge two partial results. Nulls are skipped."""
+    """An aggregate of ``value`` that can also be applied to its own partial results. Nulls are skipped."""
 
-    value: Column | str
     aggregate: Callable[[Column | str], Column]
-    merge: Callable[[Column, Column], Column]
+    value: Column | str
+    of_nothing: int | None = None
 
 
 def total(value: Column | str) -> Fold:
     """The sum, 0 over no rows."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Fold(F.sum, value, 0)
 
 
 def greatest(value: Column | str) -> Fold:
     """The maximum. Of a struct that starts with the order, this is the latest row."""
-    return Fold(value, F.max, F.greatest)
+    return Fold(F.max, value)
 
 
 def least(value: Column | str) -> Fold:
     """The minimum."""
-    return Fold(value, F.min, F.least)
+    return Fold(F.min, value)
 
 
 def time_block(step: int, column: str = "timestamp") -> Column:
@@ -97,21 +98,20 @@ def _fold(
     folds: dict[str, Fold],
     direction: Callable[[str], Column],
 ) -> DataFrame:
-    blocked = rows.withColumn("_block", block)
-    block_key = [*keys, "_block"]
+    """What a block starts from enters its window as one extra row in front, which spares a join."""
+    values = {name: F.col(fold.value) if isinstance(fold.value, str) else fold.value for name, fold in folds.items()}
+    blocked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
     so_far = Window.rowsBetween(Window.unboundedPreceding, -1)
     across = so_far.partitionBy(*keys).orderBy(direction("_block"))
-    within = so_far.partitionBy(*block_key).orderBy(*map(direction, order))
+    within = so_far.partitionBy(*reversed(keys), "_block").orderBy("_is_row", *map(direction, order))
     carried = (
-        blocked.groupBy(*block_key)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-        .select(*block_key, *(fold.aggregate(name).over(across).alias(f"_{name}") for name, fold in folds.items()))
-    )
-    results = (
-        fold.merge(F.col(f"_{name}"), fold.aggregate(fold.value).over(within)).alias(name)
-        for name, fold in folds.items()
+        blocked.groupBy(*keys, "_block")
+        .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
+        .withColumns({name: fold.aggregate(name).over(across) for name, fold in folds.items()})
+        .withColumn("_is_row", F.lit(False))
     )
-    return blocked.join(carried, block_key).select(*rows.columns, *results)
+    results = {name: F.ifnull(fold.aggregate(name).over(within), F.lit(fold.of_nothing)) for name, fold in folds.items()}
+    return union_all([blocked, carried]).withColumns(results).where("_is_row").drop("_block", "_is_row")
 
 
 class Frame(NamedTuple):
@@ -137,8 +137,8 @@ def with_nearby(rows: DataFrame, keys: Sequence[str], step: int, order: str = "t
     reach_back = max(0, *(-frame.start for frame in frames.values()))
     reach_ahead = max(0, *(frame.end for frame in frames.values()))
     span = max(step * BLOCK_ROWS, reach_back + reach_ahead)
-    seen_from = F.sequence(floor_div(F.col(order) - reach_ahead, span), floor_div(F.col(order) + reach_back, span))
-    window = Window.partitionBy(*keys, "_block").orderBy(order)
+    seen_from = F.sequence(floor_div(f"{order} - {reach_ahead}", span), floor_div(f"{order} + {reach_back}", span))
+    window = Window.partitionBy(*reversed(keys), "_block").orderBy(order)
     results = {name: frame.aggregate.over(window.rangeBetween(frame.start, frame.end)) for name, frame in frames.items()}
     return (
         rows.withColumn("_block", F.explode(seen_from))

@@ -25,7 +25,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggr
 
 def clean_arrivals(arrivals: DataFrame, measures: Sequence[str] = MINUTE_MEASURES) -> DataFrame:
     """Narrow an arrival log to the given measures and turn their NaN and infinite values into nulls."""
-    return arrivals.select(*SERIES_TIME, *ARRIVAL_ORDER, *(finite(F.col(name)).alias(name) for name in measures))
+    return arrivals.select(*SERIES_TIME, *ARRIVAL_ORDER, *(finite(name).alias(name) for name in measures))
 
 
 def latest_minutes(arrivals: DataFrame) -> DataFrame:

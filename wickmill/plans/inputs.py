@@ -30,7 +30,7 @@ def parsed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def taken(parsed: DataFrame) -> DataFrame:
     """The bars that arrived before their run stopped; the payloads are parsed once for all later steps."""
     parsed = materialize(parsed.select("run_id", "kind", *decode.ARRIVAL_COLUMNS))
-    return decode.taken_bars(parsed, decode.run_stops(parsed))
+    return decode.taken_bars(parsed, materialize(decode.run_stops(parsed)))
 
 
 def history(spark: SparkSession, data_dir: str, quarantine: Folder | None = None) -> DataFrame:

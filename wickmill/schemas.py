@@ -46,9 +46,8 @@ def doubles(names: Iterable[str]) -> str:
 
 
 MINUTE_SCHEMA = f"market string, symbol string, timestamp long, seq long, pos long, {doubles(MINUTE_MEASURES)}"
-LOADED_BAR_SCHEMA = (
-    f"market string, symbol string, bar_interval string, timestamp long, {doubles(BAR_MEASURES)}, load_id long"
-)
+BAR_SCHEMA = f"market string, symbol string, bar_interval string, timestamp long, {doubles(BAR_MEASURES)}"
+LOADED_BAR_SCHEMA = f"{BAR_SCHEMA}, load_id long"
 QUARANTINE_SCHEMA = "origin string, seq long, pos long, run_id long, kind string, reason string, payload string"
 
 TABLES = {

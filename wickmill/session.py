@@ -13,11 +13,16 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A stream builds the same plans for every micro-batch; these keep that cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session or start one; without ``master``, ``spark-submit`` decides where."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("wickmill").config(map=DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -1,9 +1,10 @@
-"""Landed files: raw history as CSV or JSON lines, and Parquet inboxes read as streams."""
+"""Landed files: raw history as CSV, JSON lines or Parquet, and Parquet inboxes read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.schemas import TABLES
+from wickmill.functions.numeric import any_of
+from wickmill.schemas import ARRIVAL_ORDER, SERIES, TABLES
 
 # RFC 4180 quoting, with nothing trimmed and no line ending rewritten, so payloads survive unchanged.
 _CSV = {
@@ -13,11 +14,11 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": _CSV, "json": {}}
+_WRITE_OPTIONS = {"csv": _CSV, "json": {}, "parquet": {}}
 
 # An empty CSV field is null and a quoted one is empty text; the reader confuses the two unless its
 # null marker is something else. U+FFFF is not a character, so no text holds it.
-_READ_OPTIONS = {"csv": _CSV | {"multiLine": "true", "nullValue": "￿", "enforceSchema": "false"}, "json": {}}
+_READ_OPTIONS = _WRITE_OPTIONS | {"csv": _CSV | {"multiLine": "true", "nullValue": "\uffff", "enforceSchema": "false"}}
 
 FILE_FORMATS = tuple(_READ_OPTIONS)
 
@@ -27,11 +28,16 @@ def write_history_files(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_history_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """One raw history row per record. A record that does not fit the schema has its whole text as payload."""
+def read_history_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """One raw history row per record.
+
+    A record that does not fit the schema, or lacks its series or arrival order, gets its whole text as its
+    payload. That makes it unreadable, so it is set aside with the other rejects rather than lost.
+    """
     reader = spark.read.format(file_format).schema(f"{TABLES['history_rows']}, broken_record string")
     records = reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record").load(path)
-    return records.withColumn("payload", F.coalesce("broken_record", "payload")).drop("broken_record")
+    unplaced = F.when(any_of(map(F.isnull, (*SERIES, *ARRIVAL_ORDER))), F.to_json(F.struct(*records.columns)))
+    return records.withColumn("payload", F.coalesce("broken_record", unplaced, "payload")).drop("broken_record")
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:

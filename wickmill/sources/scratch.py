@@ -37,9 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors within the block. Lineage stays, so lost partitions are recomputed."""
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for the length of the block, so that a stream leaves nothing behind."""
+    folder = Folder(rows.sparkSession, _shared_root(rows.sparkSession)).new_child("wickmill_batch")
     try:
-        yield rows.persist()
+        yield write_table(rows, folder)
     finally:
-        rows.unpersist()
+        folder.remove()

@@ -17,9 +17,13 @@ from wickmill.sources.folders import Folder
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 
-def _partition_date(timestamp: Column) -> Column:
+def _partition_date(timestamp: str | int) -> Column:
     """Absurd timestamps share the first or last partition instead of failing the write."""
-    return utc_date(F.least(F.greatest(timestamp, F.lit(0)), F.lit(_LAST_SECOND_OF_9999)))
+    return utc_date(f"least(greatest({timestamp}, 0), {_LAST_SECOND_OF_9999})")
+
+
+def _bound_for(market: str, interval: str) -> str:
+    return f"market = '{market}' AND bar_interval = '{interval}'"
 
 
 class Warehouse:
@@ -56,7 +60,7 @@ class Warehouse:
 
     def adopt(self, stored: DataFrame) -> None:
         """Create the tables from bars stored elsewhere, as they are: with their load ids and any duplicates."""
-        writes = (partial(self._write, self._routed(stored, *target), *target, "error") for target in TABLE_NAMES)
+        writes = (partial(self._write, stored.where(_bound_for(*target)), *target, "error") for target in TABLE_NAMES)
         run_together(self.folder.spark, writes)
 
     def append(self, bars: DataFrame) -> int:
@@ -78,12 +82,8 @@ class Warehouse:
 
     def _publish(self, entry: Folder) -> None:
         load = entry.read_parquet(LOADED_BAR_SCHEMA)
-        spans = load.selectExpr(
-            *(
-                f"array(min(timestamp) FILTER ({routed}), max(timestamp) FILTER ({routed}))"
-                for routed in (f"WHERE market = '{m}' AND bar_interval = '{i}'" for m, i in TABLE_NAMES)
-            )
-        ).first()
+        times = (f"if({_bound_for(*target)}, timestamp, NULL)" for target in TABLE_NAMES)
+        spans = load.selectExpr(*(f"array(min({routed}), max({routed}))" for routed in times)).first()
         writes = (
             partial(self._append_missing, load, *target, first, last)
             for target, (first, last) in zip(TABLE_NAMES, spans)
@@ -94,18 +94,14 @@ class Warehouse:
 
     def _append_missing(self, load: DataFrame, market: str, interval: str, first: int, last: int) -> None:
         """Only two columns of the dates that the load touches are read to find what is already there."""
-        dates = F.col("bar_date").between(_partition_date(F.lit(first)), _partition_date(F.lit(last)))
+        dates = F.col("bar_date").between(_partition_date(first), _partition_date(last))
         held = self.table(market, interval).where(dates & F.col("timestamp").between(first, last))
-        missing = self._routed(load, market, interval).join(held, ["symbol", "timestamp"], "left_anti")
+        missing = load.where(_bound_for(market, interval)).join(held, ["symbol", "timestamp"], "left_anti")
         self._write(missing, market, interval, "append")
 
-    @staticmethod
-    def _routed(bars: DataFrame, market: str, interval: str) -> DataFrame:
-        return bars.where((F.col("market") == market) & (F.col("bar_interval") == interval))
-
     def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:
         rows = bars.selectExpr("timestamp", *measures_of(interval), "symbol", "load_id")
-        dated = rows.withColumn("bar_date", _partition_date(F.col("timestamp"))).hint("rebalance", "bar_date")
+        dated = rows.withColumn("bar_date", _partition_date("timestamp")).hint("rebalance", "bar_date")
         # With an attempt number of its own, this write cannot commit task output left by a killed one.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         table = self.folder / TABLE_NAMES[market, interval]

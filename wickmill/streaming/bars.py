@@ -1,5 +1,7 @@
 """Streams of minutes to finished bars. Batches must come in ``seq`` order and never split a call."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,48 +9,55 @@ from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minu
 from wickmill.operators.decode import parse_live
 from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
-from wickmill.schemas import INTERVALS, MINUTE_SCHEMA
+from wickmill.schemas import BAR_SCHEMA, INTERVALS, MINUTE_SCHEMA
 from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import cached
-from wickmill.sources.versioned import CarriedState
+from wickmill.sources.scratch import temporary_table
+from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.job import Intake, MicroBatchJob
 
 
-class BarStream(MicroBatchJob):
-    """Turns decoded arrivals into bars in the warehouse at ``folder``, each once, when its series moves on.
+class BarBuilder:
+    """Builds bars across micro-batches and releases each once, when its series moves on to a later bucket.
 
     Between batches it keeps only the minutes of each series' open hour. They carry the series' ``newest``
     timestamp, which is both its lateness limit and its cursor: every earlier bucket has been dealt with.
     """
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self.warehouse = Warehouse(folder)
-        self.pending = CarriedState(self.progress / "pending_minutes", f"{MINUTE_SCHEMA}, newest long")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._advance(clean_arrivals(batch), batch_id)
+    def __init__(self, progress: Folder):
+        self.pending = CarriedState(progress / "pending_minutes", f"{MINUTE_SCHEMA}, newest long")
 
-    def _advance(self, arrivals: DataFrame, batch_id: int) -> None:
+    def advance(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], object]) -> None:
+        """Take in one batch of decoded arrivals and ``store`` the bars that it finishes."""
         carried = self.pending.before(batch_id).withColumnRenamed("newest", "cursor")
-        with cached(accepted_minutes(union_all([arrivals, carried]))) as minutes:
+        with temporary_table(accepted_minutes(union_all([arrivals, carried]))) as minutes:
             dealt_with = F.bool_and((F.col("timestamp") < F.col("cursor")).eqNullSafe(True))
             buckets = roll_up(minutes, INTERVALS.values(), dealt_with=dealt_with)
-            self._store(labelled(finished(buckets.where(~F.col("dealt_with")))))
+            store(labelled(finished(buckets.where(~F.col("dealt_with")))))
             self.pending.save(unfinished_minutes(minutes).drop("cursor", "origin").hint("rebalance"), batch_id)
 
-    def _store(self, bars: DataFrame) -> None:
-        self.warehouse.append(bars)
 
+class BarStream(MicroBatchJob):
+    """From decoded arrivals of any market to one table of finished ``bars``."""
 
-class LiveBarStream(BarStream):
-    """A ``BarStream`` over raw live messages."""
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.builder = BarBuilder(self.progress)
+        self.bars = BatchLog(folder / "bars", BAR_SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.builder.advance(clean_arrivals(batch), batch_id, lambda bars: self.bars.append(bars, batch_id))
+
+
+class LiveBarStream(MicroBatchJob):
+    """From raw live messages to finished bars in the warehouse at ``folder``."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.intake = Intake(self.progress)
+        self.builder = BarBuilder(self.progress)
+        self.warehouse = Warehouse(folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_live(batch)) as parsed:
-            self._advance(self.intake.take(parsed, batch_id), batch_id)
+        with temporary_table(parse_live(batch)) as parsed:
+            self.builder.advance(self.intake.take(parsed, batch_id), batch_id, self.warehouse.append)

@@ -54,7 +54,7 @@ def gap_alerts(messages: DataFrame) -> DataFrame:
         *SERIES,
         (F.col("newest") + MINUTE).alias("gap_start"),
         (F.col("timestamp") - MINUTE).alias("gap_end"),
-        (floor_div(F.col("timestamp") - F.col("newest"), MINUTE) - 1).alias("missing"),
+        (floor_div("timestamp - newest", MINUTE) - 1).alias("missing"),
     )
 
 

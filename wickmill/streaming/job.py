@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wickmill.operators.decode import first_stops, run_stops, taken_bars
+from wickmill.operators.decode import run_stops, taken_bars
 from wickmill.sources.folders import Folder
 from wickmill.sources.versioned import CarriedState
 
@@ -46,7 +46,7 @@ class Intake:
 
     def take(self, parsed: DataFrame, batch_id: int) -> DataFrame:
         """The bars to act on among one batch of parsed payloads."""
-        stops = first_stops(run_stops(parsed).unionByName(self._stops.before(batch_id)))
+        stops = run_stops(parsed, self._stops.before(batch_id))
         return taken_bars(parsed, self._stops.save(stops, batch_id))
 
     def stopped_runs(self) -> DataFrame:

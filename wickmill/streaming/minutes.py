@@ -10,7 +10,7 @@ from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import keep_last, on_time
 from wickmill.schemas import HOUR, MINUTE_MEASURES, SERIES_TIME, doubles
 from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import cached
+from wickmill.sources.scratch import temporary_table
 from wickmill.sources.versioned import CarriedState, KeyedTable
 from wickmill.streaming.job import Intake, MicroBatchJob
 
@@ -39,12 +39,12 @@ class LiveMinuteStream(MicroBatchJob):
         self._open_minutes = CarriedState(self.progress / "open_minutes", _LIVE_MINUTE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_live(batch)) as parsed:
+        with temporary_table(parse_live(batch)) as parsed:
             taken = self.intake.take(parsed, batch_id).drop("origin", "pos").withColumn("revisions", F.lit(1))
             accepted = on_time(taken.unionByName(self._open_minutes.before(batch_id).drop("is_open")))
             revised = keep_last(accepted, SERIES_TIME, ["seq"], revisions=F.sum("revisions"))
             flagged = revised.withColumn("is_open", F.col("timestamp") == F.col("newest")).drop("newest")
-            with cached(flagged) as minutes:
+            with temporary_table(flagged) as minutes:
                 self.table.merge(minutes, batch_id)
                 self._open_minutes.save(minutes.where("is_open").hint("rebalance"), batch_id)
 
@@ -74,7 +74,7 @@ class MinuteReconciler(MicroBatchJob):
         return self.start(versions, every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as versions:
+        with temporary_table(batch) as versions:
             self._table.merge(versions, batch_id)
 
     def disagreements(self) -> DataFrame:

@@ -8,7 +8,7 @@ from wickmill.operators.joins import lookup
 from wickmill.operators.revisions import newest_timestamps
 from wickmill.schemas import HOUR, SERIES, SERIES_TIME
 from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import cached
+from wickmill.sources.scratch import temporary_table
 from wickmill.sources.versioned import CarriedState
 from wickmill.streaming.job import MicroBatchJob
 
@@ -28,7 +28,7 @@ class PriceBoard(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         closes = bars_among(parse_live(batch)).where(F.col("cl") > 0).select(*SERIES_TIME, "seq", "cl")
-        with cached(closes) as arrived:
+        with temporary_table(closes) as arrived:
             prices = arrived.unionByName(self.prices.before(batch_id).drop("is_hour_old"))
             recent_minute = F.when(F.col("timestamp") > F.col("newest") - HOUR, F.col("timestamp"))
             needed = (

@@ -7,7 +7,7 @@ from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_after, fold_before, greatest, least, time_block
 from wickmill.schemas import MINUTE, RUN_ORDER
 from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import cached, materialize
+from wickmill.sources.scratch import materialize, temporary_table
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.streaming.job import MicroBatchJob
 
@@ -50,7 +50,7 @@ class StallWatch(MicroBatchJob):
         watched = ping_at.between(F.col("start_at"), F.coalesce("replaced_at", ping_at))
         known = self._spans.join(carried.drop("last_seen"), "run_id", "left")
         pings = lookup(batch.select("run_id", "ping_at").distinct(), known, ["run_id"], "left")
-        with cached(pings) as pings:
+        with temporary_table(pings) as pings:
             cuts = pings.where(watched & ~ping_at.eqNullSafe(F.col("last_write")))
             cuts = fold_before(cuts, ["run_id"], time_block(MINUTE, "ping_at"), ["ping_at"], earlier=greatest(ping_at))
             silences = cuts.withColumn("last_write", F.coalesce("earlier", "last_write"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickmill.functions.epochs import floor_div
 from wickmill.schemas import FIVE_MINUTES, HOUR, MINUTE
 from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import cached
+from wickmill.sources.scratch import temporary_table
 from wickmill.sources.versioned import KeyedTable
 from wickmill.streaming.job import MicroBatchJob
 
@@ -45,7 +45,7 @@ class FeedThroughput(MicroBatchJob):
             size.alias("payload_bytes"),
             size.alias("largest_bytes"),
         )
-        with cached(_added_up(messages)) as slides:
+        with temporary_table(_added_up(messages)) as slides:
             last_start = F.col("window_start")
             starts = F.sequence(last_start - self._length + self._slide, last_start, F.lit(self._slide))
             self.table.merge(slides.withColumn("window_start", F.explode(starts)), batch_id)
