@@ -177,8 +177,8 @@ def _stored_bars(rng: random.Random, interval: str, times: range) -> list[dict]:
                 bar["ln_hi_lo_sqr_mean"] = bar["ln_hi_lo_mean"] ** 2
                 if rng.random() < 0.06:
                     bar[rng.choice(list(bar))] = rng.choice([math.nan, math.inf, 0.0, -0.25])
-                off_grid = 17 if rng.random() < 0.01 else 0
-                rows.append(bar | {"market": market, "symbol": symbol, "timestamp": timestamp + off_grid, "load_id": load_id})
+                start = timestamp + (17 if rng.random() < 0.01 else 0)
+                rows.append(bar | {"market": market, "symbol": symbol, "timestamp": start, "load_id": load_id})
     return rows + [row | {"load_id": 100 + number} for number, row in enumerate(rng.sample(rows, 40))]
 
 

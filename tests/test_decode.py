@@ -61,7 +61,7 @@ def is_long(value):
 def as_bar(values):
     """The timestamp and measures, or None if the twelve values are not a readable bar."""
     measures = [values[index] for index in (1, 2, 3, 4, 5, 7, 8, 9, 10)]
-    decimal = re.compile(r"NaN|[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    decimal = re.compile(r"NaN|[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
     if not is_long(values[0]) or not all(
         value is None or type(value) in (int, float) or type(value) is str and decimal.fullmatch(value)
         for value in measures
@@ -130,7 +130,8 @@ def test_live_messages_are_classified_and_read_exactly(spark):
 def test_rejects_keep_their_whole_payload_and_say_why(spark):
     payloads = [message(), '{"data":{"e":"trade"}}', '{"data":{"e":"error"}}', None, "<html>" + "é\n" * 40_000]
     rejects = sorted(rejects_among(live(spark, payloads)).collect())
-    assert [(reject.kind, reject.payload) for reject in rejects] == list(zip(["error"] + 2 * ["unreadable"], payloads[2:]))
+    assert [reject.kind for reject in rejects] == ["error", "unreadable", "unreadable"]
+    assert [reject.payload for reject in rejects] == payloads[2:]
     assert all(reject.reason for reject in rejects)
 
 

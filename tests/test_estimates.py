@@ -114,7 +114,8 @@ def assert_leading_factor(result, bars: pd.DataFrame) -> None:
 
 
 def test_leading_factor_equals_a_dense_eigendecomposition(spark, data_dir):
-    assert_leading_factor(models.leading_return_factor(spark, data_dir), sql_frame(data_dir, f"FROM {inputs_sql.HOURLY}"))
+    bars = sql_frame(data_dir, f"FROM {inputs_sql.HOURLY}")
+    assert_leading_factor(models.leading_return_factor(spark, data_dir), bars)
 
 
 @pytest.mark.parametrize("hours, series", [(300, 150), (110, 260)])

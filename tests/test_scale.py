@@ -63,7 +63,8 @@ def test_batch_plans_stay_in_the_jvm_and_force_no_broadcast(spark, recorded, pla
 
 def test_more_intervals_cost_no_more_shuffles(spark, recorded):
     with configured(spark, LARGE_DATA):
-        one, three = (executed_plan(plan(spark, recorded)) for plan in (bars.hourly_feature_bars, bars.longer_interval_bars))
+        one = executed_plan(bars.hourly_feature_bars(spark, recorded))
+        three = executed_plan(bars.longer_interval_bars(spark, recorded))
     assert one.count("+- Exchange") == three.count("+- Exchange")
 
 

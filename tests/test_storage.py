@@ -27,6 +27,10 @@ def minutes(spark, last, price=1):
     return arrivals(spark, [[tick("AUSDT", minute, price) for minute in range(last + 1)]])
 
 
+def raw_history(spark, last):
+    return table(spark, "history_rows", as_history(numbered([[tick("AUSDT", minute) for minute in range(last + 1)]])))
+
+
 def settings(spark, intervals="5m,1h"):
     return table(spark, "collector_runs", [{"market": "spot", "assets": "A,B", "intervals": intervals}])
 
@@ -78,7 +82,7 @@ def test_each_interval_resumes_from_its_own_cursor(spark, folder):
             ("BUSDT", "1h", 0, 0, 1000),
         ],
     )
-    first, second = (backfill.resume(settings(spark), minutes(spark, 120), warehouse) for _ in range(2))
+    first, second = (backfill.resume(settings(spark), raw_history(spark, 120), warehouse) for _ in range(2))
     assert bar_minutes(warehouse.loaded_by(first)) == [("1h", 60), *(("5m", minute) for minute in range(70, 120, 5))]
     assert warehouse.loaded_by(second).isEmpty()
     assert stored < parquet_files(folder)
@@ -92,9 +96,9 @@ def test_a_half_finished_append_is_completed_before_cursors_are_taken(spark, fol
         raise OSError("made-up failure")
 
     with mock.patch.object(Warehouse, "_write", write_newest_and_die), pytest.raises(OSError):
-        backfill.resume(settings(spark), minutes(spark, 120), Warehouse(folder))
+        backfill.resume(settings(spark), raw_history(spark, 120), Warehouse(folder))
     assert Warehouse(folder).read().count() == 13
-    backfill.resume(settings(spark), minutes(spark, 120), Warehouse(folder))
+    backfill.resume(settings(spark), raw_history(spark, 120), Warehouse(folder))
     assert bar_minutes(Warehouse(folder).read()) == bar_minutes(bars)
 
 
@@ -184,8 +188,8 @@ def test_an_import_sets_broken_records_aside(spark, folder):
     write_history_files(table(spark, "history_rows", as_history(numbered([[tick("A", 0)]]))), landed.path, "json")
     Path(landed.path, "more.json").write_text('{"seq": 9, "pos"\nnot JSON\n{"market": "spot", "symbol": "A"}\n')
     for _ in range(2):
-        account = import_history(landed, "json", folder / "imported")
-        assert_same_rows(account.select("symbol", "records", "unreadable", "minutes"), [("A", 2, 1, 1), (None, 2, 2, 0)])
+        report = import_history(landed, "json", folder / "imported").select("symbol", "records", "unreadable", "minutes")
+        assert_same_rows(report, [("A", 2, 1, 1), (None, 2, 2, 0)])
         assert (folder / "imported/quarantine").read_parquet(QUARANTINE_SCHEMA).count() == 3
 
 

@@ -69,6 +69,14 @@ def test_bars_appear_when_their_series_moves_on_and_their_minutes_are_let_go(spa
         assert (job.bars.read().count(), job.builder.pending.read().count()) == (bars, pending)
 
 
+def test_calls_delivered_again_in_a_later_batch_repeat_no_bar(spark, folder):
+    job = BarStream(folder)
+    calls = numbered([[tick("A", minute)] for minute in (0, 5, 70)])
+    job.process(table(spark, "minute_bars", calls), 0)
+    job.process(table(spark, "minute_bars", calls[:2]), 1)
+    assert_same_rows(job.bars.read().select("bar_interval", "timestamp"), [("5m", T0), ("5m", T0 + 300), ("1h", T0)])
+
+
 def test_the_price_board_keeps_an_hour_of_minutes_and_never_moves_back(spark, folder):
     board = PriceBoard(folder)
     board.process(table(spark, "live_messages", as_messages([tick("A", m, 1 + m) for m in range(200)])), 0)
@@ -82,7 +90,8 @@ def test_disagreements_are_added_updated_and_withdrawn(spark, folder, tmp_path):
     live = land(tmp_path / "live", "live_messages", as_messages([tick("A", 0, 10)]))
     for seq, price, disputed in [(5, 11, [(10.0, 11.0)]), (7, 12, [(10.0, 12.0)]), (9, 10, []), (6, 13, [])]:
         history = land(tmp_path / "history", "history_rows", as_history(numbered([[tick("A", 0, price)]], seq)))
-        job.follow(read_inbox(spark, live, "live_messages"), read_inbox(spark, history, "history_rows")).awaitTermination()
+        streams = read_inbox(spark, live, "live_messages"), read_inbox(spark, history, "history_rows")
+        job.follow(*streams).awaitTermination()
         assert_same_rows(job.disagreements().select("live_cl", "history_cl"), disputed)
 
 

@@ -38,7 +38,10 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(spark, args.destination))
     history = readable_history(read_history_files(spark, args.history, args.format), warehouse.folder / "quarantine")
-    load_id = repair_gaps(history_bars(history), warehouse) if args.command == "repair" else load_all(history, warehouse)
+    if args.command == "repair":
+        load_id = repair_gaps(history_bars(history), warehouse)
+    else:
+        load_id = load_all(history, warehouse)
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 

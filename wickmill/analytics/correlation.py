@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickmill.functions.measures import bar_return
 from wickmill.operators.components import component_roots
-from wickmill.operators.joins import lookup
+from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.ordered import pack_blocks, time_block
 from wickmill.schemas import HOUR, SERIES
 from wickmill.sources.scratch import materialize
@@ -76,18 +76,25 @@ def _correlate(market: str, low: int, high: int, packed: Iterable) -> _Tile:
     return _Tile(market, symbols, peers, n.astype(np.int64), np.clip(correlation, -1, 1))
 
 
-def _map_tiles(hourly: DataFrame, reduce: Callable[[_Tile], Iterator[pd.DataFrame]], schema: str, size: int) -> DataFrame:
-    """Apply ``reduce`` to every tile of about ``size`` by ``size`` series."""
+def _packed_returns(hourly: DataFrame) -> DataFrame:
+    return materialize(pack_blocks(hourly, SERIES, time_block(HOUR), bar_return()))
+
+
+def _map_tiles(
+    packed: DataFrame, reduce: Callable[[_Tile], Iterator[pd.DataFrame]], schema: str, size: int
+) -> DataFrame:
+    """Apply ``reduce`` to every tile of about ``size`` by ``size`` series that have enough hours to be compared."""
 
     def run_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packed = (block for batch in batches for block in batch.itertuples(index=False))
-        for tile, blocks in groupby(packed, attrgetter("market", "low", "high")):
+        in_order = (block for batch in batches for block in batch.itertuples(index=False))
+        for tile, blocks in groupby(in_order, attrgetter("market", "low", "high")):
             yield from (rows for rows in reduce(_correlate(*tile, blocks)) if len(rows))
 
-    packed = pack_blocks(hourly, SERIES, time_block(HOUR), bar_return())
-    groups = packed.groupBy("market").agg(F.ceil(F.count_distinct("symbol") / size).alias("groups"))
+    lengths = packed.groupBy(*SERIES).agg(F.sum(F.array_size("values")).alias("hours"))
+    long_enough = lengths.where(F.col("hours") >= MIN_SHARED_HOURS)
+    groups = long_enough.groupBy("market").agg(F.ceil(F.count("*") / size).alias("groups"))
     return (
-        lookup(packed, groups, ["market"])
+        lookup(packed, lookup(long_enough, groups, ["market"]), SERIES)
         .withColumn("own", F.pmod(F.xxhash64("symbol"), "groups"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
@@ -118,7 +125,7 @@ def closest_peers(hourly: DataFrame, places: int = 5, tile_series: int = TILE_SE
     schema = "market string, symbol string, peer_symbol string, shared_hours long, correlation double, score double"
     place = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("score"), "peer_symbol"))
     return (
-        _map_tiles(hourly, best_in_tile, schema, tile_series)
+        _map_tiles(_packed_returns(hourly), best_in_tile, schema, tile_series)
         .select(*SERIES, place.alias("place"), "peer_symbol", "shared_hours", "correlation")
         .where(F.col("place") <= places)
     )
@@ -151,10 +158,12 @@ def clusters(hourly: DataFrame, threshold: float = 0.7, tile_series: int = TILE_
         yield pd.DataFrame({"market": tile.market, "node": names, "parent": parents, "links": linked.sum(axis=1)})
 
     schema = "market string, node string, parent string, links long"
-    stars = materialize(_map_tiles(hourly, stars_in_tile, schema, tile_series))
+    packed = _packed_returns(hourly)
+    stars = materialize(_map_tiles(packed, stars_in_tile, schema, tile_series))
     roots = component_roots(stars.where(F.col("node") != F.col("parent")), "market")
     members = (
-        stars.groupBy("market", "node")
+        union_all([stars, packed.selectExpr("market", "symbol AS node", "0L AS links")])
+        .groupBy("market", "node")
         .agg(F.sum("links").alias("links"))
         .join(roots, ["market", "node"], "left")
         .withColumn("parent", F.coalesce("parent", "node"))

@@ -54,9 +54,10 @@ def max_drawdown(hourly: DataFrame) -> DataFrame:
 
     Negated timestamps make the earliest bar win every tie.
     """
-    close = F.struct("cl", (-F.col("timestamp")).alias("earliness"))
+    earliness = (-F.col("timestamp")).alias("earliness")
+    close = F.struct("cl", earliness)
     peak = F.greatest(close, "earlier_peak")
-    fall = F.struct((1 - F.col("cl") / peak["cl"]).alias("depth"), close["earliness"].alias("earliness"), peak.alias("peak"))
+    fall = F.struct((1 - F.col("cl") / peak["cl"]).alias("depth"), earliness, peak.alias("peak"))
     deepest = (
         fold_before(hourly, SERIES, time_block(HOUR), earlier_peak=greatest(close))
         .groupBy(*SERIES)

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.functions.epochs import bucket_start, interval_seconds
 from wickmill.functions.numeric import differs, listed_where
 from wickmill.operators.decode import run_stops
 from wickmill.operators.joins import lookup
+from wickmill.operators.ordered import fold_after, least, time_block
+from wickmill.operators.revisions import accepted_minutes
 from wickmill.operators.settings import subscriptions
+from wickmill.schemas import ARRIVAL_ORDER, BAR_KEY, FIVE_MINUTES, INTERVALS, SERIES_INTERVAL, SERIES_TIME
 from wickmill.sources.scratch import materialize
 
 
@@ -47,24 +51,50 @@ def reconcile(live: DataFrame, history: DataFrame, keys: Sequence[str], measures
     """Compare two frames that have one row per key.
 
     ``status`` is 'live_only', 'history_only', 'match' or 'mismatch', and ``differing`` names the measures of
-    a mismatch. Each side's values follow as ``live_<measure>`` and ``history_<measure>``.
+    a mismatch. The structs ``live`` and ``history`` hold each side's measures.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr(*keys, f"true AS in_{name}", *(f"{measure} AS {name}_{measure}" for measure in measures))
-
-    differing = listed_where({name: differs(f"live_{name}", f"history_{name}") for name in measures})
+    live, history = (
+        rows.select(*keys, F.struct(*measures).alias(side)) for side, rows in (("live", live), ("history", history))
+    )
     status = (
-        F.when(F.isnull("in_history"), "live_only")
-        .when(F.isnull("in_live"), "history_only")
-        .when(F.col("differing") == "", "match")
+        F.when(F.isnull("history"), "live_only")
+        .when(F.isnull("live"), "history_only")
+        .when(F.col("names") == "", "match")
         .otherwise("mismatch")
     )
     return (
-        side(live, "live")
-        .join(side(history, "history"), list(keys), "full")
-        .withColumn("differing", differing)
-        .withColumn("status", status)
-        .withColumn("differing", F.when(F.col("status") == "mismatch", F.col("differing")))
-        .drop("in_live", "in_history")
+        live.join(history, list(keys), "full")
+        .withColumn("names", listed_where({name: differs(f"live.{name}", f"history.{name}") for name in measures}))
+        .withColumns({"status": status, "differing": F.when(status == "mismatch", F.col("names"))})
+        .drop("names")
+    )
+
+
+def partial_minutes(taken: DataFrame) -> DataFrame:
+    """Minutes that the live feed left behind before the exchange had flagged them as finished.
+
+    The feed sends running totals, so when a minute's last message is lost or late, the bars built from it
+    are short of volume although no minute is missing. These are the minutes to restate from history.
+    """
+    minutes = accepted_minutes(taken.select(*SERIES_TIME, *ARRIVAL_ORDER, "run_id", "is_final", "volume"))
+    left_unfinished = (F.col("timestamp") < F.col("newest")) & ~F.col("is_final")
+    return minutes.where(left_unfinished).select(*SERIES_TIME, "seq", "run_id", "volume")
+
+
+def emission_delays(taken: DataFrame) -> DataFrame:
+    """How long after its end each live bucket was closed, which takes a message of a later bucket of its series.
+
+    A quiet or interrupted series holds its last bar back, and this is how long consumers wait for it.
+    """
+    opened = (
+        taken.withColumn("bar_interval", F.explode(F.lit(list(INTERVALS))))
+        .withColumn("seconds", interval_seconds())
+        .groupBy(bucket_start("timestamp", "seconds").alias("timestamp"), *SERIES_INTERVAL)
+        .agg(F.min(F.struct("seq", "received_ms")).alias("opening"))
+    )
+    delay_ms = F.col("closing.received_ms") - (F.col("timestamp") + interval_seconds()) * 1000
+    return (
+        fold_after(opened, SERIES_INTERVAL, time_block(FIVE_MINUTES), closing=least("opening"))
+        .where(F.col("opening.seq") < F.col("closing.seq"))
+        .select(*BAR_KEY, F.col("closing.seq").alias("closing_seq"), delay_ms.alias("delay_ms"))
     )

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.functions.epochs import bucket_start
+from wickmill.functions.epochs import bucket_start, floor_div, interval_seconds
 from wickmill.functions.numeric import all_finite, any_of, differs
 from wickmill.operators.joins import lookup
-from wickmill.operators.ordered import fold_before, greatest, time_block
+from wickmill.operators.ordered import fold_before, greatest, time_block, with_steps
 from wickmill.operators.revisions import latest_loads
 from wickmill.schemas import (
     BAR_KEY,
     BAR_MEASURES,
+    DAY,
     FIVE_MINUTES,
     FLOWS,
     HOUR,
     INTERVALS,
+    MINUTE,
     MINUTE_MEASURES,
     SERIES,
     SERIES_INTERVAL,
     SERIES_TIME,
 )
+from wickmill.sources.scratch import materialize
 
 # An hourly bar is due every hour; five minutes more are allowed for it to be written.
 STALE_AFTER = HOUR + FIVE_MINUTES
@@ -44,7 +47,7 @@ def duplicate_bars(stored: DataFrame) -> DataFrame:
 
 def bar_gaps(stored: DataFrame) -> DataFrame:
     """Runs of missing bars between stored ones, from the first missing bar to the last."""
-    step = F.coalesce(*(F.when(F.col("bar_interval") == name, length) for name, length in INTERVALS.items()))
+    step = interval_seconds()
     present = stored.select(*BAR_KEY).distinct()
     distance = F.col("timestamp") - F.col("previous")
     return (
@@ -59,6 +62,28 @@ def bar_gaps(stored: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(stored: DataFrame, longest: int = 28 * DAY) -> DataFrame:
+    """The spans of history to fetch so that every gap can be repaired, from ``start_ms`` up to ``end_ms``.
+
+    A series' gaps that overlap or touch, in any interval, are fetched together, ``longest`` seconds at a time.
+    """
+    gaps = bar_gaps(stored).withColumn("gap_end", F.col("gap_end") + interval_seconds())
+    block, order = time_block(HOUR, "gap_start"), ["gap_start", "bar_interval"]
+    gaps = fold_before(materialize(gaps), SERIES, block, order, covered=greatest("gap_end"))
+    opens_span = F.expr("if(gap_start <= covered, NULL, gap_start)")
+    spans = (
+        fold_before(gaps, SERIES, block, order, opened=greatest(opens_span))
+        .groupBy(*SERIES, F.coalesce(opens_span, "opened").alias("span_start"))
+        .agg(F.max("gap_end").alias("span_end"))
+    )
+    return (
+        with_steps(spans, "start", F.col("span_start"), F.col("span_end") - 1, longest)
+        .withColumn("stop", F.least(F.col("start") + longest, "span_end"))
+        .selectExpr(*SERIES, "start * 1000 AS start_ms", "stop * 1000 AS end_ms")
+        .withColumn("minutes", floor_div("end_ms - start_ms", MINUTE * 1000))
+    )
+
+
 def hourly_against_five_minute(hourly: DataFrame, five_minute: DataFrame) -> DataFrame:
     """Whether each hourly bar equals the roll-up of its 5m bars: 'match', 'mismatch' or 'incomplete'."""
     parts = latest_loads(five_minute.select(*SERIES_TIME, "load_id", *MINUTE_MEASURES))

@@ -6,7 +6,7 @@ Arguments are column names or SQL expressions.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickmill.schemas import DAY
+from wickmill.schemas import DAY, INTERVALS
 
 
 def floor_div(value: str, divisor: str | int) -> Column:
@@ -19,6 +19,12 @@ def bucket_start(timestamp: str, seconds: str | int) -> Column:
     return F.expr(f"{timestamp} - pmod({timestamp}, {seconds})")
 
 
+def interval_seconds() -> Column:
+    """The length of the interval that ``bar_interval`` names."""
+    lengths = " ".join(f"WHEN '{name}' THEN {seconds}" for name, seconds in INTERVALS.items())
+    return F.expr(f"CASE bar_interval {lengths} END")
+
+
 def utc_date(timestamp: str) -> Column:
     """The UTC date of a time in epoch seconds."""
     return F.date_from_unix_date(floor_div(timestamp, DAY))

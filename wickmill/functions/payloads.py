@@ -35,7 +35,9 @@ ERROR_EVENT = "error"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # A JSON number too large for a double reaches us as the word Infinity inside quotation marks.
-_MEASURE = r'(?:[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN|"-?Infinity")'
+_MEASURE = r'(?:[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|"-?Infinity")'
+
+_LEADING_INTEGER = r"\A\s*+\[\s*+(-?[0-9]++)\s*+,"
 
 # Whether each of the nine ``texts`` is null, a decimal number or NaN; one pattern match checks them all.
 _ALL_NUMERIC = rf"array_join(texts, ' ', 'NaN') RLIKE r'\A{' '.join([_MEASURE] * len(MINUTE_MEASURES))}\z'"
@@ -66,15 +68,20 @@ def _as_columns(struct: str) -> Column:
     return F.expr(f"inline(array({struct}))")
 
 
+def leading_integer() -> Column:
+    """The integer with which a history ``payload`` opens, null if there is none."""
+    return F.regexp_extract("payload", _LEADING_INTEGER, 1).try_cast("long")
+
+
 def decode_row() -> Column:
     """The columns of a history ``payload``: its ``fault`` if unreadable, ``open_ms`` and the nine ``values``."""
     texts = ", ".join(f"get(elements, {list(WIRE_FIELDS).index(name)})" for name in MINUTE_MEASURES)
     open_ms = "try_cast(get(elements, 0) AS long)"
-    fault = rf"""CASE
+    fault = f"""CASE
         WHEN payload IS NULL THEN 'the payload is null'
         WHEN elements IS NULL THEN 'the payload is not a JSON array'
         WHEN array_size(elements) != {len(WIRE_FIELDS)} THEN 'the array does not have {len(WIRE_FIELDS)} elements'
-        WHEN {open_ms} IS NULL OR NOT payload RLIKE r'\A\s*+\[\s*+-?[0-9]++\s*+,'
+        WHEN {open_ms} IS NULL OR NOT payload RLIKE r'{_LEADING_INTEGER}'
             THEN 'the open time is not a 64-bit integer'
         WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
     result = f"named_struct('fault', {fault}, 'open_ms', {open_ms}, 'values', try_cast(texts AS array<double>))"
@@ -97,7 +104,7 @@ def _is_string(key: str) -> str:
 
 
 def decode_message() -> Column:
-    """The columns of ``decode_row`` for a live ``payload``, and its ``event``, ``symbol``, ``sent_ms`` and ``is_final``."""
+    """Like ``decode_row`` for a live ``payload``, with its ``event``, ``symbol``, ``sent_ms`` and ``is_final``."""
     texts = ", ".join(f"data.bar.{name}" for name in MINUTE_MEASURES)
     has_null = " OR ".join(f"data.bar.{name} IS NULL" for name in WIRE_FIELDS)
     keys = ", ".join(f"'{key}'" for key in WIRE_FIELDS.values())

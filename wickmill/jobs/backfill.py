@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import advance, after_cursor, after_resume_point, recover_cursors
-from wickmill.operators.decode import bars_among, parse_history, rejects_among
+from wickmill.operators.decode import bars_among, parse_history, rejects_among, with_claimed_timestamp
 from wickmill.operators.revisions import latest_minutes
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, QUARANTINE_SCHEMA, SERIES_TIME
 from wickmill.sources.folders import Folder
@@ -41,10 +41,13 @@ class Resumption(NamedTuple):
     history: DataFrame
 
     @classmethod
-    def plan(cls, runs: DataFrame, stored: DataFrame, history: DataFrame) -> "Resumption":
-        """Fix the cursors of everything that ``runs`` configure at the end of the ``stored`` bars."""
+    def plan(cls, runs: DataFrame, stored: DataFrame, raw_history: DataFrame) -> "Resumption":
+        """Fix the cursors of everything that ``runs`` configure at the end of the ``stored`` bars.
+
+        History up to a series' resume point is discarded before it is parsed.
+        """
         cursors = materialize(recover_cursors(runs, stored))
-        return cls(cursors, after_resume_point(history, cursors).drop("resume_point"))
+        return cls(cursors, readable_history(after_resume_point(with_claimed_timestamp(raw_history), cursors)))
 
     def new_bars(self) -> DataFrame:
         """The finished bars that lie after their cursor."""
@@ -60,10 +63,10 @@ class Resumption(NamedTuple):
         return latest_minutes(pending).select(*SERIES_TIME, "resume_point", *MINUTE_MEASURES)
 
 
-def resume(runs: DataFrame, history: DataFrame, warehouse: Warehouse) -> int:
+def resume(runs: DataFrame, raw_history: DataFrame, warehouse: Warehouse) -> int:
     """Append the finished bars after the end of each configured table; returns the load id.
 
     Holes before a cursor stay as they are; ``maintenance.repair_gaps`` fills those.
     """
     warehouse.recover()
-    return warehouse.append(Resumption.plan(runs, warehouse.read(), history).new_bars())
+    return warehouse.append(Resumption.plan(runs, warehouse.read(), raw_history).new_bars())

@@ -57,6 +57,8 @@ def _best_on_grid(blocks: DataFrame, grids: DataFrame) -> DataFrame:
     )
     results = ["alpha", "beta", "score", "variance"]
     schema = "market string, symbol string, block long, " + ", ".join(f"{name} array<double>" for name in results)
+    # With an alpha of zero every beta is equally likely, and the least is reported.
+    simplicity = (-F.col("beta")).alias("simplicity")
     best = (
         blocks.join(starting_levels(summaries, SERIES), [*SERIES, "block"])
         .mapInPandas(_score_blocks, schema)
@@ -64,7 +66,7 @@ def _best_on_grid(blocks: DataFrame, grids: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "alpha", "beta")
         .agg(F.sum("score").alias("log_likelihood"), F.sqrt(F.max_by("variance", "block")).alias("next_volatility"))
         .groupBy(*SERIES)
-        .agg(F.min(F.struct(-F.col("log_likelihood"), "alpha", "beta", "log_likelihood", "next_volatility")).alias("fit"))
+        .agg(F.max(F.struct("log_likelihood", simplicity, "alpha", "beta", "next_volatility")).alias("fit"))
     )
     return grids.join(best, list(SERIES))
 
@@ -73,10 +75,9 @@ def _zoomed(grid: str, best: Column) -> Column:
     """A finer grid from the best value's lower neighbour to its upper one, which keeps the best value itself."""
     lower = F.coalesce(F.array_max(F.filter(grid, lambda value: value < best)), best)
     upper = F.coalesce(F.array_min(F.filter(grid, lambda value: value > best)), best)
-    steps = F.sequence(F.lit(-_ZOOM_STEPS), F.lit(_ZOOM_STEPS))
-    return F.array_distinct(
-        F.transform(steps, lambda step: best + step / _ZOOM_STEPS * F.when(step < 0, best - lower).otherwise(upper - best))
-    )
+    shares = F.lit([step / _ZOOM_STEPS for step in range(-_ZOOM_STEPS, _ZOOM_STEPS + 1)])
+    finer = F.transform(shares, lambda share: best + share * F.when(share < 0, best - lower).otherwise(upper - best))
+    return F.array_distinct(finer)
 
 
 def fit_garch(bars: DataFrame, min_bars: int = 30, refinements: int = 1, step: int = FIVE_MINUTES) -> DataFrame:

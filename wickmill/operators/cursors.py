@@ -34,7 +34,7 @@ def recover_cursors(runs: DataFrame, stored: DataFrame) -> DataFrame:
 def after_resume_point(rows: DataFrame, cursors: DataFrame) -> DataFrame:
     """The rows of configured series that lie after their ``resume_point``, which is added to them."""
     points = cursors.select(*SERIES, "resume_point").distinct()
-    return lookup(rows, points, SERIES).where(F.col("timestamp") > F.col("resume_point"))
+    return lookup(rows, points, SERIES).where("timestamp > resume_point")
 
 
 def after_cursor(bars: DataFrame, cursors: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def after_cursor(bars: DataFrame, cursors: DataFrame) -> DataFrame:
     The comparison is strict: the bucket at the cursor is read again without its first minute.
     """
     ends = cursors.select(*SERIES_INTERVAL, "last_timestamp")
-    return lookup(bars, ends, SERIES_INTERVAL).where(F.col("timestamp") > F.col("last_timestamp")).drop("last_timestamp")
+    return lookup(bars, ends, SERIES_INTERVAL).where("timestamp > last_timestamp").drop("last_timestamp")
 
 
 def advance(cursors: DataFrame, appended: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From raw history rows and live messages to typed minute bars, with every bad payload accounted for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def parse_history(rows: DataFrame) -> DataFrame:
     return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS)
 
 
+def with_claimed_timestamp(rows: DataFrame) -> DataFrame:
+    """Add to raw history rows the ``timestamp`` that they have if readable, at a fraction of the cost of parsing."""
+    claimed = rows.withColumn("claimed_ms", payloads.leading_integer())
+    return claimed.withColumn("timestamp", floor_div("claimed_ms", 1000)).drop("claimed_ms")
+
+
 def parse_live(messages: DataFrame) -> DataFrame:
     """One row per live message, of ``kind`` 'bar', 'other', 'error' or 'unreadable'.
 
@@ -74,8 +82,8 @@ def run_stops(parsed: DataFrame, *known: DataFrame) -> DataFrame:
     )
 
 
-def taken_bars(parsed: DataFrame, stops: DataFrame) -> DataFrame:
+def taken_bars(parsed: DataFrame, stops: DataFrame, columns: Sequence[str] = ARRIVAL_COLUMNS) -> DataFrame:
     """The bars that a collector takes in: all history, and a run's live messages until it stops."""
     stopped = (F.col("origin") == "live") & (F.col("seq") >= F.col("stop_seq"))
     bars = lookup(bars_among(parsed), stops, ["run_id"], "left")
-    return bars.where(~stopped.eqNullSafe(True)).select(*ARRIVAL_COLUMNS)
+    return bars.where(~stopped.eqNullSafe(True)).select(*columns)

@@ -110,7 +110,9 @@ def _fold(
         .withColumns({name: fold.aggregate(name).over(across) for name, fold in folds.items()})
         .withColumn("_is_row", F.lit(False))
     )
-    results = {name: F.ifnull(fold.aggregate(name).over(within), F.lit(fold.of_nothing)) for name, fold in folds.items()}
+    results = {
+        name: F.coalesce(fold.aggregate(name).over(within), F.lit(fold.of_nothing)) for name, fold in folds.items()
+    }
     return union_all([blocked, carried]).withColumns(results).where("_is_row").drop("_block", "_is_row")
 
 
@@ -132,14 +134,16 @@ def trailing(aggregate: Column, length: int) -> Frame:
     return Frame(aggregate, 1 - length, 0)
 
 
-def with_nearby(rows: DataFrame, keys: Sequence[str], step: int, order: str = "timestamp", **frames: Frame) -> DataFrame:
+def with_nearby(
+    rows: DataFrame, keys: Sequence[str], step: int, order: str = "timestamp", **frames: Frame
+) -> DataFrame:
     """Add aggregates over frames measured in ``order``, in which rows are usually ``step`` apart."""
     reach_back = max(0, *(-frame.start for frame in frames.values()))
     reach_ahead = max(0, *(frame.end for frame in frames.values()))
     span = max(step * BLOCK_ROWS, reach_back + reach_ahead)
     seen_from = F.sequence(floor_div(f"{order} - {reach_ahead}", span), floor_div(f"{order} + {reach_back}", span))
     window = Window.partitionBy(*reversed(keys), "_block").orderBy(order)
-    results = {name: frame.aggregate.over(window.rangeBetween(frame.start, frame.end)) for name, frame in frames.items()}
+    results = {name: value.over(window.rangeBetween(start, end)) for name, (value, start, end) in frames.items()}
     return (
         rows.withColumn("_block", F.explode(seen_from))
         .withColumns(results)

@@ -21,6 +21,11 @@ def audit_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.bar_gaps(read_stored_bars(spark, data_dir))
 
 
+def refetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history requests that would cover every gap in the stored tables."""
+    return stored.refetch_requests(read_stored_bars(spark, data_dir))
+
+
 def audit_hourly_vs_five_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored hour agrees with its stored 5-minute bars."""
     hourly, five_minute = (read_table(spark, data_dir, name) for name in ("stored_bars_1h", "stored_bars_5m"))
@@ -46,7 +51,21 @@ def audit_live_vs_history_minutes(spark: SparkSession, data_dir: str) -> DataFra
         for parsed in (inputs.parsed_live(spark, data_dir), inputs.parsed_history(spark, data_dir))
     )
     compared = feeds.reconcile(live, history, SERIES_TIME[::-1], MINUTE_MEASURES)
-    return compared.select(*SERIES_TIME, "status", "differing", "live_volume", "history_volume")
+    return compared.selectExpr(
+        *SERIES_TIME, "status", "differing", "live.volume AS live_volume", "history.volume AS history_volume"
+    )
+
+
+def audit_partial_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live minutes that went into bars before their final message arrived."""
+    columns = [*SERIES_TIME, *ARRIVAL_ORDER, "run_id", "is_final", "volume"]
+    return feeds.partial_minutes(inputs.taken(inputs.parsed_live(spark, data_dir), columns))
+
+
+def bar_emission_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each live 5-minute and hourly bucket stayed open after its end."""
+    columns = [*SERIES_TIME, "seq", "received_ms"]
+    return feeds.emission_delays(inputs.taken(inputs.parsed_live(spark, data_dir), columns))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

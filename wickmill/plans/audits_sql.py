@@ -11,6 +11,8 @@ from wickmill.plans.inputs_sql import (
     MINUTE_MEASURES,
     NINETEEN,
     STORED,
+    TAKEN_MINUTES,
+    accepted,
     differ,
     each,
     floored,
@@ -31,6 +33,21 @@ FROM (SELECT *, if(bar_interval = '5m', 300, 3600) AS step, timestamp AS b,
       FROM {STORED})
 WHERE b - a >= 2 * step"""
 
+REFETCH_REQUESTS = f"""
+WITH gaps AS (SELECT *, gap_end + if(bar_interval = '5m', 300, 3600) AS gap_stop FROM ({AUDIT_BAR_GAPS})),
+chained AS (
+    SELECT *, gap_start <= max(gap_stop) OVER (PARTITION BY market, symbol ORDER BY gap_start
+                                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS touches
+    FROM gaps),
+spans AS (
+    SELECT market, symbol, unnest(range(min(gap_start), max(gap_stop), 28 * 86400)) AS since, max(gap_stop) AS until
+    FROM (SELECT *, count(*) FILTER (touches IS NOT TRUE) OVER (PARTITION BY market, symbol ORDER BY gap_start) AS span
+          FROM chained)
+    GROUP BY market, symbol, span)
+SELECT market, symbol, since * 1000 AS start_ms, least(since + 28 * 86400, until) * 1000 AS end_ms,
+       (end_ms - start_ms) // 60000 AS minutes
+FROM spans"""
+
 _AGREES = "isfinite(h.{0}) AND NOT " + differ("h.{0}", "p.{0}")
 
 AUDIT_HOURLY_VS_FIVE_MINUTE = f"""
@@ -71,7 +88,19 @@ SELECT * EXCLUDE (live_volume, history_volume)
 FROM {_compared(LIVE_BARS, HISTORY_BARS, "market, symbol, bar_interval, timestamp", HOURLY_MEASURES)}"""
 
 AUDIT_LIVE_VS_HISTORY_MINUTES = f"""
-SELECT * FROM {_compared(latest(LIVE_MINUTES), latest(HISTORY_MINUTES), "market, symbol, timestamp", MINUTE_MEASURES)}"""
+SELECT *
+FROM {_compared(latest(LIVE_MINUTES), latest(HISTORY_MINUTES), "market, symbol, timestamp", MINUTE_MEASURES)}"""
+
+AUDIT_PARTIAL_MINUTES = f"""
+SELECT market, symbol, timestamp, seq, run_id, volume FROM {accepted(TAKEN_MINUTES)}
+QUALIFY timestamp < max(timestamp) OVER (PARTITION BY market, symbol) AND NOT is_final"""
+
+BAR_EMISSION_DELAY = f"""
+SELECT market, symbol, if(step = 300, '5m', '1h') AS bar_interval, lag(bucket) OVER w AS timestamp,
+       seq AS closing_seq, received_ms - (lag(bucket) OVER w + step) * 1000 AS delay_ms
+FROM (SELECT market, symbol, seq, received_ms, step, {floored("timestamp", "step")} AS bucket
+      FROM (SELECT *, unnest([300, 3600]) AS step FROM {with_lateness(TAKEN_MINUTES)} WHERE NOT late))
+WINDOW w AS (PARTITION BY market, symbol, step ORDER BY seq) QUALIFY bucket > lag(bucket) OVER w"""
 
 LATE_ARRIVALS = f"""
 SELECT seq, pos, market, symbol, timestamp, newest_timestamp, newest_timestamp - timestamp AS late_seconds, minute_lost

@@ -38,6 +38,11 @@ def rejected_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.rejected_bars(inputs.accepted_minutes(spark, data_dir))
 
 
+def accepted_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that the bars are built from: of each, the last revision that was not late."""
+    return inputs.accepted_minutes(spark, data_dir).drop("newest")
+
+
 def minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute terms from which the bar measures are made."""
     return bars.describe_minutes(inputs.latest_minutes(spark, data_dir, *PRICES))

@@ -5,6 +5,7 @@ from wickmill.plans.inputs_sql import (
     FIVE_MINUTE_MEASURES,
     IS_FINISHED,
     LATEST_MINUTES,
+    NINE,
     NINETEEN,
     accepted,
     buckets,
@@ -38,6 +39,8 @@ FROM (SELECT *, list_distinct([if(twap_5m IS NULL AND bar_interval = '1h', 'twap
       FROM {named_buckets(_MINUTES)})
 WHERE NOT is_open AND len(names) > 0"""
 
+ACCEPTED_MINUTES = f"SELECT market, symbol, timestamp, seq, pos, {NINE} FROM {_MINUTES}"
+
 MINUTE_FEATURES = f"""
 SELECT market, symbol, timestamp,
        row_number() OVER (PARTITION BY market, symbol ORDER BY timestamp) AS minute_number, bucket_5m, bucket_1h,

@@ -1,5 +1,7 @@
 """The cleaned views of the recorded tables that the plans start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ def parsed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.parse_history(read_payloads(spark, data_dir, "history_rows"))
 
 
-def taken(parsed: DataFrame) -> DataFrame:
+def taken(parsed: DataFrame, columns: Sequence[str] = decode.ARRIVAL_COLUMNS) -> DataFrame:
     """The bars that arrived before their run stopped; the payloads are parsed once for all later steps."""
-    parsed = materialize(parsed.select("run_id", "kind", *decode.ARRIVAL_COLUMNS))
-    return decode.taken_bars(parsed, materialize(decode.run_stops(parsed)))
+    parsed = materialize(parsed.select(*dict.fromkeys(["origin", "run_id", "seq", "kind", *columns])))
+    return decode.taken_bars(parsed, materialize(decode.run_stops(parsed)), columns)
 
 
 def history(spark: SparkSession, data_dir: str, quarantine: Folder | None = None) -> DataFrame:

@@ -52,8 +52,9 @@ def _integer_at(path: str) -> str:
 
 
 def _numeric_at(path: str) -> str:
-    return f"""(json_type(doc, '{path}') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE') OR json_type(doc, '{path}') = 'VARCHAR'
-        AND regexp_full_match(doc ->> '{path}', 'NaN|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))"""
+    return f"""(json_type(doc, '{path}') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+        OR json_type(doc, '{path}') = 'VARCHAR'
+        AND regexp_full_match(doc ->> '{path}', 'NaN|[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'))"""
 
 
 def _decoded(table: str, time_path: str, measure_paths: list[str]) -> str:
@@ -74,6 +75,7 @@ HISTORY_MINUTES = f"(SELECT seq, pos, market, symbol, timestamp, {NINE} FROM {HI
 
 MESSAGES = f"""(
     SELECT *, doc ->> '$.data.s' AS symbol, {_integer_at("$.data.E")} AS sent_ms,
+           CASE WHEN json_type(doc, '$.data.k.x') = 'BOOLEAN' THEN (doc ->> '$.data.k.x') = 'true' END AS is_final,
            CASE WHEN json_type(doc, '$.data.e') IS DISTINCT FROM 'VARCHAR' THEN 'unreadable'
                 WHEN (doc ->> '$.data.e') = 'error' THEN 'error'
                 WHEN (doc ->> '$.data.e') <> 'kline' THEN 'other'
@@ -89,13 +91,12 @@ MESSAGES_WITH_STOP = f"""(
     FROM {MESSAGES})"""
 
 TAKEN_MINUTES = f"""(
-    SELECT seq, 0 AS pos, market, symbol, timestamp, {NINE}
-    FROM {MESSAGES_WITH_STOP} WHERE kind = 'bar' AND (stop_seq IS NULL OR seq < stop_seq))"""
+    SELECT *, 0 AS pos FROM {MESSAGES_WITH_STOP} WHERE kind = 'bar' AND (stop_seq IS NULL OR seq < stop_seq))"""
 
 # Within a seq a live message outranks any history position.
 BOTH_FEEDS = f"""(
     SELECT 'history' AS origin, * FROM {HISTORY_MINUTES}
-    UNION ALL SELECT 'live', * REPLACE (9223372036854775807 AS pos) FROM {TAKEN_MINUTES})"""
+    UNION ALL SELECT 'live', seq, 9223372036854775807, market, symbol, timestamp, {NINE} FROM {TAKEN_MINUTES})"""
 
 ARRIVALS = f"""(
     SELECT DISTINCT seq, pos, market, symbol, timestamp, {each(finite("{0}") + " AS {0}", MINUTE_MEASURES)}

@@ -1,5 +1,7 @@
 """Filling the warehouse: first load, resumption, repair and the collector itself."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from wickmill.sources.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_payloads, read_stored_bars, read_table
 from wickmill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def cursor_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored bars of each configured series and interval end, and from when to fetch history."""
@@ -35,13 +39,18 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     A second pass takes fresh cursors from the tables and confirms that nothing is left to append.
     """
     warehouse = inputs.warehouse_copy(spark, data_dir)
-    runs, history = read_table(spark, data_dir, "collector_runs"), inputs.history(spark, data_dir)
+    runs, history = read_table(spark, data_dir, "collector_runs"), read_payloads(spark, data_dir, "history_rows")
     return warehouse.loaded_by(backfill.resume(runs, history, warehouse), backfill.resume(runs, history, warehouse))
 
 
 def _resumption(spark: SparkSession, data_dir: str) -> backfill.Resumption:
-    runs = read_table(spark, data_dir, "collector_runs")
-    return backfill.Resumption.plan(runs, read_stored_bars(spark, data_dir), inputs.history(spark, data_dir))
+    runs, history = read_table(spark, data_dir, "collector_runs"), read_payloads(spark, data_dir, "history_rows")
+    return backfill.Resumption.plan(runs, read_stored_bars(spark, data_dir), history)
+
+
+def history_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decoded history rows that a resumed backfill reads: those of configured series after their resume point."""
+    return _resumption(spark, data_dir).history.distinct()
 
 
 def advance_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +95,5 @@ def collector_run(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_payloads(spark, data_dir, "live_messages")
     replay = Replay("seq", deliveries=2, live_messages=messages, history_rows=history.where(is_refetch))
     replay.feed(lambda: collector.follow(replay.stream("live_messages"), replay.stream("history_rows")))
+    logger.info("%d runs stopped at a bad message", collector.intake.stopped_runs().count())
     return collector.appended()

@@ -32,6 +32,10 @@ WHERE timestamp > last_timestamp"""
 
 HISTORY_BACKFILL = f"SELECT {TARGET_TABLE} AS target_table, * FROM {HISTORY_BARS}"
 
+HISTORY_SCAN = f"""
+SELECT DISTINCT market, symbol, timestamp, seq, pos, {NINE}
+FROM {HISTORY_MINUTES} JOIN ({CURSOR_RECOVERY}) USING (market, symbol) WHERE timestamp > resume_point"""
+
 RESUME_BACKFILL = _after_cursor(HISTORY_BARS)
 
 COLLECTOR_RUN = _after_cursor(finished_bars(accepted(BOTH_FEEDS)))

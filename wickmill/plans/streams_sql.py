@@ -57,8 +57,7 @@ SELECT run_id, status, silent_from, coalesce(next_write, watched_until) AS silen
 FROM (SELECT *, lead(silent_from) OVER (PARTITION BY run_id ORDER BY silent_from, status DESC) AS next_write FROM marks)
 WHERE silent_until > deadline"""
 
-_FINAL_MINUTES = f"""(
-    SELECT * FROM {LIVE_MINUTES} WHERE json_type(doc, '$.data.k.x') = 'BOOLEAN' AND (doc ->> '$.data.k.x') = 'true')"""
+_FINAL_MINUTES = f"(SELECT * FROM {LIVE_MINUTES} WHERE is_final)"
 
 STREAM_RECONCILE_MINUTES = f"""
 SELECT market, symbol, timestamp, l.cl AS live_cl, h.cl AS history_cl,

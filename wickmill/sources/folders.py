@@ -53,6 +53,11 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
+    def marked_children(self, marker: str, pattern: str = "*") -> list["Folder"]:
+        """The folders directly inside that have the marker and whose name matches the glob pattern."""
+        markers = self._file_system.globStatus((self / pattern / marker)._hadoop_path)
+        return [self / found.getPath().getParent().getName() for found in markers]
+
     def new_child(self, prefix: str) -> "OwnedFolder":
         """A folder inside this one, under a name that nothing else has."""
         return OwnedFolder(self, prefix)

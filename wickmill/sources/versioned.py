@@ -8,8 +8,7 @@ a running reader still finds them. One process writes at a time; others open the
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.functions.epochs import bucket_start
 from wickmill.schemas import DAY
@@ -18,40 +17,44 @@ from wickmill.sources.folders import Folder, OwnedFolder, empty_frame
 _COMPLETE = "_COMPLETE"
 
 
-class _Versions:
-    def __init__(self, folder: Folder, schema: str):
-        self.folder = folder
-        self.schema = schema
-        complete = (child for child in folder.children() if child.is_marked(_COMPLETE))
-        self._versions = {int(child.name.partition("_")[0]): child for child in complete}
-
-    def _write(self, number: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        if number not in self._versions:
-            version = self.folder.new_child(str(number))
-            rows.write.parquet(version.path, partitionBy=partition_by)
-            version.mark(_COMPLETE)
-            self._versions[number] = version
-
-    def _read(self, folders: Collection[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
-            return empty_frame(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
-
-
-class BatchLog(_Versions):
+def _complete_versions(folder: Folder, number: int | str = "*") -> dict[int, Folder]:
+    return {int(child.name.partition("_")[0]): child for child in folder.marked_children(_COMPLETE, f"{number}_*")}
+
+
+def _write_version(folder: Folder, number: int, rows: DataFrame, partition_by: str | None = None) -> OwnedFolder:
+    version = folder.new_child(str(number))
+    rows.write.parquet(version.path, partitionBy=partition_by)
+    version.mark(_COMPLETE)
+    return version
+
+
+def _read(spark: SparkSession, folders: Collection[Folder], schema: str) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
+class BatchLog:
     """An append-only table that takes each micro-batch once."""
 
+    def __init__(self, folder: Folder, schema: str):
+        self._folder, self._schema = folder, schema
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(batch_id, rows)
+        if not _complete_versions(self._folder, batch_id):
+            _write_version(self._folder, batch_id, rows)
 
     def read(self) -> DataFrame:
-        return self._read(self._versions.values())
+        return _read(self._folder.spark, _complete_versions(self._folder).values(), self._schema)
 
 
-class CarriedState(_Versions):
+class CarriedState:
     """The rows that one micro-batch hands to the next. A replayed batch starts from the same rows again."""
 
+    def __init__(self, folder: Folder, schema: str):
+        self._folder, self._schema = folder, schema
+        self._versions = _complete_versions(folder)
+
     def is_blank(self) -> bool:
         """True until the first save."""
         return not self._versions
@@ -59,7 +62,7 @@ class CarriedState(_Versions):
     def before(self, batch_id: int) -> DataFrame:
         """The state left by the latest earlier batch."""
         earlier = sorted(number for number in self._versions if number < batch_id)
-        return self._read([self._versions[number] for number in earlier[-1:]])
+        return _read(self._folder.spark, [self._versions[number] for number in earlier[-1:]], self._schema)
 
     def read(self) -> DataFrame:
         """The latest state."""
@@ -67,14 +70,15 @@ class CarriedState(_Versions):
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the state after a batch and return it read back."""
-        self._write(batch_id, rows)
+        if batch_id not in self._versions:
+            self._versions[batch_id] = _write_version(self._folder, batch_id, rows)
         for number in sorted(self._versions)[:-2]:
             if isinstance(outdated := self._versions.pop(number), OwnedFolder):
                 outdated.remove()
-        return self._read([self._versions[batch_id]])
+        return self.before(batch_id + 1)
 
 
-class KeyedTable(_Versions):
+class KeyedTable:
     """A table with one row per key, split into periods of time; a merge rewrites only the periods it touches.
 
     ``combine`` takes the held and the incoming rows together and returns one row per key.
@@ -88,46 +92,45 @@ class KeyedTable(_Versions):
         period: int = DAY,
         time_column: str = "timestamp",
     ):
-        super().__init__(folder / f"periods_of_{period}s", schema)
-        self._combine = combine
+        self._folder, self._schema, self._combine = folder / f"periods_of_{period}s", schema, combine
         self._period = bucket_start(time_column, period)
         self._holders: dict[str, Folder] = {}
-        self._superseded: list[tuple[Folder, str]] = []
-        for number in sorted(self._versions):
-            self._register(self._versions[number])
+        self._superseded: dict[str, Folder] = {}
+        self._latest = -1
+        for number, version in sorted(_complete_versions(self._folder).items()):
+            self._register(number, version)
 
     def read(self) -> DataFrame:
         return self._read_periods(self._holders)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows in, all or nothing. They are read twice, so cache them if they are costly.
+        """Merge rows in, all or nothing. They are read twice, so materialize them if they are costly.
 
         A ``batch_id`` that was merged before is skipped, which makes even an additive ``combine`` safe to replay.
         """
-        following = max(self._versions, default=-1) + 1
-        if batch_id is not None and batch_id < following:
-            return
-        touched = [f"period={start}" for (start,) in rows.select(self._period).distinct().collect()]
-        if not touched:
+        number = self._latest + 1 if batch_id is None else batch_id
+        if number <= self._latest:
             return
-        merged = self._combine(self._read_periods(touched).unionByName(rows, allowMissingColumns=True))
-        number = following if batch_id is None else batch_id
-        self._write(number, merged.withColumn("period", self._period).hint("rebalance", "period"), "period")
-        self._remove_superseded()
-        self._register(self._versions[number])
+        if touched := [f"period={start}" for (start,) in rows.select(self._period).distinct().collect()]:
+            merged = self._combine(self._read_periods(touched).unionByName(rows, allowMissingColumns=True))
+            by_period = merged.withColumn("period", self._period).hint("rebalance", "period")
+            version = _write_version(self._folder, number, by_period, "period")
+            self._remove_superseded()
+            self._register(number, version)
 
     def _read_periods(self, periods: Collection[str]) -> DataFrame:
-        return self._read([self._holders[period] / period for period in periods if period in self._holders])
+        held = [self._holders[period] / period for period in periods if period in self._holders]
+        return _read(self._folder.spark, held, self._schema)
 
-    def _register(self, version: Folder) -> None:
+    def _register(self, number: int, version: Folder) -> None:
+        """Make a version the holder of the periods that it contains."""
         periods = [child.name for child in version.children()]
-        self._superseded = [(self._holders[period], period) for period in periods if period in self._holders]
+        self._superseded = {period: self._holders[period] for period in periods if period in self._holders}
         self._holders |= dict.fromkeys(periods, version)
+        self._latest = number
 
     def _remove_superseded(self) -> None:
         in_use = set(self._holders.values())
-        for version, period in self._superseded:
+        for period, version in self._superseded.items():
             if isinstance(version, OwnedFolder):
                 version.remove(period if version in in_use else None)
-        latest = max(self._versions)
-        self._versions = {number: held for number, held in self._versions.items() if held in in_use or number == latest}

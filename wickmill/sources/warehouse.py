@@ -54,6 +54,11 @@ class Warehouse:
             for (market, interval), name in TABLE_NAMES.items()
         )
 
+    def stored(self, interval: str) -> DataFrame:
+        """One interval's bars of both markets, with the columns of a ``stored_bars`` input table."""
+        bars = self.read().where(F.col("bar_interval") == interval)
+        return bars.selectExpr("timestamp", *measures_of(interval), "symbol", "market", "load_id")
+
     def loaded_by(self, *load_ids: int) -> DataFrame:
         """The bars that the given appends added."""
         return self.read().where(F.col("load_id").isin(*load_ids)).selectExpr(*BAR_KEY, *BAR_MEASURES)
@@ -76,8 +81,8 @@ class Warehouse:
 
     def recover(self) -> None:
         """Complete interrupted appends. Call this before taking cursors from the tables."""
-        for entry in self._journal.children():
-            if entry.is_marked("_STAGED") and not entry.is_marked("_PUBLISHED"):
+        for entry in self._journal.marked_children("_STAGED"):
+            if not entry.is_marked("_PUBLISHED"):
                 self._publish(entry)
 
     def _publish(self, entry: Folder) -> None:
@@ -96,7 +101,8 @@ class Warehouse:
         """Only two columns of the dates that the load touches are read to find what is already there."""
         dates = F.col("bar_date").between(_partition_date(first), _partition_date(last))
         held = self.table(market, interval).where(dates & F.col("timestamp").between(first, last))
-        missing = load.where(_bound_for(market, interval)).join(held, ["symbol", "timestamp"], "left_anti")
+        key = ["timestamp", "symbol"]
+        missing = load.where(_bound_for(market, interval)).join(held.select(*key).distinct(), key, "left_anti")
         self._write(missing, market, interval, "append")
 
     def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:

@@ -9,13 +9,18 @@ from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minu
 from wickmill.operators.decode import parse_live
 from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
-from wickmill.schemas import BAR_SCHEMA, INTERVALS, MINUTE_SCHEMA
+from wickmill.schemas import BAR_SCHEMA, INTERVALS, MINUTE_MEASURES, doubles
 from wickmill.sources.folders import Folder
 from wickmill.sources.scratch import temporary_table
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.job import Intake, MicroBatchJob
 
+_PENDING_MINUTE = f"market string, symbol string, timestamp long, {doubles(MINUTE_MEASURES)}, newest long"
+
+# Carried minutes arrived before anything in a new batch, even if a file was delivered out of order or twice.
+_BEFORE_ALL_ARRIVALS = -(2**63)
+
 
 class BarBuilder:
     """Builds bars across micro-batches and releases each once, when its series moves on to a later bucket.
@@ -25,16 +30,17 @@ class BarBuilder:
     """
 
     def __init__(self, progress: Folder):
-        self.pending = CarriedState(progress / "pending_minutes", f"{MINUTE_SCHEMA}, newest long")
+        self.pending = CarriedState(progress / "pending_minutes", _PENDING_MINUTE)
 
     def advance(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], object]) -> None:
         """Take in one batch of decoded arrivals and ``store`` the bars that it finishes."""
-        carried = self.pending.before(batch_id).withColumnRenamed("newest", "cursor")
+        pending = self.pending.before(batch_id)
+        carried = pending.withColumnRenamed("newest", "cursor").withColumn("seq", F.lit(_BEFORE_ALL_ARRIVALS))
         with temporary_table(accepted_minutes(union_all([arrivals, carried]))) as minutes:
             dealt_with = F.bool_and((F.col("timestamp") < F.col("cursor")).eqNullSafe(True))
             buckets = roll_up(minutes, INTERVALS.values(), dealt_with=dealt_with)
             store(labelled(finished(buckets.where(~F.col("dealt_with")))))
-            self.pending.save(unfinished_minutes(minutes).drop("cursor", "origin").hint("rebalance"), batch_id)
+            self.pending.save(unfinished_minutes(minutes).select(*pending.columns).hint("rebalance"), batch_id)
 
 
 class BarStream(MicroBatchJob):

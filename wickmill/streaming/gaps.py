@@ -22,7 +22,8 @@ def _advances(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The messages, in ``seq`` order, that take their series to a later minute than any before them.
 
     A message that does not advance within part of a batch cannot advance within the whole. Applied to
-    each partition before the shuffle, this leaves one row per series and minute of a hot series' traffic.
+    each partition before the shuffle, this leaves at most one row per series and minute there, so the task
+    that holds a hot series' state never sees the bulk of its traffic.
     """
     kept = None
     for chunk in chunks:
