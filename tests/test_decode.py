@@ -27,8 +27,10 @@ def row(values):
 
 
 def message(values=SOUND, keys=KEYS, e='"kline"', s='"AAAUSDT"', sent="7", final="true"):
-    bar = ",".join(f'"{key}":{value}' for key, value in zip(KEYS, values) if key in keys)
-    return f'{{"data":{{"e":{e},"E":{sent},"s":{s},"k":{{"x":{final},{bar}}}}}}}'
+    """A message in the feed's usual spelling, so that its variations exercise both ways of parsing."""
+    fields = dict(zip(KEYS, values), i='"1m"', x=final)
+    bar = ",".join(f'"{key}":{fields[key]}' for key in "tTiohlcvqnVQBx" if key in keys + "ix")
+    return f'{{"stream":"aaausdt@kline_1m","data":{{"e":{e},"E":{sent},"s":{s},"k":{{{bar}}}}}}}'
 
 
 def replaced(index, token):

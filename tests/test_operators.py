@@ -63,6 +63,14 @@ def test_quantile_blocks_are_even_and_ordered_however_values_are_spread(spark):
     assert all(earlier[2] < later[1] for earlier, later in zip(blocks, blocks[1:]))
 
 
+def test_a_value_that_holds_half_of_the_rows_is_divided_into_ordered_blocks(spark):
+    values = spark.range(20_000).selectExpr("id", "if(id BETWEEN 5000 AND 15000, 5000, id) AS seq")
+    blocked = ordered.with_quantile_block(values, "seq", "block", F.expr("id div 500"))
+    blocks = blocked.groupBy("block").agg(F.min("id"), F.max("id"), F.count("*")).orderBy("block").collect()
+    assert max(size for *_, size in blocks) < 20_000 / 20
+    assert all(earlier[2] < later[1] for earlier, later in zip(blocks, blocks[1:]))
+
+
 def test_large_groups_are_detected(rows):
     assert has_large_group(rows, ["key"], limit=599)
     assert not has_large_group(rows, ["key"], limit=600)

@@ -188,8 +188,9 @@ def test_an_import_sets_broken_records_aside(spark, folder):
     write_history_files(table(spark, "history_rows", as_history(numbered([[tick("A", 0)]]))), landed.path, "json")
     Path(landed.path, "more.json").write_text('{"seq": 9, "pos"\nnot JSON\n{"market": "spot", "symbol": "A"}\n')
     for _ in range(2):
-        report = import_history(landed, "json", folder / "imported").select("symbol", "records", "unreadable", "minutes")
-        assert_same_rows(report, [("A", 2, 1, 1), (None, 2, 2, 0)])
+        report = import_history(landed, "json", folder / "imported")
+        counts = report.select("symbol", "records", "unreadable", "minutes")
+        assert_same_rows(counts, [("A", 2, 1, 1), (None, 2, 2, 0)])
         assert (folder / "imported/quarantine").read_parquet(QUARANTINE_SCHEMA).count() == 3
 
 

@@ -85,7 +85,8 @@ def predictive_measures(hourly: DataFrame, split: bool = True) -> DataFrame:
 def top_turnover(hourly: DataFrame, places: int = 10) -> DataFrame:
     """Each market's most traded symbols per day, and which of them were not there the day before.
 
-    Spark keeps only the leaders of each task before it shuffles for the ranking.
+    Spark keeps only the leaders of each task before it shuffles for the ranking, and the window over a
+    market sees nothing but its daily leaders.
     """
     market_day = ["market", "bar_date"]
     amounts = hourly.groupBy(*SERIES, utc_date("timestamp").alias("bar_date")).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickmill.functions.epochs import bucket_start, floor_div
 from wickmill.operators.joins import lookup
-from wickmill.operators.ordered import fold_before, greatest, time_block, with_quantile_block, with_steps
+from wickmill.operators.ordered import BLOCK_ROWS, fold_before, greatest, time_block, with_quantile_block, with_steps
 from wickmill.operators.revisions import clean_arrivals, with_lateness
 from wickmill.schemas import ARRIVAL_ORDER, HOUR, MINUTE, SERIES, SERIES_TIME
 from wickmill.sources.scratch import materialize
@@ -14,7 +14,7 @@ from wickmill.sources.scratch import materialize
 def late_arrivals(arrivals: DataFrame) -> DataFrame:
     """The rows that the lateness rule drops, how late each was, and whether no row of its minute was on time."""
     rows = arrivals.select(*ARRIVAL_ORDER, *SERIES_TIME)
-    blocked = with_quantile_block(rows, "seq", "arrival_block").distinct()
+    blocked = with_quantile_block(rows, "seq", "arrival_block", time_block(MINUTE)).distinct()
     # Taken in time order, the rows of one call cannot make each other late.
     order = ["seq", "timestamp", "pos"]
     judged = fold_before(blocked, SERIES, F.col("arrival_block"), order, newest_timestamp=greatest("timestamp"))
@@ -65,7 +65,7 @@ def revision_regressions(arrivals: DataFrame) -> DataFrame:
     minute = SERIES_TIME[::-1]
     in_block = Window.partitionBy(*minute, "arrival_block").orderBy(*ARRIVAL_ORDER)
     blocks = (
-        with_quantile_block(clean_arrivals(arrivals, totals), "seq", "arrival_block")
+        with_quantile_block(clean_arrivals(arrivals, totals), "seq", "arrival_block", floor_div("pos", BLOCK_ROWS))
         .distinct()
         .withColumn("revision", F.struct(*ARRIVAL_ORDER, *totals))
         .withColumn("before", F.lag("revision").over(in_block))

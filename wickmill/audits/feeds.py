@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions.epochs import bucket_start, interval_seconds
-from wickmill.functions.numeric import differs, listed_where
+from wickmill.functions.numeric import differs_sql
 from wickmill.operators.decode import run_stops
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_after, least, time_block
@@ -51,22 +51,23 @@ def reconcile(live: DataFrame, history: DataFrame, keys: Sequence[str], measures
     """Compare two frames that have one row per key.
 
     ``status`` is 'live_only', 'history_only', 'match' or 'mismatch', and ``differing`` names the measures of
-    a mismatch. The structs ``live`` and ``history`` hold each side's measures.
+    a mismatch. The maps ``live`` and ``history`` hold each side's measures by name.
     """
-    live, history = (
-        rows.select(*keys, F.struct(*measures).alias(side)) for side, rows in (("live", live), ("history", history))
-    )
+    values = F.expr(f"array({', '.join(sorted(measures))})")
+    names = F.lit(sorted(measures))
+    flags = F.expr(f"zip_with(live, history, (one, other) -> {differs_sql('one', 'other')})")
     status = (
         F.when(F.isnull("history"), "live_only")
         .when(F.isnull("live"), "history_only")
-        .when(F.col("names") == "", "match")
+        .when(F.isnull("differing"), "match")
         .otherwise("mismatch")
     )
     return (
-        live.join(history, list(keys), "full")
-        .withColumn("names", listed_where({name: differs(f"live.{name}", f"history.{name}") for name in measures}))
-        .withColumns({"status": status, "differing": F.when(status == "mismatch", F.col("names"))})
-        .drop("names")
+        live.select(*keys, values.alias("live"))
+        .join(history.select(*keys, values.alias("history")), list(keys), "full")
+        .withColumn("differing", F.array_join(F.zip_with(flags, names, F.when), ","))
+        .withColumn("differing", F.nullif("differing", F.lit("")))
+        .withColumns({"status": status, **{side: F.map_from_arrays(names, side) for side in ("live", "history")}})
     )
 
 

@@ -97,10 +97,11 @@ def hourly_against_five_minute(hourly: DataFrame, five_minute: DataFrame) -> Dat
     }
     rolled = parts.groupBy(*SERIES, bucket_start("timestamp", HOUR).alias("timestamp")).agg(
         F.count("*").alias("bars_5m"),
-        F.bool_and(all_finite(MINUTE_MEASURES)).alias("parts_finite"),
+        F.bool_and(all_finite(["hi", "lo", "cl", *FLOWS])).alias("parts_finite"),
         *(value.alias(f"expected_{name}") for name, value in expected.items()),
     )
-    agrees = F.col("parts_finite") & all_finite(expected) & ~any_of(differs(m, f"expected_{m}") for m in expected)
+    comparable = F.col("parts_finite") & all_finite([*expected, "expected_op"])
+    agrees = comparable & ~any_of(differs(name, f"expected_{name}") for name in expected)
     status = F.when(F.col("bars_5m") != HOUR // FIVE_MINUTES, "incomplete").when(agrees, "match").otherwise("mismatch")
     hours = latest_loads(hourly.select(*SERIES_TIME, "load_id", *expected))
     return hours.join(rolled, list(SERIES_TIME)).select(*SERIES_TIME, "bars_5m", status.alias("status"))

@@ -42,14 +42,19 @@ def approximate_quantiles(value: Column, **shares: float) -> list[Column]:
     return [sketch[index].alias(name) for index, name in enumerate(shares)]
 
 
-def differs(left: str, right: str) -> Column:
-    """True if exactly one of two named columns is null, or they are further apart than float noise explains."""
-    return F.expr(
+def differs_sql(left: str, right: str) -> str:
+    """SQL that is true if exactly one value is null, or the two are further apart than float noise explains."""
+    return (
         f"coalesce(abs({left} - {right}) > {RELATIVE_TOLERANCE} * greatest(1D, abs({left}), abs({right})),"
         f" ({left} IS NULL) != ({right} IS NULL))"
     )
 
 
+def differs(left: str, right: str) -> Column:
+    """``differs_sql`` as a column."""
+    return F.expr(differs_sql(left, right))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if at least one of the conditions is."""
     return reduce(operator.or_, conditions)

@@ -1,7 +1,11 @@
 """The two wire formats of a minute bar, parsed and validated in the JVM.
 
-A payload goes through ``from_json`` once. That parser cannot tell a missing key from a null one, or
-a string from another value read as text, so the few payloads where this matters are looked at again.
+Parsing dominates the cost of ingestion, and nearly every payload is spelled the same way. So one regular
+expression validates and takes apart that usual spelling, and only the other payloads go through
+``from_json``. That parser cannot tell a missing key from a null one, or a string from another value read
+as text, so the few payloads where this matters are looked at once more.
+
+The private helpers return SQL text over a column named ``payload``.
 """
 
 from collections.abc import Iterable
@@ -32,24 +36,46 @@ WIRE_FIELDS = {
 BAR_EVENT = "kline"
 ERROR_EVENT = "error"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_COUNT = "(?:0|[1-9][0-9]{0,17}+)"
+_DIGITS = r"[0-9]++(?:\.[0-9]++)?+"
+_PLAIN_TEXT = r'[^"\\,\x00-\x1f]*+'
 
-# A JSON number too large for a double reaches us as the word Infinity inside quotation marks.
-_MEASURE = r'(?:[+-]?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|NaN|"-?Infinity")'
+# The groups are the open time and the nine measures.
+_USUAL_ROW = (
+    rf'\[({_COUNT}),"({_DIGITS})","({_DIGITS})","({_DIGITS})","({_DIGITS})","({_DIGITS})",'
+    rf'{_COUNT},"({_DIGITS})",({_COUNT}),"({_DIGITS})","({_DIGITS})","{_DIGITS}"\]'
+)
+
+# The groups are the time sent, the symbol, the open time, the nine measures and the final flag.
+_USUAL_MESSAGE = (
+    rf'\{{"stream":"{_PLAIN_TEXT}","data":\{{"e":"{BAR_EVENT}","E":({_COUNT}),"s":"({_PLAIN_TEXT})",'
+    rf'"k":\{{"t":({_COUNT}),"T":{_COUNT},"i":"1m","o":"({_DIGITS})","h":"({_DIGITS})","l":"({_DIGITS})",'
+    rf'"c":"({_DIGITS})","v":"({_DIGITS})","q":"({_DIGITS})","n":({_COUNT}),"V":"({_DIGITS})","Q":"({_DIGITS})",'
+    rf'"B":"{_DIGITS}","x":(true|false)\}}\}}\}}'
+)
 
 _LEADING_INTEGER = r"\A\s*+\[\s*+(-?[0-9]++)\s*+,"
 
-# Whether each of the nine ``texts`` is null, a decimal number or NaN; one pattern match checks them all.
+# A JSON number too large for a double reaches us as the word Infinity inside quotation marks.
+_MEASURE = rf'(?:[+-]?+{_DIGITS}(?:[eE][+-]?+[0-9]++)?+|NaN|"-?Infinity")'
+
+# Whether each of the nine ``texts`` is null, a decimal number or NaN.
 _ALL_NUMERIC = rf"array_join(texts, ' ', 'NaN') RLIKE r'\A{' '.join([_MEASURE] * len(MINUTE_MEASURES))}\z'"
 
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def _let(name: str, value: str, body: str) -> str:
-    """SQL for ``body`` with ``name`` bound to ``value``, which is evaluated once."""
+    """``body`` with ``name`` bound to ``value``, which is evaluated once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _struct(**fields: str) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def _parse_whole(schema: str, renamed: str) -> str:
-    """SQL for the parsed ``payload`` with its fields renamed; null unless the text is exactly one JSON value.
+    """The parsed payload with its fields renamed; null unless the text is exactly one JSON value.
 
     ``from_json`` ignores whatever follows the first value. Inside an object that goes on to a closing
     entry, such a tail becomes a syntax error, adds an entry, or keeps the parser from reaching the last.
@@ -63,30 +89,17 @@ def _parse_whole(schema: str, renamed: str) -> str:
     )
 
 
-def _as_columns(struct: str) -> Column:
-    """A generator of one row. Filters cannot be pushed through it, so none repeats the parsing."""
-    return F.expr(f"inline(array({struct}))")
-
-
-def leading_integer() -> Column:
-    """The integer with which a history ``payload`` opens, null if there is none."""
-    return F.regexp_extract("payload", _LEADING_INTEGER, 1).try_cast("long")
-
-
-def decode_row() -> Column:
-    """The columns of a history ``payload``: its ``fault`` if unreadable, ``open_ms`` and the nine ``values``."""
+def _any_row() -> str:
     texts = ", ".join(f"get(elements, {list(WIRE_FIELDS).index(name)})" for name in MINUTE_MEASURES)
     open_ms = "try_cast(get(elements, 0) AS long)"
     fault = f"""CASE
         WHEN payload IS NULL THEN 'the payload is null'
         WHEN elements IS NULL THEN 'the payload is not a JSON array'
         WHEN array_size(elements) != {len(WIRE_FIELDS)} THEN 'the array does not have {len(WIRE_FIELDS)} elements'
-        WHEN {open_ms} IS NULL OR NOT payload RLIKE r'{_LEADING_INTEGER}'
-            THEN 'the open time is not a 64-bit integer'
+        WHEN {open_ms} IS NULL OR NOT payload RLIKE r'{_LEADING_INTEGER}' THEN 'the open time is not a 64-bit integer'
         WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
-    result = f"named_struct('fault', {fault}, 'open_ms', {open_ms}, 'values', try_cast(texts AS array<double>))"
-    elements = _parse_whole("array<string>", "array<string>")
-    return _as_columns(_let("elements", elements, _let("texts", f"array({texts})", result)))
+    result = _struct(fault=fault, open_ms=open_ms, measures="texts")
+    return _let("elements", _parse_whole("array<string>", "array<string>"), _let("texts", f"array({texts})", result))
 
 
 def _envelope(event: str, sent: str, symbol: str, bar: str, fields: Iterable[str], final: str) -> str:
@@ -99,12 +112,11 @@ def _envelope(event: str, sent: str, symbol: str, bar: str, fields: Iterable[str
 
 
 def _is_string(key: str) -> str:
-    """SQL for whether a key of the message's data holds a JSON string."""
+    """Whether a key of the message's data holds a JSON string."""
     return f"schema_of_variant(from_json(payload, 'data struct<{key}: variant>').data.{key}) <=> 'STRING'"
 
 
-def decode_message() -> Column:
-    """Like ``decode_row`` for a live ``payload``, with its ``event``, ``symbol``, ``sent_ms`` and ``is_final``."""
+def _any_message() -> str:
     texts = ", ".join(f"data.bar.{name}" for name in MINUTE_MEASURES)
     has_null = " OR ".join(f"data.bar.{name} IS NULL" for name in WIRE_FIELDS)
     keys = ", ".join(f"'{key}'" for key in WIRE_FIELDS.values())
@@ -118,12 +130,54 @@ def decode_message() -> Column:
         WHEN data.bar.open_ms IS NULL THEN 'the open time is not a 64-bit integer'
         WHEN ({has_null}) AND array_size({absent_keys}) > 0 THEN 'the bar lacks one of its keys'
         WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
-    result = f"""named_struct(
-        'fault', {fault}, 'open_ms', data.bar.open_ms, 'values', try_cast(texts AS array<double>),
-        'event', data.event, 'symbol', data.symbol, 'sent_ms', data.sent_ms, 'is_final', data.bar.is_final)"""
+    result = _struct(
+        fault=fault,
+        event="data.event",
+        sent_ms="data.sent_ms",
+        symbol="data.symbol",
+        open_ms="data.bar.open_ms",
+        measures="texts",
+        is_final="data.bar.is_final",
+    )
     # Wire keys differ only in case, as t and T do, which column names may not.
     message = _parse_whole(
         _envelope("e", "E", "s", "k", WIRE_FIELDS.values(), "x"),
         _envelope("event", "sent_ms", "symbol", "bar", WIRE_FIELDS, "is_final"),
     )
-    return _as_columns(_let("data", f"{message}.data", _let("texts", f"array({texts})", result)))
+    return _let("data", f"{message}.data", _let("texts", f"array({texts})", result))
+
+
+def _decode(usual: str, from_groups: str, otherwise: str) -> Column:
+    """The struct ``from_groups`` where the payload matches ``usual``, else the struct ``otherwise``, as columns.
+
+    The result is a generator of one row. Filters cannot be pushed through it, so none repeats the parsing.
+    """
+    listed = ",".join(f"${group}" for group in range(1, usual.count("(") - usual.count("(?:") + 1))
+    groups = rf"split(regexp_replace(payload, r'\A(?:{usual}\z|(?s:.*+))', '{listed}'), ',')"
+    decoded = _let("groups", groups, f"if(groups[0] != '', {from_groups}, {otherwise})")
+    return F.expr(f"inline(array({decoded}))")
+
+
+def decode_row() -> Column:
+    """The columns of a history payload: its ``fault`` if unreadable, ``open_ms`` and the nine ``measures`` as text."""
+    usual = _struct(fault="string(NULL)", open_ms="bigint(groups[0])", measures="slice(groups, 2, 9)")
+    return _decode(_USUAL_ROW, usual, _any_row())
+
+
+def decode_message() -> Column:
+    """Like ``decode_row`` for a live payload, with its ``event``, ``sent_ms``, ``symbol`` and ``is_final``."""
+    usual = _struct(
+        fault="string(NULL)",
+        event=f"'{BAR_EVENT}'",
+        sent_ms="bigint(groups[0])",
+        symbol="groups[1]",
+        open_ms="bigint(groups[2])",
+        measures="slice(groups, 4, 9)",
+        is_final="groups[12] = 'true'",
+    )
+    return _decode(_USUAL_MESSAGE, usual, _any_message())
+
+
+def leading_integer() -> Column:
+    """The integer with which a history payload opens, null if there is none."""
+    return F.regexp_extract("payload", _LEADING_INTEGER, 1).try_cast("long")

@@ -18,6 +18,7 @@ from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_before, time_block, total
 from wickmill.operators.revisions import latest_minutes, newest_timestamps
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, FIVE_MINUTES, HOUR, INTERVALS, MINUTE, SERIES, SERIES_TIME
+from wickmill.sources.scratch import materialize
 
 
 def with_adjacent(minutes: DataFrame, seconds: int) -> DataFrame:
@@ -85,7 +86,7 @@ def finished_bars(minutes: DataFrame, intervals: Iterable[str] = tuple(INTERVALS
 
 def history_bars(history: DataFrame) -> DataFrame:
     """The finished bars of decoded history. History is the exchange's own record, so no row of it is late."""
-    return finished_bars(lookup(latest_minutes(history), newest_timestamps(history), SERIES))
+    return finished_bars(lookup(latest_minutes(history), materialize(newest_timestamps(history)), SERIES))
 
 
 def unfinished_minutes(minutes: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ _PARSED_COLUMNS = (*ARRIVAL_COLUMNS, "run_id", "kind", "reason", "payload")
 
 def _with_bar(decoded: DataFrame) -> DataFrame:
     """Turn wire values into a minute bar, and keep only the payloads that have a ``reason`` to be set aside."""
-    measures = {name: finite(f"get(values, {index})") for index, name in enumerate(MINUTE_MEASURES)}
-    return decoded.withColumns(
+    measures = {name: finite(f"get(numbers, {index})") for index, name in enumerate(MINUTE_MEASURES)}
+    return decoded.withColumn("numbers", F.expr("try_cast(measures AS array<double>)")).withColumns(
         {"timestamp": floor_div("open_ms", 1000), "payload": F.expr("if(reason IS NULL, NULL, payload)"), **measures}
     )
 

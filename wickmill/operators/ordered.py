@@ -64,13 +64,19 @@ def with_range(rows: DataFrame, column: str, cuts: Sequence[float], name: str) -
     return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
 
 
-def with_quantile_block(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add a block number for a column that, unlike time, has no known density, such as an arrival number.
+def with_quantile_block(rows: DataFrame, column: str, name: str, within_ties: Column | None = None) -> DataFrame:
+    """Add a block for a column that, unlike time, has no known density, such as an arrival number.
 
     The column is cut at measured quantiles into ranges that each hold a quarter of an average task's rows.
+    A value more frequent than that is itself a cut, and its rows are divided further by ``within_ties``.
     """
-    ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_range(rows, column, range_cuts(rows, column, ranges), name)
+    cuts = range_cuts(rows, column, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = with_range(rows, column, cuts, name)
+    if within_ties is None:
+        return ranged
+    is_cut = F.col(column).cast("double").isin(cuts)
+    tie = F.when(is_cut, F.array(column, within_ties))
+    return ranged.withColumn(name, F.struct(F.col(name), (~is_cut).alias("after_cut"), tie.alias("tie")))
 
 
 def fold_before(

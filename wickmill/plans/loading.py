@@ -88,11 +88,10 @@ def collector_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     runs = valid_runs(read_table(spark, data_dir, "collector_runs"))
     collector = Collector(runs, inputs.warehouse_copy(spark, data_dir).folder)
-    history = read_payloads(spark, data_dir, "history_rows")
-    first_message = read_table(spark, data_dir, "live_messages").agg(F.min("seq")).first()[0]
+    history, messages = read_table(spark, data_dir, "history_rows"), read_table(spark, data_dir, "live_messages")
+    first_message = messages.agg(F.min("seq")).first()[0]
     is_refetch = F.lit(False) if first_message is None else F.col("seq") >= first_message
-    collector.backfill(history.where(~is_refetch))
-    messages = read_payloads(spark, data_dir, "live_messages")
+    collector.backfill(read_payloads(spark, data_dir, "history_rows").where(~is_refetch))
     replay = Replay("seq", deliveries=2, live_messages=messages, history_rows=history.where(is_refetch))
     replay.feed(lambda: collector.follow(replay.stream("live_messages"), replay.stream("history_rows")))
     logger.info("%d runs stopped at a bad message", collector.intake.stopped_runs().count())

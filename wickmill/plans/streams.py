@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickmill.schemas import BAR_KEY, BAR_MEASURES
 from wickmill.sources.replay import Replay
 from wickmill.sources.scratch import scratch_folder
-from wickmill.sources.tables import read_payloads, read_table
+from wickmill.sources.tables import read_table
 from wickmill.streaming.bars import LiveBarStream
 from wickmill.streaming.gaps import GapAlertStream
 from wickmill.streaming.job import MicroBatchJob
@@ -16,7 +16,7 @@ from wickmill.streaming.throughput import FeedThroughput
 
 
 def _replay_messages(spark: SparkSession, data_dir: str, job: MicroBatchJob | GapAlertStream) -> None:
-    replay = Replay("seq", live_messages=read_payloads(spark, data_dir, "live_messages"))
+    replay = Replay("seq", live_messages=read_table(spark, data_dir, "live_messages"))
     replay.feed(lambda: job.start(replay.stream("live_messages")))
 
 
@@ -66,6 +66,6 @@ def stream_write_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reconcile_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished live minutes that still disagree with history once both streams have ended."""
     job = MinuteReconciler(scratch_folder(spark, "reconciled"))
-    replay = Replay("seq", **{name: read_payloads(spark, data_dir, name) for name in ("live_messages", "history_rows")})
+    replay = Replay("seq", **{name: read_table(spark, data_dir, name) for name in ("live_messages", "history_rows")})
     replay.feed(lambda: job.follow(replay.stream("live_messages"), replay.stream("history_rows")))
     return job.disagreements()

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, through the session's Hadoop configuration."""
 
 import uuid
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
 
 
+def read_folders(spark: SparkSession, folders: Collection["Folder"], schema: str) -> DataFrame:
+    """The Parquet files in any number of folders as one table."""
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
 class Folder:
     """A location that may or may not exist yet."""
 
@@ -64,7 +72,7 @@ class Folder:
 
     def read_parquet(self, schema: str) -> DataFrame:
         """The table here. A missing table is empty; any other failure to read it is raised."""
-        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else empty_frame(self.spark, schema)
+        return read_folders(self.spark, [self] if self.exists() else [], schema)
 
 
 class OwnedFolder(Folder):

@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wickmill.operators.ordered import range_cuts, with_range
 from wickmill.sources.landing import read_inbox
 from wickmill.sources.scratch import scratch_folder
+from wickmill.sources.tables import spread
 
 
 class Replay:
     """Lands the rows of ``tables`` in inboxes, in up to ``deliveries`` consecutive ranges of ``order``.
 
     The first table's quantiles cut all of them, so rows with the same ``order`` always arrive together.
-    Each delivery has as many files as the input has splits and becomes one micro-batch.
+    Each delivery is written in parallel, as a file or more per core, and becomes one micro-batch.
     """
 
     def __init__(self, order: str, deliveries: int = 3, **tables: DataFrame):
@@ -25,7 +26,8 @@ class Replay:
         self._waiting = [f"delivery={number}" for number in range(len(cuts) + 1)]
         for name, rows in tables.items():
             staged = self._folder / f"staged/{name}"
-            with_range(rows, order, cuts, "delivery").write.parquet(staged.path, partitionBy="delivery")
+            numbered = with_range(spread(rows, deliveries), order, cuts, "delivery")
+            numbered.write.parquet(staged.path, partitionBy="delivery")
             (self._folder / f"inbox/{name}").create()
 
     def stream(self, table: str) -> DataFrame:

@@ -13,19 +13,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw payloads that are about to be parsed.
+def spread(rows: DataFrame, splits_per_core: float) -> DataFrame:
+    """Deal a scan's rows evenly to all cores, unless it has more splits per core than given already.
 
-    JSON compresses so well that a single split can take minutes to parse, so an input with too few
-    splits to occupy half of the cores is spread over all of them. A larger one is not shuffled.
+    JSON compresses so well that a single split can take minutes to parse. Large inputs are never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > splits_per_core * cores:
         return rows
     return rows.repartition(cores, *(column for column in ARRIVAL_ORDER if column in rows.columns))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw payloads that are about to be parsed, in enough parts to occupy most cores."""
+    return spread(read_table(spark, data_dir, name), splits_per_core=0.5)
+
+
 def read_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of all intervals, told apart by ``bar_interval``. A table not yet created is empty."""
     return union_all(

@@ -8,11 +8,11 @@ a running reader still finds them. One process writes at a time; others open the
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wickmill.functions.epochs import bucket_start
 from wickmill.schemas import DAY
-from wickmill.sources.folders import Folder, OwnedFolder, empty_frame
+from wickmill.sources.folders import Folder, OwnedFolder, read_folders
 
 _COMPLETE = "_COMPLETE"
 
@@ -28,12 +28,6 @@ def _write_version(folder: Folder, number: int, rows: DataFrame, partition_by: s
     return version
 
 
-def _read(spark: SparkSession, folders: Collection[Folder], schema: str) -> DataFrame:
-    if not folders:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-
-
 class BatchLog:
     """An append-only table that takes each micro-batch once."""
 
@@ -45,7 +39,7 @@ class BatchLog:
             _write_version(self._folder, batch_id, rows)
 
     def read(self) -> DataFrame:
-        return _read(self._folder.spark, _complete_versions(self._folder).values(), self._schema)
+        return read_folders(self._folder.spark, _complete_versions(self._folder).values(), self._schema)
 
 
 class CarriedState:
@@ -62,7 +56,7 @@ class CarriedState:
     def before(self, batch_id: int) -> DataFrame:
         """The state left by the latest earlier batch."""
         earlier = sorted(number for number in self._versions if number < batch_id)
-        return _read(self._folder.spark, [self._versions[number] for number in earlier[-1:]], self._schema)
+        return read_folders(self._folder.spark, [self._versions[number] for number in earlier[-1:]], self._schema)
 
     def read(self) -> DataFrame:
         """The latest state."""
@@ -120,7 +114,7 @@ class KeyedTable:
 
     def _read_periods(self, periods: Collection[str]) -> DataFrame:
         held = [self._holders[period] / period for period in periods if period in self._holders]
-        return _read(self._folder.spark, held, self._schema)
+        return read_folders(self._folder.spark, held, self._schema)
 
     def _register(self, number: int, version: Folder) -> None:
         """Make a version the holder of the periods that it contains."""

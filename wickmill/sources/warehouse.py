@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +13,14 @@ from wickmill.functions.naming import TABLE_NAMES
 from wickmill.operators.joins import union_all
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, LOADED_BAR_SCHEMA, doubles, measures_of
 from wickmill.session import run_together
-from wickmill.sources.folders import Folder
+from wickmill.sources.folders import Folder, read_folders
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 
 
-def _partition_date(timestamp: str | int) -> Column:
+def _partition_date() -> Column:
     """Absurd timestamps share the first or last partition instead of failing the write."""
-    return utc_date(f"least(greatest({timestamp}, 0), {_LAST_SECOND_OF_9999})")
+    return utc_date(f"least(greatest(timestamp, 0), {_LAST_SECOND_OF_9999})")
 
 
 def _bound_for(market: str, interval: str) -> str:
@@ -87,27 +88,25 @@ class Warehouse:
 
     def _publish(self, entry: Folder) -> None:
         load = entry.read_parquet(LOADED_BAR_SCHEMA)
-        times = (f"if({_bound_for(*target)}, timestamp, NULL)" for target in TABLE_NAMES)
-        spans = load.selectExpr(*(f"array(min({routed}), max({routed}))" for routed in times)).first()
-        writes = (
-            partial(self._append_missing, load, *target, first, last)
-            for target, (first, last) in zip(TABLE_NAMES, spans)
-            if first is not None
+        touched = (
+            load.where(" OR ".join(_bound_for(*target) for target in TABLE_NAMES))
+            .groupBy("market", "bar_interval")
+            .agg(F.collect_set(_partition_date()), F.min("timestamp"))
         )
-        run_together(self.folder.spark, writes)
+        run_together(self.folder.spark, (partial(self._append_missing, load, *table) for table in touched.collect()))
         entry.mark("_PUBLISHED")
 
-    def _append_missing(self, load: DataFrame, market: str, interval: str, first: int, last: int) -> None:
-        """Only two columns of the dates that the load touches are read to find what is already there."""
-        dates = F.col("bar_date").between(_partition_date(first), _partition_date(last))
-        held = self.table(market, interval).where(dates & F.col("timestamp").between(first, last))
+    def _append_missing(self, load: DataFrame, market: str, interval: str, dates: list[date], first: int) -> None:
+        """To find what is already there, only the load's own dates are listed, and only their keys are read."""
         key = ["timestamp", "symbol"]
-        missing = load.where(_bound_for(market, interval)).join(held.select(*key).distinct(), key, "left_anti")
-        self._write(missing, market, interval, "append")
+        partitions = (self.folder / f"{TABLE_NAMES[market, interval]}/bar_date={day}" for day in dates)
+        held = read_folders(self.folder.spark, list(filter(Folder.exists, partitions)), "timestamp long, symbol string")
+        held = held.where(F.col("timestamp") >= first).select(*key).distinct()
+        self._write(load.where(_bound_for(market, interval)).join(held, key, "left_anti"), market, interval, "append")
 
     def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:
         rows = bars.selectExpr("timestamp", *measures_of(interval), "symbol", "load_id")
-        dated = rows.withColumn("bar_date", _partition_date("timestamp")).hint("rebalance", "bar_date")
+        dated = rows.withColumn("bar_date", _partition_date()).hint("rebalance", "bar_date")
         # With an attempt number of its own, this write cannot commit task output left by a killed one.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         table = self.folder / TABLE_NAMES[market, interval]
