@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.made_up import awkward_tables, write_tables
+from wickmill.folders import Folder
 from wickmill.session import build_session
-from wickmill.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")

@@ -18,7 +18,7 @@ TOKENS = [
     *["null", "true", "false", "[]", "[1]", "{}", '{"a":1}', "NaN", "Infinity", "'1'", ""],
     *['"1"', '"+1.5e-3"', '"-.5"', '"5."', '"007"', '"1e999"', '"\\u0031"', '"NaN"', '"nan"', '"-NaN"', '"null"'],
     *['"Infinity"', '"inf"', '""', '" 1"', '"1 "', '"1\\n"', '"1 2"', '"1,5"', '"1d"', '"0x1p3"', '"1e"', '"."', '"１"'],
-    *['"kline"', '"error"', '"KLINE"', '"true"', '"AUSDT"', '"a\tb"'],
+    *['"kline"', '"error"', '"KLINE"', '"true"', '"AUSDT"', '"a\tb"', '"\\u031"', '"a\t', '"1\\5'],
 ]
 
 

@@ -272,6 +272,13 @@ def test_every_minute_gets_a_finite_anomaly_score(spark, data_dir):
     assert 0 < scores["is_unusual"].mean() < 0.1
 
 
+def test_anomaly_scores_find_what_the_rule_based_audits_find(spark, recorded):
+    scores = models.minute_anomaly_scores(spark, recorded).toPandas()
+    impossible = audits.audit_minute_rules(spark, recorded).where("broken_rule != 'missing_value'")
+    for faults in (impossible, audits.audit_price_spikes(spark, recorded)):
+        assert faults.toPandas().merge(scores, on=KEY)["is_unusual"].mean() >= 0.9
+
+
 def test_anomalies_are_judged_jointly_and_per_series(spark):
     rng = np.random.default_rng(6)
     activity = rng.normal(size=2000)

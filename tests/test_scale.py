@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import T0
-from tests.support import configured
 from wickmill.operators.bars import finished_bars
 from wickmill.operators.ordered import fold_before, time_block, total, trailing, with_nearby
 from wickmill.operators.revisions import accepted_minutes
 from wickmill.plans import audits, bars, ingest, research
 from wickmill.schemas import MINUTE_MEASURES, SERIES
+from wickmill.session import configured
 
 # What a cluster sees when nothing is small enough to broadcast or to merge into one task.
 LARGE_DATA = {

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.made_up import T0, arrivals, as_history, awkward_tables, numbered, table, tick
 from tests.support import assert_same_rows
+from wickmill.folders import Folder
 from wickmill.jobs import backfill, maintenance
 from wickmill.jobs.minute_table import MinuteTable, import_history
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import recover_cursors
 from wickmill.operators.decode import parse_history
 from wickmill.schemas import BAR_KEY, QUARANTINE_SCHEMA, measures_of
-from wickmill.sources.folders import Folder
+from wickmill.scratch import materialize, scratch_folder, temporary_table
 from wickmill.sources.landing import FILE_FORMATS, read_history_files, write_history_files
-from wickmill.sources.scratch import materialize, scratch_folder, temporary_table
 from wickmill.sources.versioned import CarriedState, KeyedTable
 from wickmill.sources.warehouse import Warehouse
 

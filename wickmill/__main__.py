@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from wickmill.folders import Folder
 from wickmill.jobs.backfill import load_all, readable_history
 from wickmill.jobs.collector import InvalidSettings, run_collector
 from wickmill.jobs.maintenance import repair_gaps
 from wickmill.operators.bars import history_bars
 from wickmill.plans.catalogue import PLANS
 from wickmill.session import build_session
-from wickmill.sources.folders import Folder
 from wickmill.sources.landing import FILE_FORMATS, read_history_files
 from wickmill.sources.warehouse import Warehouse
 

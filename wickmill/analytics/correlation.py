@@ -20,7 +20,7 @@ from wickmill.operators.components import component_roots
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.ordered import pack_blocks, time_block
 from wickmill.schemas import HOUR, SERIES
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 TILE_SERIES = 1000
 MIN_SHARED_HOURS = 24

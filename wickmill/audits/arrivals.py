@@ -8,7 +8,7 @@ from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import BLOCK_ROWS, fold_before, greatest, time_block, with_quantile_block, with_steps
 from wickmill.operators.revisions import clean_arrivals, with_lateness
 from wickmill.schemas import ARRIVAL_ORDER, HOUR, MINUTE, SERIES, SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 
 def late_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from wickmill.operators.ordered import fold_after, least, time_block
 from wickmill.operators.revisions import accepted_minutes
 from wickmill.operators.settings import subscriptions
 from wickmill.schemas import ARRIVAL_ORDER, BAR_KEY, FIVE_MINUTES, INTERVALS, SERIES_INTERVAL, SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 
 def run_intake(parsed: DataFrame) -> DataFrame:

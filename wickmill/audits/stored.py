@@ -22,7 +22,7 @@ from wickmill.schemas import (
     SERIES_INTERVAL,
     SERIES_TIME,
 )
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 # An hourly bar is due every hour; five minutes more are allowed for it to be written.
 STALE_AFTER = HOUR + FIVE_MINUTES

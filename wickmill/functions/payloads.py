@@ -2,8 +2,8 @@
 
 Parsing dominates the cost of ingestion, and nearly every payload is spelled the same way. So one regular
 expression validates and takes apart that usual spelling, and only the other payloads go through
-``from_json``. That parser cannot tell a missing key from a null one, or a string from another value read
-as text, so the few payloads where this matters are looked at once more.
+``from_json``. That parser gives null for missing and malformed fields as well as for null ones, and reads
+any value as text, so the few payloads where this matters are looked at once more.
 
 The private helpers return SQL text over a column named ``payload``.
 """
@@ -118,7 +118,8 @@ def _is_string(key: str) -> str:
 
 def _any_message() -> str:
     texts = ", ".join(f"data.bar.{name}" for name in MINUTE_MEASURES)
-    has_null = " OR ".join(f"data.bar.{name} IS NULL" for name in WIRE_FIELDS)
+    fields = ("sent_ms", "bar.is_final", *(f"bar.{name}" for name in WIRE_FIELDS))
+    has_null = " OR ".join(f"data.{field} IS NULL" for field in fields)
     keys = ", ".join(f"'{key}'" for key in WIRE_FIELDS.values())
     absent_keys = f"array_except(array({keys}), json_object_keys(get_json_object(payload, '$.data.k')))"
     fault = f"""CASE
@@ -128,7 +129,7 @@ def _any_message() -> str:
         WHEN data.symbol IS NULL OR NOT (endswith(data.symbol, '{QUOTE_ASSET}') OR {_is_string("s")})
             THEN 'the symbol is not a string'
         WHEN data.bar.open_ms IS NULL THEN 'the open time is not a 64-bit integer'
-        WHEN ({has_null}) AND array_size({absent_keys}) > 0 THEN 'the bar lacks one of its keys'
+        WHEN ({has_null}) AND NOT array_size({absent_keys}) <=> 0 THEN 'a key of the bar is missing or malformed'
         WHEN NOT {_ALL_NUMERIC} THEN 'a measure is not a number' END"""
     result = _struct(
         fault=fault,

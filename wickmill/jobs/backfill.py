@@ -4,13 +4,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from wickmill.folders import Folder
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import advance, after_cursor, after_resume_point, recover_cursors
 from wickmill.operators.decode import bars_among, parse_history, rejects_among, with_claimed_timestamp
 from wickmill.operators.revisions import latest_minutes
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, QUARANTINE_SCHEMA, SERIES_TIME
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 from wickmill.sources.warehouse import Warehouse
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickmill.folders import Folder
 from wickmill.functions.naming import settings_problem
 from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors
 from wickmill.operators.decode import parse_history, parse_live, rejects_among
 from wickmill.operators.joins import union_all
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, QUARANTINE_SCHEMA
-from wickmill.sources.folders import Folder
+from wickmill.scratch import materialize, temporary_table
 from wickmill.sources.landing import read_history_files, read_inbox
-from wickmill.sources.scratch import materialize, temporary_table
 from wickmill.sources.versioned import BatchLog
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.bars import BarBuilder

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.functions.epochs import utc_date
 from wickmill.functions.numeric import finite
 from wickmill.operators.joins import lookup
 from wickmill.operators.revisions import keep_last
 from wickmill.schemas import BAR_KEY, LOADED_BAR_SCHEMA, SERIES_INTERVAL
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 from wickmill.sources.versioned import KeyedTable
 from wickmill.sources.warehouse import Warehouse
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.jobs.backfill import set_aside
 from wickmill.operators.decode import bars_among, parse_history
 from wickmill.operators.revisions import clean_arrivals, latest_minutes
 from wickmill.schemas import MINUTE_SCHEMA, SERIES
-from wickmill.sources.folders import Folder
+from wickmill.scratch import materialize
 from wickmill.sources.landing import read_history_files
-from wickmill.sources.scratch import materialize
 from wickmill.sources.versioned import KeyedTable
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wickmill.functions.numeric import finite, log_ratio
 from wickmill.operators.joins import lookup
 from wickmill.schemas import SERIES, SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 FEATURES = ("price_move", "price_range", "volume", "taker_share")
 
@@ -28,11 +28,16 @@ _LEAST_VARIANCE = 0.05
 _LEAST_DEVIATION = 1e-6
 
 
+def _log_change(price: str, base: str) -> Column:
+    """The log ratio of two prices. One that is not positive counts as a crash, so that it stands out."""
+    return F.when(F.least(price, base) <= 0, -1.0).otherwise(log_ratio(price, base))
+
+
 def _features(minutes: DataFrame) -> DataFrame:
     """Roots and logarithms tame the skew of range and volume; they keep the sign, so impossible values stand out."""
     values = (
-        log_ratio("cl", "op"),
-        F.cbrt(log_ratio("hi", "lo")),
+        _log_change("cl", "op"),
+        F.cbrt(_log_change("hi", "lo")),
         F.asinh("volume"),
         F.when(F.col("volume") > 0, finite("try_divide(buy_volume, volume)")),
     )
@@ -41,16 +46,16 @@ def _features(minutes: DataFrame) -> DataFrame:
 
 
 def _clipped(features: DataFrame) -> DataFrame:
-    """Features pulled in to one interdecile range beyond their series' outer deciles."""
-    deciles = features.groupBy(*SERIES).agg(
-        *(F.percentile_approx(name, [0.1, 0.9], 1000).alias(f"{name}_deciles") for name in FEATURES)
+    """Features pulled in to two interquartile ranges beyond their series' quartiles, unless those coincide."""
+    quartiles = features.groupBy(*SERIES).agg(
+        *(F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"{name}_quartiles") for name in FEATURES)
     )
     clips = {}
     for name in FEATURES:
-        low, high = F.get(f"{name}_deciles", 0), F.get(f"{name}_deciles", 1)
-        fenced = F.least(F.greatest(name, 2 * low - high), 2 * high - low)
+        low, high = F.get(f"{name}_quartiles", 0), F.get(f"{name}_quartiles", 1)
+        fenced = F.least(F.greatest(name, low - 2 * (high - low)), high + 2 * (high - low))
         clips[name] = F.when(F.isnull(name) | (low == high), F.col(name)).otherwise(fenced)
-    return lookup(features, deciles, SERIES).withColumns(clips)
+    return lookup(features, quartiles, SERIES).withColumns(clips)
 
 
 def _precision(covariances: np.ndarray, pattern: int) -> np.ndarray:

@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import empty_frame
 from wickmill.functions.measures import bar_return
 from wickmill.operators.joins import lookup
 from wickmill.schemas import SERIES, SERIES_TIME
-from wickmill.sources.folders import empty_frame
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 # Summed over the markets; for two of them this is 22 years of hourly bars, with any number of series.
 MAX_SHORTER_SIDE = 400_000

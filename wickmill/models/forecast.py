@@ -17,7 +17,7 @@ from wickmill.functions.numeric import finite
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import trailing, value_at, with_nearby
 from wickmill.schemas import DAY, HOUR, SERIES, SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 # Log-odds are kept within this bound, so that no probability is 0 or 1.
 _MAX_LOG_ODDS = 20.0

@@ -18,7 +18,7 @@ from wickmill.operators.decay import level_after, running_levels, starting_level
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import pack_blocks, time_block
 from wickmill.schemas import FIVE_MINUTES, SERIES
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 # The first grid, densest where fitted values usually lie.
 ALPHAS = [0.0, 0.02, 0.05, 0.1, 0.17, 0.3, 0.5, 0.8]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wickmill.functions.measures import bar_return, buy_share
 from wickmill.schemas import SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 REGIMES = 4
 _AXES = ("width", "move", "buying")

@@ -18,7 +18,7 @@ from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_before, time_block, total
 from wickmill.operators.revisions import latest_minutes, newest_timestamps
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, FIVE_MINUTES, HOUR, INTERVALS, MINUTE, SERIES, SERIES_TIME
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 
 def with_adjacent(minutes: DataFrame, seconds: int) -> DataFrame:

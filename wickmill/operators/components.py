@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.operators.joins import lookup
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 
 def _least_parents(edges: DataFrame, scope: str) -> DataFrame:

@@ -72,9 +72,9 @@ def with_quantile_block(rows: DataFrame, column: str, name: str, within_ties: Co
     """
     cuts = range_cuts(rows, column, 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranged = with_range(rows, column, cuts, name)
-    if within_ties is None:
+    if within_ties is None or not cuts:
         return ranged
-    is_cut = F.col(column).cast("double").isin(cuts)
+    is_cut = F.expr(f"double({column}) IN ({', '.join(f'{cut!r}D' for cut in cuts)})")
     tie = F.when(is_cut, F.array(column, within_ties))
     return ranged.withColumn(name, F.struct(F.col(name), (~is_cut).alias("after_cut"), tie.alias("tie")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_before, total, with_quantile_block
-from wickmill.sources.scratch import materialize
+from wickmill.scratch import materialize
 
 # The largest group that is sorted in a single task.
 MAX_GROUP_ROWS = 100_000

@@ -10,7 +10,7 @@ from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import accepted_minutes
 from wickmill.plans import inputs
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, SERIES_TIME
-from wickmill.sources.scratch import scratch_folder
+from wickmill.scratch import scratch_folder
 from wickmill.sources.tables import read_table
 
 

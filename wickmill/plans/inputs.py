@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.jobs.backfill import readable_history
 from wickmill.operators import decode, revisions
 from wickmill.schemas import MARKETS, MINUTE_MEASURES
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import materialize, scratch_folder
+from wickmill.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_payloads, read_stored_bars, read_table
 from wickmill.sources.warehouse import Warehouse
 

@@ -12,8 +12,8 @@ from wickmill.operators.cursors import recover_cursors
 from wickmill.operators.settings import valid_runs
 from wickmill.plans import inputs
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, PRICES
+from wickmill.scratch import materialize, scratch_folder
 from wickmill.sources.replay import Replay
-from wickmill.sources.scratch import materialize, scratch_folder
 from wickmill.sources.tables import read_payloads, read_stored_bars, read_table
 from wickmill.sources.warehouse import Warehouse
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.schemas import BAR_KEY, BAR_MEASURES
+from wickmill.scratch import scratch_folder
 from wickmill.sources.replay import Replay
-from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.tables import read_table
 from wickmill.streaming.bars import LiveBarStream
 from wickmill.streaming.gaps import GapAlertStream

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickmill.sources.folders import Folder, OwnedFolder
+from wickmill.folders import Folder, OwnedFolder
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1 +1 @@
-"""Sources and sinks: input tables, landed files, the bar warehouse and shared scratch space."""
+"""Sources and sinks: input tables, landed files, the bar warehouse and tables that are merged into."""

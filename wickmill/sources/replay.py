@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.operators.ordered import range_cuts, with_range
+from wickmill.scratch import scratch_folder
 from wickmill.sources.landing import read_inbox
-from wickmill.sources.scratch import scratch_folder
 from wickmill.sources.tables import spread
 
 

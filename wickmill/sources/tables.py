@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.operators.joins import union_all
 from wickmill.schemas import ARRIVAL_ORDER, INTERVALS, TABLES
-from wickmill.sources.folders import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

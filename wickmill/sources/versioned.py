@@ -10,9 +10,9 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
+from wickmill.folders import Folder, OwnedFolder, read_folders
 from wickmill.functions.epochs import bucket_start
 from wickmill.schemas import DAY
-from wickmill.sources.folders import Folder, OwnedFolder, read_folders
 
 _COMPLETE = "_COMPLETE"
 

@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder, read_folders
 from wickmill.functions.epochs import utc_date
 from wickmill.functions.naming import TABLE_NAMES
 from wickmill.operators.joins import union_all
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, LOADED_BAR_SCHEMA, doubles, measures_of
 from wickmill.session import run_together
-from wickmill.sources.folders import Folder, read_folders
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
 

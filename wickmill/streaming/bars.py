@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minutes
 from wickmill.operators.decode import parse_live
 from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
 from wickmill.schemas import BAR_SCHEMA, INTERVALS, MINUTE_MEASURES, doubles
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import temporary_table
+from wickmill.scratch import temporary_table
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.job import Intake, MicroBatchJob

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from wickmill.folders import Folder
 from wickmill.functions.epochs import floor_div
 from wickmill.operators.decode import bars_among, parse_live
 from wickmill.schemas import MINUTE, SERIES, SERIES_TIME
-from wickmill.sources.folders import Folder
+from wickmill.session import configured
 from wickmill.streaming.job import checkpointed_writer
 
 _ADVANCE = "market string, symbol string, timestamp long, seq long"
@@ -60,15 +61,22 @@ def gap_alerts(messages: DataFrame) -> DataFrame:
 
 
 class GapAlertStream:
-    """Appends each alert exactly once to a Parquet table in ``folder``."""
+    """Appends each alert exactly once to a Parquet table in ``folder``.
 
-    def __init__(self, folder: Folder):
+    Every state partition costs a commit per batch, and their number is fixed at the first start. With one
+    number per series to keep, the default is one partition per core.
+    """
+
+    def __init__(self, folder: Folder, state_partitions: int | None = None):
+        self._state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
         self._progress = folder / "progress"
         self._alerts = folder / "alerts"
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job on a stream of raw live messages."""
-        return checkpointed_writer(gap_alerts(messages), self._progress, every).start(self._alerts.path, "parquet")
+        writer = checkpointed_writer(gap_alerts(messages), self._progress, every)
+        with configured(messages.sparkSession, {"spark.sql.shuffle.partitions": str(self._state_partitions)}):
+            return writer.start(self._alerts.path, "parquet")
 
     def read(self) -> DataFrame:
         return self._alerts.read_parquet(_ALERT)

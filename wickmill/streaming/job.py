@@ -11,8 +11,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wickmill.folders import Folder
 from wickmill.operators.decode import run_stops, taken_bars
-from wickmill.sources.folders import Folder
 from wickmill.sources.versioned import CarriedState
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickmill.folders import Folder
 from wickmill.functions.numeric import differs
 from wickmill.operators.decode import bars_among, parse_history, parse_live
 from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import keep_last, on_time
 from wickmill.schemas import HOUR, MINUTE_MEASURES, SERIES_TIME, doubles
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import temporary_table
+from wickmill.scratch import temporary_table
 from wickmill.sources.versioned import CarriedState, KeyedTable
 from wickmill.streaming.job import Intake, MicroBatchJob
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.operators.decode import bars_among, parse_live
 from wickmill.operators.joins import lookup
 from wickmill.operators.revisions import newest_timestamps
 from wickmill.schemas import HOUR, SERIES, SERIES_TIME
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import temporary_table
+from wickmill.scratch import temporary_table
 from wickmill.sources.versioned import CarriedState
 from wickmill.streaming.job import MicroBatchJob
 

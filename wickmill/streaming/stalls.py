@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_after, fold_before, greatest, least, time_block
 from wickmill.schemas import MINUTE, RUN_ORDER
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import materialize, temporary_table
+from wickmill.scratch import materialize, temporary_table
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.streaming.job import MicroBatchJob
 

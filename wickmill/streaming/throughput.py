@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.folders import Folder
 from wickmill.functions.epochs import floor_div
 from wickmill.schemas import FIVE_MINUTES, HOUR, MINUTE
-from wickmill.sources.folders import Folder
-from wickmill.sources.scratch import temporary_table
+from wickmill.scratch import temporary_table
 from wickmill.sources.versioned import KeyedTable
 from wickmill.streaming.job import MicroBatchJob
 
