@@ -1,5 +1,7 @@
 """Every plan with an exact result against its SQL, on recorded tables and on far dirtier made-up ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -14,17 +16,39 @@ SQL = {
 }
 
 
+def verify(spark, name: str, data_dir: str, expect_rows: bool) -> None:
+    result = PLANS[name](spark, data_dir)
+    if expect_rows:
+        assert assert_matches_sql(result, data_dir, SQL[name]) > 0
+    else:
+        assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def verified(request, spark):
+    """The selected cases, verified a few at a time: on tables this small one plan leaves most cores idle."""
+    cases = (item.callspec.params for item in request.session.items if "verified" in item.fixturenames)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(verify, spark, name, request.getfixturevalue(tables), tables != "empty")
+        for name, tables in ((case["name"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["recorded", "awkward"])
 @pytest.mark.parametrize("name", SQL)
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert assert_matches_sql(PLANS[name](spark, data_dir), data_dir, SQL[name]) > 0
+def test_plan_matches_its_sql(verified, name, tables):
+    verified[name, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", PLANS)
+def test_empty_tables_give_an_empty_result(verified, name, tables):
+    verified[name, tables].result()
 
 
 def test_quarantine_holds_exactly_the_rejected_payloads(spark, data_dir):
     table = ingest.quarantine_payloads(spark, data_dir)
     assert table.where("coalesce(reason, '') = ''").isEmpty()
     assert assert_matches_sql(table.drop("reason"), data_dir, ingest_sql.REJECTED_PAYLOADS) > 0
-
-
-@pytest.mark.parametrize("name", PLANS)
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert PLANS[name](spark, empty).collect() == []

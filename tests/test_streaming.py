@@ -1,5 +1,6 @@
 """Streaming jobs between batches and across crashes. All messages and failures are made up for the tests."""
 
+import os
 from unittest import mock
 
 import pytest
@@ -77,6 +78,20 @@ def test_calls_delivered_again_in_a_later_batch_repeat_no_bar(spark, folder):
     assert_same_rows(job.bars.read().select("bar_interval", "timestamp"), [("5m", T0), ("5m", T0 + 300), ("1h", T0)])
 
 
+def test_a_running_stream_works_through_a_backlog_in_limited_batches(spark, folder, tmp_path):
+    inbox, job = tmp_path / "inbox", BarStream(folder)
+    for seq in range(3):
+        land(inbox, "minute_bars", numbered([[tick("A", 5 * seq)]], seq))
+        os.utime(inbox / f"{seq}.parquet", (T0 + seq, T0 + seq))
+    query = job.start(read_inbox(spark, str(inbox), "minute_bars", max_bytes_per_batch=1), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [batch.batchId for batch in query.recentProgress if batch.numInputRows] == [0, 1, 2]
+    assert_same_rows(job.bars.read().select("timestamp"), [(T0,), (T0 + 300,)])
+
+
 def test_the_price_board_keeps_an_hour_of_minutes_and_never_moves_back(spark, folder):
     board = PriceBoard(folder)
     board.process(table(spark, "live_messages", as_messages([tick("A", m, 1 + m) for m in range(200)])), 0)

@@ -1,20 +1,9 @@
 """DuckDB SQL for the steps that several plans share. Each name or function gives a parenthesised relation."""
 
-MINUTE_MEASURES = ("op", "hi", "lo", "cl", "volume", "amount", "trades", "buy_volume", "buy_amount")
-DERIVED_MEASURES = (
-    "twap",
-    "twap_5m",
-    "cl_std",
-    "cl_diff_std",
-    "hi_twap",
-    "lo_twap",
-    "hi_op_max",
-    "lo_op_min",
-    "ln_hi_lo_mean",
-    "ln_hi_lo_sqr_mean",
-)
-HOURLY_MEASURES = MINUTE_MEASURES + DERIVED_MEASURES
-FIVE_MINUTE_MEASURES = tuple(name for name in HOURLY_MEASURES if name != "twap_5m")
+from wickmill.schemas import MINUTE_MEASURES, measures_of
+
+HOURLY_MEASURES = measures_of("1h")
+FIVE_MINUTE_MEASURES = measures_of("5m")
 
 
 def each(template: str, names: tuple[str, ...], separator: str = ", ") -> str:
