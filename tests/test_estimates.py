@@ -125,6 +125,12 @@ def test_leading_factor_converges_on_noise_whichever_side_is_shorter(spark, hour
     assert_leading_factor(leading_factor(spark.createDataFrame(bars)), bars)
 
 
+def test_leading_factor_is_the_same_when_neither_side_may_be_held_centrally(spark):
+    rng = np.random.default_rng(7)
+    bars = bars_from_returns(np.outer(rng.normal(0, 0.01, 60), [1, 1, -1, 1, 1, 1]) + rng.normal(0, 0.004, (60, 6)))
+    assert_leading_factor(leading_factor(spark.createDataFrame(bars), max_central=5), bars)
+
+
 def test_volatility_forecast_keeps_up_with_a_linear_baseline(spark, data_dir):
     bars = sql_frame(
         data_dir,

@@ -15,7 +15,7 @@ def _write_spans(writes: DataFrame) -> DataFrame:
 def watchdog(runs: DataFrame, writes: DataFrame, as_of: int | None = None) -> DataFrame:
     """Whether each deployment's current run has been silent too long: 'ok', 'start_delayed' or 'ping_delayed'.
 
-    ``as_of`` is the time to judge at; by default the latest start or write on record.
+    ``as_of`` is the time of the check; by default the latest start or write on record.
     """
     times = runs.select(F.col("start_at").alias("at")).union(writes.select("ping_at"))
     now = times.agg(F.max("at")).scalar() if as_of is None else F.lit(as_of)

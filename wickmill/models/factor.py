@@ -3,7 +3,8 @@
 The matrix of standardized returns, series by hour, stays distributed as sparse lines along its longer
 side. Only a few dozen vectors as long as its shorter side, whose size is checked, are held centrally.
 Each pass multiplies them by the Gram matrix, without forming it, and widens the search space by the
-residuals (block Davidson). Unlike power iteration this needs few passes even if the top eigenvalues are close.
+residuals (block Davidson). This needs few passes even if the top eigenvalues are close. If both sides are
+too long to hold, power iteration by joins takes over.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ from wickmill.scratch import materialize
 MAX_SHORTER_SIDE = 400_000
 
 _BLOCK = 32
-_MAX_PASSES = 200
+_MAX_PASSES = 2000
 _TOLERANCE = 1e-8
 
 
@@ -90,21 +91,8 @@ def _multiply(lines: DataFrame, searches: dict[str, _Search]) -> None:
         search.absorb(rows.iloc[:, 2 : 2 + search.directions.shape[1]].to_numpy(float))
 
 
-def leading_factor(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Each series' ``loading`` on its market's dominant factor, and the share of variance which that explains.
-
-    A missing bar counts as an average return. A market's loadings form a unit vector with a non-negative sum.
-    """
-    spark = hourly.sparkSession
-    cells = materialize(_standardized_returns(hourly, min_hours))
-    sides = cells.groupBy("market").agg(*(F.count_distinct(side).alias(side) for side in ("symbol", "timestamp")))
-    series, hours = sides.agg(F.sum("symbol"), F.sum("timestamp")).first()
-    if not series:
-        return empty_frame(spark, "market string, symbol string, loading double, explained_share double")
-    if min(series, hours) > MAX_SHORTER_SIDE:
-        raise ValueError(f"{series} series by {hours} hours is too large; pass a shorter period")
-
-    shorter, longer = ("symbol", "timestamp") if series <= hours else ("timestamp", "symbol")
+def _by_block_search(cells: DataFrame, shorter: str, longer: str) -> DataFrame:
+    """Each series' ``loading`` and its market's ``eigenvalue``, with vectors along the shorter side held centrally."""
     cells = cells.withColumn("key", F.col(shorter).cast("string"))
     entries = cells.groupBy("market", longer).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
     lines = materialize(entries.select("market", "entries.key", "entries.value"))
@@ -120,12 +108,46 @@ def leading_factor(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
         pd.DataFrame({"market": market, "key": search.keys, "loading": search.vector, "eigenvalue": search.value})
         for market, search in searches.items()
     )
-    loadings = spark.createDataFrame(solution, "market string, key string, loading double, eigenvalue double")
+    schema = "market string, key string, loading double, eigenvalue double"
+    vectors = cells.sparkSession.createDataFrame(solution, schema)
     if shorter == "symbol":
-        return _oriented(loadings.withColumnRenamed("key", "symbol"))
+        return vectors.withColumnRenamed("key", "symbol")
     projection = F.sum(F.col("value") * F.col("loading")) / F.sqrt("eigenvalue")
-    by_series = lookup(cells, loadings, ["market", "key"]).groupBy(*SERIES, "eigenvalue")
-    return _oriented(by_series.agg(projection.alias("loading")))
+    return lookup(cells, vectors, ["market", "key"]).groupBy(*SERIES, "eigenvalue").agg(projection.alias("loading"))
+
+
+def _by_power_iteration(cells: DataFrame) -> DataFrame:
+    """The same as ``_by_block_search`` in more and slower passes, with the vectors of both sides distributed."""
+    market_hour = ["market", "timestamp"]
+    loadings = cells.select(*SERIES).distinct().withColumn("loading", 1 + F.hash("symbol") / 2**31)
+    for _ in range(_MAX_PASSES):
+        scores = lookup(cells, loadings, SERIES).groupBy(*market_hour).agg(F.expr("sum(value * loading) AS score"))
+        images = lookup(cells, scores, market_hour).groupBy(*SERIES).agg(F.expr("sum(value * score) AS image"))
+        norms = images.groupBy("market").agg(F.expr("sqrt(sum(image * image)) AS eigenvalue"))
+        stepped = lookup(images, norms, ["market"]).join(loadings.select(*SERIES, "loading"), list(SERIES))
+        loadings = materialize(
+            stepped.selectExpr(*SERIES, "eigenvalue", "loading AS before", "image / eigenvalue AS loading")
+        )
+        if loadings.agg(F.expr("sqrt(sum(pow(loading - before, 2)))")).first()[0] <= _TOLERANCE:
+            return loadings
+    raise RuntimeError(f"the leading factor did not converge in {_MAX_PASSES} passes")
+
+
+def leading_factor(hourly: DataFrame, min_hours: int = 24, max_central: int = MAX_SHORTER_SIDE) -> DataFrame:
+    """Each series' ``loading`` on its market's dominant factor, and the share of variance which that explains.
+
+    A missing bar counts as an average return. A market's loadings form a unit vector with a non-negative sum.
+    """
+    cells = materialize(_standardized_returns(hourly, min_hours))
+    sides = cells.groupBy("market").agg(*(F.count_distinct(side).alias(side) for side in ("symbol", "timestamp")))
+    series, hours = sides.agg(F.sum("symbol"), F.sum("timestamp")).first()
+    if not series:
+        return empty_frame(hourly.sparkSession, "market string, symbol string, loading double, explained_share double")
+    if min(series, hours) > max_central:
+        return _oriented(_by_power_iteration(cells))
+    if series <= hours:
+        return _oriented(_by_block_search(cells, shorter="symbol", longer="timestamp"))
+    return _oriented(_by_block_search(cells, shorter="timestamp", longer="symbol"))
 
 
 def _oriented(loadings: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def latest_minutes(arrivals: DataFrame) -> DataFrame:
 def with_lateness(arrivals: DataFrame) -> DataFrame:
     """Add ``is_late`` and the series' ``newest`` timestamp.
 
-    A row is late if an earlier call of its series brought a later minute. Put the other way round, each
+    A row is late if an earlier call of its series brought a later minute. Seen from the other side, each
     minute has a deadline: the first ``seq`` of any later minute. Deadlines come from one row per minute,
     so the arrivals of a series are never sorted together, however many revisions there are.
     """

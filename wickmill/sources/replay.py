@@ -44,6 +44,10 @@ class Replay:
             yield delivery
 
     def feed(self, start: Callable[[], StreamingQuery]) -> None:
-        """After each delivery, ``start`` a query that resumes from its checkpoint and ends when it has caught up."""
+        """After each delivery, ``start`` a query that resumes from its checkpoint and ends when it has caught up.
+
+        The landed copies of the tables are removed afterwards.
+        """
         for _ in self:
             start().awaitTermination()
+        self._folder.remove()
