@@ -97,6 +97,7 @@ def test_a_half_finished_append_is_completed_before_cursors_are_taken(spark, fol
 
     with mock.patch.object(Warehouse, "_write", write_newest_and_die), pytest.raises(OSError):
         backfill.resume(settings(spark), raw_history(spark, 120), Warehouse(folder))
+    Warehouse(folder, ["perp"]).recover()
     assert Warehouse(folder).read().count() == 13
     backfill.resume(settings(spark), raw_history(spark, 120), Warehouse(folder))
     assert bar_minutes(Warehouse(folder).read()) == bar_minutes(bars)

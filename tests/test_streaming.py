@@ -154,3 +154,19 @@ def test_the_collector_hands_over_from_history_and_survives_a_crash(spark, folde
         stored.agg(F.count("*"), F.count_distinct("timestamp")),
         [("AUSDT", "5m", 5.0, 24, 24), ("AUSDT", "1h", 60.0, 2, 2)],
     )
+
+
+def test_changed_settings_backfill_the_new_assets_and_intervals(spark, folder, tmp_path):
+    calls = [[tick(symbol, minute) for minute in range(61)] for symbol in ("AUSDT", "BUSDT")]
+    inputs = {
+        "history": land(tmp_path / "history", "history_rows", as_history(numbered(calls))),
+        "live_inbox": land(tmp_path / "live", "live_messages", as_messages([tick("AUSDT", 65)], 10)),
+    }
+    steps = {
+        ("A", "5m"): [("AUSDT", "5m", 13)],
+        ("A,B", "5m,1h"): [("AUSDT", "1h", 1), ("BUSDT", "5m", 12), ("BUSDT", "1h", 1)],
+    }
+    for settings, appended in steps.items():
+        collector, query = run_collector(spark, "spot", *settings, folder.path, **inputs)
+        query.awaitTermination()
+        assert_same_rows(collector.appended().groupBy("symbol", "bar_interval").count(), appended)

@@ -24,10 +24,21 @@ class InvalidSettings(ValueError):
     """The market, assets or intervals of a collector cannot be used."""
 
 
-def _require_valid(settings: DataFrame) -> None:
-    faulty = settings.select(settings_problem().alias("problem"), "market", "assets", "intervals")
-    if row := faulty.where(F.col("problem").isNotNull()).first():
-        raise InvalidSettings(f"{row.problem}: market={row.market!r} assets={row.assets!r} intervals={row.intervals!r}")
+def _validated(settings: DataFrame) -> tuple[list[str], str]:
+    """The markets of the settings and a name that identifies them; raises if any row is invalid."""
+    names = ("market", "assets", "intervals")
+    fault, markets, digest = (
+        settings.withColumn("problem", settings_problem())
+        .agg(
+            F.min(F.when(F.isnotnull("problem"), F.struct("problem", *names))),
+            F.sort_array(F.collect_set("market")),
+            F.sum(F.xxhash64(*names).cast("decimal(19)")),
+        )
+        .first()
+    )
+    if fault:
+        raise InvalidSettings(f"{fault.problem}: " + " ".join(f"{name}={fault[name]!r}" for name in names))
+    return markets, "_".join([*markets, f"{int(digest or 0) % 2**64:016x}"])
 
 
 class Collector(MicroBatchJob):
@@ -36,17 +47,20 @@ class Collector(MicroBatchJob):
     ``settings`` has a row of ``market``, ``assets`` and ``intervals`` for each. Creating the collector
     validates them and takes cursors from the warehouse; then call ``backfill`` and ``follow``. History and
     live messages share one ``seq`` order and one lateness rule.
+
+    Progress is saved per settings. After a change the collector therefore starts over from the cursors, so
+    that a new asset or interval gets its whole history.
     """
 
     def __init__(self, settings: DataFrame, destination: Folder):
-        _require_valid(settings)
-        super().__init__(destination)
+        markets, name = _validated(settings)
+        super().__init__(destination / "collectors" / name)
         self.intake = Intake(self.progress)
         self.builder = BarBuilder(self.progress)
-        self.warehouse = Warehouse(destination)
+        self.quarantine = BatchLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
+        self.warehouse = Warehouse(destination, markets)
         self.warehouse.recover()
         self.cursors = materialize(recover_cursors(settings, self.warehouse.read()))
-        self.quarantine = BatchLog(destination / "rejected_payloads", QUARANTINE_SCHEMA)
 
     def backfill(self, history: DataFrame) -> None:
         """Store the bars of the raw history that precedes the live feed, and hand its open buckets to the stream.

@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,7 @@ from wickmill.folders import Folder, read_folders
 from wickmill.functions.epochs import utc_date
 from wickmill.functions.naming import TABLE_NAMES
 from wickmill.operators.joins import union_all
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, LOADED_BAR_SCHEMA, doubles, measures_of
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, INTERVALS, LOADED_BAR_SCHEMA, MARKETS, doubles, measures_of
 from wickmill.session import run_together
 
 _LAST_SECOND_OF_9999 = 253_402_300_799
@@ -28,17 +29,19 @@ def _bound_for(market: str, interval: str) -> str:
 
 
 class Warehouse:
-    """The bar tables in a folder, each partitioned by ``bar_date``. One process writes to it at a time.
+    """The bar tables in a folder, each partitioned by ``bar_date``.
 
     A table holds ``timestamp``, its interval's measures, ``symbol`` and the ``load_id`` of the append.
+    Appends go to the tables of ``markets`` only, and each market may have one writer at a time.
 
     Appending Parquet files is not atomic, and a cursor taken from a half-written table would step over
-    the missing bars for good. So each load is first written whole to a journal, and whoever opens the
-    warehouse next completes the loads that are still there.
+    the missing bars for good. So each load is first written whole to a journal, and the market's
+    next writer completes the loads that are still there.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, markets: Sequence[str] = MARKETS):
         self.folder = folder
+        self._markets = [market for market in MARKETS if market in markets]
         self._journal = folder / "_journal"
 
     def table(self, market: str, interval: str) -> DataFrame:
@@ -73,7 +76,7 @@ class Warehouse:
         """Add the bars, one per key, that their tables do not hold yet, and return the id of this load."""
         self.recover()
         load_id = time.time_ns() // 1000
-        entry = self._journal.new_child(str(load_id))
+        entry = self._journal.new_child("_".join([str(load_id), *self._markets]))
         bars.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id").write.parquet(entry.path)
         entry.mark("_STAGED")
         self._publish(entry)
@@ -83,18 +86,16 @@ class Warehouse:
     def recover(self) -> None:
         """Complete interrupted appends. Call this before taking cursors from the tables."""
         for entry in self._journal.marked_children("_STAGED"):
-            if not entry.is_marked("_PUBLISHED"):
+            if any(market in entry.name and not entry.is_marked(f"_PUBLISHED_{market}") for market in self._markets):
                 self._publish(entry)
 
     def _publish(self, entry: Folder) -> None:
-        load = entry.read_parquet(LOADED_BAR_SCHEMA)
-        touched = (
-            load.where(" OR ".join(_bound_for(*target) for target in TABLE_NAMES))
-            .groupBy("market", "bar_interval")
-            .agg(F.collect_set(_partition_date()), F.min("timestamp"))
-        )
+        routable = F.col("market").isin(self._markets) & F.col("bar_interval").isin(*INTERVALS)
+        load = entry.read_parquet(LOADED_BAR_SCHEMA).where(routable)
+        touched = load.groupBy("market", "bar_interval").agg(F.collect_set(_partition_date()), F.min("timestamp"))
         run_together(self.folder.spark, (partial(self._append_missing, load, *table) for table in touched.collect()))
-        entry.mark("_PUBLISHED")
+        for market in self._markets:
+            entry.mark(f"_PUBLISHED_{market}")
 
     def _append_missing(self, load: DataFrame, market: str, interval: str, dates: list[date], first: int) -> None:
         """To find what is already there, only the load's own dates are listed, and only their keys are read."""
