@@ -40,11 +40,13 @@ def _moments(features: Sequence[str], target: str) -> list[Column]:
 
 
 def _solve(moments: Sequence[float], penalty: float) -> np.ndarray:
-    """The intercept and coefficients from ``_moments``; the intercept is not penalized."""
+    """The intercept and coefficients from ``_moments``; the ``penalty`` is positive and spares the intercept."""
     size = math.isqrt(len(moments))
     equations = np.reshape(moments, (size, size + 1))
-    ridge = np.diag([0.0] + [penalty] * (size - 1))
-    return np.linalg.lstsq(equations[:, :-1] + ridge, equations[:, -1])[0]
+    gram = equations[:, :-1] + np.diag([0.0] + [penalty] * (size - 1))
+    # Scaled to a unit diagonal, one huge feature cannot make the others look like rounding noise.
+    scale = np.sqrt(gram.diagonal())
+    return np.linalg.lstsq(gram / np.outer(scale, scale), equations[:, -1] / scale)[0] / scale
 
 
 def _linear(weights: Column, features: Sequence[str]) -> Column:
