@@ -1,44 +1,47 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.operators.joins import lookup
-from wickmill.scratch import materialize
+from wickmill.scratch import Succession
 
 
-def _least_parents(edges: DataFrame, scope: str) -> DataFrame:
-    return edges.groupBy(scope, "node").agg(F.min("parent").alias("least"))
+def _least_parents(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.groupBy(*scope, "node").agg(F.min("parent").alias("least"))
 
 
-def _large_star(edges: DataFrame, scope: str) -> DataFrame:
+def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand every edge on to the least parent of its parent."""
     above = _least_parents(edges, scope).withColumnRenamed("node", "parent")
-    raised = lookup(edges, above, [scope, "parent"], "left")
-    return raised.select(scope, "node", F.coalesce("least", "parent").alias("parent")).distinct()
+    raised = lookup(edges, above, [*scope, "parent"], "left")
+    return raised.select(*scope, "node", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
-def _small_star(edges: DataFrame, scope: str) -> DataFrame:
+def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Attach every node, and all its parents, to the least of those parents."""
-    attached = lookup(edges, _least_parents(edges, scope), [scope, "node"]).select(
-        scope, F.explode(F.array("node", "parent")).alias("node"), F.col("least").alias("parent")
+    attached = lookup(edges, _least_parents(edges, scope), [*scope, "node"]).select(
+        *scope, F.explode(F.array("node", "parent")).alias("node"), F.col("least").alias("parent")
     )
     return attached.where(F.col("node") != F.col("parent")).distinct()
 
 
-def _are_stars(edges: DataFrame, scope: str) -> bool:
+def _are_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     """Whether every vertex that has a parent appears in that one edge only."""
-    ends = edges.select(scope, F.posexplode(F.array("node", "parent")).alias("end", "vertex"))
+    ends = edges.select(*scope, F.posexplode(F.array("node", "parent")).alias("end", "vertex"))
     tangled = (F.count("*") > 1) & (F.min("end") == 0)
-    return ends.groupBy(scope, "vertex").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return ends.groupBy(*scope, "vertex").agg(tangled.alias("tangled")).where("tangled").isEmpty()
 
 
-def component_roots(edges: DataFrame, scope: str) -> DataFrame:
+def component_roots(edges: DataFrame, *scope: str) -> DataFrame:
     """Given edges from a ``node`` to a lesser ``parent`` within a scope, make each parent its component's least vertex.
 
     That vertex itself has no row. The number of steps grows with the logarithm of the longest chain.
     """
-    edges = materialize(edges.select(scope, "node", "parent").distinct())
+    steps = Succession(edges.sparkSession)
+    edges = steps.advance(edges.select(*scope, "node", "parent").distinct())
     while not _are_stars(edges, scope):
-        edges = materialize(_small_star(_large_star(edges, scope), scope))
+        edges = steps.advance(_small_star(_large_star(edges, scope), scope))
     return edges

@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key ``facts`` to ``rows``, in which one key may be very frequent.
@@ -23,6 +25,12 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_digest")
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: Column | int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a materialized table for broadcast if its rows measure at most ``limit`` bytes; else it is shuffled."""
+    size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -44,3 +44,18 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield write_table(rows, folder)
     finally:
         folder.remove()
+
+
+class Succession:
+    """The tables of an iteration, of which each is computed from the one before and then replaces it."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark, "steps")
+        self._step = 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next table. The previous one can no longer be read."""
+        self._step += 1
+        table = write_table(rows, self._folder / str(self._step))
+        self._folder.remove(str(self._step - 1))
+        return table
