@@ -3,12 +3,35 @@
 Long outputs, such as rewritten texts and token ids, are given as digests, which makes runs easy to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickmill.llm import decontamination, lines, quality, simhash
+from wickmill.llm import (
+    decontamination,
+    lines,
+    piece_encoding,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from wickmill.llm.documents import read_corpus_table, read_documents
 from wickmill.llm.expressions import joined_sha256
+from wickmill.llm.piece_model import PieceModel
+
+FOLDS = 5
+SHARDS = 24
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from ``labels``. A fifth of the ids, and null ones, are held out of that."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "worst_window_start")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +61,65 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encoded_with_digests(docs: DataFrame) -> DataFrame:
+    """The default tokenizer's ``token_ids``, after their number and the digests of the ids and of their decoding."""
+    return piece_encoding.encode(docs, PieceModel.load(), decode_again=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        joined_sha256(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document encoded with the default SentencePiece model and decoded again."""
+    return encoded_with_digests(read_documents(spark, data_dir)).drop("token_ids")
+
+
+def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens when the default model's pieces and scores are used as a unigram vocabulary."""
+    return token_counts.count_tokens(read_documents(spark, data_dir), PieceModel.load())
+
+
+def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot among 24 shards of nearly equal bytes, in which equal texts stay together."""
+    return sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=SHARDS).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets, counted and digested, and its spans with those under encodings as well."""
+
+    def labels(findings: Column | str) -> Column:
+        return F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.find_secrets(read_documents(spark, data_dir).select("doc_id", "text"))
+    return found.withColumn("plain", F.filter("secrets", lambda each: each["layers"] == "")).select(
+        "doc_id",
+        *map(count, secret_scan.DETECTORS),
+        joined_sha256(labels("plain")).alias("base_sha256"),
+        F.array_join(labels("secrets"), ",").alias("spans"),
+        (F.size("secrets") - F.size("plain")).cast("long").alias("n_encoded"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps once every 100-byte string that also starts earlier in the corpus is removed."""
+    docs = read_documents(spark, data_dir)
+    return repeats.cut_spans(docs, repeats.repeated_spans(docs)).select(
+        "row.doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, its failure bits, and the verdicts of the base and standard policies."""
     return quality.apply_policy(quality.quality_ledger(read_documents(spark, data_dir))).select(
