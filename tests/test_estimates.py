@@ -2,6 +2,7 @@
 
 import itertools
 import statistics
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -125,10 +126,18 @@ def test_leading_factor_converges_on_noise_whichever_side_is_shorter(spark, hour
     assert_leading_factor(leading_factor(spark.createDataFrame(bars)), bars)
 
 
-def test_leading_factor_is_the_same_when_neither_side_may_be_held_centrally(spark):
+@pytest.mark.parametrize("gap", [0.02, 0.003])
+def test_leading_factor_separates_close_eigenvalues_and_leaves_one_table(spark, gap):
     rng = np.random.default_rng(7)
-    bars = bars_from_returns(np.outer(rng.normal(0, 0.01, 60), [1, 1, -1, 1, 1, 1]) + rng.normal(0, 0.004, (60, 6)))
-    assert_leading_factor(leading_factor(spark.createDataFrame(bars), max_central=5), bars)
+    sources = np.linalg.qr(np.column_stack([np.ones(260), rng.normal(size=(260, 240))])).Q[:, 1:]
+    # Uncorrelated pairs of series, each with the eigenvalues 1 + correlation and 1 - correlation.
+    correlations = np.array([0.8, *np.linspace(1.8 * (1 - gap) - 1, 0, 119)])
+    partners = correlations * sources[:, :120] + np.sqrt(1 - correlations**2) * sources[:, 120:]
+    bars = bars_from_returns(0.1 * np.hstack([sources[:, :120], partners]))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    tables = set(scratch.rglob("_SUCCESS"))
+    assert_leading_factor(leading_factor(spark.createDataFrame(bars)), bars)
+    assert len(set(scratch.rglob("_SUCCESS")) - tables) == 1
 
 
 def test_volatility_forecast_keeps_up_with_a_linear_baseline(spark, data_dir):
@@ -278,6 +287,12 @@ def test_every_minute_gets_a_finite_anomaly_score(spark, data_dir):
     assert 0 < scores["is_unusual"].mean() < 0.1
 
 
+def test_idle_minutes_are_labelled_apart_from_unusual_ones(spark, recorded):
+    scores = models.minute_anomaly_scores(spark, recorded).toPandas()
+    assert scores["is_idle"].any() and not (scores["is_idle"] & scores["is_unusual"]).any()
+    assert scores["is_unusual"].mean() < 0.02
+
+
 def test_anomaly_scores_find_what_the_rule_based_audits_find(spark, recorded):
     scores = models.minute_anomaly_scores(spark, recorded).toPandas()
     impossible = audits.audit_minute_rules(spark, recorded).where("broken_rule != 'missing_value'")

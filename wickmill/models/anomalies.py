@@ -41,7 +41,8 @@ def _features(minutes: DataFrame) -> DataFrame:
         F.asinh("volume"),
         F.when(F.col("volume") > 0, finite("try_divide(buy_volume, volume)")),
     )
-    features = minutes.select(*SERIES_TIME, *(value.alias(name) for name, value in zip(FEATURES, values)))
+    is_idle = F.expr("(volume = 0 AND buy_volume = 0 AND cl > 0 AND cl = op AND cl = hi AND cl = lo) <=> true AS is_idle")
+    features = minutes.select(*SERIES_TIME, is_idle, *(value.alias(name) for name, value in zip(FEATURES, values)))
     return features.withColumn("pattern", sum(F.isnotnull(name).cast("int") * 2**i for i, name in enumerate(FEATURES)))
 
 
@@ -108,6 +109,8 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
 
     A minute is scored on the features that can be computed for it, ``features_used`` in number. It is unusual
     if a normal minute would reach its score once in ten thousand times, or if it has no feature at all.
+    A minute without trades or price movement scores high in a busy series but is no fault of the data, so it
+    is labelled ``is_idle`` instead. Real returns have heavier tails than normal ones, so expect more flags.
     """
     features = materialize(_features(minutes))
     centred = {name: F.coalesce(F.col(name) - F.get("means", i), F.lit(0.0)) for i, name in enumerate(FEATURES)}
@@ -123,6 +126,7 @@ def score_minutes(minutes: DataFrame) -> DataFrame:
             F.sqrt(squared).alias("anomaly_score"),
             F.when(squared > 0, leading).alias("leading_feature"),
             used.alias("features_used"),
-            (squared >= F.get(F.lit([0.0, *_UNUSUAL_FROM]), used)).alias("is_unusual"),
+            "is_idle",
+            (~F.col("is_idle") & (squared >= F.get(F.lit([0.0, *_UNUSUAL_FROM]), used))).alias("is_unusual"),
         )
     )

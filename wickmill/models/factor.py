@@ -1,53 +1,51 @@
-"""Each market's leading principal component of hourly returns.
+"""Each market's leading principal component of hourly returns, by a block eigensolver (LOBPCG; Knyazev, 2001).
 
-The matrix of standardized returns, series by hour, stays distributed as sparse lines along its longer
-side. Only a few dozen vectors as long as its shorter side, whose size is checked, are held centrally.
-Each pass multiplies them by the Gram matrix, without forming it, and widens the search space by the
-residuals (block Davidson). This needs few passes even if the top eigenvalues are close. If both sides are
-too long to hold, power iteration by joins takes over.
+The standardized returns and all vectors stay distributed: a series' row holds its entries of a small ``basis``
+and of that basis' ``images`` under the Gram matrix, which is never formed. Only the inner products of those
+vectors, a matrix of fixed size for each market, are collected. They give the best vectors within the basis,
+whose residuals widen it for the next pass. Close top eigenvalues do not slow this down, because the whole
+block converges together.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.folders import empty_frame
 from wickmill.functions.measures import bar_return
 from wickmill.operators.joins import lookup
 from wickmill.schemas import SERIES, SERIES_TIME
-from wickmill.scratch import materialize
+from wickmill.scratch import Succession, temporary_table
 
-# Summed over the markets; for two of them this is 22 years of hourly bars, with any number of series.
-MAX_SHORTER_SIDE = 400_000
+_BLOCK = 24
+_TOLERANCE = 1e-6
+# Combinations of the unit basis vectors with a smaller squared length than this count as dependent.
+_DEPENDENT = 1e-6
+_TURNED = "market string, symbol string, basis array<double>, images array<double>, directions array<double>"
 
-_BLOCK = 32
-_MAX_PASSES = 2000
-_TOLERANCE = 1e-8
 
+class _Step(NamedTuple):
+    """The combinations of a market's basis that are ``kept``, best first, and the best ones' eigenvalues."""
 
-class _Search:
-    """The search for one market's leading eigenvector; ``directions`` are waiting to be multiplied."""
+    kept: np.ndarray
+    values: np.ndarray
+    converged: bool
 
-    def __init__(self, keys: list[str]):
-        self.keys = pd.Index(sorted(keys))
-        start = np.random.default_rng(0).standard_normal((len(keys), min(len(keys), _BLOCK)))
-        self.directions = np.linalg.qr(start).Q
-        self._basis = self._images = np.empty((len(keys), 0))
-        self.value, self.vector, self.converged = 0.0, None, False
-
-    def absorb(self, images: np.ndarray) -> None:
-        """Take the products of the directions, and choose the next directions."""
-        basis, images = np.hstack([self._basis, self.directions]), np.hstack([self._images, images])
-        values, weights = np.linalg.eigh(basis.T @ images)
-        values, weights = values[::-1][: 2 * _BLOCK], weights[:, ::-1][:, : 2 * _BLOCK]
-        self._basis, self._images = basis @ weights, images @ weights
-        residuals = (self._images - self._basis * values)[:, :_BLOCK]
-        self.value, self.vector = values[0], self._basis[:, 0]
-        self.converged = np.linalg.norm(residuals[:, 0]) <= _TOLERANCE * self.value
-        self.directions = np.linalg.qr(np.hstack([self._basis, residuals])).Q[:, len(values) :]
+    @classmethod
+    def solve(cls, gram: np.ndarray, projected: np.ndarray) -> "_Step":
+        """The basis ends in the last step's residuals, the first of which tells how good that step was."""
+        lengths = np.sqrt(gram.diagonal())
+        scales = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+        squares, axes = np.linalg.eigh(gram * np.outer(scales, scales))
+        orthonormal = scales[:, None] * axes[:, squares > _DEPENDENT] / np.sqrt(squares[squares > _DEPENDENT])
+        values, vectors = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
+        values, best = values[::-1][:_BLOCK], vectors[:, ::-1][:, :_BLOCK]
+        previous_best = orthonormal.T @ gram[:, :_BLOCK]
+        kept = orthonormal @ np.linalg.qr(np.hstack([best, previous_best])).Q
+        return cls(kept, values, len(gram) > _BLOCK and lengths[-_BLOCK] <= _TOLERANCE * values[0])
 
 
 def _standardized_returns(hourly: DataFrame, min_hours: int) -> DataFrame:
@@ -63,97 +61,76 @@ def _standardized_returns(hourly: DataFrame, min_hours: int) -> DataFrame:
     return lookup(returns, scales.where("used"), SERIES).select(*SERIES_TIME, standardized.alias("value"))
 
 
-def _multiply(lines: DataFrame, searches: dict[str, _Search]) -> None:
-    """One pass over the data, which advances the searches of all given markets."""
-    shared = lines.sparkSession.sparkContext.broadcast({m: (s.keys, s.directions) for m, s in searches.items()})
-
-    def partial_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = {}
-        for market, keys, values in (line for batch in batches for line in batch.itertuples(index=False)):
-            index, directions = shared.value[market]
-            if market not in sums:
-                sums[market] = np.zeros_like(directions)
-            slots = index.get_indexer(keys)
-            sums[market][slots] += np.outer(values, values @ directions[slots])
-        for market, product in sums.items():
-            yield pd.DataFrame({"market": market, "slot": range(len(product)), "product": list(product)})
-
-    products = (
-        lines.where(F.col("market").isin(*searches))
-        .mapInPandas(partial_products, "market string, slot long, product array<double>")
-        .groupBy("market", "slot")
-        .agg(*(F.expr(f"sum(get(product, {column}))") for column in range(_BLOCK)))
-        .toPandas()
-    )
-    shared.destroy()
-    for market, rows in products.sort_values("slot").groupby("market"):
-        search = searches[market]
-        search.absorb(rows.iloc[:, 2 : 2 + search.directions.shape[1]].to_numpy(float))
-
-
-def _by_block_search(cells: DataFrame, shorter: str, longer: str) -> DataFrame:
-    """Each series' ``loading`` and its market's ``eigenvalue``, with vectors along the shorter side held centrally."""
-    cells = cells.withColumn("key", F.col(shorter).cast("string"))
-    entries = cells.groupBy("market", longer).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
-    lines = materialize(entries.select("market", "entries.key", "entries.value"))
-    searches = {market: _Search(keys) for market, keys in cells.groupBy("market").agg(F.collect_set("key")).collect()}
-    for _ in range(_MAX_PASSES):
-        if not (unfinished := {market: search for market, search in searches.items() if not search.converged}):
-            break
-        _multiply(lines, unfinished)
-    else:
-        raise RuntimeError(f"the leading factor did not converge in {_MAX_PASSES} passes")
-
-    solution = pd.concat(
-        pd.DataFrame({"market": market, "key": search.keys, "loading": search.vector, "eigenvalue": search.value})
-        for market, search in searches.items()
-    )
-    schema = "market string, key string, loading double, eigenvalue double"
-    vectors = cells.sparkSession.createDataFrame(solution, schema)
-    if shorter == "symbol":
-        return vectors.withColumnRenamed("key", "symbol")
-    projection = F.sum(F.col("value") * F.col("loading")) / F.sqrt("eigenvalue")
-    return lookup(cells, vectors, ["market", "key"]).groupBy(*SERIES, "eigenvalue").agg(projection.alias("loading"))
+def _weighted_sum(vectors: str) -> Column:
+    return F.expr(f"array({', '.join(f'sum(value * {vectors}[{column}])' for column in range(_BLOCK))})")
 
 
-def _by_power_iteration(cells: DataFrame) -> DataFrame:
-    """The same as ``_by_block_search`` in more and slower passes, with the vectors of both sides distributed."""
+def _widened(turned: DataFrame, cells: DataFrame) -> DataFrame:
+    """One pass over the returns, which appends the ``directions`` to the basis and their products to its images."""
     market_hour = ["market", "timestamp"]
-    loadings = cells.select(*SERIES).distinct().withColumn("loading", 1 + F.hash("symbol") / 2**31)
-    for _ in range(_MAX_PASSES):
-        scores = lookup(cells, loadings, SERIES).groupBy(*market_hour).agg(F.expr("sum(value * loading) AS score"))
-        images = lookup(cells, scores, market_hour).groupBy(*SERIES).agg(F.expr("sum(value * score) AS image"))
-        norms = images.groupBy("market").agg(F.expr("sqrt(sum(image * image)) AS eigenvalue"))
-        stepped = lookup(images, norms, ["market"]).join(loadings.select(*SERIES, "loading"), list(SERIES))
-        loadings = materialize(
-            stepped.selectExpr(*SERIES, "eigenvalue", "loading AS before", "image / eigenvalue AS loading")
-        )
-        if loadings.agg(F.expr("sqrt(sum(pow(loading - before, 2)))")).first()[0] <= _TOLERANCE:
-            return loadings
-    raise RuntimeError(f"the leading factor did not converge in {_MAX_PASSES} passes")
-
-
-def leading_factor(hourly: DataFrame, min_hours: int = 24, max_central: int = MAX_SHORTER_SIDE) -> DataFrame:
+    by_hour = lookup(cells, turned.select(*SERIES, "directions"), SERIES).groupBy(*market_hour)
+    scores = by_hour.agg(_weighted_sum("directions").alias("scores"))
+    products = lookup(cells, scores, market_hour).groupBy(*SERIES).agg(_weighted_sum("scores").alias("products"))
+    return turned.join(products, list(SERIES)).select(
+        *SERIES, F.concat("basis", "directions").alias("basis"), F.concat("images", "products").alias("images")
+    )
+
+
+def _by_market(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for market, rows in batch.groupby("market"):
+            yield market, rows, np.stack(rows["basis"]), np.stack(rows["images"])
+
+
+def _next_steps(vectors: DataFrame) -> dict[str, _Step]:
+    def inner_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for market, _, basis, images in _by_market(batches):
+            products = np.ravel([basis.T @ basis, basis.T @ images])
+            yield pd.DataFrame({"market": market, "width": basis.shape[1], "product": products}).reset_index()
+
+    partial_sums = vectors.mapInPandas(inner_products, "index long, market string, width long, product double")
+    sums = partial_sums.groupBy("market", "width", "index").agg(F.sum("product").alias("product")).toArrow().to_pandas()
+    return {
+        market: _Step.solve(*rows["product"].to_numpy().reshape(2, width, width))
+        for (market, width), rows in sums.sort_values("index").groupby(["market", "width"])
+    }
+
+
+def _turned(vectors: DataFrame, steps: dict[str, _Step]) -> DataFrame:
+    """The kept part of the basis, and the residuals of its best vectors as the next ``directions``."""
+
+    def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for market, rows, basis, images in _by_market(batches):
+            kept, values, _ = steps[market]
+            basis, images = basis @ kept, images @ kept
+            residuals = images[:, : len(values)] - basis[:, : len(values)] * values
+            directions = np.pad(residuals, [(0, 0), (0, _BLOCK - len(values))])
+            yield rows.assign(basis=list(basis), images=list(images), directions=list(directions))
+
+    return vectors.mapInPandas(turn, _TURNED)
+
+
+def leading_factor(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
     """Each series' ``loading`` on its market's dominant factor, and the share of variance which that explains.
 
     A missing bar counts as an average return. A market's loadings form a unit vector with a non-negative sum.
+    Every pass raises the estimated eigenvalue by about the square of its residual or more, so the search ends.
     """
-    cells = materialize(_standardized_returns(hourly, min_hours))
-    sides = cells.groupBy("market").agg(*(F.count_distinct(side).alias(side) for side in ("symbol", "timestamp")))
-    series, hours = sides.agg(F.sum("symbol"), F.sum("timestamp")).first()
-    if not series:
-        return empty_frame(hourly.sparkSession, "market string, symbol string, loading double, explained_share double")
-    if min(series, hours) > max_central:
-        return _oriented(_by_power_iteration(cells))
-    if series <= hours:
-        return _oriented(_by_block_search(cells, shorter="symbol", longer="timestamp"))
-    return _oriented(_by_block_search(cells, shorter="timestamp", longer="symbol"))
+    passes, nothing = Succession(hourly.sparkSession), F.array().cast("array<double>")
+    noise = F.expr(f"transform(sequence(1, {_BLOCK}), column -> xxhash64(symbol, column) / {2.0**63}D)")
+    with temporary_table(_standardized_returns(hourly, min_hours)) as cells:
+        turned = cells.select(*SERIES).distinct().withColumns({"basis": nothing, "images": nothing, "directions": noise})
+        while True:
+            vectors = passes.advance(_widened(turned, cells))
+            steps = _next_steps(vectors)
+            turned = _turned(vectors, steps)
+            if all(step.converged for step in steps.values()):
+                return _oriented(passes.advance(turned.selectExpr(*SERIES, "basis[0] AS loading", "images[0] AS image")))
 
 
 def _oriented(loadings: DataFrame) -> DataFrame:
-    markets = loadings.groupBy("market").agg(F.sum("loading").alias("tilt"), F.count("*").alias("series"))
-    return lookup(loadings, markets, ["market"]).select(
-        *SERIES,
-        F.when(F.col("tilt") < 0, -F.col("loading")).otherwise(F.col("loading")).alias("loading"),
-        (F.col("eigenvalue") / F.col("series")).alias("explained_share"),
+    markets = loadings.groupBy("market").agg(
+        F.sum("loading").alias("tilt"), F.avg(F.col("loading") * F.col("image")).alias("explained_share")
     )
+    signed = F.when(F.col("tilt") < 0, -F.col("loading")).otherwise(F.col("loading"))
+    return lookup(loadings, markets, ["market"]).select(*SERIES, signed.alias("loading"), "explained_share")
