@@ -3,12 +3,14 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows
 from wickmill.analytics import correlation, cross_section
+from wickmill.analytics.trading import first_below
 from wickmill.analytics.volatility import exponentially_weighted
 from wickmill.operators import ordered
 from wickmill.operators.components import component_roots
@@ -90,6 +92,56 @@ def test_correlations_do_not_depend_on_the_tile_size(spark, awkward, size):
     assert_matches_sql(correlation.clusters(hourly, tile_series=size), awkward, research_sql.CORRELATION_CLUSTERS)
 
 
+def hourly_returns(spark, **series):
+    rows = [
+        ("spot", symbol, 3600 * hour, 1.0, float(np.exp(value)))
+        for symbol, returns in series.items()
+        for hour, value in enumerate(returns)
+        if not np.isnan(value)
+    ]
+    return spark.createDataFrame(rows, "market string, symbol string, timestamp long, op double, cl double")
+
+
+@pytest.mark.parametrize("deviation", [1e-7, 1e-9])
+def test_nearly_constant_returns_correlate_exactly_and_constant_ones_not_at_all(spark, deviation):
+    common, own = np.random.default_rng(1).normal(0, deviation, (2, 1500))
+    elsewhere = np.linspace(-0.2, 0.3, 900)
+    absent = np.full(900, np.nan)
+    hourly = hourly_returns(
+        spark,
+        A=np.append(absent, 0.01 + common),
+        B=np.append(elsewhere, 0.01 + common + own / 3),
+        C=np.append(elsewhere[::-1], np.full(1500, 0.01)),
+    )
+    returns = hourly.selectExpr("symbol", "timestamp", "ln(cl / op) AS r").toPandas()
+    shared = returns.pivot(index="timestamp", columns="symbol", values="r").dropna()
+    [peer] = correlation.closest_peers(hourly).where("symbol = 'A'").collect()
+    assert (peer.peer_symbol, peer.shared_hours) == ("B", 1500)
+    assert peer.correlation == pytest.approx(np.corrcoef(shared.A, shared.B)[0, 1], abs=1e-9)
+    assert_same_rows(correlation.clusters(hourly).select("symbol", "cluster_symbol"), zip("ABC", "AAC"))
+
+
+def test_a_market_of_a_thousand_series_occupies_several_tasks(spark):
+    hourly = spark.range(24_000).selectExpr(
+        "'spot' market", "string(id % 1000) symbol", "id div 1000 * 3600 timestamp", "1D op", "2 + sin(id) cl"
+    )
+    tiles = correlation._map_tiles(
+        correlation._packed_returns(hourly),
+        lambda tile: [pd.DataFrame({"pairs": [tile.correlation.size]})],
+        "pairs long",
+        correlation.TILE_SERIES,
+    )
+    assert max(pairs for _, pairs in tiles.groupBy(F.spark_partition_id()).sum("pairs").collect()) < 1000**2 / 3
+
+
+def test_first_below_equals_a_scan():
+    rng = np.random.default_rng(2)
+    for length in (1, 2, 3, 8, 9, 100):
+        values, starts, limits = rng.integers(0, 50, length), rng.integers(0, length + 1, 300), rng.integers(0, 50, 300)
+        expected = [next((at for at in range(start, length) if values[at] < limit), length) for start, limit in zip(starts, limits)]
+        assert first_below(values, starts, limits).tolist() == expected
+
+
 def test_components_of_long_shuffled_chains(spark):
     vertices = random.Random(5).sample(range(300), 300)
     chains = [("a", vertices[:200]), ("a", vertices[200:]), ("b", vertices[150:250])]

@@ -2,9 +2,11 @@
 
 Every pair counts, so the arithmetic is quadratic, but pairs never become rows. A market's series are hashed
 into groups, each pair of groups is a tile, and a task computes a tile with matrix products, one block of
-time after another. Its memory depends on the tile size alone, and it returns a few rows per series.
+time after another. Its memory depends on the tile size alone, and it returns a few rows per series. Returns
+are shuffled once per group, so there are only as many groups as memory demands or the cores can use.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -22,11 +24,14 @@ from wickmill.operators.ordered import pack_blocks, time_block
 from wickmill.schemas import HOUR, SERIES
 from wickmill.scratch import materialize
 
-TILE_SERIES = 1000
+# A task holds about twenty matrices of a tile's size, which makes 640 MB. Raise this where tasks have more.
+TILE_SERIES = 2000
 MIN_SHARED_HOURS = 24
 
-# Returns whose variance is below this part of their mean square are equal but for rounding.
-_CONSTANT = 1e-12
+# Tiles are not made smaller than this merely to occupy cores.
+_SMALL_TILE_SERIES = 100
+# A variance below this part of the mean square has lost too many digits by subtraction.
+_ILL_CONDITIONED = 1e-4
 
 
 class _Tile(NamedTuple):
@@ -45,17 +50,59 @@ class _Tile(NamedTuple):
 
 
 def _dense(blocks: list, slots: dict[str, int], times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The returns and the presence of series by time, giving each new series the next free slot."""
+    """The centred returns and the presence of series by time, giving each new series the next free slot."""
     rows = [slots.setdefault(block.symbol, len(slots)) for block in blocks]
     returns, present = np.zeros((2, len(slots), len(times)))
     for row, block in zip(rows, blocks):
         columns = np.searchsorted(times, block.timestamps)
-        returns[row, columns], present[row, columns] = block.values, 1
+        returns[row, columns], present[row, columns] = block.values - block.centre, 1
     return returns, present
 
 
+def _block_moments(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray) -> np.ndarray:
+    """For all pairs, over their shared hours: the number, the two means, and the centred sums xx, yy and xy.
+
+    Pairs of which a side hardly varies are redone from differences to their first shared hour. That gives
+    exactly 0 for a constant side, and only for that.
+    """
+    moments = np.array([has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T])
+    least_squares = _ILL_CONDITIONED * moments[3:5]
+    _centre(moments)
+    doubtful = (moments[3:5] < least_squares).any(axis=0)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        peers = np.flatnonzero(doubtful[row])
+        shared = has_x[row] * has_y[peers]
+        first_x, first_y = x[row, shared.argmax(axis=1)], y[peers, shared.argmax(axis=1)]
+        dx, dy = (x[row] - first_x[:, None]) * shared, (y[peers] - first_y[:, None]) * shared
+        exact = np.array([terms.sum(axis=1) for terms in (shared, dx, dy, dx * dx, dy * dy, dx * dy)])
+        _centre(exact)
+        exact[1:3] += first_x, first_y
+        moments[:, row, peers] = exact
+    return moments
+
+
+def _centre(sums: np.ndarray) -> None:
+    """Turn the sums of 1, x, y, xx, yy and xy into moments, in place."""
+    sums[1:3] /= np.maximum(sums[0], 1)
+    _add_products(sums, sums[1:3], -sums[0])
+
+
+def _add_products(moments: np.ndarray, offsets: np.ndarray, weight: np.ndarray) -> None:
+    for total, (left, right) in zip(moments[3:], [(0, 0), (1, 1), (0, 1)]):
+        total += weight * offsets[left] * offsets[right]
+
+
+def _absorb(moments: np.ndarray, block: np.ndarray) -> None:
+    """Merge a block's moments into the running ones (Chan, Golub and LeVeque, 1979)."""
+    share, offsets = block[0] / np.maximum(moments[0] + block[0], 1), block[1:3] - moments[1:3]
+    _add_products(moments, offsets, moments[0] * share)
+    moments[0] += block[0]
+    moments[1:3] += offsets * share
+    moments[3:] += block[3:]
+
+
 def _correlate(market: str, low: int, high: int, packed: Iterable) -> _Tile:
-    """Sum the moments of all pairs of a tile over its blocks of time, and turn them into correlations."""
+    """Gather the moments of all pairs of a tile over its blocks of time, and turn them into correlations."""
     left, right = {}, {}
     moments = np.zeros((6, 0, 0))
     for _, same_time in groupby(packed, attrgetter("block")):
@@ -64,15 +111,14 @@ def _correlate(market: str, low: int, high: int, packed: Iterable) -> _Tile:
         x, has_x = _dense([block for block in blocks if block.own == low], left, times)
         y, has_y = _dense([block for block in blocks if block.own == high], right, times)
         moments = np.pad(moments, [(0, 0), (0, len(left) - moments.shape[1]), (0, len(right) - moments.shape[2])])
-        moments += [has_x @ has_y.T, x @ has_y.T, has_x @ y.T, x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T]
+        _absorb(moments, _block_moments(x, has_x, y, has_y))
 
     symbols, peers = np.array(list(left), dtype=object), np.array(list(right), dtype=object)
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = moments
-    spread_x, spread_y = n * sum_xx - sum_x**2, n * sum_yy - sum_y**2
-    comparable = (n >= MIN_SHARED_HOURS) & (spread_x > _CONSTANT * n * sum_xx) & (spread_y > _CONSTANT * n * sum_yy)
+    n, _, _, spread_x, spread_y, together = moments
+    comparable = (n >= MIN_SHARED_HOURS) & (spread_x > 0) & (spread_y > 0)
     if low == high:
         np.fill_diagonal(comparable, False)
-    correlation = (n * sum_xy - sum_x * sum_y) / np.sqrt(np.where(comparable, spread_x * spread_y, np.nan))
+    correlation = together / np.sqrt(np.where(comparable, spread_x * spread_y, np.nan))
     return _Tile(market, symbols, peers, n.astype(np.int64), np.clip(correlation, -1, 1))
 
 
@@ -83,22 +129,29 @@ def _packed_returns(hourly: DataFrame) -> DataFrame:
 def _map_tiles(
     packed: DataFrame, reduce: Callable[[_Tile], Iterator[pd.DataFrame]], schema: str, size: int
 ) -> DataFrame:
-    """Apply ``reduce`` to every tile of about ``size`` by ``size`` series that have enough hours to be compared."""
+    """Apply ``reduce`` to every tile of up to ``size`` by ``size`` series that have enough hours to be compared."""
 
     def run_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         in_order = (block for batch in batches for block in batch.itertuples(index=False))
         for tile, blocks in groupby(in_order, attrgetter("market", "low", "high")):
             yield from (rows for rows in reduce(_correlate(*tile, blocks)) if len(rows))
 
-    lengths = packed.groupBy(*SERIES).agg(F.sum(F.array_size("values")).alias("hours"))
+    spark = packed.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # One of the series' own returns is the same on every attempt of a task, which a sum of doubles is not.
+    centre = F.expr("min_by(sort_array(values)[size(values) DIV 2], block) AS centre")
+    lengths = packed.groupBy(*SERIES).agg(F.sum(F.array_size("values")).alias("hours"), centre)
     long_enough = lengths.where(F.col("hours") >= MIN_SHARED_HOURS)
-    groups = long_enough.groupBy("market").agg(F.ceil(F.count("*") / size).alias("groups"))
+    for_cores = F.least(F.ceil(F.count("*") / _SMALL_TILE_SERIES), F.lit(math.isqrt(2 * cores) + 1))
+    groups = long_enough.groupBy("market").agg(F.greatest(F.ceil(F.count("*") / size), for_cores).alias("groups"))
+    # The count is explicit because adaptive execution would merge tiles by their bytes, not by their arithmetic.
+    tasks = max(2 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         lookup(packed, lookup(long_enough, groups, ["market"]), SERIES)
         .withColumn("own", F.pmod(F.xxhash64("symbol"), "groups"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .repartition("market", "low", "high")
+        .repartition(tasks, "market", "low", "high")
         .sortWithinPartitions("market", "low", "high", "block")
         .mapInPandas(run_tiles, schema)
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickmill.analytics import correlation, cross_section, microstructure, resample, returns, volatility
+from wickmill.analytics import correlation, cross_section, microstructure, resample, returns, trading, volatility
 from wickmill.operators.ranks import has_large_group
 from wickmill.plans.inputs import five_minute_bars, hourly_bars, latest_minutes
 from wickmill.schemas import FLOWS, PRICES
@@ -138,3 +138,13 @@ def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of symbols that correlations of 0.7 or more tie together."""
     return correlation.clusters(hourly_bars(spark, data_dir, "op", "cl"))
+
+
+def limit_order_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a resting buy and sell after each 5-minute bar wait for their fill, and their worth an hour later."""
+    return trading.limit_order_fills(five_minute_bars(spark, data_dir, "hi", "lo", "cl"))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly profit and drawdown of a long-short momentum portfolio in each market, after slippage."""
+    return trading.momentum_backtest(hourly_bars(spark, data_dir, "op", "cl", "twap", "hi_twap", "lo_twap"))

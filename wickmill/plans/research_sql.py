@@ -220,3 +220,43 @@ reach AS (
 SELECT market, symbol, min(reached) AS cluster_symbol, count(*) AS cluster_size,
        (SELECT count(*) FROM edges WHERE edges.market = reach.market AND edges.symbol = reach.symbol) AS links
 FROM reach GROUP BY market, symbol"""
+
+LIMIT_ORDER_FILLS = f"""
+WITH bars AS {FIVE_MINUTE},
+orders AS (
+    SELECT market, symbol, timestamp, unnest(['buy', 'sell']) AS side,
+           unnest([cl - (hi - lo), cl + (hi - lo)]) AS limit_price
+    FROM bars WHERE hi >= lo),
+fills AS (
+    SELECT market, symbol, o.timestamp, side, limit_price,
+           min(b.timestamp) FILTER (b.timestamp > o.timestamp AND if(side = 'buy', lo < limit_price, hi > limit_price))
+               AS fill_timestamp
+    FROM orders AS o JOIN bars AS b USING (market, symbol) GROUP BY market, symbol, o.timestamp, side, limit_price)
+SELECT f.*, fill_timestamp - f.timestamp AS wait_seconds,
+       if(side = 'buy', 1, -1) * 10000 * (cl - limit_price) / cl AS markout_bps
+FROM fills AS f
+LEFT JOIN bars AS m ON m.market = f.market AND m.symbol = f.symbol AND m.timestamp = fill_timestamp + 3600"""
+
+MOMENTUM_BACKTEST = f"""
+WITH weights AS (
+    SELECT *, if(sum(abs(lead)) OVER h < 1e-12, 0, lead / sum(abs(lead)) OVER h) AS weight,
+           dense_rank() OVER (PARTITION BY market ORDER BY timestamp) AS turn
+    FROM (SELECT *, momentum - avg(momentum) OVER (PARTITION BY market, timestamp) AS lead
+          FROM ({ROLLING_DAY_FEATURES}) JOIN ({FORWARD_TWAP_RETURNS}) USING (market, symbol, timestamp))
+    WINDOW h AS (PARTITION BY market, timestamp)),
+turns AS (
+    SELECT market, turn, timestamp, count(*) AS symbols, sum(weight * coalesce(return_1h, 0)) AS gross_return
+    FROM weights GROUP BY ALL),
+trades AS (
+    SELECT * FROM (
+        SELECT market, symbol, turn, abs(coalesce(weight, 0) - coalesce(held, 0)) AS trade FROM weights
+        FULL JOIN (SELECT market, symbol, turn + 1 AS turn, weight AS held FROM weights) USING (market, symbol, turn))
+    JOIN turns USING (market, turn)),
+charged AS (
+    SELECT t.market, t.timestamp, symbols, gross_return, sum(trade) AS turnover,
+           sum(trade * (hi_twap - lo_twap) / (2 * cl)) AS cost
+    FROM trades AS t ASOF JOIN {HOURLY} AS b
+        ON t.market = b.market AND t.symbol = b.symbol AND t.timestamp + 3600 >= b.timestamp
+    GROUP BY ALL)
+SELECT *, greatest(max(profit) OVER (PARTITION BY market ORDER BY timestamp), 0) - profit AS drawdown
+FROM (SELECT *, sum(gross_return - cost) OVER (PARTITION BY market ORDER BY timestamp) AS profit FROM charged)"""
