@@ -205,11 +205,24 @@ def _runs_and_writes(rng: random.Random) -> tuple[list[dict], list[dict]]:
     return runs, writes
 
 
+def _rival_writers() -> tuple[list[dict], list[dict]]:
+    """Runs of a few deployments on the same series, whose spans of activity nest, touch and coincide."""
+    rng, runs, writes = random.Random(2), [], []
+    for run_id in range(200, 260):
+        start_at = SEAM + rng.randint(-60, 60) * 1000
+        settings = {"market": "spot", "assets": rng.choice(["RIVAL", "RIVAL,NEW,RIVAL"]), "intervals": "1h,1h"}
+        limits = {"start_limit": 3900, "ping_limit": 3900}
+        runs.append({"run_id": run_id, "tag": f"rival-{run_id % 3}", "start_at": start_at} | settings | limits)
+        ping_at = start_at + rng.choice([0, 1, 1, 2, 3, 9]) * 1000
+        writes.append({"run_id": run_id, "ping_at": ping_at, "target_table": "ohlcv_spot", "bar_count": 1})
+    return runs, writes
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """All input tables, with rows in random order."""
     rng = random.Random(seed)
     live, history = _feeds(rng)
-    runs, writes = _runs_and_writes(rng)
+    runs, writes = (usual + rival for usual, rival in zip(_runs_and_writes(rng), _rival_writers()))
     tables = {
         "minute_bars": _arrival_log(rng),
         "live_messages": live,

@@ -8,6 +8,8 @@ from tests.made_up import SEAM, T0, arrivals, as_messages, table, tick
 from tests.support import assert_same_rows
 from wickmill.audits import arrivals as arrival_audits
 from wickmill.audits import feeds, liveness, prices, stored
+from wickmill.functions.numeric import any_of
+from wickmill.jobs.maintenance import repair_gaps
 from wickmill.operators.bars import history_bars
 from wickmill.operators.decode import parse_live
 from wickmill.operators.settings import check_settings, subscriptions
@@ -63,10 +65,26 @@ def test_gaps_become_merged_requests_of_bounded_length(spark):
     )
     assert_same_rows(
         stored.refetch_requests(bars).selectExpr("symbol", "start_ms div 1000", "end_ms div 1000"),
-        [("A", 600, 9 * HOUR), ("A", 32_700, 33_000), ("B", HOUR, 28 * DAY + HOUR), ("B", 28 * DAY + HOUR, 30 * DAY)],
+        [("A", 600, 33_300), ("B", HOUR, 28 * DAY + HOUR), ("B", 28 * DAY + HOUR, 30 * DAY + HOUR)],
     )
 
 
+def test_fetching_only_the_requested_minutes_closes_every_gap(spark, folder):
+    every_minute = spark.range(30 * DAY // 60).selectExpr(
+        "'spot' market", "'A' symbol", f"{T0} + 60 * id timestamp", "0L seq", "id pos", *(f"1D {name}" for name in MINUTE_MEASURES)
+    )
+    since = F.col("timestamp") - T0
+    lost = (since == 600) | since.between(2 * HOUR, 3 * HOUR - 1) | since.between(6 * HOUR, 29 * DAY - 1)
+    warehouse = Warehouse(folder)
+    warehouse.append(history_bars(every_minute).where(~lost))
+    requests = stored.refetch_requests(warehouse.read()).collect()
+    assert len(requests) == 4
+    requested = any_of((F.col("timestamp") * 1000).between(each.start_ms, each.end_ms - 1) for each in requests)
+    repair_gaps(history_bars(every_minute.where(requested)), warehouse)
+    assert stored.bar_gaps(warehouse.read()).isEmpty()
+    assert_same_rows(warehouse.read().select("bar_interval", "volume").distinct(), [("5m", 5.0), ("1h", 60.0)])
+
+
 def test_a_series_is_stale_only_beyond_the_limit(spark):
     report = stored.stale_series(stored_times(spark, A_5m=[5000], B_5m=[1100], C_5m=[1099], D_1h=[0]))
     statuses = report.where("bar_interval = '5m'").select("symbol", "status")

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.ordered import fold_before, greatest, time_block, total
 from wickmill.operators.revisions import keep_last
-from wickmill.schemas import MINUTE, RUN_ORDER
+from wickmill.operators.settings import configured_intervals
+from wickmill.schemas import FIVE_MINUTES, HOUR, MINUTE, RUN_ORDER, SERIES_INTERVAL
+from wickmill.scratch import materialize
+
+# An hourly bar is due every hour; five minutes more are allowed for it to be written.
+SILENCE_LIMIT = HOUR + FIVE_MINUTES
 
 
 def _write_spans(writes: DataFrame) -> DataFrame:
@@ -52,3 +58,38 @@ def restart_downtime(runs: DataFrame, writes: DataFrame) -> DataFrame:
             (F.col("first_ping_at") - F.col("previous.last_ping_at")).alias("downtime_seconds"),
         )
     )
+
+
+def overlapping_writers(runs: DataFrame, writes: DataFrame) -> DataFrame:
+    """The maximal spans in which two or more runs fed one series and interval, which is how bars get duplicated.
+
+    A valid run is active from its start up to its last write. Starts and ends are swept in order, so runs are
+    never paired. Of a span's runs at most one began before it: the one that, of all earlier runs, ends last.
+    """
+    active = runs.join(_write_spans(writes), "run_id").where("last_ping_at > start_at")
+    run = F.struct(F.col("last_ping_at").alias("end_at"), "run_id", "tag").alias("run")
+    writers = materialize(configured_intervals(active, "start_at", run).distinct())
+    changes = (
+        writers.selectExpr("*", "stack(2, start_at, 1, run.end_at, -1) AS (timestamp, change)")
+        .groupBy(*SERIES_INTERVAL, "timestamp")
+        .agg(F.sum("change").alias("change"), F.max("run").alias("longest"))
+    )
+    block = time_block(MINUTE)
+    counted = fold_before(changes, SERIES_INTERVAL, block, before=total("change"), veteran=greatest("longest"))
+    crowded = counted.withColumn("active", F.col("before") + F.col("change")).where("greatest(before, active) >= 2")
+    opens = F.when(F.col("before") < 2, F.col("timestamp"))
+    labelled = fold_before(crowded, SERIES_INTERVAL, block, opened=greatest(opens))
+    moments = materialize(labelled.withColumn("overlap_start", F.coalesce(opens, "opened")))
+    starts = writers.withColumnRenamed("start_at", "timestamp")
+    newcomers = lookup(starts, moments.where("active >= 2"), [*SERIES_INTERVAL, "timestamp"])
+    veterans = moments.withColumn("run", F.when(F.col("veteran.end_at") > opens, F.col("veteran")))
+    return (
+        union_all([newcomers, veterans])
+        .groupBy(*SERIES_INTERVAL, "overlap_start")
+        .agg(
+            F.max("timestamp").alias("overlap_end"),
+            F.count("run").alias("runs"),
+            F.count_distinct("run.tag").alias("deployments"),
+            F.max("active").alias("peak_runs"),
+        )
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickmill.audits.liveness import SILENCE_LIMIT
 from wickmill.functions.epochs import bucket_start, floor_div, interval_seconds
 from wickmill.functions.numeric import all_finite, any_of, differs
 from wickmill.operators.joins import lookup
@@ -24,9 +25,6 @@ from wickmill.schemas import (
 )
 from wickmill.scratch import materialize
 
-# An hourly bar is due every hour; five minutes more are allowed for it to be written.
-STALE_AFTER = HOUR + FIVE_MINUTES
-
 
 def duplicate_bars(stored: DataFrame) -> DataFrame:
     """Bars held more than once. One version means a retried write; more mean that the copies disagree."""
@@ -65,9 +63,10 @@ def bar_gaps(stored: DataFrame) -> DataFrame:
 def refetch_requests(stored: DataFrame, longest: int = 28 * DAY) -> DataFrame:
     """The spans of history to fetch so that every gap can be repaired, from ``start_ms`` up to ``end_ms``.
 
-    A series' gaps that overlap or touch, in any interval, are fetched together, ``longest`` seconds at a time.
+    A bar is finished only by a later minute, so a span goes on through the stored bucket after its gap, which is
+    known to have one. A series' spans that overlap or touch are fetched together, ``longest`` seconds at a time.
     """
-    gaps = bar_gaps(stored).withColumn("gap_end", F.col("gap_end") + interval_seconds())
+    gaps = bar_gaps(stored).withColumn("gap_end", F.col("gap_end") + 2 * interval_seconds())
     block, order = time_block(HOUR, "gap_start"), ["gap_start", "bar_interval"]
     gaps = fold_before(materialize(gaps), SERIES, block, order, covered=greatest("gap_end"))
     opens_span = F.expr("if(gap_start <= covered, NULL, gap_start)")
@@ -107,7 +106,7 @@ def hourly_against_five_minute(hourly: DataFrame, five_minute: DataFrame) -> Dat
     return hours.join(rolled, list(SERIES_TIME)).select(*SERIES_TIME, "bars_5m", status.alias("status"))
 
 
-def stale_series(stored: DataFrame, limit: int = STALE_AFTER) -> DataFrame:
+def stale_series(stored: DataFrame, limit: int = SILENCE_LIMIT) -> DataFrame:
     """How far each series lags behind its market in each table: 'ok', 'stale' or 'absent'."""
     ends = stored.groupBy(*SERIES).agg(
         *(F.max(F.when(F.col("bar_interval") == name, F.col("timestamp"))).alias(name) for name in INTERVALS)

@@ -1,6 +1,6 @@
 """What collector runs are configured to do, from their ``market``, ``assets`` and ``intervals`` settings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions.naming import asset_count, channel_of, items, settings_problem, symbol_of, target_table
@@ -38,7 +38,7 @@ def subscriptions(runs: DataFrame) -> DataFrame:
     )
 
 
-def configured_intervals(runs: DataFrame) -> DataFrame:
+def configured_intervals(runs: DataFrame, *extras: Column | str) -> DataFrame:
     """Every market, symbol and ``bar_interval`` that a valid run asks for, once per mention."""
     wanted = _with_symbols(valid_runs(runs)).withColumn("bar_interval", F.explode(items("intervals")))
-    return wanted.select(*SERIES_INTERVAL)
+    return wanted.select(*SERIES_INTERVAL, *extras)

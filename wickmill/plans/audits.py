@@ -119,6 +119,12 @@ def restart_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return liveness.restart_downtime(runs, read_table(spark, data_dir, "write_log"))
 
 
+def audit_overlapping_writers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When several runs fed the same series into the same table at once."""
+    runs = read_table(spark, data_dir, "collector_runs")
+    return liveness.overlapping_writers(runs, read_table(spark, data_dir, "write_log"))
+
+
 def approx_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the live feed's delay, per market and hour."""
     return traffic.feed_latency(bars_among(inputs.parsed_live(spark, data_dir)))

@@ -34,7 +34,7 @@ FROM (SELECT *, if(bar_interval = '5m', 300, 3600) AS step, timestamp AS b,
 WHERE b - a >= 2 * step"""
 
 REFETCH_REQUESTS = f"""
-WITH gaps AS (SELECT *, gap_end + if(bar_interval = '5m', 300, 3600) AS gap_stop FROM ({AUDIT_BAR_GAPS})),
+WITH gaps AS (SELECT *, gap_end + 2 * if(bar_interval = '5m', 300, 3600) AS gap_stop FROM ({AUDIT_BAR_GAPS})),
 chained AS (
     SELECT *, gap_start <= max(gap_stop) OVER (PARTITION BY market, symbol ORDER BY gap_start
                                                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS touches
@@ -196,3 +196,28 @@ HEAVY_CHANNELS = """
 SELECT market, channel, count(*) AS messages,
        CAST(sum(count(*)) OVER (PARTITION BY market) AS BIGINT) AS market_messages
 FROM live_messages WHERE channel IS NOT NULL GROUP BY market, channel QUALIFY messages * 50 >= market_messages"""
+
+AUDIT_OVERLAPPING_WRITERS = """
+WITH writers AS (
+    SELECT DISTINCT market, asset || 'USDT' AS symbol, unnest(string_split(intervals, ',')) AS bar_interval,
+           run_id, tag, start_at, end_at
+    FROM (SELECT *, unnest(string_split(assets, ',')) AS asset FROM collector_runs)
+    JOIN (SELECT run_id, max(ping_at) AS end_at FROM write_log GROUP BY run_id) USING (run_id)
+    WHERE market IN ('spot', 'perp') AND regexp_full_match(intervals, '(5m|1h)(,(5m|1h))*') AND asset <> ''
+      AND end_at > start_at),
+moments AS (
+    SELECT market, symbol, bar_interval, moment, count(*) FILTER (start_at <= moment AND moment < end_at) AS active,
+           lag(active, 1, 0) OVER w AS before, lead(moment) OVER w AS until
+    FROM (SELECT DISTINCT market, symbol, bar_interval, unnest([start_at, end_at]) AS moment FROM writers)
+    JOIN writers USING (market, symbol, bar_interval)
+    GROUP BY market, symbol, bar_interval, moment
+    WINDOW w AS (PARTITION BY market, symbol, bar_interval ORDER BY moment)),
+spans AS (
+    SELECT market, symbol, bar_interval, min(moment) AS overlap_start, max(until) AS overlap_end, max(active) AS peak
+    FROM (SELECT *, count(*) FILTER (before < 2) OVER (PARTITION BY market, symbol, bar_interval ORDER BY moment) AS n
+          FROM moments WHERE active >= 2)
+    GROUP BY market, symbol, bar_interval, n)
+SELECT market, symbol, bar_interval, overlap_start, overlap_end, count(DISTINCT run_id) AS runs,
+       count(DISTINCT tag) AS deployments, max(peak) AS peak_runs
+FROM spans JOIN writers USING (market, symbol, bar_interval)
+WHERE start_at < overlap_end AND end_at > overlap_start GROUP BY ALL"""
