@@ -10,14 +10,16 @@ from wickmill.plans.catalogue import PLANS
 from wickmill.sources.landing import write_history_files
 
 
-def test_backfill_and_then_repair_from_csv(spark, tmp_path, capsys):
-    def run(command, minutes):
-        rows = table(spark, "history_rows", as_history(numbered([[tick("A", minute) for minute in minutes]])))
+def test_backfill_repair_and_resume_from_csv(spark, tmp_path, capsys):
+    def run(command, minutes, *settings):
+        rows = table(spark, "history_rows", as_history(numbered([[tick("AUSDT", minute) for minute in minutes]])))
         write_history_files(rows, str(tmp_path / command), "csv")
-        main([command, "--history", str(tmp_path / command), "--format", "csv", "--destination", f"{tmp_path}/bars"])
+        places = ["--history", str(tmp_path / command), "--destination", f"{tmp_path}/bars"]
+        main([command, *places, "--format", "csv", *settings])
         return capsys.readouterr().out
 
     assert run("backfill", [0, 15, 20]) == "appended 2 bars\n"
+    assert run("resume", range(40), "--market", "spot", "--assets", "A") == "appended 3 bars\n"
     assert run("repair", range(40)) == "appended 2 bars\n"
 
 

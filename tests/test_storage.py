@@ -152,16 +152,26 @@ def test_a_minute_table_ignores_the_order_and_repetition_of_batches(spark, folde
     )
 
 
-def test_a_merge_rewrites_only_its_periods_and_skips_replays(spark, folder):
+def test_a_revised_minute_rewrites_no_other_row(spark, folder):
+    minute_table = MinuteTable(folder)
+    minute_table.upsert(arrivals(spark, [[tick(symbol, minute) for symbol in "ABC" for minute in range(50)]]))
+    stored = parquet_files(folder)
+    minute_table.upsert(arrivals(spark, [[tick("B", 7, 99)]], 1))
+    added = spark.read.parquet(*map(str, parquet_files(folder) - stored))
+    assert_same_rows(added.select("symbol", "cl"), [("B", 99.0)])
+    assert_same_rows(minute_table.read().groupBy("cl").count(), [(1.0, 149), (99.0, 1)])
+
+
+def test_parts_are_merged_by_level_and_replays_are_skipped(spark, folder):
     def counters():
-        return KeyedTable(folder, "timestamp long, n long", lambda rows: rows.groupBy("timestamp").agg(added), 10)
+        return KeyedTable(folder, "timestamp long, n long", lambda rows: rows.groupBy("timestamp").agg(added), 10, fan_in=2)
 
     added, first_run = F.sum("n").alias("n"), counters()
     first_run.merge(spark.sql("SELECT explode(array(-5L, 5L)) AS timestamp, 1L AS n"), 0)
     from_first_run, second_run = parquet_files(folder), counters()
-    for batch_id in (0, 1, 1, 2, 3, 4):
+    for batch_id in (0, 1, 1, *range(2, 9)):
         second_run.merge(spark.sql("SELECT 5L AS timestamp, 1L AS n"), batch_id)
-    assert_same_rows(counters().read(), [(-5, 1), (5, 5)])
+        assert_same_rows(counters().read(), [(-5, 1), (5, 1 + batch_id)])
     assert from_first_run < parquet_files(folder)
     assert len(parquet_files(folder) - from_first_run) == 2
 

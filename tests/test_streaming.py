@@ -12,11 +12,13 @@ from tests.support import assert_matches_sql, assert_same_rows
 from wickmill.__main__ import main
 from wickmill.jobs.collector import Collector, InvalidSettings, run_collector
 from wickmill.plans import inputs_sql, streams_sql
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, SERIES_TIME
 from wickmill.sources.landing import read_inbox
 from wickmill.sources.replay import Replay
 from wickmill.sources.tables import read_table
 from wickmill.sources.warehouse import Warehouse
-from wickmill.streaming.bars import BarStream
+from wickmill.streaming.bars import BarStream, LiveBarStream
+from wickmill.streaming.gaps import GapAlertStream, gap_alerts
 from wickmill.streaming.minutes import LiveMinuteStream, MinuteReconciler
 from wickmill.streaming.prices import PriceBoard
 from wickmill.streaming.stalls import StallWatch
@@ -47,18 +49,29 @@ def dying_before_commit(job_type):
         (PriceBoard, "live_messages", PriceBoard.read, streams_sql.STREAM_LATEST_PRICES),
         (FeedThroughput, "live_messages", lambda job: job.table.read(), streams_sql.STREAM_FEED_THROUGHPUT),
         (StallWatch, "write_log", lambda job: job.stalls(log_complete=True), streams_sql.STREAM_WRITE_STALLS),
+        (
+            LiveBarStream,
+            "live_messages",
+            lambda job: job.warehouse.read().select(*BAR_KEY, *BAR_MEASURES),
+            streams_sql.LIVE_BARS_STREAM,
+        ),
+        (GapAlertStream, "live_messages", GapAlertStream.read, streams_sql.STREAM_GAP_ALERTS),
+        (MinuteReconciler, "live_messages", MinuteReconciler.disagreements, streams_sql.STREAM_RECONCILE_MINUTES),
     ],
-    ids=["bars", "minutes", "prices", "throughput", "stalls"],
+    ids=["bars", "minutes", "prices", "throughput", "stalls", "live_bars", "gaps", "reconciler"],
 )
 def test_a_crash_and_other_batch_boundaries_change_nothing(spark, awkward, folder, job_type, source, result, sql):
     static = [read_table(spark, awkward, "collector_runs")] if job_type is StallWatch else []
-    replay = Replay("ping_at" if source == "write_log" else "seq", 4, **{source: read_table(spark, awkward, source)})
+    sources = [source, "history_rows"] if job_type is MinuteReconciler else [source]
+    start = job_type.follow if job_type is MinuteReconciler else job_type.start
+    tables = {name: read_table(spark, awkward, name) for name in sources}
+    replay = Replay("ping_at" if source == "write_log" else "seq", 4, **tables)
     for number, _ in enumerate(replay):
         if number == 1:
             with dying_before_commit(job_type), pytest.raises(StreamingQueryException, match="made-up failure"):
-                job_type(folder, *static).start(replay.stream(source)).awaitTermination()
+                start(job_type(folder, *static), *map(replay.stream, sources)).awaitTermination()
         else:
-            job_type(folder, *static).start(replay.stream(source)).awaitTermination()
+            start(job_type(folder, *static), *map(replay.stream, sources)).awaitTermination()
     assert_matches_sql(result(job_type(folder, *static)), awkward, sql)
 
 
@@ -67,7 +80,7 @@ def test_bars_appear_when_their_series_moves_on_and_their_minutes_are_let_go(spa
     steps = [(range(0, 5), 0, 5), ([5], 1, 6), ([3, 5], 1, 6), ([125], 3, 1)]
     for batch_id, (minutes, bars, pending) in enumerate(steps):
         job.process(table(spark, "minute_bars", numbered([[tick("A", m) for m in minutes]], batch_id)), batch_id)
-        assert (job.bars.read().count(), job.builder.pending.read().count()) == (bars, pending)
+        assert (job.bars.read().count(), job.builder.pending().count()) == (bars, pending)
 
 
 def test_calls_delivered_again_in_a_later_batch_repeat_no_bar(spark, folder):
@@ -92,6 +105,19 @@ def test_a_running_stream_works_through_a_backlog_in_limited_batches(spark, fold
     assert_same_rows(job.bars.read().select("timestamp"), [(T0,), (T0 + 300,)])
 
 
+def test_only_a_jump_beyond_the_newest_minute_raises_an_alert(spark, folder):
+    job = GapAlertStream(folder)
+    batches = [[5, 6, 9, 7, 9, 8], [2, 10, 12, 12, 3000, 20, 3001]]
+    for batch_id, minutes in enumerate(batches):
+        messages = as_messages([*(tick("A", minute) for minute in minutes), tick("B", 50)], 100 * batch_id)
+        job.process(table(spark, "live_messages", messages), batch_id)
+    alerts = job.read().selectExpr("seq", f"(gap_start - {T0}) div 60", f"(gap_end - {T0}) div 60", "missing")
+    assert_same_rows(alerts, [(2, 7, 8, 2), (102, 11, 11, 1), (104, 13, 2999, 2987)])
+    first_arrivals = table(spark, "minute_bars", numbered([[tick("A", 0)]])).select(*SERIES_TIME, "seq")
+    plan = gap_alerts(first_arrivals)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
 def test_the_price_board_keeps_an_hour_of_minutes_and_never_moves_back(spark, folder):
     board = PriceBoard(folder)
     board.process(table(spark, "live_messages", as_messages([tick("A", m, 1 + m) for m in range(200)])), 0)

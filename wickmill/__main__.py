@@ -1,14 +1,16 @@
-"""Command line: ``python -m wickmill collect | backfill | repair | query``."""
+"""Command line: ``python -m wickmill collect | resume | backfill | repair | compact | watchdog | query``."""
 
 import argparse
 import sys
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from wickmill.audits.liveness import watchdog
 from wickmill.folders import Folder
-from wickmill.jobs.backfill import load_all, readable_history
-from wickmill.jobs.collector import InvalidSettings, run_collector
+from wickmill.jobs.backfill import load_all, readable_history, resume
+from wickmill.jobs.collector import BATCH_ROWS, InvalidSettings, one_deployment, run_collector, validated_markets
 from wickmill.jobs.maintenance import repair_gaps
 from wickmill.operators.bars import history_bars
 from wickmill.plans.catalogue import PLANS
@@ -28,6 +30,7 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
         live_inbox=args.live_inbox,
         refetch_inbox=args.refetch_inbox,
         every=args.every,
+        batch_rows=args.batch_rows,
     )
     query.awaitTermination()
     print(f"appended {collector.appended().count()} bars")
@@ -35,6 +38,13 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"run {stop.run_id} stopped at message {stop.stop_seq}: {stop.stop_kind}")
 
 
+def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = one_deployment(spark, args.market, args.assets, args.intervals)
+    warehouse = Warehouse(Folder(spark, args.destination), validated_markets(settings))
+    load_id = resume(settings, read_history_files(spark, args.history, args.format), warehouse)
+    print(f"appended {warehouse.loaded_by(load_id).count()} bars")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(spark, args.destination))
     history = readable_history(read_history_files(spark, args.history, args.format), warehouse.folder / "quarantine")
@@ -45,6 +55,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"compacted {Warehouse(Folder(spark, args.destination)).compact()} dates")
+
+
+def _watchdog(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(Folder(spark, args.destination))
+    for run in watchdog(warehouse.runs.read(), warehouse.writes.read(), int(time.time())).toLocalIterator():
+        print(f"{run.tag}: {run.status}, silent for {run.silent_seconds} s")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     result = PLANS[args.name](spark, args.data_dir)
     if args.output:
@@ -58,15 +78,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    collect = commands.add_parser("collect", help="backfill history, then follow the live feed")
-    collect.add_argument("--market", required=True, help="spot or perp")
-    collect.add_argument("--assets", required=True, help="comma-separated, such as AAA,BBB")
-    collect.add_argument("--intervals", default="5m,1h", help="5m, 1h or both (default)")
-    collect.add_argument("--destination", required=True, help="warehouse folder")
-    collect.add_argument("--history", required=True, help="Parquet table of the history before the live feed")
+    collect = commands.add_parser("collect", help="start or resume: catch up from history, and follow the live feed")
+    catch_up = commands.add_parser("resume", help="append the bars of some history that lie after the stored ones")
+    for deployment in (collect, catch_up):
+        deployment.add_argument("--market", required=True, help="spot or perp")
+        deployment.add_argument("--assets", required=True, help="comma-separated, such as AAA,BBB")
+        deployment.add_argument("--intervals", default="5m,1h", help="5m, 1h or both (default)")
+        deployment.add_argument("--destination", required=True, help="warehouse folder")
+        deployment.add_argument("--history", required=True, help="folder in which raw history rows land")
+    catch_up.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+    catch_up.set_defaults(run=_resume)
     collect.add_argument("--live-inbox", required=True, help="folder in which live messages land")
-    collect.add_argument("--refetch-inbox", help="folder in which later history rows land")
+    collect.add_argument("--refetch-inbox", help="a second folder in which history rows land")
     collect.add_argument("--every", help="keep running and look for files this often, such as '10 seconds'")
+    collect.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="rows of a backlog to commit at a time")
     collect.set_defaults(run=_collect)
 
     for name, purpose in (("backfill", "store all bars of some history"), ("repair", "fill holes from history")):
@@ -76,6 +101,14 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--destination", required=True, help="warehouse folder")
         load.set_defaults(run=_load)
 
+    for name, purpose, action in (
+        ("compact", "rewrite closed dates into few files without duplicates", _compact),
+        ("watchdog", "tell whether each collector has written recently enough", _watchdog),
+    ):
+        upkeep = commands.add_parser(name, help=purpose)
+        upkeep.add_argument("--destination", required=True, help="warehouse folder")
+        upkeep.set_defaults(run=action)
+
     listing = "\n".join(f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items())
     query = commands.add_parser(
         "query",

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Collection
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
 
 
-def read_folders(spark: SparkSession, folders: Collection["Folder"], schema: str) -> DataFrame:
+def read_folders(spark: SparkSession, folders: Collection["Folder"], schema: str, **options: str) -> DataFrame:
     """The Parquet files in any number of folders as one table."""
     if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    return spark.read.schema(schema).options(**options).parquet(*(folder.path for folder in folders))
 
 
 class Folder:
@@ -61,9 +62,14 @@ class Folder:
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
 
-    def marked_children(self, marker: str, pattern: str = "*") -> list["Folder"]:
-        """The folders directly inside that have the marker and whose name matches the glob pattern."""
-        markers = self._file_system.globStatus((self / pattern / marker)._hadoop_path)
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open((self / name)._hadoop_path)
+        with closing(stream):
+            return stream.readAllBytes().decode()
+
+    def marked_children(self, marker: str) -> list["Folder"]:
+        """The folders directly inside that have the marker."""
+        markers = self._file_system.globStatus((self / "*" / marker)._hadoop_path)
         return [self / found.getPath().getParent().getName() for found in markers]
 
     def new_child(self, prefix: str) -> "OwnedFolder":
@@ -85,6 +91,11 @@ class OwnedFolder(Folder):
         """Remove the folder, or only the named part of it."""
         self._file_system.delete((self / part if part else self)._hadoop_path, True)
 
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._file_system.create((self / name)._hadoop_path, False)
+        with closing(stream):
+            stream.write(text.encode())
+
     def remove_at_exit(self) -> None:
         self.create()
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
 from wickmill.operators.bars import history_bars
@@ -44,10 +45,13 @@ class Resumption(NamedTuple):
     def plan(cls, runs: DataFrame, stored: DataFrame, raw_history: DataFrame) -> "Resumption":
         """Fix the cursors of everything that ``runs`` configure at the end of the ``stored`` bars.
 
-        History up to a series' resume point is discarded before it is parsed.
+        History up to a series' resume point is discarded before it is parsed, and up to the earliest of those
+        points even before it is joined to them.
         """
         cursors = materialize(recover_cursors(runs, stored))
-        return cls(cursors, readable_history(after_resume_point(with_claimed_timestamp(raw_history), cursors)))
+        earliest = cursors.agg(F.min("resume_point")).scalar()
+        recent = with_claimed_timestamp(raw_history).where(F.col("timestamp") > earliest)
+        return cls(cursors, readable_history(after_resume_point(recent, cursors)))
 
     def new_bars(self) -> DataFrame:
         """The finished bars that lie after their cursor."""

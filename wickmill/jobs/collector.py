@@ -1,92 +1,149 @@
-"""The collector: check settings, recover cursors, backfill history, then follow the live feed."""
+"""The collector: check settings, recover cursors, catch up from history and follow the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from functools import partial
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickmill.audits.liveness import SILENCE_LIMIT
 from wickmill.folders import Folder
-from wickmill.functions.naming import settings_problem
-from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors
-from wickmill.operators.decode import parse_history, parse_live, rejects_among
+from wickmill.functions.naming import QUOTE_ASSET, settings_problem
+from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors, with_resume_point
+from wickmill.operators.decode import parse_history, parse_live, rejects_among, with_claimed_timestamp
 from wickmill.operators.joins import union_all
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, QUARANTINE_SCHEMA
+from wickmill.operators.ordered import range_cuts
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, QUARANTINE_SCHEMA, SERIES_INTERVAL
 from wickmill.scratch import materialize, temporary_table
-from wickmill.sources.landing import read_history_files, read_inbox
-from wickmill.sources.versioned import BatchLog
+from wickmill.session import run_together
+from wickmill.sources.landing import read_inbox, reject_unplaced
+from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.bars import BarBuilder
 from wickmill.streaming.job import Intake, MicroBatchJob
 
-_BACKFILL_BATCH = -1
+BATCH_ROWS = 50_000_000
+_STEPS_PER_TRIGGER = 1_000_000
 
 
 class InvalidSettings(ValueError):
     """The market, assets or intervals of a collector cannot be used."""
 
 
-def _validated(settings: DataFrame) -> tuple[list[str], str]:
-    """The markets of the settings and a name that identifies them; raises if any row is invalid."""
+def one_deployment(spark: SparkSession, market: str, assets: str, intervals: str) -> DataFrame:
+    """Settings such as ``"perp", "AAA,BBB", "5m,1h"`` as a table of one row."""
+    values = {"market": market, "assets": assets, "intervals": intervals}
+    return spark.range(1).select(*(F.lit(value).cast("string").alias(name) for name, value in values.items()))
+
+
+def validated_markets(settings: DataFrame) -> list[str]:
+    """The markets of the settings; raises if any row is invalid."""
     names = ("market", "assets", "intervals")
-    fault, markets, digest = (
+    fault, markets = (
         settings.withColumn("problem", settings_problem())
-        .agg(
-            F.min(F.when(F.isnotnull("problem"), F.struct("problem", *names))),
-            F.sort_array(F.collect_set("market")),
-            F.sum(F.xxhash64(*names).cast("decimal(19)")),
-        )
+        .agg(F.min(F.when(F.isnotnull("problem"), F.struct("problem", *names))), F.sort_array(F.collect_set("market")))
         .first()
     )
     if fault:
         raise InvalidSettings(f"{fault.problem}: " + " ".join(f"{name}={fault[name]!r}" for name in names))
-    return markets, "_".join([*markets, f"{int(digest or 0) % 2**64:016x}"])
+    return markets
 
 
 class Collector(MicroBatchJob):
     """Keeps the warehouse at ``destination`` current for any number of deployments.
 
-    ``settings`` has a row of ``market``, ``assets`` and ``intervals`` for each. Creating the collector
-    validates them and takes cursors from the warehouse; then call ``backfill`` and ``follow``. History and
-    live messages share one ``seq`` order and one lateness rule.
+    ``settings`` has a row of ``market``, ``assets`` and ``intervals`` for each. Creating the collector validates
+    them, takes cursors from the warehouse and logs a run for each market; then call ``follow``. History and live
+    messages are one stream with one ``seq`` order and one lateness rule, so every start first catches up with
+    whatever has landed of either. A backlog is committed in batches of about ``batch_rows``.
 
-    Progress is saved per settings. After a change the collector therefore starts over from the cursors, so
-    that a new asset or interval gets its whole history.
+    Progress is saved per set of series and intervals, however they are spelled. After a change the collector
+    therefore starts over from the cursors, so that a new asset or interval gets its whole history.
     """
 
-    def __init__(self, settings: DataFrame, destination: Folder):
-        markets, name = _validated(settings)
-        super().__init__(destination / "collectors" / name)
+    def __init__(self, settings: DataFrame, destination: Folder, batch_rows: int = BATCH_ROWS):
+        self._markets, self._batch_rows = validated_markets(settings), batch_rows
+        self.warehouse = Warehouse(destination, self._markets)
+        self.warehouse.recover()
+        self.cursors = materialize(recover_cursors(settings, self.warehouse.read()))
+        digest = self.cursors.agg(F.bit_xor(F.xxhash64(*SERIES_INTERVAL))).first()[0] or 0
+        super().__init__(destination / "collectors" / f"{digest % 2**64:016x}")
         self.intake = Intake(self.progress)
         self.builder = BarBuilder(self.progress)
         self.quarantine = BatchLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
-        self.warehouse = Warehouse(destination, markets)
-        self.warehouse.recover()
-        self.cursors = materialize(recover_cursors(settings, self.warehouse.read()))
-
-    def backfill(self, history: DataFrame) -> None:
-        """Store the bars of the raw history that precedes the live feed, and hand its open buckets to the stream.
-
-        A collector that resumes from saved progress has done this already.
-        """
-        if self.builder.pending.is_blank():
-            self._take_in(materialize(parse_history(history)), _BACKFILL_BATCH)
-
-    def follow(self, live: DataFrame, refetched: DataFrame | None = None, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of live messages and one of the history rows fetched to cover its gaps."""
-        feeds = [parse_live(live)] if refetched is None else [parse_live(live), parse_history(refetched)]
-        return self.start(union_all(feeds), every)
+        self._cuts = CarriedState(self.progress / "backlog_cuts", "seq long")
+        self._first_run_id = time.time_ns() // 1000
+        self.warehouse.runs.append(self._runs(), self._first_run_id)
+
+    def intake_of(self, live: DataFrame, *history: DataFrame) -> DataFrame:
+        """Raw messages and history rows, parsed. Other markets, and history that is not needed, are dropped first."""
+        is_ours = F.col("market").isin(self._markets)
+        feeds = [parse_live(live.where(is_ours))]
+        if history:
+            rows = with_claimed_timestamp(reject_unplaced(union_all(history).where(is_ours | F.isnull("market"))))
+            wanted = with_resume_point(rows, self.cursors, "left").where("timestamp IS NULL OR timestamp > resume_point")
+            feeds.append(parse_history(wanted))
+        return union_all(feeds)
+
+    def follow(self, live: DataFrame, *history: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on a stream of live messages and any streams of history rows; give the same ones on every start."""
+        return self.start(self.intake_of(live, *history), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_table(batch) as parsed:
-            self._take_in(parsed, batch_id)
+            rows, rejects = parsed.agg(F.count("*"), F.count("reason")).first()
+            for step, part in enumerate(self._parts(parsed, rows, batch_id), batch_id * _STEPS_PER_TRIGGER):
+                if not self.builder.has_passed(step):
+                    self._take_in(part, step, rejects > 0)
 
     def appended(self) -> DataFrame:
         """The bars that the warehouse has gained since this collector took its cursors."""
         return after_cursor(self.warehouse.read(), self.cursors).selectExpr(*BAR_KEY, *BAR_MEASURES)
 
-    def _take_in(self, parsed: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejects_among(parsed), batch_id)
-        arrivals = after_resume_point(self.intake.take(parsed, batch_id), self.cursors).drop("resume_point")
-        self.builder.advance(arrivals, batch_id, lambda bars: self.warehouse.append(after_cursor(bars, self.cursors)))
+    def writes(self) -> DataFrame:
+        """The rows of the warehouse's write log that this start is responsible for."""
+        return self.warehouse.writes.read().where((F.col("run_id") - self._first_run_id).between(0, len(MARKETS) - 1))
+
+    def _run_id(self) -> Column:
+        return self._first_run_id + F.array_position(F.lit(list(MARKETS)), F.col("market")) - 1
+
+    def _runs(self) -> DataFrame:
+        def listed(items: Column | str) -> Column:
+            return F.array_join(F.sort_array(F.collect_set(items)), ",")
+
+        asset = F.left("symbol", F.length("symbol") - len(QUOTE_ASSET))
+        return self.cursors.groupBy("market").agg(
+            self._run_id().alias("run_id"),
+            F.concat("market", F.lit(f"_{self.folder.name}")).alias("tag"),
+            listed(asset).alias("assets"),
+            listed("bar_interval").alias("intervals"),
+            F.expr(f"{self._first_run_id // 1_000_000}L AS start_at"),
+            F.expr(f"{SILENCE_LIMIT}L AS start_limit"),
+            F.expr(f"{SILENCE_LIMIT}L AS ping_limit"),
+        )
+
+    def _parts(self, parsed: DataFrame, rows: int, batch_id: int) -> list[DataFrame]:
+        """A trigger's rows in ranges of ``seq`` that are common to all feeds. A replay finds the same cuts again."""
+        if rows <= self._batch_rows and not self._cuts.has(batch_id):
+            return [parsed]
+        measured = range_cuts(parsed, "seq", min(-(-rows // self._batch_rows), _STEPS_PER_TRIGGER))
+        proposed = parsed.sparkSession.createDataFrame([(int(cut),) for cut in measured], "seq long")
+        cuts = sorted(cut for (cut,) in self._cuts.save(proposed, batch_id).collect())
+        seq = F.coalesce("seq", F.lit(0))
+        return [parsed.where(seq.between(first, end - 1)) for first, end in pairwise([-(2**63), *cuts, 2**63])]
+
+    def _take_in(self, parsed: DataFrame, step: int, has_rejects: bool) -> None:
+        def build() -> None:
+            arrivals = after_resume_point(self.intake.take(parsed, step), self.cursors).drop("resume_point")
+            self.builder.advance(arrivals, step, self._store)
+
+        set_aside = [partial(self.quarantine.append, rejects_among(parsed), step)] if has_rejects else []
+        run_together(self.folder.spark, [build, *set_aside])
+
+    def _store(self, bars: DataFrame) -> None:
+        self.warehouse.append(after_cursor(bars, self.cursors), self._run_id())
 
 
 def run_collector(
@@ -100,16 +157,14 @@ def run_collector(
     live_inbox: str,
     refetch_inbox: str | None = None,
     every: str | None = None,
+    batch_rows: int = BATCH_ROWS,
 ) -> tuple[Collector, StreamingQuery]:
-    """Run one deployment, such as ``run_collector(spark, "perp", "AAA,BBB", "5m,1h", ...)``.
+    """Start or resume one deployment, such as ``run_collector(spark, "perp", "AAA,BBB", "5m,1h", ...)``.
 
-    ``history`` is a Parquet table of raw history rows, and the inboxes are folders in which later messages
-    and history rows land in ``seq`` order. Invalid settings are rejected before any of them is opened. The
-    stream looks for new files ``every`` so often or, by default, ends once it has caught up.
+    ``history`` and the inboxes are folders to which Parquet files of raw history rows and messages are added in
+    ``seq`` order. Invalid settings are rejected before any of them is opened. The stream looks for new files
+    ``every`` so often or, by default, ends once it has caught up.
     """
-    values = {"market": market, "assets": assets, "intervals": intervals}
-    settings = spark.range(1).select(*(F.lit(value).cast("string").alias(name) for name, value in values.items()))
-    collector = Collector(settings, Folder(spark, destination))
-    collector.backfill(read_history_files(spark, history))
-    refetched = read_inbox(spark, refetch_inbox, "history_rows") if refetch_inbox else None
-    return collector, collector.follow(read_inbox(spark, live_inbox, "live_messages"), refetched, every)
+    collector = Collector(one_deployment(spark, market, assets, intervals), Folder(spark, destination), batch_rows)
+    fetched = (read_inbox(spark, path, "history_rows") for path in (history, refetch_inbox) if path)
+    return collector, collector.follow(read_inbox(spark, live_inbox, "live_messages"), *fetched, every=every)

@@ -1,12 +1,13 @@
-"""Warehouse upkeep: load bars from elsewhere, fill holes, restate from history and take stock."""
+"""Warehouse upkeep: load bars from elsewhere, fill holes, restate from history, compact and take stock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
 from wickmill.functions.epochs import utc_date
+from wickmill.functions.naming import TABLE_NAMES
 from wickmill.functions.numeric import finite
-from wickmill.operators.joins import lookup
+from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import keep_last
 from wickmill.schemas import BAR_KEY, LOADED_BAR_SCHEMA, SERIES_INTERVAL
 from wickmill.scratch import materialize
@@ -19,17 +20,45 @@ def append_loads(loads: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.append(keep_last(loads.withColumn("earliness", F.bitwise_not("load_id")), BAR_KEY, ["earliness"]))
 
 
+def stock_figures() -> list[Column]:
+    """Aggregates: the number of ``bars``, their first and last timestamp, and their finite ``volume``."""
+    return [
+        F.count("*").alias("bars"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+        F.coalesce(F.sum(finite("volume")), F.lit(0.0)).alias("volume"),
+    ]
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """What each table holds per symbol and UTC date."""
-    return (
-        warehouse.read()
-        .groupBy("target_table", "symbol", utc_date("timestamp").alias("bar_date"))
-        .agg(
-            F.count("*").alias("bars"),
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
-            F.coalesce(F.sum(finite("volume")), F.lit(0.0)).alias("volume"),
-        )
+    by_date = warehouse.read().groupBy("target_table", "symbol", utc_date("timestamp").alias("bar_date"))
+    return by_date.agg(*stock_figures())
+
+
+def _files_by_date(warehouse: Warehouse) -> DataFrame:
+    columns = utc_date("timestamp").alias("bar_date"), finite("volume").alias("volume"), F.input_file_name().alias("file")
+    tables = (
+        warehouse.table(*target).read().select(F.lit(name).alias("target_table"), *columns)
+        for target, name in TABLE_NAMES.items()
+    )
+    by_date = union_all(tables).groupBy("target_table", "bar_date")
+    return by_date.agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), F.sum("volume").alias("volume"))
+
+
+def compact(warehouse: Warehouse) -> DataFrame:
+    """Compact the closed dates, and report every table's rows and files per UTC date before and after."""
+    before = _files_by_date(warehouse).alias("before")
+    warehouse.compact()
+    return before.join(_files_by_date(warehouse).alias("after"), ["target_table", "bar_date"]).select(
+        "target_table",
+        "bar_date",
+        (F.col("bar_date") < F.max("bar_date").over(Window.partitionBy("target_table"))).alias("closed"),
+        F.col("before.rows").alias("rows_before"),
+        F.col("after.rows").alias("rows_after"),
+        F.coalesce("after.volume", F.lit(0.0)).alias("volume"),
+        F.col("before.files").alias("files_before"),
+        F.col("after.files").alias("files_after"),
     )
 
 

@@ -1,14 +1,18 @@
 """Filling the warehouse: first load, resumption, repair and the collector itself."""
 
 import logging
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickmill.audits.liveness import watchdog
+from wickmill.functions.naming import target_table
 from wickmill.jobs import backfill, maintenance
 from wickmill.jobs.collector import Collector
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import recover_cursors
+from wickmill.operators.joins import union_all
 from wickmill.operators.settings import valid_runs
 from wickmill.plans import inputs
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, PRICES
@@ -81,18 +85,43 @@ def restate_bars_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BAR_KEY, "outcome", *PRICES, "volume", "twap")
 
 
+def _collector_sessions(spark: SparkSession, data_dir: str, deliveries: int | Sequence[int]) -> Iterator[Collector]:
+    """After each delivery of both feeds, a new collector for all valid settings that has caught up and stopped."""
+    runs = valid_runs(read_table(spark, data_dir, "collector_runs"))
+    destination = inputs.warehouse_copy(spark, data_dir).folder
+    feeds = {name: read_table(spark, data_dir, name) for name in ("live_messages", "history_rows")}
+    replay = Replay("seq", deliveries, **feeds)
+    for _ in replay:
+        collector = Collector(runs, destination)
+        collector.follow(*map(replay.stream, feeds)).awaitTermination()
+        yield collector
+
+
 def collector_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector for all valid settings on a copy of the stored bars, and return the bars it appends.
 
-    History fetched before the first live message is backfilled; everything later is replayed as streams.
+    It is stopped halfway through the live messages, and a new one resumes from what was saved.
     """
-    runs = valid_runs(read_table(spark, data_dir, "collector_runs"))
-    collector = Collector(runs, inputs.warehouse_copy(spark, data_dir).folder)
-    history, messages = read_table(spark, data_dir, "history_rows"), read_table(spark, data_dir, "live_messages")
-    first_message = messages.agg(F.min("seq")).first()[0]
-    is_refetch = F.lit(False) if first_message is None else F.col("seq") >= first_message
-    collector.backfill(read_payloads(spark, data_dir, "history_rows").where(~is_refetch))
-    replay = Replay("seq", deliveries=2, live_messages=messages, history_rows=history.where(is_refetch))
-    replay.feed(lambda: collector.follow(replay.stream("live_messages"), replay.stream("history_rows")))
-    logger.info("%d runs stopped at a bad message", collector.intake.stopped_runs().count())
-    return collector.appended()
+    sessions = list(_collector_sessions(spark, data_dir, deliveries=2))
+    logger.info("%d runs stopped at a bad message", sessions[-1].intake.stopped_runs().count())
+    return sessions[0].appended()
+
+
+def collector_restart_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of three collector sessions appends per table and symbol, beside what its own write log says.
+
+    Each session finds another third of the span of the live messages' ``seq``, and the history up to there.
+    """
+    messages = read_table(spark, data_dir, "live_messages")
+    first, last = messages.agg(F.min("seq"), F.max("seq")).fillna(0).first()
+    cuts = [first + session * ((last - first) // 3) + 1 for session in (1, 2)]
+    journals = []
+    for session, collector in enumerate(_collector_sessions(spark, data_dir, cuts), 1):
+        table = target_table(F.col("market"), F.col("bar_interval")).alias("target_table")
+        appended = collector.appended().groupBy(table, "symbol").agg(*maintenance.stock_figures())
+        logged = collector.writes().groupBy("target_table").agg(F.sum("bar_count").alias("logged_bars"))
+        journals.append(appended.join(logged, "target_table", "left").select(F.lit(session).alias("session"), "*"))
+    health = watchdog(collector.warehouse.runs.read(), collector.warehouse.writes.read())
+    for run in health.where("status != 'ok'").collect():
+        logger.warning("%s is %s after %d seconds", run.tag, run.status, run.silent_seconds)
+    return union_all(journals)

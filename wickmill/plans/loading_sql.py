@@ -40,6 +40,20 @@ RESUME_BACKFILL = _after_cursor(HISTORY_BARS)
 
 COLLECTOR_RUN = _after_cursor(finished_bars(accepted(BOTH_FEEDS)))
 
+COLLECTOR_RESTART_JOURNAL = f"""
+WITH thirds AS (SELECT coalesce(min(seq), 0) AS a, coalesce((max(seq) - min(seq)) // 3, 0) AS d FROM live_messages),
+first_arrivals AS (SELECT market, symbol, timestamp, min(seq) AS seq FROM {BOTH_FEEDS} GROUP BY ALL),
+closed AS (
+    SELECT *, (SELECT min(seq) FROM first_arrivals AS f
+               WHERE f.market = b.market AND f.symbol = b.symbol
+                 AND f.timestamp >= b.timestamp + if(bar_interval = '5m', 300, 3600)) AS closed_by
+    FROM ({COLLECTOR_RUN}) AS b)
+SELECT *, (sum(bars) OVER (PARTITION BY session, target_table))::BIGINT AS logged_bars FROM (
+    SELECT CASE WHEN closed_by <= a + d THEN 1 WHEN closed_by <= a + 2 * d THEN 2 ELSE 3 END AS session,
+           {TARGET_TABLE} AS target_table, symbol, count(*) AS bars, min(timestamp) AS first_timestamp,
+           max(timestamp) AS last_timestamp, sum(volume) AS volume
+    FROM closed, thirds GROUP BY ALL)"""
+
 ADVANCE_CURSORS = f"""
 SELECT *, min(new_timestamp) OVER (PARTITION BY market, symbol) AS resume_point FROM (
     SELECT market, symbol, bar_interval, last_timestamp AS old_timestamp, count(timestamp) AS bars_appended,

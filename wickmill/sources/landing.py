@@ -36,8 +36,13 @@ def read_history_files(spark: SparkSession, path: str, file_format: str = "parqu
     """
     reader = spark.read.format(file_format).schema(f"{TABLES['history_rows']}, broken_record string")
     records = reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record").load(path)
-    unplaced = F.when(any_of(map(F.isnull, (*SERIES, *ARRIVAL_ORDER))), F.to_json(F.struct(*records.columns)))
-    return records.withColumn("payload", F.coalesce("broken_record", unplaced, "payload")).drop("broken_record")
+    return reject_unplaced(records).withColumn("payload", F.coalesce("broken_record", "payload")).drop("broken_record")
+
+
+def reject_unplaced(rows: DataFrame) -> DataFrame:
+    """Raw history in which a row that lacks its series or arrival order has all its fields as its payload."""
+    unplaced = F.when(any_of(map(F.isnull, (*SERIES, *ARRIVAL_ORDER))), F.to_json(F.struct(*rows.columns)))
+    return rows.withColumn("payload", F.coalesce(unplaced, "payload"))
 
 
 def read_inbox(spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -46,4 +51,6 @@ def read_inbox(spark: SparkSession, path: str, table: str, max_bytes_per_batch:
     With a size limit, files are taken in the order of their modification times.
     """
     limit = {"maxBytesPerTrigger": max_bytes_per_batch} if max_bytes_per_batch else {}
-    return spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, **limit).parquet(path)
+    # By default Spark would pass over a file that was last modified a week before the newest, as history may be.
+    reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    return reader.parquet(path)

@@ -1,12 +1,15 @@
 """Replay recorded tables through streaming jobs, to rebuild their output or to try them before going live."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickmill.operators.ordered import range_cuts, with_range
+from wickmill.operators.ordered import range_cuts
 from wickmill.scratch import scratch_folder
+from wickmill.session import run_together
 from wickmill.sources.landing import read_inbox
 from wickmill.sources.tables import spread
 
@@ -14,40 +17,41 @@ from wickmill.sources.tables import spread
 class Replay:
     """Lands the rows of ``tables`` in inboxes, in up to ``deliveries`` consecutive ranges of ``order``.
 
-    The first table's quantiles cut all of them, so rows with the same ``order`` always arrive together.
+    The first table's quantiles cut all of them, so rows with the same ``order`` always arrive together. Instead
+    of their number, ``deliveries`` may give the values at which the second and later ones start.
     Each delivery is written in parallel, as a file or more per core, and becomes one micro-batch.
     """
 
-    def __init__(self, order: str, deliveries: int = 3, **tables: DataFrame):
+    def __init__(self, order: str, deliveries: int | Sequence[int] = 3, **tables: DataFrame):
         leading = next(iter(tables.values()))
         self._folder = scratch_folder(leading.sparkSession, "replay")
         self._tables = list(tables)
-        cuts = range_cuts(leading, order, deliveries)
+        cuts = range_cuts(leading, order, deliveries) if isinstance(deliveries, int) else deliveries
         self._waiting = [f"delivery={number}" for number in range(len(cuts) + 1)]
-        for name, rows in tables.items():
-            staged = self._folder / f"staged/{name}"
-            numbered = with_range(spread(rows, deliveries), order, cuts, "delivery")
-            numbered.write.parquet(staged.path, partitionBy="delivery")
+        delivery = sum((F.when(F.col(order) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+
+        def stage(name: str) -> None:
+            numbered = spread(tables[name], len(self._waiting)).withColumn("delivery", delivery)
+            numbered.write.parquet((self._folder / f"staged/{name}").path, partitionBy="delivery")
             (self._folder / f"inbox/{name}").create()
 
+        run_together(leading.sparkSession, (partial(stage, name) for name in tables))
+
     def stream(self, table: str) -> DataFrame:
         """The stream on which one of the tables arrives."""
         return read_inbox(self._folder.spark, (self._folder / f"inbox/{table}").path, table)
 
     def __iter__(self) -> Iterator[str]:
-        """Land the waiting deliveries, pausing after each."""
+        """Land the waiting deliveries, pausing after each. The landed copies of the tables are removed at the end."""
         while self._waiting:
             delivery = self._waiting.pop(0)
             for name in self._tables:
                 if (self._folder / f"staged/{name}/{delivery}").exists():
                     self._folder.move(f"staged/{name}/{delivery}", f"inbox/{name}/{delivery.replace('=', '_')}")
             yield delivery
+        self._folder.remove()
 
     def feed(self, start: Callable[[], StreamingQuery]) -> None:
-        """After each delivery, ``start`` a query that resumes from its checkpoint and ends when it has caught up.
-
-        The landed copies of the tables are removed afterwards.
-        """
+        """After each delivery, ``start`` a query that resumes from its checkpoint and ends when it has caught up."""
         for _ in self:
             start().awaitTermination()
-        self._folder.remove()

@@ -6,19 +6,25 @@ Superseded folders are removed only by the object that wrote them, and one step
 a running reader still finds them. One process writes at a time; others open the table anew to see more.
 """
 
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickmill.folders import Folder, OwnedFolder, read_folders
 from wickmill.functions.epochs import bucket_start
 from wickmill.schemas import DAY
 
+FAN_IN = 8
 _COMPLETE = "_COMPLETE"
 
 
-def _complete_versions(folder: Folder, number: int | str = "*") -> dict[int, Folder]:
-    return {int(child.name.partition("_")[0]): child for child in folder.marked_children(_COMPLETE, f"{number}_*")}
+def _complete_versions(folder: Folder) -> dict[int, Folder]:
+    return {int(child.name.partition("_")[0]): child for child in folder.marked_children(_COMPLETE)}
 
 
 def _write_version(folder: Folder, number: int, rows: DataFrame, partition_by: str | None = None) -> OwnedFolder:
@@ -34,9 +40,14 @@ class BatchLog:
     def __init__(self, folder: Folder, schema: str):
         self._folder, self._schema = folder, schema
 
+    @cached_property
+    def _taken(self) -> set[int]:
+        return set(_complete_versions(self._folder))
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not _complete_versions(self._folder, batch_id):
+        if batch_id not in self._taken:
             _write_version(self._folder, batch_id, rows)
+            self._taken.add(batch_id)
 
     def read(self) -> DataFrame:
         return read_folders(self._folder.spark, _complete_versions(self._folder).values(), self._schema)
@@ -49,9 +60,13 @@ class CarriedState:
         self._folder, self._schema = folder, schema
         self._versions = _complete_versions(folder)
 
-    def is_blank(self) -> bool:
-        """True until the first save."""
-        return not self._versions
+    def has(self, batch_id: int) -> bool:
+        """Whether the state after that batch is saved."""
+        return batch_id in self._versions
+
+    def has_passed(self, batch_id: int) -> bool:
+        """Whether the state after a later batch is saved."""
+        return any(number > batch_id for number in self._versions)
 
     def before(self, batch_id: int) -> DataFrame:
         """The state left by the latest earlier batch."""
@@ -72,10 +87,24 @@ class CarriedState:
         return self.before(batch_id + 1)
 
 
+class _Part(NamedTuple):
+    """Some of a period's rows. A part replaces the period's earlier parts of lower levels."""
+
+    version: Folder
+    period: int
+    level: int
+
+    @property
+    def name(self) -> str:
+        return f"part={self.period}_{self.level}"
+
+
 class KeyedTable:
-    """A table with one row per key, split into periods of time; a merge rewrites only the periods it touches.
+    """A table with one row per key, split into periods of time. A merge appends its own rows as a new part.
 
-    ``combine`` takes the held and the incoming rows together and returns one row per key.
+    ``combine`` takes any rows, some of which it may have made itself, and returns one row per key. Readers apply
+    it to the periods that have several parts. Whenever ``fan_in`` parts of a period have the same level, they
+    become one of the next, so both the parts to read and the rewrites of a row grow only logarithmically.
     """
 
     def __init__(
@@ -85,17 +114,20 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         period: int = DAY,
         time_column: str = "timestamp",
+        fan_in: int = FAN_IN,
     ):
         self._folder, self._schema, self._combine = folder / f"periods_of_{period}s", schema, combine
-        self._period = bucket_start(time_column, period)
-        self._holders: dict[str, Folder] = {}
-        self._superseded: dict[str, Folder] = {}
+        self._period, self._fan_in = bucket_start(time_column, period), fan_in
+        self._parts: dict[int, list[_Part]] = defaultdict(list)
+        self._superseded: list[_Part] = []
         self._latest = -1
         for number, version in sorted(_complete_versions(self._folder).items()):
             self._register(number, version)
 
     def read(self) -> DataFrame:
-        return self._read_periods(self._holders)
+        whole = self._read(part for parts in self._parts.values() if len(parts) == 1 for part in parts)
+        divided = self._read(part for parts in self._parts.values() if len(parts) > 1 for part in parts)
+        return whole.unionByName(self._combine(divided))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows in, all or nothing. They are read twice, so materialize them if they are costly.
@@ -105,26 +137,36 @@ class KeyedTable:
         number = self._latest + 1 if batch_id is None else batch_id
         if number <= self._latest:
             return
-        if touched := [f"period={start}" for (start,) in rows.select(self._period).distinct().collect()]:
-            merged = self._combine(self._read_periods(touched).unionByName(rows, allowMissingColumns=True))
-            by_period = merged.withColumn("period", self._period).hint("rebalance", "period")
-            version = _write_version(self._folder, number, by_period, "period")
+        periods_at = defaultdict(list)
+        for (period,) in rows.select(self._period).distinct().collect():
+            periods_at[self._free_level(period)].append(period)
+        if periods_at:
+            targets = ((period, level) for level, periods in periods_at.items() for period in periods)
+            absorbed = self._read(part for period, level in targets for part in self._parts[period] if part.level < level)
+            merged = self._combine(absorbed.unionByName(rows, allowMissingColumns=True))
+            raised = (F.when(self._period.isin(periods), level) for level, periods in periods_at.items() if level)
+            name = F.concat_ws("_", self._period, F.coalesce(*raised, F.lit(0)))
+            parts = merged.withColumn("part", name).hint("rebalance", "part")
+            version = _write_version(self._folder, number, parts, "part")
             self._remove_superseded()
             self._register(number, version)
 
-    def _read_periods(self, periods: Collection[str]) -> DataFrame:
-        held = [self._holders[period] / period for period in periods if period in self._holders]
-        return read_folders(self._folder.spark, held, self._schema)
+    def _free_level(self, period: int) -> int:
+        levels = [part.level for part in self._parts[period]]
+        return next(level for level in count() if levels.count(level) < self._fan_in - 1)
+
+    def _read(self, parts: Iterable[_Part]) -> DataFrame:
+        return read_folders(self._folder.spark, [part.version / part.name for part in parts], self._schema)
 
     def _register(self, number: int, version: Folder) -> None:
-        """Make a version the holder of the periods that it contains."""
-        periods = [child.name for child in version.children()]
-        self._superseded = {period: self._holders[period] for period in periods if period in self._holders}
-        self._holders |= dict.fromkeys(periods, version)
-        self._latest = number
+        self._latest, self._superseded = number, []
+        for child in version.children():
+            new = _Part(version, *map(int, child.name.removeprefix("part=").split("_")))
+            self._superseded += [part for part in self._parts[new.period] if part.level < new.level]
+            self._parts[new.period] = [part for part in self._parts[new.period] if part.level >= new.level] + [new]
 
     def _remove_superseded(self) -> None:
-        in_use = set(self._holders.values())
-        for period, version in self._superseded.items():
-            if isinstance(version, OwnedFolder):
-                version.remove(period if version in in_use else None)
+        in_use = {part.version for parts in self._parts.values() for part in parts}
+        for part in self._superseded:
+            if isinstance(part.version, OwnedFolder):
+                part.version.remove(part.name if part.version in in_use else None)

@@ -1,22 +1,38 @@
 """The warehouse: four append-only Parquet tables of finished bars, one per market and interval."""
 
 import time
-import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.folders import Folder, read_folders
+from wickmill.folders import Folder
 from wickmill.functions.epochs import utc_date
 from wickmill.functions.naming import TABLE_NAMES
-from wickmill.operators.joins import union_all
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, INTERVALS, LOADED_BAR_SCHEMA, MARKETS, doubles, measures_of
+from wickmill.operators.joins import lookup, union_all
+from wickmill.operators.revisions import keep_last
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, INTERVALS, LOADED_BAR_SCHEMA, MARKETS, TABLES, doubles, measures_of
 from wickmill.session import run_together
+from wickmill.sources.dated import DatedTable
+from wickmill.sources.versioned import BatchLog
 
+ROWS_PER_FILE = 1_000_000
 _LAST_SECOND_OF_9999 = 253_402_300_799
+_TARGETS = list(TABLE_NAMES)
+
+
+class _Share(NamedTuple):
+    """The part of a load that is bound for one table."""
+
+    market: str
+    interval: str
+    load_id: int
+    run_id: int | None
+    dates: list[date]
+    first_timestamp: int
 
 
 def _partition_date() -> Column:
@@ -28,6 +44,17 @@ def _bound_for(market: str, interval: str) -> str:
     return f"market = '{market}' AND bar_interval = '{interval}'"
 
 
+def _compact(table: DatedTable, dates: list[date], rows_per_file: int) -> None:
+    """A date never ends up in more files than it had."""
+    rows = table.read(dates)
+    latest = keep_last(rows, ["bar_date", "symbol", "timestamp"], ["load_id"])
+    had = rows.select("bar_date", F.input_file_name()).distinct().groupBy("bar_date").agg(F.count("*").alias("had"))
+    needs = latest.groupBy("bar_date").agg(F.ceil(F.count("*") / rows_per_file).alias("needs"))
+    file_number = F.pmod(F.hash("symbol"), F.least("had", "needs"))
+    filed = lookup(latest, had.join(needs, "bar_date"), ["bar_date"]).repartition("bar_date", file_number)
+    table.replace(dates, filed.select(*rows.columns).sortWithinPartitions("bar_date", "symbol", "timestamp"))
+
+
 class Warehouse:
     """The bar tables in a folder, each partitioned by ``bar_date``.
 
@@ -37,24 +64,28 @@ class Warehouse:
     Appending Parquet files is not atomic, and a cursor taken from a half-written table would step over
     the missing bars for good. So each load is first written whole to a journal, and the market's
     next writer completes the loads that are still there.
+
+    ``runs`` and ``writes`` log the collectors' starts and successful appends, as the watchdog expects them.
     """
 
     def __init__(self, folder: Folder, markets: Sequence[str] = MARKETS):
         self.folder = folder
+        self.runs = BatchLog(folder / "collector_runs", TABLES["collector_runs"])
+        self.writes = BatchLog(folder / "write_log", TABLES["write_log"])
         self._markets = [market for market in MARKETS if market in markets]
         self._journal = folder / "_journal"
 
-    def table(self, market: str, interval: str) -> DataFrame:
-        """One table as it is stored; empty if it has not been created."""
+    def table(self, market: str, interval: str) -> DatedTable:
+        """One table as it is stored."""
         schema = f"timestamp long, {doubles(measures_of(interval))}, symbol string, load_id long, bar_date date"
-        return (self.folder / TABLE_NAMES[market, interval]).read_parquet(schema)
+        return DatedTable(self.folder / TABLE_NAMES[market, interval], schema)
 
     def read(self) -> DataFrame:
         """All four tables, with ``target_table``, ``market`` and ``bar_interval`` telling them apart."""
         return union_all(
-            self.table(market, interval).selectExpr(
-                f"'{name}' AS target_table", f"'{market}' AS market", f"'{interval}' AS bar_interval", "*"
-            )
+            self.table(market, interval)
+            .read()
+            .selectExpr(f"'{name}' AS target_table", f"'{market}' AS market", f"'{interval}' AS bar_interval", "*")
             for (market, interval), name in TABLE_NAMES.items()
         )
 
@@ -67,17 +98,21 @@ class Warehouse:
         """The bars that the given appends added."""
         return self.read().where(F.col("load_id").isin(*load_ids)).selectExpr(*BAR_KEY, *BAR_MEASURES)
 
-    def adopt(self, stored: DataFrame) -> None:
-        """Create the tables from bars stored elsewhere, as they are: with their load ids and any duplicates."""
-        writes = (partial(self._write, stored.where(_bound_for(*target)), *target, "error") for target in TABLE_NAMES)
+    def adopt(self, stored: DataFrame, mode: str = "error") -> None:
+        """Create the tables, or 'append' to them, from bars stored elsewhere: with their load ids and duplicates."""
+        writes = (partial(self._write, stored.where(_bound_for(*target)), *target, mode) for target in TABLE_NAMES)
         run_together(self.folder.spark, writes)
 
-    def append(self, bars: DataFrame) -> int:
-        """Add the bars, one per key, that their tables do not hold yet, and return the id of this load."""
+    def append(self, bars: DataFrame, run_id: Column | None = None) -> int:
+        """Add the bars, one per key, that their tables do not hold yet, and return the id of this load.
+
+        Given the ``run_id`` of each bar's market, every table that gains bars gets one row in ``writes``.
+        """
         self.recover()
         load_id = time.time_ns() // 1000
         entry = self._journal.new_child("_".join([str(load_id), *self._markets]))
-        bars.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id").write.parquet(entry.path)
+        signed = bars.withColumn("run_id", F.lit(run_id).cast("long"))
+        signed.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id", "run_id").write.parquet(entry.path)
         entry.mark("_STAGED")
         self._publish(entry)
         entry.remove()
@@ -89,26 +124,43 @@ class Warehouse:
             if any(market in entry.name and not entry.is_marked(f"_PUBLISHED_{market}") for market in self._markets):
                 self._publish(entry)
 
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
+        """Rewrite each table's closed dates into few files, with the last load of each bar; returns how many.
+
+        A table's last date is still being written and is left alone, as are dates with nothing new since they
+        were compacted. An interrupted compaction changes nothing. No file is removed: see ``DatedTable``.
+        """
+        self.recover()
+        tables = [self.table(market, interval) for market in self._markets for interval in INTERVALS]
+        work = [(table, dates) for table in tables if (dates := table.loose_closed_dates())]
+        run_together(self.folder.spark, (partial(_compact, *each, rows_per_file) for each in work))
+        return sum(len(dates) for _, dates in work)
+
     def _publish(self, entry: Folder) -> None:
         routable = F.col("market").isin(self._markets) & F.col("bar_interval").isin(*INTERVALS)
-        load = entry.read_parquet(LOADED_BAR_SCHEMA).where(routable)
-        touched = load.groupBy("market", "bar_interval").agg(F.collect_set(_partition_date()), F.min("timestamp"))
-        run_together(self.folder.spark, (partial(self._append_missing, load, *table) for table in touched.collect()))
+        load = entry.read_parquet(f"{LOADED_BAR_SCHEMA}, run_id long").where(routable)
+        by_table = load.groupBy("market", "bar_interval", "load_id", "run_id")
+        shares = [_Share(*row) for row in by_table.agg(F.collect_set(_partition_date()), F.min("timestamp")).collect()]
+        run_together(self.folder.spark, (partial(self._append_missing, load, share) for share in shares))
         for market in self._markets:
             entry.mark(f"_PUBLISHED_{market}")
 
-    def _append_missing(self, load: DataFrame, market: str, interval: str, dates: list[date], first: int) -> None:
+    def _append_missing(self, load: DataFrame, share: _Share) -> None:
         """To find what is already there, only the load's own dates are listed, and only their keys are read."""
-        key = ["timestamp", "symbol"]
-        partitions = (self.folder / f"{TABLE_NAMES[market, interval]}/bar_date={day}" for day in dates)
-        held = read_folders(self.folder.spark, list(filter(Folder.exists, partitions)), "timestamp long, symbol string")
-        held = held.where(F.col("timestamp") >= first).select(*key).distinct()
-        self._write(load.where(_bound_for(market, interval)).join(held, key, "left_anti"), market, interval, "append")
+        key, target = ["timestamp", "symbol"], (share.market, share.interval)
+        table = self.table(*target)
+        held = table.read(share.dates).where(f"timestamp >= {share.first_timestamp}").select(*key).distinct()
+        self._write(load.where(_bound_for(*target)).join(held, key, "left_anti"), *target, "append")
+        if share.run_id is not None:
+            written = table.read(share.dates).where(f"load_id = {share.load_id}")
+            entry = written.selectExpr(
+                f"{share.run_id}L AS run_id",
+                f"{int(time.time())}L AS ping_at",
+                f"'{TABLE_NAMES[target]}' AS target_table",
+                "count(*) AS bar_count",
+            )
+            self.writes.append(entry.where("bar_count > 0"), share.load_id * len(TABLE_NAMES) + _TARGETS.index(target))
 
     def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:
         rows = bars.selectExpr("timestamp", *measures_of(interval), "symbol", "load_id")
-        dated = rows.withColumn("bar_date", _partition_date()).hint("rebalance", "bar_date")
-        # With an attempt number of its own, this write cannot commit task output left by a killed one.
-        attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        table = self.folder / TABLE_NAMES[market, interval]
-        dated.write.options(**attempt).parquet(table.path, mode=mode, partitionBy="bar_date")
+        self.table(market, interval).append(rows.withColumn("bar_date", _partition_date()), mode)

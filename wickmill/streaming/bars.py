@@ -1,46 +1,77 @@
 """Streams of minutes to finished bars. Batches must come in ``seq`` order and never split a call."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
+from wickmill.functions.epochs import bucket_start
 from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minutes
 from wickmill.operators.decode import parse_live
-from wickmill.operators.joins import union_all
+from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
-from wickmill.schemas import BAR_SCHEMA, INTERVALS, MINUTE_MEASURES, doubles
+from wickmill.schemas import BAR_SCHEMA, FIVE_MINUTES, HOUR, INTERVALS, MINUTE_MEASURES, SERIES, SERIES_TIME, doubles
 from wickmill.scratch import temporary_table
+from wickmill.session import run_together
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
-from wickmill.streaming.job import Intake, MicroBatchJob
+from wickmill.streaming.job import BEFORE_ALL_ARRIVALS, Intake, MicroBatchJob
 
-_PENDING_MINUTE = f"market string, symbol string, timestamp long, {doubles(MINUTE_MEASURES)}, newest long"
-
-# Carried minutes arrived before anything in a new batch, even if a file was delivered out of order or twice.
-_BEFORE_ALL_ARRIVALS = -(2**63)
+_MINUTE = f"market string, symbol string, timestamp long, {doubles(MINUTE_MEASURES)}"
+_MINUTE_COLUMNS = (*SERIES_TIME, *MINUTE_MEASURES)
 
 
 class BarBuilder:
     """Builds bars across micro-batches and releases each once, when its series moves on to a later bucket.
 
-    Between batches it keeps only the minutes of each series' open hour. They carry the series' ``newest``
-    timestamp, which is both its lateness limit and its cursor: every earlier bucket has been dealt with.
+    Between batches it keeps only the minutes of each series' open hour, in two tables. The *newest* minute can
+    still be revised and is the limit for lateness, so it is all that a batch has to meet. The *settled* minutes
+    before it are touched only when a series moves on, and are rolled up only for the buckets that this closes.
     """
 
     def __init__(self, progress: Folder):
-        self.pending = CarriedState(progress / "pending_minutes", _PENDING_MINUTE)
+        self._newest = CarriedState(progress / "newest_minutes", _MINUTE)
+        self._settled = CarriedState(progress / "settled_minutes", _MINUTE)
+
+    def pending(self) -> DataFrame:
+        """The minutes of unfinished buckets."""
+        return self._settled.read().union(self._newest.read())
+
+    def has_passed(self, batch_id: int) -> bool:
+        """Whether a later batch has been begun, which shows that this one is complete."""
+        return self._newest.has_passed(batch_id) or self._settled.has_passed(batch_id)
 
     def advance(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], object]) -> None:
-        """Take in one batch of decoded arrivals and ``store`` the bars that it finishes."""
-        pending = self.pending.before(batch_id)
-        carried = pending.withColumnRenamed("newest", "cursor").withColumn("seq", F.lit(_BEFORE_ALL_ARRIVALS))
+        """Take in one batch of decoded arrivals and, if it closes any bucket, ``store`` the bars that it finishes."""
+        carried = self._newest.before(batch_id).withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS))
+        is_closed = F.col("timestamp") < bucket_start("newest", FIVE_MINUTES)
+
+        def save(state: CarriedState, rows: DataFrame) -> None:
+            state.save(rows.selectExpr(*_MINUTE_COLUMNS).hint("rebalance"), batch_id)
+
+        def release(known: DataFrame) -> None:
+            in_closed_hour = F.col("timestamp") < bucket_start("newest", HOUR)
+            needed = known.where(is_closed & (in_closed_hour | ~F.col("dealt_with")))
+            buckets = roll_up(needed, INTERVALS.values(), dealt_with=F.bool_and("dealt_with"))
+            store(labelled(finished(buckets.where("NOT dealt_with"))))
+
         with temporary_table(accepted_minutes(union_all([arrivals, carried]))) as minutes:
-            dealt_with = F.bool_and((F.col("timestamp") < F.col("cursor")).eqNullSafe(True))
-            buckets = roll_up(minutes, INTERVALS.values(), dealt_with=dealt_with)
-            store(labelled(finished(buckets.where(~F.col("dealt_with")))))
-            self.pending.save(unfinished_minutes(minutes).select(*pending.columns).hint("rebalance"), batch_id)
+            moves_on, closes = minutes.agg(F.expr("bool_or(timestamp < newest)"), F.bool_or(is_closed)).first()
+            steps = [partial(save, self._newest, minutes.where("timestamp = newest"))]
+            if moves_on:
+                known = self._with_settled(minutes, batch_id)
+                steps.append(partial(save, self._settled, unfinished_minutes(known).where("timestamp < newest")))
+                steps += [partial(release, known)] if closes else []
+            run_together(minutes.sparkSession, steps)
+
+    def _with_settled(self, minutes: DataFrame, batch_id: int) -> DataFrame:
+        """Add the settled minutes, which are ``dealt_with`` if their five minutes were closed before this batch."""
+        spans = minutes.groupBy(*SERIES).agg(F.expr("min(timestamp) AS first"), F.expr("max(timestamp) AS newest"))
+        settled = lookup(self._settled.before(batch_id), spans, SERIES)
+        settled = settled.withColumn("dealt_with", F.col("timestamp") < bucket_start("first", FIVE_MINUTES))
+        return union_all([minutes.withColumn("dealt_with", F.lit(False)), settled])
 
 
 class BarStream(MicroBatchJob):

@@ -1,82 +1,57 @@
 """Alerts for minutes that a series' live feed jumped over, so that they can be fetched again."""
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wickmill.folders import Folder
 from wickmill.functions.epochs import floor_div
 from wickmill.operators.decode import bars_among, parse_live
+from wickmill.operators.ordered import fold_after, fold_before, greatest, least, time_block
+from wickmill.operators.revisions import newest_timestamps
 from wickmill.schemas import MINUTE, SERIES, SERIES_TIME
-from wickmill.session import configured
-from wickmill.streaming.job import checkpointed_writer
+from wickmill.scratch import temporary_table
+from wickmill.sources.versioned import BatchLog, CarriedState
+from wickmill.streaming.job import BEFORE_ALL_ARRIVALS, MicroBatchJob
 
-_ADVANCE = "market string, symbol string, timestamp long, seq long"
 _ALERT = "seq long, market string, symbol string, gap_start long, gap_end long, missing long"
 
 
-def _advances(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The messages, in ``seq`` order, that take their series to a later minute than any before them.
+def gap_alerts(first_arrivals: DataFrame) -> DataFrame:
+    """Given the first ``seq`` of each series and minute, the arrivals that advance a series by two minutes or more.
 
-    A message that does not advance within part of a batch cannot advance within the whole. Applied to
-    each partition before the shuffle, this leaves at most one row per series and minute there, so the task
-    that holds a hot series' state never sees the bulk of its traffic.
+    A minute advances its series if it arrives before every later one, and it does so from the minute that
+    advanced it last. Both are found in order of time, in blocks, so no task holds a whole series.
     """
-    kept = None
-    for chunk in chunks:
-        ordered = pd.concat([kept, chunk], ignore_index=True).sort_values("seq")
-        newest = ordered.groupby(list(SERIES), sort=False)["timestamp"].cummax()
-        kept = ordered[ordered["timestamp"] == newest].drop_duplicates(list(SERIES_TIME))
-    if kept is not None:
-        yield kept
-
-
-def _jumps(_series: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """One series' advances of two minutes or more. Its state is the newest timestamp so far."""
-    for advances in _advances(chunks):
-        (newest,) = state.get if state.exists else (int(advances["timestamp"].iloc[0]),)
-        state.update((max(newest, int(advances["timestamp"].iloc[-1])),))
-        later = advances[advances["timestamp"] > newest]
-        later = later.assign(newest=later["timestamp"].shift(fill_value=newest))
-        yield later[later["timestamp"] - later["newest"] >= 2 * MINUTE]
-
-
-def gap_alerts(messages: DataFrame) -> DataFrame:
-    """From a stream of raw live messages in ``seq`` order to a stream of alerts."""
-    advances = bars_among(parse_live(messages)).select(*SERIES_TIME, "seq").mapInPandas(_advances, _ADVANCE)
-    jumps = advances.groupBy(*SERIES).applyInPandasWithState(
-        _jumps, f"{_ADVANCE}, newest long", "newest long", "append", GroupStateTimeout.NoTimeout
-    )
-    return jumps.select(
-        "seq",
-        *SERIES,
-        (F.col("newest") + MINUTE).alias("gap_start"),
-        (F.col("timestamp") - MINUTE).alias("gap_end"),
-        (floor_div("timestamp - newest", MINUTE) - 1).alias("missing"),
+    block = time_block(MINUTE)
+    raced = fold_after(first_arrivals, SERIES, block, overtaken_at=least("seq"))
+    advances = raced.where(F.isnull("overtaken_at") | (F.col("seq") < F.col("overtaken_at")))
+    return (
+        fold_before(advances, SERIES, block, newest=greatest("timestamp"))
+        .where(F.col("timestamp") - F.col("newest") >= 2 * MINUTE)
+        .select(
+            "seq",
+            *SERIES,
+            (F.col("newest") + MINUTE).alias("gap_start"),
+            (F.col("timestamp") - MINUTE).alias("gap_end"),
+            (floor_div("timestamp - newest", MINUTE) - 1).alias("missing"),
+        )
     )
 
 
-class GapAlertStream:
-    """Appends each alert exactly once to a Parquet table in ``folder``.
-
-    Every state partition costs a commit per batch, and their number is fixed at the first start. With one
-    number per series to keep, the default is one partition per core.
-    """
+class GapAlertStream(MicroBatchJob):
+    """From raw live messages in ``seq`` order to a table that gets each alert once. It keeps one number per series."""
 
-    def __init__(self, folder: Folder, state_partitions: int | None = None):
-        self._state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
-        self._progress = folder / "progress"
-        self._alerts = folder / "alerts"
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self._newest = CarriedState(self.progress / "newest_minutes", "market string, symbol string, newest long")
+        self._alerts = BatchLog(folder / "alerts", _ALERT)
 
-    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job on a stream of raw live messages."""
-        writer = checkpointed_writer(gap_alerts(messages), self._progress, every)
-        with configured(messages.sparkSession, {"spark.sql.shuffle.partitions": str(self._state_partitions)}):
-            return writer.start(self._alerts.path, "parquet")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        carried = self._newest.before(batch_id).select("*", F.lit(BEFORE_ALL_ARRIVALS))
+        arrivals = bars_among(parse_live(batch)).select(*SERIES_TIME, "seq").union(carried)
+        with temporary_table(arrivals.groupBy(*SERIES_TIME).agg(F.min("seq").alias("seq"))) as first_arrivals:
+            self._alerts.append(gap_alerts(first_arrivals), batch_id)
+            self._newest.save(newest_timestamps(first_arrivals), batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read_parquet(_ALERT)
+        return self._alerts.read()

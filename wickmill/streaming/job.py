@@ -1,6 +1,6 @@
 """What the streaming jobs share.
 
-Most of them are ``foreachBatch`` jobs that run the batch operators on each micro-batch together with a
+They are ``foreachBatch`` jobs that run the batch operators on each micro-batch together with a
 small table of carried state. Spark's watermark is global where lateness here is per series, its streaming
 deduplication keeps the first revision where the last is needed, and a per-key state function would pull
 every message of the hottest series through one Python task.
@@ -15,6 +15,9 @@ from wickmill.folders import Folder
 from wickmill.operators.decode import run_stops, taken_bars
 from wickmill.sources.versioned import CarriedState
 
+# Carried rows arrived before anything in a new batch, even if a file was delivered out of order or twice.
+BEFORE_ALL_ARRIVALS = -(2**63)
+
 
 def checkpointed_writer(stream: DataFrame, progress: Folder, every: str | None) -> DataStreamWriter:
     """A writer that runs ``every`` so often, such as '10 seconds', or without that until it has caught up."""
