@@ -99,7 +99,7 @@ def limit_order_fills(bars: DataFrame, markout_after: int = HOUR) -> DataFrame:
 def _momentum_positions(hourly: DataFrame) -> DataFrame:
     """Each bar's ``weight``, the ``next_return`` that it earns, and the ``slippage`` of trading during the bar."""
     price = F.when(F.col("twap") > 0, F.col("twap"))
-    nearby = {"first_op": trailing(F.first("op"), DAY), "entry": value_at(price, HOUR), "exit": value_at(price, 2 * HOUR)}
+    nearby = dict(first_op=trailing(F.first("op"), DAY), entry=value_at(price, HOUR), exit=value_at(price, 2 * HOUR))
     signals = materialize(
         with_nearby(hourly, SERIES, HOUR, **nearby).select(
             *SERIES_TIME,
@@ -112,7 +112,8 @@ def _momentum_positions(hourly: DataFrame) -> DataFrame:
     centred = lookup(signals, means, _MARKET_HOUR).withColumn("lead", F.col("momentum") - F.col("mean"))
     dispersions = centred.groupBy(*_MARKET_HOUR).agg(F.sum(F.abs("lead")).alias("dispersion"))
     weight = F.when(F.col("dispersion") >= _LEAST_DISPERSION, F.try_divide("lead", "dispersion")).otherwise(0.0)
-    return lookup(centred, dispersions, _MARKET_HOUR).select(*SERIES_TIME, weight.alias("weight"), "next_return", "slippage")
+    weighted = lookup(centred, dispersions, _MARKET_HOUR).withColumn("weight", weight)
+    return weighted.select(*SERIES_TIME, "weight", "next_return", "slippage")
 
 
 def _trading_costs(positions: DataFrame, hours: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ class Folder:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

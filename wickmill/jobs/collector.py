@@ -16,7 +16,7 @@ from wickmill.operators.decode import parse_history, parse_live, rejects_among,
 from wickmill.operators.joins import union_all
 from wickmill.operators.ordered import range_cuts
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, QUARANTINE_SCHEMA, SERIES_INTERVAL
-from wickmill.scratch import materialize, temporary_table
+from wickmill.scratch import materialize, summarized_table
 from wickmill.session import run_together
 from wickmill.sources.landing import read_inbox, reject_unplaced
 from wickmill.sources.versioned import BatchLog, CarriedState
@@ -83,7 +83,8 @@ class Collector(MicroBatchJob):
         feeds = [parse_live(live.where(is_ours))]
         if history:
             rows = with_claimed_timestamp(reject_unplaced(union_all(history).where(is_ours | F.isnull("market"))))
-            wanted = with_resume_point(rows, self.cursors, "left").where("timestamp IS NULL OR timestamp > resume_point")
+            rows = with_resume_point(rows, self.cursors, "left")
+            wanted = rows.where("timestamp IS NULL OR timestamp > resume_point")
             feeds.append(parse_history(wanted))
         return union_all(feeds)
 
@@ -92,11 +93,10 @@ class Collector(MicroBatchJob):
         return self.start(self.intake_of(live, *history), every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(batch) as parsed:
-            rows, rejects = parsed.agg(F.count("*"), F.count("reason")).first()
-            for step, part in enumerate(self._parts(parsed, rows, batch_id), batch_id * _STEPS_PER_TRIGGER):
+        with summarized_table(batch, rows=F.count("*"), rejects=F.count("reason")) as (parsed, counts):
+            for step, part in enumerate(self._parts(parsed, counts["rows"], batch_id), batch_id * _STEPS_PER_TRIGGER):
                 if not self.builder.has_passed(step):
-                    self._take_in(part, step, rejects > 0)
+                    self._take_in(part, step, counts["rejects"] > 0)
 
     def appended(self) -> DataFrame:
         """The bars that the warehouse has gained since this collector took its cursors."""
@@ -131,13 +131,14 @@ class Collector(MicroBatchJob):
         measured = range_cuts(parsed, "seq", min(-(-rows // self._batch_rows), _STEPS_PER_TRIGGER))
         proposed = parsed.sparkSession.createDataFrame([(int(cut),) for cut in measured], "seq long")
         cuts = sorted(cut for (cut,) in self._cuts.save(proposed, batch_id).collect())
-        seq = F.coalesce("seq", F.lit(0))
-        return [parsed.where(seq.between(first, end - 1)) for first, end in pairwise([-(2**63), *cuts, 2**63])]
+        ranges = [F.col("seq").between(first, end - 1) for first, end in pairwise([-(2**63), *cuts, 2**63])]
+        ranges[0] |= F.isnull("seq")
+        return [parsed.where(within) for within in ranges]
 
     def _take_in(self, parsed: DataFrame, step: int, has_rejects: bool) -> None:
         def build() -> None:
-            arrivals = after_resume_point(self.intake.take(parsed, step), self.cursors).drop("resume_point")
-            self.builder.advance(arrivals, step, self._store)
+            arrivals = after_resume_point(self.intake.take(parsed, step, has_rejects), self.cursors)
+            self.builder.advance(arrivals.drop("resume_point"), step, self._store)
 
         set_aside = [partial(self.quarantine.append, rejects_among(parsed), step)] if has_rejects else []
         run_together(self.folder.spark, [build, *set_aside])

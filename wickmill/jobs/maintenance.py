@@ -37,13 +37,13 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def _files_by_date(warehouse: Warehouse) -> DataFrame:
-    columns = utc_date("timestamp").alias("bar_date"), finite("volume").alias("volume"), F.input_file_name().alias("file")
+    columns = utc_date("timestamp"), finite("volume"), F.input_file_name()
     tables = (
         warehouse.table(*target).read().select(F.lit(name).alias("target_table"), *columns)
         for target, name in TABLE_NAMES.items()
     )
-    by_date = union_all(tables).groupBy("target_table", "bar_date")
-    return by_date.agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"), F.sum("volume").alias("volume"))
+    by_date = union_all(tables).toDF("target_table", "bar_date", "volume", "file").groupBy("target_table", "bar_date")
+    return by_date.agg(*map(F.expr, ("count(*) AS rows", "count(DISTINCT file) AS files", "sum(volume) AS volume")))
 
 
 def compact(warehouse: Warehouse) -> DataFrame:

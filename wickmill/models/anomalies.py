@@ -41,7 +41,8 @@ def _features(minutes: DataFrame) -> DataFrame:
         F.asinh("volume"),
         F.when(F.col("volume") > 0, finite("try_divide(buy_volume, volume)")),
     )
-    is_idle = F.expr("(volume = 0 AND buy_volume = 0 AND cl > 0 AND cl = op AND cl = hi AND cl = lo) <=> true AS is_idle")
+    is_idle = F.expr("volume = 0 AND buy_volume = 0 AND cl > 0 AND cl = op AND cl = hi AND cl = lo")
+    is_idle = is_idle.eqNullSafe(True).alias("is_idle")
     features = minutes.select(*SERIES_TIME, is_idle, *(value.alias(name) for name, value in zip(FEATURES, values)))
     return features.withColumn("pattern", sum(F.isnotnull(name).cast("int") * 2**i for i, name in enumerate(FEATURES)))
 

@@ -119,13 +119,14 @@ def leading_factor(hourly: DataFrame, min_hours: int = 24) -> DataFrame:
     passes, nothing = Succession(hourly.sparkSession), F.array().cast("array<double>")
     noise = F.expr(f"transform(sequence(1, {_BLOCK}), column -> xxhash64(symbol, column) / {2.0**63}D)")
     with temporary_table(_standardized_returns(hourly, min_hours)) as cells:
-        turned = cells.select(*SERIES).distinct().withColumns({"basis": nothing, "images": nothing, "directions": noise})
+        turned = cells.select(*SERIES).distinct().withColumns(dict(basis=nothing, images=nothing, directions=noise))
         while True:
             vectors = passes.advance(_widened(turned, cells))
             steps = _next_steps(vectors)
             turned = _turned(vectors, steps)
             if all(step.converged for step in steps.values()):
-                return _oriented(passes.advance(turned.selectExpr(*SERIES, "basis[0] AS loading", "images[0] AS image")))
+                leading = turned.selectExpr(*SERIES, "basis[0] AS loading", "images[0] AS image")
+                return _oriented(passes.advance(leading))
 
 
 def _oriented(loadings: DataFrame) -> DataFrame:

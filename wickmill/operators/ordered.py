@@ -159,11 +159,12 @@ def with_nearby(
 
 
 def with_steps(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:
-    """Repeat each row for every ``step`` from ``first`` to ``last``, a block at a time so no array grows large."""
+    """Repeat each row for every ``step`` from ``first`` to ``last``. Long ranges are dealt out to tasks in blocks."""
     span = step * BLOCK_ROWS
     block_start = F.col("_block_start")
     return (
         rows.withColumn("_block_start", F.explode(F.sequence(first, last, F.lit(span))))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), block_start, *rows.columns)
         .withColumn(name, F.explode(F.sequence(block_start, F.least(block_start + span - step, last), F.lit(step))))
         .drop("_block_start")
     )

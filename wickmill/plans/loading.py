@@ -85,12 +85,12 @@ def restate_bars_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BAR_KEY, "outcome", *PRICES, "volume", "twap")
 
 
-def _collector_sessions(spark: SparkSession, data_dir: str, deliveries: int | Sequence[int]) -> Iterator[Collector]:
+def _collector_sessions(spark: SparkSession, data_dir: str, cuts: Sequence[float]) -> Iterator[Collector]:
     """After each delivery of both feeds, a new collector for all valid settings that has caught up and stopped."""
     runs = valid_runs(read_table(spark, data_dir, "collector_runs"))
     destination = inputs.warehouse_copy(spark, data_dir).folder
     feeds = {name: read_table(spark, data_dir, name) for name in ("live_messages", "history_rows")}
-    replay = Replay("seq", deliveries, **feeds)
+    replay = Replay("seq", cuts, **feeds)
     for _ in replay:
         collector = Collector(runs, destination)
         collector.follow(*map(replay.stream, feeds)).awaitTermination()
@@ -100,9 +100,10 @@ def _collector_sessions(spark: SparkSession, data_dir: str, deliveries: int | Se
 def collector_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector for all valid settings on a copy of the stored bars, and return the bars it appends.
 
-    It is stopped halfway through the live messages, and a new one resumes from what was saved.
+    It is stopped before the first live message and halfway through them, and each time a new one resumes.
     """
-    sessions = list(_collector_sessions(spark, data_dir, deliveries=2))
+    cuts = read_table(spark, data_dir, "live_messages").approxQuantile("seq", [0.0, 0.5], 0.05)
+    sessions = list(_collector_sessions(spark, data_dir, cuts))
     logger.info("%d runs stopped at a bad message", sessions[-1].intake.stopped_runs().count())
     return sessions[0].appended()
 

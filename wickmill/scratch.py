@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wickmill.folders import Folder, OwnedFolder
 
@@ -46,6 +46,15 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def summarized_table(rows: DataFrame, /, **aggregates: Column) -> Iterator[tuple[DataFrame, dict]]:
+    """A ``temporary_table``, and aggregates of it that are taken during the write instead of by another job."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    with temporary_table(observed) as table:
+        yield table, observation.get
+
+
 class Succession:
     """The tables of an iteration, of which each is computed from the one before and then replaces it."""
 

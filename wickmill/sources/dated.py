@@ -50,7 +50,10 @@ class DatedTable:
         appended = []
         for day, names in self._appended_files(dates).items():
             partition = self._folder / _partition(day)
-            appended += [partition / name for name in names - compacted[day].replaces] if day in compacted else [partition]
+            if day in compacted:
+                appended += [partition / name for name in names - compacted[day].replaces]
+            else:
+                appended.append(partition)
         rewritten = self._read(self._compactions, [part.folder for part in compacted.values()]).drop("version")
         return self._read(self._folder, appended).unionByName(rewritten)
 

@@ -22,7 +22,7 @@ class Replay:
     Each delivery is written in parallel, as a file or more per core, and becomes one micro-batch.
     """
 
-    def __init__(self, order: str, deliveries: int | Sequence[int] = 3, **tables: DataFrame):
+    def __init__(self, order: str, deliveries: int | Sequence[float] = 3, **tables: DataFrame):
         leading = next(iter(tables.values()))
         self._folder = scratch_folder(leading.sparkSession, "replay")
         self._tables = list(tables)

@@ -142,7 +142,7 @@ class KeyedTable:
             periods_at[self._free_level(period)].append(period)
         if periods_at:
             targets = ((period, level) for level, periods in periods_at.items() for period in periods)
-            absorbed = self._read(part for period, level in targets for part in self._parts[period] if part.level < level)
+            absorbed = self._read(part for at, level in targets for part in self._parts[at] if part.level < level)
             merged = self._combine(absorbed.unionByName(rows, allowMissingColumns=True))
             raised = (F.when(self._period.isin(periods), level) for level, periods in periods_at.items() if level)
             name = F.concat_ws("_", self._period, F.coalesce(*raised, F.lit(0)))

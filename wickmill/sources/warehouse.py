@@ -1,12 +1,14 @@
 """The warehouse: four append-only Parquet tables of finished bars, one per market and interval."""
 
+import json
 import time
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
@@ -22,6 +24,7 @@ from wickmill.sources.versioned import BatchLog
 ROWS_PER_FILE = 1_000_000
 _LAST_SECOND_OF_9999 = 253_402_300_799
 _TARGETS = list(TABLE_NAMES)
+_JOURNALLED = f"{LOADED_BAR_SCHEMA}, run_id long"
 
 
 class _Share(NamedTuple):
@@ -44,6 +47,20 @@ def _bound_for(market: str, interval: str) -> str:
     return f"market = '{market}' AND bar_interval = '{interval}'"
 
 
+def _contents() -> list[Column]:
+    """Aggregates of a load: where its bars go, and the ``first`` of their timestamps."""
+    place = F.struct("market", "bar_interval", "load_id", "run_id", _partition_date())
+    places = F.to_json(F.collect_set(place), {"ignoreNullFields": "false"})
+    return [places.alias("places"), F.min("timestamp").alias("first")]
+
+
+def _shares(places: str, first: int) -> list[_Share]:
+    dates = defaultdict(list)
+    for *target, day in map(dict.values, json.loads(places)):
+        dates[tuple(target)].append(date.fromisoformat(day))
+    return [_Share(*target, days, first) for target, days in dates.items()]
+
+
 def _compact(table: DatedTable, dates: list[date], rows_per_file: int) -> None:
     """A date never ends up in more files than it had."""
     rows = table.read(dates)
@@ -111,10 +128,11 @@ class Warehouse:
         self.recover()
         load_id = time.time_ns() // 1000
         entry = self._journal.new_child("_".join([str(load_id), *self._markets]))
-        signed = bars.withColumn("run_id", F.lit(run_id).cast("long"))
-        signed.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id", "run_id").write.parquet(entry.path)
+        signed, contents = bars.withColumn("run_id", F.lit(run_id).cast("long")), Observation()
+        load = signed.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id", "run_id")
+        load.observe(contents, *_contents()).write.parquet(entry.path)
         entry.mark("_STAGED")
-        self._publish(entry)
+        self._publish(entry, _shares(**contents.get))
         entry.remove()
         return load_id
 
@@ -122,7 +140,7 @@ class Warehouse:
         """Complete interrupted appends. Call this before taking cursors from the tables."""
         for entry in self._journal.marked_children("_STAGED"):
             if any(market in entry.name and not entry.is_marked(f"_PUBLISHED_{market}") for market in self._markets):
-                self._publish(entry)
+                self._publish(entry, _shares(*entry.read_parquet(_JOURNALLED).agg(*_contents()).first()))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
         """Rewrite each table's closed dates into few files, with the last load of each bar; returns how many.
@@ -136,12 +154,10 @@ class Warehouse:
         run_together(self.folder.spark, (partial(_compact, *each, rows_per_file) for each in work))
         return sum(len(dates) for _, dates in work)
 
-    def _publish(self, entry: Folder) -> None:
-        routable = F.col("market").isin(self._markets) & F.col("bar_interval").isin(*INTERVALS)
-        load = entry.read_parquet(f"{LOADED_BAR_SCHEMA}, run_id long").where(routable)
-        by_table = load.groupBy("market", "bar_interval", "load_id", "run_id")
-        shares = [_Share(*row) for row in by_table.agg(F.collect_set(_partition_date()), F.min("timestamp")).collect()]
-        run_together(self.folder.spark, (partial(self._append_missing, load, share) for share in shares))
+    def _publish(self, entry: Folder, shares: list[_Share]) -> None:
+        load = entry.read_parquet(_JOURNALLED)
+        own = (share for share in shares if share.market in self._markets and share.interval in INTERVALS)
+        run_together(self.folder.spark, (partial(self._append_missing, load, share) for share in own))
         for market in self._markets:
             entry.mark(f"_PUBLISHED_{market}")
 

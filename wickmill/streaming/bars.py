@@ -13,7 +13,7 @@ from wickmill.operators.decode import parse_live
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
 from wickmill.schemas import BAR_SCHEMA, FIVE_MINUTES, HOUR, INTERVALS, MINUTE_MEASURES, SERIES, SERIES_TIME, doubles
-from wickmill.scratch import temporary_table
+from wickmill.scratch import summarized_table
 from wickmill.session import run_together
 from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
@@ -57,13 +57,14 @@ class BarBuilder:
             buckets = roll_up(needed, INTERVALS.values(), dealt_with=F.bool_and("dealt_with"))
             store(labelled(finished(buckets.where("NOT dealt_with"))))
 
-        with temporary_table(accepted_minutes(union_all([arrivals, carried]))) as minutes:
-            moves_on, closes = minutes.agg(F.expr("bool_or(timestamp < newest)"), F.bool_or(is_closed)).first()
+        accepted = accepted_minutes(union_all([arrivals, carried]))
+        events = {"moves_on": F.expr("bool_or(timestamp < newest)"), "closes": F.bool_or(is_closed)}
+        with summarized_table(accepted, **events) as (minutes, some_series):
             steps = [partial(save, self._newest, minutes.where("timestamp = newest"))]
-            if moves_on:
+            if some_series["moves_on"]:
                 known = self._with_settled(minutes, batch_id)
                 steps.append(partial(save, self._settled, unfinished_minutes(known).where("timestamp < newest")))
-                steps += [partial(release, known)] if closes else []
+                steps += [partial(release, known)] if some_series["closes"] else []
             run_together(minutes.sparkSession, steps)
 
     def _with_settled(self, minutes: DataFrame, batch_id: int) -> DataFrame:
@@ -96,5 +97,6 @@ class LiveBarStream(MicroBatchJob):
         self.warehouse = Warehouse(folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(parse_live(batch)) as parsed:
-            self.builder.advance(self.intake.take(parsed, batch_id), batch_id, self.warehouse.append)
+        with summarized_table(parse_live(batch), rejects=F.count("reason")) as (parsed, counts):
+            taken = self.intake.take(parsed, batch_id, counts["rejects"] > 0)
+            self.builder.advance(taken, batch_id, self.warehouse.append)

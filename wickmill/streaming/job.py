@@ -47,10 +47,10 @@ class Intake:
     def __init__(self, progress: Folder):
         self._stops = CarriedState(progress / "stopped_runs", "run_id long, stop_seq long, stop_kind string")
 
-    def take(self, parsed: DataFrame, batch_id: int) -> DataFrame:
-        """The bars to act on among one batch of parsed payloads."""
-        stops = run_stops(parsed, self._stops.before(batch_id))
-        return taken_bars(parsed, self._stops.save(stops, batch_id))
+    def take(self, parsed: DataFrame, batch_id: int, has_rejects: bool = True) -> DataFrame:
+        """The bars to act on among one batch of parsed payloads. One that is known to have no rejects stops no run."""
+        stops = self._stops.before(batch_id)
+        return taken_bars(parsed, self._stops.save(run_stops(parsed, stops), batch_id) if has_rejects else stops)
 
     def stopped_runs(self) -> DataFrame:
         """The runs that have stopped so far, with the ``stop_seq`` and ``stop_kind`` of the message at fault."""
