@@ -71,7 +71,8 @@ def test_gaps_become_merged_requests_of_bounded_length(spark):
 
 def test_fetching_only_the_requested_minutes_closes_every_gap(spark, folder):
     every_minute = spark.range(30 * DAY // 60).selectExpr(
-        "'spot' market", "'A' symbol", f"{T0} + 60 * id timestamp", "0L seq", "id pos", *(f"1D {name}" for name in MINUTE_MEASURES)
+        *("'spot' market", "'A' symbol", f"{T0} + 60 * id timestamp", "0L seq", "id pos"),
+        *(f"1D {name}" for name in MINUTE_MEASURES),
     )
     since = F.col("timestamp") - T0
     lost = (since == 600) | since.between(2 * HOUR, 3 * HOUR - 1) | since.between(6 * HOUR, 29 * DAY - 1)

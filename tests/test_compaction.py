@@ -52,7 +52,8 @@ def test_an_interrupted_compaction_changes_nothing_and_a_repeated_one_rewrites_n
 def test_a_compacted_date_can_be_repaired_and_compacted_again(warehouse):
     warehouse.compact(rows_per_file=10)
     table = warehouse.table("spot", "1h")
-    assert table.superseded_files() and not set(table.superseded_files()) & {path[7:] for path in table.read().inputFiles()}
+    in_use = {path.removeprefix("file://") for path in table.read().inputFiles()}
+    assert table.superseded_files() and in_use.isdisjoint(table.superseded_files())
 
     oldest = warehouse.read().where("target_table = 'ohlcv_spot'").orderBy("timestamp", "symbol").limit(1)
     offered = oldest.withColumn("shift", F.explode(F.lit([0, 1]))).withColumn("timestamp", F.expr("timestamp + shift"))

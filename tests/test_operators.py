@@ -138,7 +138,10 @@ def test_first_below_equals_a_scan():
     rng = np.random.default_rng(2)
     for length in (1, 2, 3, 8, 9, 100):
         values, starts, limits = rng.integers(0, 50, length), rng.integers(0, length + 1, 300), rng.integers(0, 50, 300)
-        expected = [next((at for at in range(start, length) if values[at] < limit), length) for start, limit in zip(starts, limits)]
+        expected = [
+            next((at for at in range(start, length) if values[at] < limit), length)
+            for start, limit in zip(starts, limits)
+        ]
         assert first_below(values, starts, limits).tolist() == expected
 
 

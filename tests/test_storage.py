@@ -164,7 +164,8 @@ def test_a_revised_minute_rewrites_no_other_row(spark, folder):
 
 def test_parts_are_merged_by_level_and_replays_are_skipped(spark, folder):
     def counters():
-        return KeyedTable(folder, "timestamp long, n long", lambda rows: rows.groupBy("timestamp").agg(added), 10, fan_in=2)
+        schema = "timestamp long, n long"
+        return KeyedTable(folder, schema, lambda rows: rows.groupBy("timestamp").agg(added), 10, fan_in=2)
 
     added, first_run = F.sum("n").alias("n"), counters()
     first_run.merge(spark.sql("SELECT explode(array(-5L, 5L)) AS timestamp, 1L AS n"), 0)
