@@ -40,7 +40,8 @@ def kept_lines(rows, min_length=40, min_documents=5) -> list[list[str]]:
             holders[line.strip(BLANKS)].add(doc_id)
 
     def stays(doc_id, key):
-        return len(key) < min_length or len(holders[key]) < min_documents or doc_id == max(holders[key], key=nulls_first)
+        is_common = len(key) >= min_length and len(holders[key]) >= min_documents
+        return not is_common or doc_id == max(holders[key], key=nulls_first)
 
     return [[line for line in (text or "").split("\n") if stays(i, lower(line).strip(BLANKS))] for i, text in rows]
 

@@ -19,7 +19,7 @@ def test_the_report_matches_brute_force(spark, recorded):
         for (doc_id, text), kept in zip(rows, brute_force.kept_lines(rows))
     ]
     assert any(row[2] for row in expected)
-    assert bag(queries.line_dedup(spark, recorded).drop("keep_bitmap")) == bag(expected)
+    assert bag(queries.line_dedup(spark, recorded)) == bag(expected)
 
 
 def test_bitmaps_flip_around_dropped_runs(spark):

@@ -72,7 +72,13 @@ def test_spans_map_back_to_what_carries_the_secret(before, carrier, layers):
 
 @pytest.mark.parametrize(
     ("name", "compress"),
-    {"gzip": gzip.compress, "zlib": zlib.compress, "bzip2": bz2.compress, "xz": lzma.compress, "zstd": zstandard.compress}.items(),
+    [
+        ("gzip", gzip.compress),
+        ("zlib", zlib.compress),
+        ("bzip2", bz2.compress),
+        ("xz", lzma.compress),
+        ("zstd", zstandard.compress),
+    ],
 )
 def test_nested_compression(name, compress):
     blob = quote(base64.b64encode(compress(b"-" * 9 + b" " * 300 + base64.urlsafe_b64encode(SECRET))), safe="")
@@ -99,7 +105,7 @@ def test_a_layer_that_decodes_to_itself_ends(monkeypatch):
 def test_a_bomb_is_reported_and_does_not_hide_its_neighbours():
     bomb = base64.b64encode(gzip.compress(bytes(1 << 22)))
     findings = scan(bomb + b" " + base64.b64encode(SECRET) + b" " + SECRET, budget=1 << 20)
-    assert [(found.kind, found.layers) for found in findings] == [("opaque", "base64>gzip"), ("assign", "base64"), ("assign", "")]
+    assert [f"{found.kind} {found.layers}" for found in findings] == ["opaque base64>gzip", "assign base64", "assign "]
 
 
 def test_redaction_keeps_the_rest(spark):

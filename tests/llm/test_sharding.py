@@ -31,7 +31,8 @@ def loads_group_by_group(rows, capacity):
 def checked_loads(assignment, rows):
     """The bytes of each shard, once all rows are there, slots are gapless and equal texts lie together."""
     texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert bag(assignment.select("doc_id", "size", "text_crc32")) == bag((i, len(t) + 8, zlib.crc32(t)) for i, t in texts)
+    expected = bag((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts)
+    assert bag(assignment.select("doc_id", "size", "text_crc32")) == expected
     table = assignment.toPandas()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in table.groupby("shard").slot)
     assert table.groupby(["text_crc32", "size"]).shard.nunique().max() == 1

@@ -41,7 +41,8 @@ def test_no_link_is_lost_in_chains_or_crowded_buckets(spark, max_distance, bucke
     signed = [mark - (mark >> 63 << 64) for mark in marks]
     table = spark.createDataFrame([(mark,) for mark in signed], "fingerprint long")
     expected = brute_force.components(signed, max_distance)
-    assert bag(simhash.fingerprint_roots(table, max_distance, bucket_limit)) == bag((m, min(expected[m])) for m in signed)
+    roots = simhash.fingerprint_roots(table, max_distance, bucket_limit)
+    assert bag(roots) == bag((mark, min(expected[mark])) for mark in signed)
 
 
 def test_a_limit_that_cutting_cannot_reach_is_refused(spark):
@@ -51,6 +52,6 @@ def test_a_limit_that_cutting_cannot_reach_is_refused(spark):
 
 def test_one_row_of_each_component_stays(spark):
     long = prose(1, 3000)
-    rows = [(7, long), (3, f"{long} more"), (3, f"{long} more"), (None, long), (None, prose(2, 50)), (9, None), (10, "")]
+    rows = [(7, long), *2 * [(3, f"{long} more")], (None, long), (None, prose(2, 50)), (9, None), (10, "")]
     kept = simhash.drop_near_duplicates(with_clashes(frame(spark, rows)))
     assert bag(kept) == bag(rows[index] + CLASHING for index in (1, 4, 5))

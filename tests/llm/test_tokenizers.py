@@ -15,7 +15,7 @@ from wickmill.llm.automaton import NO_MATCH, Automaton
 from wickmill.llm.piece_model import DEFAULT_FILE, PieceModel
 
 UNIGRAM, MERGES = 1, 2
-FRAGMENTS = [" ", " ", " " * 7, "\n", "\r", "the", "ing", "a", "0", "é", "東", "🙂", "\U0001d11e", "▁", "<s>", ".", "=" * 5]
+FRAGMENTS = [*"  \n\ra0é東🙂\U0001d11e▁.", " " * 7, "the", "ing", "<s>", "=" * 5]
 
 
 def field(number: int, payload: bytes) -> bytes:

@@ -44,7 +44,8 @@ def test_one_insult_is_found_anywhere_in_a_long_text(model):
 
 
 def test_characters_carry_over_to_an_unseen_word(model):
-    scores, _ = model.score([f"{prose(7000, 20)} {word} {prose(7001, 20)}".encode() for word in ("grobwitty", "pretty")])
+    texts = [f"{prose(7000, 20)} {word} {prose(7001, 20)}".encode() for word in ("grobwitty", "pretty")]
+    scores, _ = model.score(texts)
     assert scores[0] > 10 * scores[1]
 
 
@@ -57,7 +58,8 @@ def test_odd_rows_are_scored_as_clean(spark, model):
 
 def test_held_out_labels_have_no_influence(spark, tmp_path_factory):
     flipped = [(i, label ^ (zlib.crc32(str(i).encode()) % 5 == 0)) for i, label in LABELS]
-    folders = [write_corpus(tmp_path_factory.mktemp("t"), documents=LABELLED, labels=each) for each in (LABELS, flipped)]
+    new_folder = tmp_path_factory.mktemp
+    folders = [write_corpus(new_folder("corpus"), documents=LABELLED, labels=each) for each in (LABELS, flipped)]
     first, second = (queries.toxicity_scores(spark, folder).orderBy("doc_id").toPandas() for folder in folders)
     assert first.held_out.tolist() == [left != right for left, right in zip(LABELS, flipped)]
     assert first.score.tolist() == pytest.approx(second.score.tolist(), abs=1e-6)

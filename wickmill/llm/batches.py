@@ -30,7 +30,8 @@ def map_texts(
         for chunk in chunks(batches, "text", chunk_bytes):
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | work(chunk["text"].to_pylist()))
 
-    return docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text")).mapInArrow(run, f"doc_id long, {schema}")
+    texts = docs.select(docs["doc_id"].cast("long"), text_bytes().alias("text"))
+    return texts.mapInArrow(run, f"doc_id long, {schema}")
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:

@@ -20,7 +20,7 @@ from wickmill.scratch import materialize, temporary_table
 
 MIN_LENGTH = 40
 MIN_DOCUMENTS = 5
-_OCCURRENCE = "high long, low long, id long, content long, position int"
+_VERDICT = "high long, low long, id long, content long, position int, open boolean"
 
 
 def _occurrences(docs: DataFrame, min_length: int) -> DataFrame:
@@ -80,7 +80,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     order = ["high", "low", F.desc("id")]
     with temporary_table(_occurrences(docs, min_length)) as occurrences:
         ranges = occurrences.repartitionByRange(*order).sortWithinPartitions(*order, "content", "position")
-        streamed = ranges.mapInArrow(partial(_stream_range, min_documents=min_documents), f"{_OCCURRENCE}, open boolean")
+        streamed = ranges.mapInArrow(partial(_stream_range, min_documents=min_documents), _VERDICT)
         verdicts = materialize(streamed)
     dropped = verdicts.where("NOT open").unionByName(_settle(verdicts.where("open"), min_documents))
     return dropped.groupBy(F.struct("id", "content").alias("doc")).agg(

@@ -101,14 +101,15 @@ class PieceModel:
 
     def byte_values(self) -> dict[int, int]:
         """The byte that each fallback piece, such as ``<0x0A>``, stands for."""
-        return {token: int(piece[1:-1], 16) for token, piece in enumerate(self.pieces) if self.kinds[token] == Kind.BYTE}
+        tokens = (token for token, kind in enumerate(self.kinds) if kind == Kind.BYTE)
+        return {token: int(self.pieces[token][1:-1], 16) for token in tokens}
 
     @cached_property
     def _normalizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._rules)
 
     def normalize(self, text: bytes) -> str:
-        """The text as it is segmented. If the model has rewriting rules, the library that compiled them applies them."""
+        """The text as it is segmented. Any rewriting rules are applied by the library that compiled them."""
         if self._rules:
             return self._normalizer.normalize(lenient_text(text)).replace(_SPACE_MARK, " ")
         return " " * (self.dummy_prefix and bool(text)) + lenient_text(text).replace(_SPACE_MARK, " ")

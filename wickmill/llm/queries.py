@@ -44,7 +44,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once long lines that five documents share stay only in the last of them."""
     docs = read_documents(spark, data_dir)
     return lines.apply_bitmaps(docs, lines.keep_bitmaps(docs)).select(
-        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"), "keep_bitmap"
+        "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 

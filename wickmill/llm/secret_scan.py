@@ -38,6 +38,7 @@ DETECTORS = {
         re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8
     ),
     "access": Detector(re.compile(rb"AKIA[A-Z0-9]+"), 0, 16),
+    # Beginning with a plain class lets the search skip ahead to it.
     "hex": Detector(re.compile(rb"[0-9a-f][0-9a-f]{31,}"), 0, 32),
 }
 KINDS = (*DETECTORS, OPAQUE)

@@ -134,4 +134,5 @@ def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """
     places = assignment.groupBy("doc", "shard").agg(F.min("slot").alias("slot"))
     placed = lookup(packed(docs), places, ["doc"]).select("shard", "slot", "row")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.parquet(path, partitionBy="shard")

@@ -47,7 +47,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
         .withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
     )
     drawn = union_all(
-        labelled.where(F.col("toxic") == label).orderBy("draw").limit(training.rows_per_class) for label in (False, True)
+        labelled.where(label).orderBy("draw").limit(training.rows_per_class) for label in ("toxic", "NOT toxic")
     )
     return (
         docs.select("doc_id", text_bytes().alias("text"))

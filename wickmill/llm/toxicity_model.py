@@ -129,7 +129,7 @@ class ToxicityModel:
         return gru.sigmoid(logits[worst].astype(np.float64)), inputs.window_starts[worst] - inputs.words.offsets[:-1]
 
     def learn(self, texts: list[bytes], toxic: np.ndarray, embedding_rate: float) -> gru.Weights:
-        """Take a step of gradient descent on the embeddings, and return the cross-entropy's gradients by ``weights``."""
+        """Take a step of gradient descent on the embeddings, and return the loss's gradients by ``weights``."""
         inputs = self._inputs(texts)
         codes, present = inputs.windows(_worst_windows(self._window_logits(inputs), inputs.first_windows))
         worst = gru.Pass(self.weights, inputs.vectors[codes], present, for_training=True)
