@@ -39,17 +39,18 @@ def test_the_queue_returns_spilled_items_in_order():
         list(DiskQueue(Workspace(16), 3).drain())
 
 
-@pytest.mark.parametrize(("block", "limit"), [(5, 1000), (64, 7), (10_000, 100)])
-def test_suffixes_and_common_prefixes_match_plain_sorting(block, limit):
-    chance = random.Random(block)
+@pytest.mark.parametrize(("capacity", "limit"), [(5, 1000), (64, 1000), (64, 7), (10_000, 100)])
+def test_suffixes_and_common_prefixes_match_plain_sorting(capacity, limit):
+    chance = random.Random(capacity)
     texts = [b"", b"a", b"a" * 90, b"ab" * 70, b"\0\xff\0\0", bytes(range(40)), bytes(range(40, 0, -1)), b"a", b"ab"]
     for _ in range(10):
         texts.append(texts[-1] + texts[-2])
     texts += [bytes(chance.choices(b"abc"[: chance.randint(2, 3)], k=chance.randint(1, 120))) for _ in range(40)]
     for data in [*texts, (prose(1, 40) * 3).encode()]:
-        positions, prefixes = suffix_array(Workspace(block), symbols_of(data), 257, limit)
+        positions, prefixes = suffix_array(Workspace(capacity), symbols_of(data), 257, limit)
         order = sorted(range(len(data) + 1), key=lambda start: data[start:])
-        assert positions.tolist() == order
+        assert sorted(positions) == sorted(order)
+        assert [data[start:][:limit] for start in positions] == [data[start:][:limit] for start in order]
         shared = [len(os.path.commonprefix([data[left:], data[right:]])) for left, right in zip(order, order[1:])]
         assert prefixes.tolist() == [0, *(min(length, limit) for length in shared)]
 
@@ -86,7 +87,10 @@ def test_exact_lengths_overlaps_and_odd_rows(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("min_length", "tuning"),
-    [(100, repeats.Tuning(piece_windows=150, crowd=2, shard_bytes=2000, block_items=256)), (13, repeats.Tuning(crowd=5))],
+    [
+        (100, repeats.Tuning(piece_windows=150, crowd=2, shard_bytes=2000, items_in_memory=256)),
+        (13, repeats.Tuning(crowd=5)),
+    ],
 )
 def test_crowded_passages_and_small_shards_lose_nothing(spark, min_length, tuning):
     passage = prose(0, 30)

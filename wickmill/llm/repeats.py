@@ -62,7 +62,7 @@ class Tuning(NamedTuple):
     crowd: int = 64
     shard_bytes: int = 4 << 20
     max_shards: int = 50_000
-    block_items: int = 1 << 18
+    items_in_memory: int = 1_500_000
 
 
 def _pieces(docs: DataFrame, min_length: int, piece_windows: int) -> DataFrame:
@@ -136,7 +136,7 @@ def _suspects(pieces: DataFrame, min_length: int, gram: int, crowd: int, tables:
     """For each piece, its ``runs`` of windows whose anchor occurs again, each with a ``home``: negative if crowded."""
     schema = "id long, content long, start int, anchor long, times int, first int, end int"
     place = F.hash("content", F.expr(f"(start + first) DIV {_PLACE_WINDOWS}")).cast("long") + 2**31
-    home = F.when(F.sum("times") > crowd, F.col("anchor").bitwiseOR(-(2**63))).otherwise(F.min(place))
+    home = F.when(F.count("*") > crowd, F.col("anchor").bitwiseOR(-(2**63))).otherwise(F.min(place))
     with temporary_table(pieces.mapInArrow(partial(_stretches, min_length=min_length, gram=gram), schema)) as stretches:
         anchors = stretches.groupBy("anchor").agg(F.when(F.sum("times") > 1, home).alias("home")).dropna()
         with temporary_table(anchors) as shared:
@@ -163,11 +163,11 @@ def _excerpts(pieces: DataFrame, suspects: DataFrame, min_length: int) -> DataFr
     )
 
 
-def _elect(batches: Iterator[pa.RecordBatch], min_length: int, block_items: int) -> Iterator[pa.RecordBatch]:
+def _elect(batches: Iterator[pa.RecordBatch], min_length: int, space: Workspace) -> Iterator[pa.RecordBatch]:
     """The edges of the ranges of windows that are the first of their kind in a shard, which comes earliest first."""
-    space, size = Workspace(block_items), 0
+    size = 0
     spools = symbols, starts_window, offsets, origins = Spool(np.uint16), Spool(bool), Spool(np.int64), Spool(np.int64)
-    for excerpts in chunks(batches, "data", block_items):
+    for excerpts in chunks(batches, "data", space.block):
         lengths = pc.binary_length(excerpts["data"]).to_numpy()
         owner, place = places_in_parts(lengths)
         symbols.extend(np.frombuffer(b"".join(excerpts["data"].to_pylist()), np.uint8) + np.uint16(1))
@@ -193,16 +193,19 @@ def _elect(batches: Iterator[pa.RecordBatch], min_length: int, block_items: int)
         edges = block.start + np.flatnonzero(elected[1:][block] != elected[block])
         owner = offsets.searchsorted(edges, "right") - 1
         ids, nameless, contents, starts = origins.reshape(-1, 4)[owner].T
-        edges = (starts + edges - offsets[owner]).astype(np.int32)
-        yield pa.record_batch({"id": pa.array(ids, mask=nameless > 0), "content": contents, "edge": edges})
+        heads = np.flatnonzero(np.diff(owner, prepend=-1))
+        in_text = (starts + edges - offsets[owner]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.append(heads, len(edges)), in_text)
+        documents = {"id": pa.array(ids[heads], mask=nameless[heads] > 0), "content": contents[heads]}
+        yield pa.record_batch(documents | {"edges": lists})
 
 
 def _first_occurrences(excerpts: DataFrame, min_length: int, tuning: Tuning) -> DataFrame:
     size = excerpts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     cores = excerpts.sparkSession.sparkContext.defaultParallelism
     shards = excerpts.repartition(min(max(math.ceil(size / tuning.shard_bytes), cores), tuning.max_shards), "home")
-    elect = partial(_elect, min_length=min_length, block_items=tuning.block_items)
-    return shards.sortWithinPartitions(*_PIECE).mapInArrow(elect, "id long, content long, edge int")
+    elect = partial(_elect, min_length=min_length, space=Workspace(tuning.items_in_memory))
+    return shards.sortWithinPartitions(*_PIECE).mapInArrow(elect, "id long, content long, edges array<int>")
 
 
 def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, tuning: Tuning = Tuning()) -> DataFrame:
@@ -225,19 +228,21 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, tuning: Tuning
             pieces = excerpts.where(crowded).drop("home")
             cleared = F.array(F.lit(0), F.octet_length("data") - min_length + 1)
             for ranges, bounds in ((suspects, F.concat("runs.first", "runs.end")), (pieces, cleared)):
-                relative = ranges.select(*_PIECE, F.explode(bounds).alias("edge"))
-                edges.append(relative.selectExpr("id", "content", "start + edge AS edge"))
+                in_text = F.transform(bounds, lambda edge: F.col("start") + edge)
+                edges.append(ranges.select("id", "content", in_text.alias("edges")))
             if pieces.isEmpty():
                 break
         edges.append(_first_occurrences(union_all(settled), min_length, tuning))
-        windows = F.filter(spans_between(F.sort_array(F.collect_list("edge"))), lambda span: span["start"] < span["end"])
+        paired = spans_between(F.sort_array(F.flatten(F.collect_list("edges"))))
+        windows = F.filter(paired, lambda span: span["start"] < span["end"])
         spans = F.transform(windows, lambda span: span.withField("end", span["end"] + (min_length - 1)))
-        by_document = union_all(edges).groupBy(F.struct("id", "content").alias("doc"))
+        # Lists do not shrink by being gathered in part, so they are shuffled as they are.
+        by_document = union_all(edges).withColumn("doc", F.struct("id", "content")).repartition("doc").groupBy("doc")
         return materialize(by_document.agg(union_edges(spans).alias("edges")))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every ``row`` of ``docs`` as a struct, with ``n_bytes``, ``n_removed``, ``removed_spans`` and the ``kept`` bytes."""
+    """Every ``row`` of ``docs`` as a struct, with ``n_bytes``, ``n_removed``, ``removed_spans`` and ``kept`` bytes."""
     edges = or_empty("edges")
 
     def outcome(data: Column) -> Column:

@@ -12,6 +12,9 @@ from typing import BinaryIO
 import numpy as np
 from numpy.typing import DTypeLike
 
+# Vectors of this length stay in the processor's cache.
+_BLOCK = 1 << 14
+
 
 def _spill_file() -> BinaryIO:
     folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
@@ -19,13 +22,13 @@ def _spill_file() -> BinaryIO:
 
 
 class Workspace:
-    """Keeps arrays of up to ``block`` items in memory, and maps longer ones from disk."""
+    """Keeps arrays of up to ``capacity`` items in memory and maps longer ones from disk. Work goes by ``block``."""
 
-    def __init__(self, block: int):
-        self.block = block
+    def __init__(self, capacity: int):
+        self.capacity, self.block = capacity, min(capacity, _BLOCK)
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
-        if length <= self.block:
+        if length <= self.capacity:
             return np.zeros(length, dtype)
         with _spill_file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=int(length)))
@@ -61,11 +64,11 @@ class DiskQueue:
     """
 
     def __init__(self, space: Workspace, size: int):
-        self._size, self._page_size, self._page_start = size, min(size, space.block), 0
+        self._size, self._page_size, self._page_start = size, min(size, space.capacity), 0
         self._page, self._present = np.zeros(self._page_size, np.int64), np.zeros(self._page_size + 1, bool)
         self._stored_items, self._stored_places = space.zeros(size, np.int64), space.zeros(size, np.int32)
-        self._stored_until = [block.start for block in space.blocks(size)]
-        self._buffer, self._buffered = [], 0
+        self._stored_until = list(range(0, size, space.capacity))
+        self._block, self._buffer, self._buffered = space.block, [], 0
 
     def push(self, priorities: np.ndarray, items: np.ndarray) -> None:
         places = priorities - self._page_start
@@ -75,7 +78,7 @@ class DiskQueue:
             self._buffered += len(self._buffer[-1][0]) + 1
             places, items = places[~later], items[~later]
         self._page[places], self._present[places] = items, True
-        if self._buffered > self._page_size:
+        if self._buffered > self._block:
             self._flush()
 
     def _flush(self) -> None:
@@ -92,7 +95,7 @@ class DiskQueue:
         self._buffer, self._buffered = [], 0
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
-        """The least priority, and the items that follow from it without a gap; again and again, between pushes."""
+        """The least priority and a block of the items that follow it without a gap, again and again between pushes."""
         for page in range(len(self._stored_until)):
             self._flush()
             self._page_start = page * self._page_size
@@ -100,7 +103,8 @@ class DiskQueue:
             self._page[self._stored_places[stored]] = self._stored_items[stored]
             self._present[self._stored_places[stored]] = True
             at = 0
-            while ready := int(self._present[at:].argmin()):
+            while self._present[at]:
+                ready = int(self._present[at : at + self._block].argmin()) or self._block
                 yield self._page_start + at, self._page[at : at + ready]
                 at += ready
             if at < min(self._page_size, self._size - self._page_start):

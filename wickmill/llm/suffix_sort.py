@@ -4,11 +4,12 @@ After Nong, Zhang and Chan (2009), Fischer (2011), and Bingmann, Fischer and Osi
 *falling* (L) if it is greater than the next one, else *rising* (S); a rising suffix after a falling one is a
 *valley* (LMS). Sorted valleys induce the order of the falling suffixes in one sweep upwards, and those the
 order of the rising ones in one sweep downwards. The valleys are sorted by the same method, on a text of half
-the length or less that has one name for each stretch between them.
+the length or less that has one name for each stretch between them. The recursion ends at a text of names that
+fits in memory.
 
 A sweep drains a disk-backed priority queue of tuples (position, common prefix with the tuple before, whether it
 was induced), and pushes the suffix one to the left of each. It takes all the tuples that are ready at once, as
-vectors. Memory is a few blocks of the workspace, whatever the length of the text: all else is mapped from disk.
+vectors. Memory is bounded by the workspace's capacity, whatever the length of the text: all else is on disk.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +21,8 @@ from wickmill.llm.spill import DiskQueue, Workspace
 
 MAX_PREFIX = 2**15 - 2
 _POSITION_SHIFT = 16
+# Two ranks and a position of this many bits each make one sort key.
+_RANK_BITS = 21
 
 
 class Suffixes(NamedTuple):
@@ -98,7 +101,7 @@ def _classify(space: Workspace, text: np.ndarray, alphabet: int) -> tuple[_Level
 
 
 def _bucket_heads(space: Workspace, induced: np.ndarray, seeded: np.ndarray, direction: int):
-    """For each symbol, the ranks in a sweep at which its induced suffixes, and then its seeds, begin; and their total."""
+    """For each symbol, the ranks in a sweep at which its induced suffixes and its seeds begin; and their total."""
     induced_heads, seed_heads, total = space.zeros(len(induced), np.int64), space.zeros(len(induced), np.int64), 0
     for block in space.blocks(len(induced)):
         own, seeds = induced[::direction][block], seeded[::direction][block]
@@ -206,23 +209,38 @@ def _names(level: _Level, valleys: np.ndarray) -> tuple[np.ndarray, int]:
     return names, name + 1
 
 
+def _sort_in_memory(names: np.ndarray, limit: int) -> Suffixes:
+    """The base of the recursion: rank the suffixes by ever twice as many symbols (Manber and Myers, 1993)."""
+    ranks, numbers, reach = [names], np.arange(len(names)), 1
+    while reach == 1 or reach < limit:
+        pairs = ranks[-1].astype(np.int64) << _RANK_BITS
+        pairs[:-reach] |= ranks[-1][reach:]
+        keys = np.sort(pairs << _RANK_BITS | numbers)
+        order, reach = keys & (1 << _RANK_BITS) - 1, 2 * reach
+        ranks.append(np.zeros(len(names), np.int32))
+        ranks[-1][order[1:]] = np.cumsum(np.diff(keys >> _RANK_BITS) > 0)
+    shared = np.zeros(len(names), np.int64)
+    for doublings, rank in reversed(list(enumerate(ranks))):
+        shared[1:] += (rank[order[:-1] + shared[1:]] == rank[order[1:] + shared[1:]]) << doublings
+    return Suffixes(order, np.minimum(shared, limit))
+
+
 def _sorted_valleys(level: _Level, valleys: np.ndarray, limit: int) -> Iterator[Suffixes]:
     """The valleys in order. Their common prefixes come from those of the names, plus part of one stretch."""
     space = level.space
     names, distinct = _names(level, valleys)
-    if distinct < len(names):
-        # A name stands for two symbols or more.
-        reduced = suffix_array(space, names, distinct, (limit + 1) // 2)
+    # A name stands for two symbols or more.
+    if len(names) <= min(space.capacity, 1 << _RANK_BITS):
+        reduced = _sort_in_memory(names, (limit + 1) // 2)
     else:
-        reduced = level.new_suffixes(len(names))
-        for block in space.blocks(len(names)):
-            reduced.positions[names[block]] = np.arange(block.start, block.stop)
+        reduced = suffix_array(space, names, distinct, (limit + 1) // 2)
 
     def expand(block: slice) -> Suffixes:
         ranks = np.arange(block.start, block.stop)
         numbers, neighbours, shared = reduced.positions[block], reduced.positions[ranks - 1], reduced.prefixes[block]
         known = valleys[numbers + shared] - valleys[numbers]
-        rest = _compare(level.text, valleys[neighbours + shared], valleys[numbers + shared], (limit - known) * (ranks > 0))
+        unknown = (limit - known) * (ranks > 0)
+        rest = _compare(level.text, valleys[neighbours + shared], valleys[numbers + shared], unknown)
         return Suffixes(valleys[numbers], np.minimum(known + rest, limit))
 
     return map(expand, space.blocks(len(valleys)))
@@ -231,7 +249,8 @@ def _sorted_valleys(level: _Level, valleys: np.ndarray, limit: int) -> Iterator[
 def suffix_array(space: Workspace, text: np.ndarray, alphabet: int, limit: int) -> Suffixes:
     """Sort all suffixes of a text of symbols below ``alphabet`` that ends in its only 0.
 
-    The order is complete. Common prefixes are exact up to ``limit``, and longer ones are given as ``limit``.
+    Order and common prefixes are exact up to ``limit`` symbols. Suffixes that agree further are neighbours in
+    no particular order, with ``limit`` as their common prefix.
     """
     if not 0 <= limit <= MAX_PREFIX:
         raise ValueError(f"common prefixes can be counted up to {MAX_PREFIX}")
