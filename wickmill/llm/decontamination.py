@@ -6,6 +6,7 @@ place in the span. Training fingerprints are joined to the benchmark's, and each
 around it, which are then compared word for word. No occurrence is missed, and no hash collision counts.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from wickmill.llm.documents import KEY_BYTES, document_key, packed, unpacked, whole_text
 from wickmill.llm.expressions import (
     fields_once,
+    gram_hashes,
     let,
     lower_ascii,
     matches,
     or_empty,
     run_edges,
     sliding,
+    sliding_fold,
     spans_between,
 )
 from wickmill.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, union_all
@@ -48,18 +51,18 @@ def _words() -> Column:
     return matches(lower_ascii(whole_text()), WORD)
 
 
-def _winnow(words: Column, scheme: _Scheme) -> Column:
-    """The chosen grams, each as ``fingerprint`` and ``position``. Of equal hashes the leftmost is chosen."""
+def _winnow(words: Column, scheme: _Scheme, more: Callable[[Column], list[Column]] = lambda _: []) -> Column:
+    """The chosen grams, each as ``fingerprint``, ``position`` and ``more`` of that. Ties go to the leftmost."""
 
     def choose(hashes: Column) -> Column:
-        def chosen(rank: Column) -> Column:
-            position = rank.bitwiseAND(_POSITION_BITS).cast("int")
-            return F.struct(hashes[position].alias("fingerprint"), position.alias("position"))
-
         ranks = F.transform(hashes, lambda value, position: value.bitwiseAND(~_POSITION_BITS) + position)
-        return F.transform(F.array_distinct(let(ranks, lambda bound: sliding(bound, scheme.width, F.array_min))), chosen)
+        least = F.array_distinct(sliding_fold(ranks, scheme.width, F.least))
+        chosen = F.transform(least, lambda rank: rank.bitwiseAND(_POSITION_BITS).cast("int"))
+        return F.transform(
+            chosen, lambda at: F.struct(hashes[at].alias("fingerprint"), at.alias("position"), *more(at))
+        )
 
-    return let(sliding(words, scheme.gram, F.xxhash64), choose)
+    return let(gram_hashes(words, scheme.gram), choose)
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -100,12 +103,12 @@ def _training_fingerprints(docs: DataFrame, schemes: list[_Scheme]) -> DataFrame
     """Each fingerprint carries the ``context`` that a hit can extend over, so that no text is read twice."""
 
     def with_context(words: Column, scheme: _Scheme) -> Column:
-        def add(mark: Column) -> Column:
-            first = F.greatest(mark["position"] - (scheme.width - 1), F.lit(0))
-            context = F.concat_ws(" ", F.slice(words, first + 1, mark["position"] - first + scheme.longest))
-            return mark.withField("first", first).withField("context", context)
+        def context(position: Column) -> list[Column]:
+            first = F.greatest(position - (scheme.width - 1), F.lit(0))
+            around = F.slice(words, first + 1, scheme.width - 1 + scheme.longest)
+            return [first.alias("first"), F.array_join(around, " ").alias("context")]
 
-        return F.transform(_winnow(words, scheme), add)
+        return _winnow(words, scheme, context)
 
     marks = let(_words(), lambda words: F.concat(*(with_context(words, scheme) for scheme in schemes)))
     return docs.select(fields_once(F.struct(document_key(), "text"))).select("doc", F.inline(marks))
@@ -141,7 +144,10 @@ def _overlaps(
                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
             )
             .select(
-                "doc", F.size("hit").alias("n_hit"), spans_between(run_edges(F.col("hit"))).alias("hit_spans"), "item_ids"
+                "doc",
+                F.size("hit").alias("n_hit"),
+                spans_between(run_edges(F.col("hit"))).alias("hit_spans"),
+                "item_ids",
             )
         )
 

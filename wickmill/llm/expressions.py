@@ -44,6 +44,25 @@ def sliding(values: Column, width: int, summary: Callable[[Column], Column]) ->
     return tabulate(F.size(values) - width + 1, lambda start: summary(F.slice(values, start + 1, width)))
 
 
+def sliding_fold(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Every ``width`` consecutive values combined, such as to their least or a hash, in logarithmically many passes.
+
+    The two halves that a pass combines may overlap.
+    """
+
+    def widen(summaries: Column) -> Column:
+        count = F.greatest(F.size(summaries) - width // 2, F.lit(0))
+        halves = F.slice(summaries, 1, count), F.slice(summaries, 1 + width // 2, count)
+        return F.zip_with(*halves, lambda left, right: combine(left, right))
+
+    return values if width == 1 else let(sliding_fold(values, width - width // 2, combine), widen)
+
+
+def gram_hashes(words: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words."""
+    return sliding_fold(F.transform(words, lambda word: F.xxhash64(word)), width, F.xxhash64)
+
+
 def run_edges(positions: Column) -> Column:
     """A set of positions as a run-length coded bitmap: the ascending places at which the bit flips, from 0."""
 
