@@ -37,7 +37,8 @@ class Automaton:
             self._moves[level] = self._moves[fallbacks[level]]
             inheriting = level[self._longest[level] == NO_MATCH]
             self._longest[inheriting] = self._longest[fallbacks[inheriting]]
-        self.shorter = dict(zip(numbers, self._longest[fallbacks[accepting]].tolist()))
+        self.shorter = np.full(max(numbers) + 1, NO_MATCH, np.int32)
+        self.shorter[numbers] = self._longest[fallbacks[accepting]]
 
     def longest_matches(self, data: np.ndarray) -> np.ndarray:
         """For every byte, the number of the longest pattern that ends with it.

@@ -7,8 +7,6 @@ automaton's matches, and the ids are read from it backwards. The time is linear
 """
 
 import math
-import re
-from array import array
 from collections.abc import Iterator
 from functools import cache, cached_property, lru_cache
 from itertools import chain, pairwise
@@ -24,7 +22,8 @@ from wickmill.llm.batches import map_texts, offsets_of
 from wickmill.llm.expressions import or_empty
 from wickmill.llm.piece_model import Kind, PieceModel, lenient_text
 
-_REMEMBERED_CHARACTERS = 4_000_000
+_CHUNK_BYTES = 3 << 20
+_SIDE_BY_SIDE_CHARACTERS = 32
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -42,14 +41,13 @@ class _Encoder:
         self._model = model
         self._automaton = Automaton({token: piece.encode() for token, piece in vocabulary.items()})
         self._scores = {piece: model.scores[token] for token, piece in vocabulary.items()}
-        self._lengths = [len(piece) for piece in model.pieces]
-        self._byte_tokens = {value: token for token, value in model.byte_values().items()}
-        self._unknown = model.kinds.index(Kind.UNKNOWN)
-        joins_words = any(" " in piece.lstrip(" ") for piece in vocabulary.values())
-        self._split = re.compile(r"(?s).+" if joins_words else r" +[^ ]*|[^ ]+").findall
+        self._lengths = np.array([*map(len, model.pieces), 1], np.int32)
+        self._fallbacks = np.full(256, model.kinds.index(Kind.UNKNOWN), np.int32)
+        for token, value in model.byte_values().items():
+            self._fallbacks[value] = token
+        self._joins_words = any(" " in piece.lstrip(" ") for piece in vocabulary.values())
         self._stages = cache(self._stages)
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
-        self._known, self._known_characters = {}, 0
 
     def _stages(self, token: int) -> list[_Stage]:
         """How the token's text is merged, best score first and then leftmost; nothing if that ends elsewhere."""
@@ -79,42 +77,64 @@ class _Encoder:
                 right = next(rights)
         return True
 
-    def _last_tokens(self, words: list[str]) -> list[int]:
-        """The prefix table of the words, each followed by a separator. An unknown character has ``NO_MATCH``."""
-        data = np.frombuffer(b"".join([word.encode() + SEPARATOR for word in words]), np.uint8)
-        longest = self._automaton.longest_matches(data)[np.roll(starts_character(data), -1)]
-        compatible, lengths, shorter = self._compatible, self._lengths, self._automaton.shorter
-        table = [NO_MATCH]
-        for token in longest.tolist():
-            while token != NO_MATCH and not compatible(table[-lengths[token]], token):
-                token = shorter[token]
-            table.append(token)
+    def _are_compatible(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        pairs = pa.array(before.astype(np.int64) * len(self._lengths) + tokens).dictionary_encode()
+        distinct = (side.tolist() for side in np.divmod(pairs.dictionary.to_numpy(), len(self._lengths)))
+        return np.fromiter(map(self._compatible, *distinct), bool)[pairs.indices.to_numpy()]
+
+    def _last_tokens(self, longest: np.ndarray, separators: np.ndarray) -> np.ndarray:
+        """The prefix table: each character's longest match, shortened until it is compatible, or ``NO_MATCH``.
+
+        All words advance side by side, and the few long ones are then finished one character at a time.
+        """
+        table, lengths, shorter = longest.copy(), self._lengths, self._automaton.shorter
+        places, stops = separators[:-1] + 1, separators[1:]
+        for _ in range(_SIDE_BY_SIDE_CHARACTERS):
+            ends = places
+            while len(ends := ends[table[ends] != NO_MATCH]):
+                ends = ends[~self._are_compatible(table[ends - lengths[table[ends]]], table[ends])]
+                table[ends] = shorter[table[ends]]
+            places, stops = places[places + 1 < stops] + 1, stops[places + 1 < stops]
+        last, lengths, shorter = table.data, lengths.data, shorter.data
+        for end in chain.from_iterable(map(range, places, stops)):
+            while last[end] != NO_MATCH and not self._compatible(last[end - lengths[last[end]]], last[end]):
+                last[end] = shorter[last[end]]
         return table
 
-    def _learn(self, words: list[str]) -> None:
-        table, lengths, start = self._last_tokens(words), self._lengths, 0
-        for word in words:
-            ids, end = array("i"), len(word)
-            while end:
-                token = table[start + end]
-                if token != NO_MATCH:
-                    ids.append(token)
-                elif self._model.byte_fallback:
-                    ids.extend(self._byte_tokens[value] for value in reversed(word[end - 1].encode()))
-                elif not ids or ids[-1] != self._unknown:
-                    ids.append(self._unknown)
-                end -= 1 if token == NO_MATCH else lengths[token]
-            self._known[word] = ids[::-1].tobytes()
-            start += len(word) + 1
-        self._known_characters += start
+    def _token_ends(self, table: np.ndarray, separators: np.ndarray) -> np.ndarray:
+        """Which characters are reached by stepping back from each word's end, token by token. The steps double."""
+        back = np.arange(len(table)) - self._lengths[table]
+        reached = np.zeros(len(table), bool)
+        back[separators], reached[separators[1:] - 1] = separators, True
+        while not reached[further := back[reached]].all():
+            reached[further], back = True, back[back]
+        reached[separators] = False
+        return reached
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data = np.frombuffer(SEPARATOR.join([b"", *words.to_numpy(zero_copy_only=False), b""]), np.uint8)
+        is_first, is_separator = starts_character(data), data == SEPARATOR[0]
+        character, separators = np.cumsum(is_first) - 1, np.flatnonzero(is_separator[is_first])
+        table = self._last_tokens(self._automaton.longest_matches(data)[np.roll(is_first, -1)], separators)
+        tokens, ends_token = table[character], self._token_ends(table, separators)[character]
+        # An unknown character becomes its bytes, or else joins an unknown neighbour.
+        unknown = ends_token & (tokens == NO_MATCH)
+        emitted = np.where(unknown, self._model.byte_fallback | ~np.roll(unknown, 1), ends_token & is_first)
+        ids = np.where(unknown, self._fallbacks[data], tokens)[emitted]
+        return pa.ListArray.from_arrays(np.cumsum(emitted)[is_separator], ids)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """No piece spans two words, so each distinct word is encoded once and remembered for a while."""
-        if self._known_characters > _REMEMBERED_CHARACTERS:
-            self._known, self._known_characters = {}, 0
-        split = [self._split(self._model.normalize(text)) for text in texts]
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32) for words in split]
+        """If no piece spans two words, as is usual, each distinct word is encoded once."""
+        normalized = [self._model.normalize(text).encode() for text in texts]
+        data, text_bounds = b"".join(normalized), offsets_of([len(text) for text in normalized])
+        is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
+        opens_word = is_space & ~np.roll(is_space, 1) & (not self._joins_words)
+        opens_word[text_bounds] = True
+        bounds = np.flatnonzero(opens_word)
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, data))])
+        distinct = words.dictionary_encode()
+        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds.searchsorted(text_bounds[1:-1])])
 
 
 class PieceCodec:
@@ -174,11 +194,11 @@ def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> Da
             columns["decoded"] = pa.array([codec.value.decode(each) for each in ids], pa.string())
         return columns
 
-    return map_texts(docs, work, "token_ids array<int>" + ", decoded string" * decode_again)
+    return map_texts(docs, work, "token_ids array<int>" + ", decoded string" * decode_again, _CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the text ``decoded`` of ``token_ids``. Null lists and null ids give nothing; an id out of range is an error."""
+    """Add the text ``decoded`` of ``token_ids``. Null lists and ids give nothing; an id out of range is an error."""
     codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model))
 
     @F.arrow_udf("string")

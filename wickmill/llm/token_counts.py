@@ -47,7 +47,7 @@ class UnigramCounter:
     def _edges(self) -> np.ndarray:
         """For each longest match, the score of the match of every length. The last row is an unknown character's."""
         edges = np.full((len(self._lengths), self._lengths.max()), -np.inf, np.float32)
-        for longest in self._automaton.shorter:
+        for longest in self._model.vocabulary():
             match = longest
             while match != NO_MATCH:
                 edges[longest, self._lengths[match] - 1] = self._model.scores[match]
