@@ -19,6 +19,7 @@ JUNK = {
     "broken_encoding": prose(7, 30).replace(" ", "� "),
     "bullet_list": "\n".join(f"- {prose(seed, 6)}" for seed in range(6)),
     "teasers": "\n".join(f"{prose(seed, 6)}..." for seed in range(6)),
+    "stuttering": " ".join(f"{word} {word} {word}" for word in prose(8, 10).split()),
 }
 
 

@@ -5,6 +5,7 @@ one bit for each rule that a document fails. A policy is only a mask of those bi
 asking what one rule contributes, needs the stored ledger and no text. Everything runs in the JVM.
 """
 
+import operator
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.llm.documents import unpacked, whole_text
-from wickmill.llm.expressions import covered, fields_once, let, matches, sliding, union_edges
+from wickmill.llm.expressions import covered, fields_once, let, matches, sliding, sliding_fold, union_edges
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
@@ -30,6 +31,7 @@ RULES = {
     "broken_encoding": "100 * n_broken > 5 * word_chars",
     "bullet_list": "n_lines >= 5 AND 100 * n_bullet_lines > 90 * n_lines",
     "teasers": "n_lines >= 5 AND 100 * n_ellipsis_lines > 30 * n_lines",
+    "stuttering": "100 * n_echoes > 50 * n_words",
 }
 BITS = {rule: 1 << place for place, rule in enumerate(RULES)}
 
@@ -44,7 +46,7 @@ class Policy(NamedTuple):
     def mask(self) -> int:
         return sum(BITS[rule] for rule in set(self.rules))
 
-    def extended(self, version: str, *rules: str) -> "Policy":
+    def extended(self, version: str, rules: tuple[str, ...]) -> "Policy":
         return Policy(version, self.rules + rules)
 
     def violations(self) -> Column:
@@ -54,9 +56,10 @@ class Policy(NamedTuple):
 
 BASE = Policy("v1", ("too_few_words", "repeated_passages"))
 STANDARD = BASE.extended(
-    "v2", "many_symbols", "odd_word_length", "repeated_lines", "few_letters", "shouting", "broken_encoding"
+    "v2",
+    ("many_symbols", "odd_word_length", "repeated_lines", "few_letters", "shouting", "broken_encoding", "stuttering"),
 )
-PROSE_ONLY = STANDARD.extended("v3", "bullet_list", "teasers")
+PROSE_ONLY = STANDARD.extended("v3", ("bullet_list", "teasers"))
 POLICIES = (BASE, STANDARD, PROSE_ONLY)
 
 
@@ -92,6 +95,7 @@ def _measurements(text: Column) -> Column:
             "n_symbols": characters("#*$%&|<>"),
             "n_dup_lines": _surplus(lines),
             "n_repeat_words": _repeated_words(words),
+            "n_echoes": F.size(F.array_remove(sliding_fold(words, 2, operator.eq), False)),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),

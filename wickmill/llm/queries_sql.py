@@ -71,6 +71,7 @@ measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]+', '', 'g')) AS word_chars,
            {_characters("#*$%&|<>")} AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
            coalesce(repeated, 0) AS n_repeat_words, len(lines) AS n_lines,
+           len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_echoes,
            {_lines_matching(r"^\s*[-*•‣◦]\s")} AS n_bullet_lines, {_lines_matching(r"(\.\.\.|…)$")} AS n_ellipsis_lines,
            {_characters(r"\pL\pM")} AS n_letters, {_characters(r"\p{Lu}")} AS n_capitals,
            {_characters(r"\x00-\x08\x0E-\x1F\x{FFFD}")} AS n_broken
