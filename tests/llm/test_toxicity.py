@@ -16,7 +16,8 @@ LABELS = [(i, int(i % 3 == 0)) for i in range(600)]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    labels = spark.createDataFrame([*LABELS, (None, 1), (1, None), (3, 0), (-99, 1)], "doc_id long, toxic int")
+    odd_labels = [(None, 1), (1, None), (3, 0), (-99, 1), (9005, 0), (9001, 0)]
+    labels = spark.createDataFrame(LABELS + odd_labels, "doc_id long, toxic int")
     return toxicity.fit_toxicity(with_clashes(frame(spark, LABELLED + odd_rows())), with_clashes(labels))
 
 

@@ -23,13 +23,19 @@ from wickmill.scratch import temporary_table
 THRESHOLD = 0.5
 _CONFIDENCE = 4.0
 _MIN_DOCUMENTS = 2
+_PASSAGE_BYTES = 4096
+_PASSAGE_OVERLAP = 256
 
 
 class Training(NamedTuple):
-    """The sample has at most ``rows_per_class`` whole texts of each label, of at most ``bytes_per_class`` together."""
+    """The sample has at most ``rows_per_class`` whole texts of each label, of at most ``bytes_per_class`` together.
+
+    A long text is read whole once, and then stands in the steps of training by its worst ``passages_per_text``.
+    """
 
     rows_per_class: int = 4000
     bytes_per_class: int = 24 << 20
+    passages_per_text: int = 8
     vocabulary_size: int = 1 << 15
     steps: int = 120
     batch_rows: int = 32
@@ -94,6 +100,14 @@ def _embeddings(sample: DataFrame, prior: float, size: int, chance: np.random.Ge
             yield Embedding(keys, _evidence(toxic, documents, prior), chance)
 
 
+def _worst_passages(text: bytes, model: ToxicityModel, count: int) -> bytes:
+    if len(text) <= count * _PASSAGE_BYTES:
+        return text
+    starts = range(0, len(text), _PASSAGE_BYTES - _PASSAGE_OVERLAP)
+    passages = [text[start : start + _PASSAGE_BYTES] for start in starts]
+    return b"\n".join(passages[number] for number in np.argsort(-model.score(passages)[0], kind="stable")[:count])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit the network on a bounded sample of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
@@ -108,6 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         texts, toxic = rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.float32)
         prior = (toxic.sum() + 1) / (len(toxic) + 2)
         model = ToxicityModel(*_embeddings(sample, prior, training.vocabulary_size, chance), chance)
+    texts = [_worst_passages(text, model, training.passages_per_text) for text in texts]
     optimizer = gru.Adam(model.weights)
     classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
     for step in range(training.steps if classes else 0):
