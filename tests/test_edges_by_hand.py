@@ -23,7 +23,8 @@ def pings(*pairs):
 
 
 def test_minute_features_step_over_holes_but_not_into_the_previous_bucket(spark, tmp_path):
-    minutes = [tick("A", 0, 10, cl=11, hi=20), tick("A", 3, 12, cl=14), tick("A", 5, 20, cl=21, lo=0), tick("A", 60)]
+    minutes = [tick("A", 0, 10, cl=11, hi=20), tick("A", 3, 12, cl=14), tick("A", 5, 20, cl=21, lo=0)]
+    minutes.append(tick("A", 60, 30))
     features = bars.minute_features(spark, write_tables(tmp_path, minute_bars=numbered([minutes])))
     assert_same_rows(
         features.select("minute_number", "bucket_5m", "hi_op", "ln_hi_lo", "cl_diff_5m", "cl_diff_1h", "close_5m"),
