@@ -32,7 +32,7 @@ def assert_report_is_right(spark, data_dir):
 
 def test_the_queue_returns_spilled_items_in_order():
     queue, priorities = DiskQueue(Workspace(16), 1000), np.random.default_rng(1).permutation(1000)
-    for part in np.array_split(priorities, 77):
+    for part in map(np.sort, np.array_split(priorities, 77)):
         queue.push(part, 3 * part)
     assert [item for _, items in queue.drain() for item in items.tolist()] == list(range(0, 3000, 3))
     with pytest.raises(LookupError):
@@ -101,6 +101,11 @@ def test_crowded_passages_and_small_shards_lose_nothing(spark, min_length, tunin
     assert bag(cut.select("row.doc_id", *cut.columns[1:])) == bag(expected_report(rows, min_length))
 
 
+def test_a_periodic_text_of_several_pieces_keeps_one_period(spark):
+    spans = repeats.repeated_spans(frame(spark, [(1, "word " * 300_000)]))
+    assert spans.first().edges == [5, 1_500_000]
+
+
 def test_rewritten_texts_are_valid_and_keep_other_columns(spark):
     rows = [(1, "0123456789é"), (2, "<0123456789ê>"), (3, None)]
     cleaned = repeats.drop_repeats(with_clashes(frame(spark, rows)), min_length=10)

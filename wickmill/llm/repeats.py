@@ -122,10 +122,11 @@ def _stretches(batches: Iterator[pa.RecordBatch], min_length: int, gram: int) ->
 
 
 def _joined_runs(stretches: Column) -> Column:
-    """Sorted stretches, with those that touch and share their home joined."""
+    """Sorted stretches, with those that touch and share their home joined, up to a bounded length."""
 
     def apart(left: Column, right: Column) -> Column:
-        return ~F.struct(left["end"], left["home"]).eqNullSafe(F.struct(right["first"].alias("end"), right["home"]))
+        touching = (left["end"] == right["first"]) & (left["end"] % _PLACE_WINDOWS != 0)
+        return ~(touching & (left["home"] == right["home"])).eqNullSafe(True)
 
     opening = F.filter(stretches, lambda each, index: apart(F.get(stretches, index - 1), each))
     closing = F.filter(stretches, lambda each, index: apart(each, F.get(stretches, index + 1)))

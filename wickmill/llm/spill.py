@@ -59,8 +59,8 @@ class Spool:
 class DiskQueue:
     """A monotone priority queue of 64-bit items, in which each priority from 0 up to ``size`` is pushed once.
 
-    Only the page of priorities that is being drained is in memory. Later items are buffered, appended to their
-    page's stretch of a file, and read back in one piece when its turn comes: each is written and read once.
+    Only the page of priorities that is being drained is in memory. Later items are appended to their page's
+    stretch of a file, and read back in one piece when its turn comes: each is written and read once.
     """
 
     def __init__(self, space: Workspace, size: int):
@@ -68,36 +68,25 @@ class DiskQueue:
         self._page, self._present = np.zeros(self._page_size, np.int64), np.zeros(self._page_size + 1, bool)
         self._stored_items, self._stored_places = space.zeros(size, np.int64), space.zeros(size, np.int32)
         self._stored_until = list(range(0, size, space.capacity))
-        self._block, self._buffer, self._buffered = space.block, [], 0
+        self._block = space.block
 
     def push(self, priorities: np.ndarray, items: np.ndarray) -> None:
-        places = priorities - self._page_start
-        if self._page_start + self._page_size < self._size:
-            later = places >= self._page_size
-            self._buffer.append((priorities[later], items[later]))
-            self._buffered += len(self._buffer[-1][0]) + 1
-            places, items = places[~later], items[~later]
-        self._page[places], self._present[places] = items, True
-        if self._buffered > self._block:
-            self._flush()
-
-    def _flush(self) -> None:
-        if not self._buffer:
-            return
-        priorities, items = map(np.concatenate, zip(*self._buffer))
-        pages = (priorities // self._page_size).astype(np.min_scalar_type(len(self._stored_until)))
-        order, counts, done = np.argsort(pages, kind="stable"), np.bincount(pages), 0
-        for page in np.flatnonzero(counts):
-            own, first = order[done : done + counts[page]], self._stored_until[page]
-            self._stored_items[first : first + len(own)] = items[own]
-            self._stored_places[first : first + len(own)] = priorities[own] - page * self._page_size
-            self._stored_until[page], done = first + len(own), done + len(own)
-        self._buffer, self._buffered = [], 0
+        """Add items in order of their priorities."""
+        done = 0
+        while done < len(items):
+            page = int(priorities[done]) // self._page_size
+            own = slice(done, done := int(priorities.searchsorted((page + 1) * self._page_size)))
+            places = priorities[own] - page * self._page_size
+            if page * self._page_size == self._page_start:
+                self._page[places], self._present[places] = items[own], True
+            else:
+                stored = slice(self._stored_until[page], self._stored_until[page] + len(places))
+                self._stored_items[stored], self._stored_places[stored] = items[own], places
+                self._stored_until[page] = stored.stop
 
     def drain(self) -> Iterator[tuple[int, np.ndarray]]:
         """The least priority and a block of the items that follow it without a gap, again and again between pushes."""
         for page in range(len(self._stored_until)):
-            self._flush()
             self._page_start = page * self._page_size
             stored = slice(self._page_start, self._stored_until[page])
             self._page[self._stored_places[stored]] = self._stored_items[stored]

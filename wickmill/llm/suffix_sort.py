@@ -52,33 +52,35 @@ class _PrefixMinima:
     """
 
     def __init__(self):
-        self._ranks, self._values = np.array([-1]), np.zeros(1, np.int16)
+        self._ranks, self._values, self._first_rank = np.array([-1]), np.zeros(1, np.int16), 0
 
     def extend(self, first_rank: int, values: np.ndarray) -> None:
         matters = np.ones(len(self._values), bool)
         np.less(self._values[:-1], np.minimum.accumulate(self._values[:0:-1])[::-1], out=matters[:-1])
         self._ranks = np.concatenate([self._ranks[matters], np.arange(first_rank, first_rank + len(values))])
-        self._values = np.concatenate([self._values[matters], values])
+        self._values, self._first_rank = np.concatenate([self._values[matters], values]), first_rank
 
-    def between(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def between(self, since: np.ndarray, until: np.ndarray) -> np.ndarray:
         count = len(self._values)
-        start, end = self._ranks.searchsorted(first), last + (count - self._ranks[-1])
+        start, end = since + (count - 1 - self._ranks[-1]), until + (count - 1 - self._ranks[-1])
+        [earlier] = (since < self._first_rank).nonzero()
+        start[earlier] = self._ranks.searchsorted(since[earlier])
         levels = np.frexp(end - start)[1] - 1
         table = np.empty((levels.max() + 1, count), np.int16)
         table[0] = row = self._values
         for level in range(1, len(table)):
             half = 1 << level - 1
             row = np.minimum(row[:-half], row[half:], out=table[level, : len(row) - half])
-        return np.minimum(table[levels, start], table[levels, end - (1 << levels)])
+        return np.minimum(table.take(levels * count + start), table.take(levels * count + end - (1 << levels)))
 
 
 def _compare(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The common prefixes of pairs of different suffixes, read from the text, up to a limit for each."""
-    lengths, open_pairs, step = np.zeros(len(left), np.int64), np.flatnonzero(limits > 0), 0
-    while len(open_pairs):
-        open_pairs = open_pairs[text[left[open_pairs] + step] == text[right[open_pairs] + step]]
-        lengths[open_pairs] = step = step + 1
-        open_pairs = open_pairs[limits[open_pairs] > step]
+    lengths, [pairs], step = np.zeros(len(left), np.int64), (limits > 0).nonzero(), 0
+    while len(pairs):
+        pairs = pairs.compress(text[step:].take(left.take(pairs)) == text[step:].take(right.take(pairs)))
+        lengths[pairs] = step = step + 1
+        pairs = pairs.compress(limits.take(pairs) > step)
     return lengths
 
 
@@ -111,12 +113,19 @@ def _bucket_heads(space: Workspace, induced: np.ndarray, seeded: np.ndarray, dir
     return induced_heads, seed_heads, total
 
 
+def _in_sweep_order(symbols: np.ndarray, direction: int) -> np.ndarray:
+    return (symbols if direction > 0 else ~symbols).argsort(kind="stable")
+
+
 def _claim(heads: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The next free ranks in the buckets of some sorted symbols, and each one's place among its equals."""
-    places = np.arange(len(symbols)) - symbols.searchsorted(symbols)
-    ranks = heads[symbols] + places
-    heads[symbols] = ranks + 1
-    return ranks, places
+    """The next free ranks in the buckets of some sorted symbols, and the bounds of the runs of equal symbols."""
+    changes = np.ones(len(symbols) + 1, bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=changes[1:-1])
+    [bounds] = changes.nonzero()
+    buckets, counts = symbols[bounds[:-1]], bounds[1:] - bounds[:-1]
+    ranks = (heads[buckets] - bounds[:-1]).repeat(counts) + np.arange(len(symbols))
+    heads[buckets] += counts
+    return ranks, bounds
 
 
 def _tuples(positions: np.ndarray, prefixes: np.ndarray | int, induced: bool) -> np.ndarray:
@@ -132,49 +141,48 @@ def _sweep(
     induced_heads, seed_heads, total = _bucket_heads(space, *sizes, direction)
     queue = DiskQueue(space, total)
     for positions, prefixes in seeds:
-        symbols = text[positions]
-        order = symbols.argsort(kind="stable")
-        queue.push(_claim(seed_heads, symbols[order])[0], _tuples(positions, prefixes, False)[order])
+        symbols = text.take(positions)
+        order = _in_sweep_order(symbols, direction)
+        queue.push(_claim(seed_heads, symbols.take(order))[0], _tuples(positions, prefixes, False).take(order))
 
     comes_later = np.greater if direction > 0 else np.less
-    minima, swept_until, previous = _PrefixMinima(), space.zeros(len(induced_heads), np.int64), None
+    minima, swept_until, previous = _PrefixMinima(), space.zeros(len(induced_heads), np.int64), 0
     for first_rank, tuples in queue.drain():
         positions, low_bits = tuples >> _POSITION_SHIFT, tuples.astype(np.int16)
         prefixes, induced = low_bits & MAX_PREFIX + 1, low_bits < 0
-        symbols, before = text[positions], text[positions - 1]
+        symbols, before = text.take(positions), text.take(positions - 1)
         if limit:
             # Where a bucket's seeds follow its induced suffixes, the common prefix is only a run of its symbol.
-            neighbours = np.concatenate([positions[:1] if previous is None else previous, positions[:-1]])
-            seams = np.flatnonzero((low_bits == 0) & (neighbours != positions) & (text[neighbours] == symbols))
+            [seams] = (low_bits == 0).nonzero()
             if len(seams):
-                prefixes[seams] = _compare(text, neighbours[seams], positions[seams], np.full(len(seams), limit))
+                neighbours = np.where(seams > 0, positions[seams - 1], previous)
+                prefixes[seams] = _compare(text, neighbours, positions[seams], limit * (first_rank + seams > 0))
             minima.extend(first_rank, prefixes)
-            previous = positions[-1:]
+            previous = positions[-1]
         yield positions, prefixes, induced
 
         [inducing] = ((comes_later(before, symbols) | (before == symbols) & induced) & (positions > 0)).nonzero()
         if not len(inducing):
             continue
-        inducing = inducing[before[inducing].argsort(kind="stable")]
-        targets, carried = before[inducing].astype(np.intp), 0
-        ranks, places = _claim(induced_heads, targets)
+        inducing = inducing.take(_in_sweep_order(before.take(inducing), direction))
+        targets, carried = before.take(inducing), 0
+        ranks, bounds = _claim(induced_heads, targets)
         if limit:
             # Neighbours in a bucket share its symbol, and the least prefix between the suffixes that induced them.
-            sources = first_rank + inducing
-            since = swept_until[targets]
-            np.add(sources[:-1], 1, out=since[1:], where=places[1:] > 0)
-            swept_until[targets] = sources + 1
-            carried = np.minimum(minima.between(since, sources) + 1, limit) * (since > 0)
-        queue.push(ranks, _tuples(positions[inducing] - 1, carried, True))
+            buckets, until = targets[bounds[:-1]], first_rank + 1 + inducing
+            since = np.concatenate([until[:1], until[:-1]])
+            since[bounds[:-1]], swept_until[buckets] = swept_until[buckets], until[bounds[1:] - 1]
+            carried = np.minimum(minima.between(since, until) + 1, limit) * (since > 0)
+        queue.push(ranks, _tuples(positions.take(inducing) - 1, carried, True))
 
 
 def _induce(level: _Level, valleys: Iterable[Suffixes], limit: int) -> Suffixes:
     """All suffixes, in the order that follows from that of the valleys."""
     falling, count = level.new_suffixes(level.falling.sum() + 1), 0
     for positions, prefixes, induced in _sweep(level, valleys, 1, limit):
-        found = positions[induced]
+        found = positions.compress(induced)
         falling.positions[count : count + len(found)] = found
-        falling.prefixes[count : count + len(found)] = prefixes[induced]
+        falling.prefixes[count : count + len(found)] = prefixes.compress(induced)
         count += len(found)
 
     backwards = Suffixes(falling.positions[:-1][::-1], falling.prefixes[1:][::-1])
@@ -199,9 +207,9 @@ def _names(level: _Level, valleys: np.ndarray) -> tuple[np.ndarray, int]:
     names, name, previous = space.indices(len(valleys), len(valleys)), 0, len(valleys) - 1
     for block in space.blocks(len(text) - 1):
         positions = by_stretch[1:][block]
-        numbers = number_at[positions // 2]
-        numbers = np.append(previous, numbers[valleys[numbers] == positions])
-        starts = valleys[numbers]
+        numbers = number_at.take(positions >> 1)
+        numbers = np.append(previous, numbers.compress(valleys.take(numbers) == positions))
+        starts = valleys.take(numbers)
         lengths = valleys.take(numbers + 1, mode="clip") - starts + 1
         shared = _compare(text, starts[:-1], starts[1:], lengths[1:] * (lengths[1:] == lengths[:-1]))
         names[numbers[1:]] = name + np.cumsum(shared < lengths[1:])
@@ -221,7 +229,7 @@ def _sort_in_memory(names: np.ndarray, limit: int) -> Suffixes:
         ranks[-1][order[1:]] = np.cumsum(np.diff(keys >> _RANK_BITS) > 0)
     shared = np.zeros(len(names), np.int64)
     for doublings, rank in reversed(list(enumerate(ranks))):
-        shared[1:] += (rank[order[:-1] + shared[1:]] == rank[order[1:] + shared[1:]]) << doublings
+        shared[1:] += (rank.take(order[:-1] + shared[1:]) == rank.take(order[1:] + shared[1:])) << doublings
     return Suffixes(order, np.minimum(shared, limit))
 
 
