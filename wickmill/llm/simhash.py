@@ -171,4 +171,6 @@ def drop_near_duplicates(
     """Exactly one row of each component, with all its columns: one with the least id, if any has an id."""
     preference = F.struct(F.col("doc.id").isNull().alias("nameless"), "doc")
     keepers = _rooted(docs, shingle_words, max_distance).groupBy("root").agg(F.min(preference)["doc"].alias("doc"))
-    return unpacked(packed(docs).dropDuplicates(["doc"]).join(keepers, "doc"))
+    # With keys of the very same type, the join reuses the shuffle that drops repeated rows.
+    keyed = packed(docs).withColumn("doc", F.col("doc").cast(keepers.schema["doc"].dataType))
+    return unpacked(keyed.dropDuplicates(["doc"]).join(keepers, "doc"))
