@@ -3,7 +3,9 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
+import random
 import re
 import zlib
 from urllib.parse import quote
@@ -60,6 +62,8 @@ def test_lengths_case_overlaps_and_odd_rows(spark, tmp_path):
         ("\\u0070assword\\x3d", "\\u006eot-a-real-on&#101;", "unicode"),
         ('{\\"token\\": \\"', "not-a-real-one", "unicode"),
         ("ｔｏ\u200bｋｅｎ＝", "ｎot-a-real-onｅ", "unicode"),
+        ("password\\\\u003d", "not-a-real-one", "unicode>unicode"),
+        ("\0".join("token=") + "\0", "\0".join("12345678"), "utf16"),
         ("pass%5Cu0077ord=", "not-a-real-one", "url>unicode"),
         ("🙂 a/path/cGFzc3dvcmQ9", "bm90LWEtcmVhbC1vbmU", "base64"),
     ],
@@ -92,6 +96,34 @@ def test_wrapped_base64_and_the_same_blob_twice():
     assert b"\n" in blob[first.start : first.end] and second.start == first.start + len(blob) + 1
 
 
+def test_wrapped_base64_whose_line_breaks_are_escaped():
+    text = json.dumps(base64.encodebytes(b"." * 52 + b" " + SECRET).decode().replace("\n", "\r\n")).encode()
+    assert [(found.kind, found.layers) for found in scan(text)] == [("assign", "unicode>base64")]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_utf16_under_base64(encoding):
+    wide = f"é 東京 {SECRET.decode()}".encode(encoding)
+    [found] = scan(base64.b64encode(wide))
+    first, end = wide.index(b"n\0o\0t"), wide.rindex(b"e") + 1
+    assert found == Finding("assign", 4 * first // 3, -(-4 * end // 3), "base64>utf16")
+
+
+@pytest.mark.parametrize(("name", "codec"), [("gzip", gzip), ("zlib", zlib), ("bzip2", bz2), ("xz", lzma)])
+def test_a_damaged_or_missing_trailer_hides_nothing(name, codec):
+    # The damage is made up for the test.
+    whole = codec.compress(b" " * 300 + SECRET + b" " * 300)
+    for stream in (whole[:-3], whole[:-3] + bytes(value ^ 0xFF for value in whole[-3:])):
+        assert f"base64>{name}" in [found.layers for found in scan(base64.b64encode(stream))]
+
+
+def test_noise_after_a_compression_header_is_no_finding():
+    chance = random.Random(0)
+    headers = [compress(b"a")[:10] for compress in (gzip.compress, zlib.compress, bz2.compress, zstandard.compress)]
+    for header in 100 * [*headers, lzma.compress(b"a")[:24]]:
+        assert scan(base64.b64encode(header + chance.randbytes(chance.randrange(2000)))) == []
+
+
 def test_nesting_has_no_fixed_depth():
     [found] = scan(b"password&" + b"amp;" * 1500 + b"equals;not-a-real-one")
     assert found.layers.count("unicode") == 1501

@@ -7,7 +7,7 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -29,13 +29,17 @@ _PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
 _UNICODE = re.compile(
     rb"""\\x(?P<byte>[0-9A-Fa-f]{2})
        | \\(?P<code>u[0-9A-Fa-f]{4} | U000[0-9A-Fa-f]{5} | u\{[0-9A-Fa-f]{1,5}\})
-       | \\(?P<quoted>["'/])
+       | \\(?P<quoted>["'/\\nr])
        | &(?P<entity>\#[0-9]{1,7} | \#[xX][0-9A-Fa-f]{1,6} | amp | quot | apos | equals | colon);
        | \xef(?P<full_width>[\xbc\xbd][\x80-\xbf])
        | \xe2\x80[\x8b-\x8d] | \xe2\x81\xa0 | \xef\xbb\xbf | \xc2\xad  # invisible characters
     """,
     re.VERBOSE,
 )
+_ESCAPED_BREAKS = {b"n": b"\n", b"r": b"\r"}
+_SHORTEST_SECRET = len("token=12345678")
+# ASCII in UTF-16. In either byte order, a zero stands between any two characters.
+_UTF16 = re.compile(rb"[\t\n\r -~](?:\x00[\t\n\r -~]){%d,}+" % (_SHORTEST_SECRET - 1))
 # Nineteen digits hold the shortest secret. Lines of sixty or more go on after a line break, as in mail and keys.
 _BASE64 = re.compile(rb"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*")
 _BASE64_DIGITS = bytes(bool(re.fullmatch(rb"[\w+/-]", bytes([value]))) for value in range(256))
@@ -51,6 +55,7 @@ _DECOMPRESSORS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
 }
+_DAMAGE = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
 
 
 def _substituted(
@@ -91,7 +96,13 @@ def _plain_character(match: re.Match) -> bytes:
         return html.unescape(match[0].decode()).encode()
     if match["full_width"]:
         return unicodedata.normalize("NFKC", match[0].decode()).encode()
-    return match["quoted"] or b""
+    return _ESCAPED_BREAKS.get(match["quoted"], match["quoted"]) or b""
+
+
+def _utf16_runs(data: bytes) -> Iterator[Unwrapped]:
+    if data.count(0) >= _SHORTEST_SECRET - 1:
+        for run in _UTF16.finditer(data):
+            yield Unwrapped("utf16", run[0][::2], lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1))
 
 
 def _base64_source(digits: Unwrapped, skipped: int, start: int, end: int) -> Span:
@@ -110,26 +121,42 @@ def _base64_runs(data: bytes) -> Iterator[Unwrapped]:
             yield Unwrapped("base64", decoded, partial(_base64_source, digits, skipped))
 
 
+def _inflated(codec: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
+    """The content of a stream, which may be cut off, and how many bytes hold it."""
+    if codec == "zstd":
+        return zstandard.ZstdDecompressor().stream_reader(stream).read(limit), len(stream)
+    decompressor = _DECOMPRESSORS[codec]()
+    return decompressor.decompress(stream, limit), len(stream) - len(decompressor.unused_data)
+
+
+def _salvaged(codec: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
+    """Like ``_inflated``. A damaged stream, such as one with a wrong checksum, is cut off just before its fault."""
+
+    def is_damaged(length: int) -> bool:
+        try:
+            _inflated(codec, stream[:length], limit)
+        except _DAMAGE:
+            return True
+        return False
+
+    try:
+        return _inflated(codec, stream, limit)
+    except _DAMAGE:
+        return _inflated(codec, stream[: bisect_left(range(len(stream)), True, 1, key=is_damaged) - 1], limit)
+
+
 def _decompressed(data: bytes, limit: int) -> Iterator[Unwrapped]:
     """Each stream, as far as it goes and up to ``limit`` bytes. Any part of it maps to the whole stream."""
-    end = 0
-    while match := _COMPRESSED.search(data, end):
-        stream, end = memoryview(data)[match.start() :], match.end()
-        try:
-            if match.lastgroup == "zstd":
-                content, stop = zstandard.ZstdDecompressor().stream_reader(stream).read(limit), len(data)
-            else:
-                decompressor = _DECOMPRESSORS[match.lastgroup]()
-                content, stop = decompressor.decompress(stream, limit), len(data) - len(decompressor.unused_data)
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        yield Unwrapped(match.lastgroup, content, lambda _start, _end, whole=(match.start(), stop): whole)
+    for match in _COMPRESSED.finditer(data):
+        content, length = _salvaged(match.lastgroup, memoryview(data)[match.start() :], limit)
+        yield Unwrapped(match.lastgroup, content, lambda *_, whole=(match.start(), match.start() + length): whole)
 
 
 def unwrap(data: bytes, is_text: bool, limit: int) -> Iterator[Unwrapped]:
     """Everything that one step of decoding makes of the data. Text cannot hold a compressed stream directly."""
     yield from _unescaped_lines("url", data, _PERCENT, lambda match: bytes([int(match[0][1:], 16)]))
     yield from _unescaped_lines("unicode", data, _UNICODE, _plain_character)
+    yield from _utf16_runs(data)
     yield from _base64_runs(data)
     if not is_text:
         yield from _decompressed(data, limit)
