@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
@@ -50,3 +51,23 @@ def test_lines_that_span_ranges_and_batches(spark, ranges, batch_rows, min_docum
         actual = bag(lines.drop_common_lines(with_clashes(frame(spark, rows)), min_documents=min_documents))
     kept = brute_force.kept_lines(rows, min_documents=min_documents)
     assert actual == bag((i, text and "\n".join(left), *CLASHING) for (i, text), left in zip(rows, kept))
+
+
+@pytest.mark.parametrize(("shared_id", "others"), [(None, 4), (99, 4), (None, 3)])
+def test_most_rows_share_one_id(spark, shared_id, others):
+    rows = [(shared_id, f"{i}\n{NOTICE}") for i in range(200)] + [(i, NOTICE) for i in range(others)]
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    with configured(spark, settings):
+        actual = bag(lines.drop_common_lines(frame(spark, rows)))
+    assert actual == bag((i, "\n".join(left)) for (i, _), left in zip(rows, brute_force.kept_lines(rows)))
+
+
+def test_the_rows_of_one_holder_do_not_pile_up_in_a_task():
+    same = [0] * 1000
+    rows = pa.table({"high": same, "low": same, "id": same, "content": range(1000), "position": same})
+    verdicts = list(lines._stream_range(iter(rows.to_batches(10)), lines.MIN_DOCUMENTS))
+    assert max(map(len, verdicts)) <= 20
+    assert {row["content"] for batch in verdicts for row in batch.to_pylist() if row["open"]} == set(range(1000))

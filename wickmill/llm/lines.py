@@ -1,9 +1,9 @@
 """Line deduplication by sorting hashes, with a compressed keep bitmap for each document as its result.
 
 Only hashes of lines are sorted. They are range-partitioned by hash and document, and sorted by position
-within those, so even a line that a third of all documents hold is spread evenly over the tasks. Each task
-streams its range and lets the first holder of a line keep it. A line that touches either end of a range may
-go on in the next one: its first few holders are left open, and settled afterwards among themselves.
+within those, so even a line that a third of all documents hold, under their own ids or a shared one, is spread
+evenly over the tasks. Each task streams its range and lets the first holder of a line keep it. A line that touches
+either end of a range may go on in the next one: its first few holders are left open, and settled afterwards.
 """
 
 from collections.abc import Iterator
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickmill.llm.documents import document_key, packed, unpacked, whole_text, wide_hash
 from wickmill.llm.expressions import BLANKS, covered, fields_once, let, lower_ascii, or_empty, run_edges, spans_outside
+from wickmill.operators.joins import lookup
 from wickmill.scratch import materialize, temporary_table
 
 MIN_LENGTH = 40
@@ -39,9 +40,17 @@ def _changes(*columns: pa.Array) -> np.ndarray:
     return np.concatenate([[True], np.any([values[1:] != values[:-1] for values in arrays], axis=0)])
 
 
+def _left_open(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.append_column("open", pa.repeat(True, len(rows)))
+
+
 def _stream_range(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iterator[pa.RecordBatch]:
-    """The occurrences of a sorted range that are dropped, or left ``open``. Only a line's first holders wait."""
-    waiting, at_start = [], True
+    """The occurrences of a sorted range that are dropped, or left ``open``.
+
+    Only a line's first holders wait for the next batch. If they have more rows than a batch, they are left open
+    instead, and one row of each waits to keep the count, so that row is reported twice.
+    """
+    waiting, first_is_open = [], True
     for batch in filter(len, batches):
         rows = pa.concat_batches([*waiting, batch])
         new_line = _changes(rows["high"], rows["low"])
@@ -50,23 +59,24 @@ def _stream_range(batches: Iterator[pa.RecordBatch], min_documents: int) -> Iter
         holder -= holder[new_line][line]
         is_common = np.bincount(line, new_holder)[line] >= min_documents
         waits = (holder < min_documents) & (line == line[-1])
-        is_open = (holder < min_documents) & (line == 0) & at_start
+        is_open = (holder < min_documents) & (line == 0) & first_is_open
         emitted = (is_open | is_common & (holder > 0)) & ~waits
         yield rows.append_column("open", pa.array(is_open)).filter(emitted)
-        waiting, at_start = [rows.filter(waits)], at_start and line[-1] == 0
-    for rows in waiting:
-        yield rows.append_column("open", pa.repeat(True, len(rows)))
+        waiting, first_is_open = [rows.filter(waits)], first_is_open and line[-1] == 0
+        if waits.sum() > len(batch):
+            yield from map(_left_open, waiting)
+            waiting, first_is_open = [rows.filter(waits & new_holder)], True
+    yield from map(_left_open, waiting)
 
 
 def _settle(open_rows: DataFrame, min_documents: int) -> DataFrame:
     """The open occurrences that are dropped. A line has at most ``min_documents`` holders from each range here."""
     line = Window.partitionBy("high", "low")
-    return (
-        open_rows.withColumn("holder", F.dense_rank().over(line.orderBy(F.desc("id"))))
-        .withColumn("holders", F.max("holder").over(line))
-        .where((F.col("holder") > 1) & (F.col("holders") >= min_documents))
-        .select(open_rows.columns)
-    )
+    # Within a struct, null ids join like any other.
+    held, key = open_rows.withColumn("holder", F.struct("id")), ["high", "low", "holder"]
+    loses = (F.col("holder") < F.max("holder").over(line)) & (F.count("*").over(line) >= min_documents)
+    losers = held.select(key).distinct().withColumn("loses", loses).where("loses")
+    return lookup(held, losers, key).select(open_rows.columns)
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -77,9 +87,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
     as it occurs there. Rows that share an id, or have none, count as one holder. The bitmap is run-length
     coded: it starts as "keep" and lists the line numbers, from 0, at which it flips.
     """
-    order = ["high", "low", F.desc("id")]
+    order = ["high", "low", F.desc("id"), "content"]
     with temporary_table(_occurrences(docs, min_length)) as occurrences:
-        ranges = occurrences.repartitionByRange(*order).sortWithinPartitions(*order, "content", "position")
+        ranges = occurrences.repartitionByRange(*order).sortWithinPartitions(*order, "position")
         streamed = ranges.mapInArrow(partial(_stream_range, min_documents=min_documents), _VERDICT)
         verdicts = materialize(streamed)
     dropped = verdicts.where("NOT open").unionByName(_settle(verdicts.where("open"), min_documents))
