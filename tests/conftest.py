@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Far from UTC, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets another attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
