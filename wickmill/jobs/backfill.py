@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
 from wickmill.operators.bars import history_bars
-from wickmill.operators.cursors import advance, after_cursor, after_resume_point, recover_cursors
+from wickmill.operators.cursors import advance, after_cursor, after_resume_point, recover_cursors, resume_points
 from wickmill.operators.decode import bars_among, parse_history, rejects_among, with_claimed_timestamp
 from wickmill.operators.revisions import latest_minutes
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, QUARANTINE_SCHEMA, SERIES_TIME
@@ -51,7 +51,7 @@ class Resumption(NamedTuple):
         cursors = materialize(recover_cursors(runs, stored))
         earliest = cursors.agg(F.min("resume_point")).scalar()
         recent = with_claimed_timestamp(raw_history).where(F.col("timestamp") > earliest)
-        return cls(cursors, readable_history(after_resume_point(recent, cursors)))
+        return cls(cursors, readable_history(after_resume_point(recent, resume_points(cursors))))
 
     def new_bars(self) -> DataFrame:
         """The finished bars that lie after their cursor."""
@@ -63,7 +63,7 @@ class Resumption(NamedTuple):
 
     def pending_minutes(self) -> DataFrame:
         """The minutes after the advanced resume point, without which a live stream's first bars would be short."""
-        pending = after_resume_point(self.history, self.advanced_cursors())
+        pending = after_resume_point(self.history, resume_points(self.advanced_cursors()))
         return latest_minutes(pending).select(*SERIES_TIME, "resume_point", *MINUTE_MEASURES)
 
 

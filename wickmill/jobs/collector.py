@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wickmill.audits.liveness import SILENCE_LIMIT
 from wickmill.folders import Folder
 from wickmill.functions.naming import QUOTE_ASSET, settings_problem
-from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors, with_resume_point
+from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors, resume_points
 from wickmill.operators.decode import parse_history, parse_live, rejects_among, with_claimed_timestamp
-from wickmill.operators.joins import union_all
+from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.ordered import range_cuts
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, QUARANTINE_SCHEMA, SERIES_INTERVAL
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, QUARANTINE_SCHEMA, SERIES, SERIES_INTERVAL
 from wickmill.scratch import materialize, summarized_table
 from wickmill.session import run_together
 from wickmill.sources.landing import read_inbox, reject_unplaced
@@ -75,7 +75,9 @@ class Collector(MicroBatchJob):
         self.quarantine = BatchLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
         self._cuts = CarriedState(self.progress / "backlog_cuts", "seq long")
         self._first_run_id = time.time_ns() // 1000
-        self.warehouse.runs.append(self._runs(), self._first_run_id)
+        log_start = partial(self.warehouse.runs.append, self._runs(), self._first_run_id)
+        fix_points = partial(materialize, resume_points(self.cursors))
+        self._resume_points, _ = run_together(destination.spark, [fix_points, log_start])
 
     def intake_of(self, live: DataFrame, *history: DataFrame) -> DataFrame:
         """Raw messages and history rows, parsed. Other markets, and history that is not needed, are dropped first."""
@@ -83,7 +85,7 @@ class Collector(MicroBatchJob):
         feeds = [parse_live(live.where(is_ours))]
         if history:
             rows = with_claimed_timestamp(reject_unplaced(union_all(history).where(is_ours | F.isnull("market"))))
-            rows = with_resume_point(rows, self.cursors, "left")
+            rows = lookup(rows, self._resume_points, SERIES, "left")
             wanted = rows.where("timestamp IS NULL OR timestamp > resume_point")
             feeds.append(parse_history(wanted))
         return union_all(feeds)
@@ -137,7 +139,7 @@ class Collector(MicroBatchJob):
 
     def _take_in(self, parsed: DataFrame, step: int, has_rejects: bool) -> None:
         def build() -> None:
-            arrivals = after_resume_point(self.intake.take(parsed, step, has_rejects), self.cursors)
+            arrivals = after_resume_point(self.intake.take(parsed, step, has_rejects), self._resume_points)
             self.builder.advance(arrivals.drop("resume_point"), step, self._store)
 
         set_aside = [partial(self.quarantine.append, rejects_among(parsed), step)] if has_rejects else []

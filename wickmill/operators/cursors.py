@@ -31,14 +31,14 @@ def recover_cursors(runs: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_resume_point(rows: DataFrame, cursors: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``resume_point`` of each row's series. Only a 'left' join keeps series that are not configured."""
-    return lookup(rows, cursors.select(*SERIES, "resume_point").distinct(), SERIES, how)
+def resume_points(cursors: DataFrame) -> DataFrame:
+    """One row for each configured series, with its ``resume_point``."""
+    return cursors.select(*SERIES, "resume_point").distinct()
 
 
-def after_resume_point(rows: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The rows of configured series that lie after their ``resume_point``, which is added to them."""
-    return with_resume_point(rows, cursors).where("timestamp > resume_point")
+def after_resume_point(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """The rows of the series in ``points`` that lie after their ``resume_point``, which is added to them."""
+    return lookup(rows, points, SERIES).where("timestamp > resume_point")
 
 
 def after_cursor(bars: DataFrame, cursors: DataFrame) -> DataFrame:

@@ -41,9 +41,8 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, and raise the first failure once all have ended."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """The results of independent Spark actions, run side by side. The first failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
 from wickmill.functions.epochs import bucket_start
 from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minutes
-from wickmill.operators.decode import parse_live
+from wickmill.operators.decode import ARRIVAL_COLUMNS, parse_live
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import accepted_minutes, clean_arrivals
 from wickmill.schemas import BAR_SCHEMA, FIVE_MINUTES, HOUR, INTERVALS, MINUTE_MEASURES, SERIES, SERIES_TIME, doubles
@@ -29,15 +29,16 @@ class BarBuilder:
     Between batches it keeps only the minutes of each series' open hour, in two tables. The *newest* minute can
     still be revised and is the limit for lateness, so it is all that a batch has to meet. The *settled* minutes
     before it are touched only when a series moves on, and are rolled up only for the buckets that this closes.
+    They are ``dealt_with`` once their five minutes are closed, and then wait only for the end of their hour.
     """
 
     def __init__(self, progress: Folder):
         self._newest = CarriedState(progress / "newest_minutes", _MINUTE)
-        self._settled = CarriedState(progress / "settled_minutes", _MINUTE)
+        self._settled = CarriedState(progress / "settled_minutes", f"{_MINUTE}, dealt_with boolean")
 
     def pending(self) -> DataFrame:
         """The minutes of unfinished buckets."""
-        return self._settled.read().union(self._newest.read())
+        return self._settled.read().drop("dealt_with").union(self._newest.read())
 
     def has_passed(self, batch_id: int) -> bool:
         """Whether a later batch has been begun, which shows that this one is complete."""
@@ -48,8 +49,8 @@ class BarBuilder:
         carried = self._newest.before(batch_id).withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS))
         is_closed = F.col("timestamp") < bucket_start("newest", FIVE_MINUTES)
 
-        def save(state: CarriedState, rows: DataFrame) -> None:
-            state.save(rows.selectExpr(*_MINUTE_COLUMNS).hint("rebalance"), batch_id)
+        def save(state: CarriedState, rows: DataFrame, *extras: Column) -> None:
+            state.save(rows.select(*_MINUTE_COLUMNS, *extras).hint("rebalance"), batch_id)
 
         def release(known: DataFrame) -> None:
             in_closed_hour = F.col("timestamp") < bucket_start("newest", HOUR)
@@ -60,20 +61,16 @@ class BarBuilder:
         accepted = accepted_minutes(union_all([arrivals, carried]))
         events = {"moves_on": F.expr("bool_or(timestamp < newest)"), "closes": F.bool_or(is_closed)}
         with summarized_table(accepted, **events) as (minutes, some_series):
-            steps = [partial(save, self._newest, minutes.where("timestamp = newest"))]
+            newest = minutes.where("timestamp = newest")
+            steps = [partial(save, self._newest, newest)]
             if some_series["moves_on"]:
-                known = self._with_settled(minutes, batch_id)
-                steps.append(partial(save, self._settled, unfinished_minutes(known).where("timestamp < newest")))
+                earlier = lookup(self._settled.before(batch_id), newest.select(*SERIES, "newest"), SERIES)
+                known = union_all([minutes.withColumn("dealt_with", F.lit(False)), earlier])
+                settled = unfinished_minutes(known).where("timestamp < newest")
+                steps.append(partial(save, self._settled, settled, is_closed.alias("dealt_with")))
                 steps += [partial(release, known)] if some_series["closes"] else []
             run_together(minutes.sparkSession, steps)
 
-    def _with_settled(self, minutes: DataFrame, batch_id: int) -> DataFrame:
-        """Add the settled minutes, which are ``dealt_with`` if their five minutes were closed before this batch."""
-        spans = minutes.groupBy(*SERIES).agg(F.expr("min(timestamp) AS first"), F.expr("max(timestamp) AS newest"))
-        settled = lookup(self._settled.before(batch_id), spans, SERIES)
-        settled = settled.withColumn("dealt_with", F.col("timestamp") < bucket_start("first", FIVE_MINUTES))
-        return union_all([minutes.withColumn("dealt_with", F.lit(False)), settled])
-
 
 class BarStream(MicroBatchJob):
     """From decoded arrivals of any market to one table of finished ``bars``."""
@@ -97,6 +94,7 @@ class LiveBarStream(MicroBatchJob):
         self.warehouse = Warehouse(folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with summarized_table(parse_live(batch), rejects=F.count("reason")) as (parsed, counts):
+        needed = parse_live(batch).selectExpr(*ARRIVAL_COLUMNS, "run_id", "kind", "reason")
+        with summarized_table(needed, rejects=F.count("reason")) as (parsed, counts):
             taken = self.intake.take(parsed, batch_id, counts["rejects"] > 0)
             self.builder.advance(taken, batch_id, self.warehouse.append)
