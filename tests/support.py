@@ -1,12 +1,16 @@
 """Helpers shared by the tests: DuckDB access and order-free comparison of results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from wickmill.folders import Folder
 from wickmill.schemas import TABLES
 
 
@@ -53,3 +57,34 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
         expected = cursor.fetchall()
     assert_same_rows(result, expected)
     return len(expected)
+
+
+def data_files(folder: Folder | Path) -> set[Path]:
+    return set(Path(getattr(folder, "path", folder)).rglob("*.parquet"))
+
+
+@contextmanager
+def damaged(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block the files hold made-up garbage, so that whatever opens one of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+@contextmanager
+def texts_opened() -> Iterator[list[str]]:
+    """The paths of the manifests and other text files that are read within the block."""
+    paths, read_text = [], Folder.read_text
+
+    def note_and_read(folder: Folder, name: str) -> str:
+        paths.append((folder / name).path)
+        return read_text(folder, name)
+
+    with mock.patch.object(Folder, "read_text", note_and_read):
+        yield paths

@@ -2,6 +2,8 @@
 
 import os
 import re
+from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.made_up import T0, as_history, as_messages, land, numbered, tick
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, damaged, data_files
 from wickmill.__main__ import main
 from wickmill.audits.liveness import SILENCE_LIMIT, watchdog
 from wickmill.jobs.collector import Collector, one_deployment, run_collector
 from wickmill.sources.warehouse import Warehouse
+from wickmill.streaming.barrier import NO_WAIT, Wait
 from wickmill.streaming.bars import BarBuilder
 
 
@@ -35,6 +38,15 @@ class Site:
         land(self.live, "live_messages", [message | changes for message in messages])
         self._seq += len(messages)
 
+    @contextmanager
+    def slow_fetch(self, first, last, **changes):
+        """A fetch that takes its ``seq`` now, but lands only after the block."""
+        seq, self._seq = self._seq, self._seq + 1
+        yield
+        later, self._seq = self._seq, seq
+        self.fetch(first, last, **changes)
+        self._seq = later
+
     def run(self, assets="A", intervals="5m,1h", **options):
         inputs = {"history": str(self.history), "live_inbox": str(self.live)} | options
         collector, query = run_collector(self.folder.spark, "spot", assets, intervals, self.folder.path, **inputs)
@@ -133,3 +145,82 @@ def test_other_markets_and_old_history_are_dropped_before_parsing(spark, site):
     assert len(re.findall(r"PushedFilters: .*EqualTo\(market,spot\).*\nReadSchema: .*payload", scans)) == 2
     from_the_top = execution.optimizedPlan().toString()
     assert from_the_top.rindex("from_json") < from_the_top.index("> resume_point")
+
+
+def test_a_backlog_is_parsed_a_batch_at_a_time_and_no_committed_part_twice(site):
+    for start in range(0, 125, 25):
+        site.fetch(start, start + 9)
+        site.send(start + 10, start + 24)
+    parsed, intake_of = [], Collector.intake_of
+
+    def note_and_die_in_the_third_part(self, live, history):
+        raw = live.select("seq").union(history.select("seq"))
+        parsed.append(([seq for (seq,) in raw.collect()], raw.inputFiles()))
+        if len(parsed) == 3:
+            raise OSError("made-up failure")
+        return intake_of(self, live, history)
+
+    with mock.patch.object(Collector, "intake_of", note_and_die_in_the_third_part):
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            site.run(batch_rows=25)
+        site.run()
+    assert sorted(parsed.pop(2)[0]) == sorted(parsed[2][0]) and len(parsed) == 5
+    assert sum(len(seqs) for seqs, _ in parsed) == 125
+    assert all(len(seqs) <= 30 and len(files) <= 3 for seqs, files in parsed)
+    site.assert_whole_bars(24, 2)
+
+
+def test_a_start_opens_no_stored_bar_and_nothing_of_the_other_market(spark, site):
+    site.fetch(0, 125)
+    warehouse = site.run().warehouse
+    Warehouse(site.folder).append(warehouse.read().withColumn("market", F.lit("perp")))
+    with damaged(data_files(site.folder) - data_files(site.folder / "_cursors/perp")):
+        collector = Collector(one_deployment(spark, "perp", "A,B", "5m,1h"), site.folder)
+    assert_same_rows(
+        collector.cursors.select("symbol", "bar_interval", "last_timestamp"),
+        [("AUSDT", "5m", T0 + 7200), ("AUSDT", "1h", T0 + 3600), ("BUSDT", "5m", 0), ("BUSDT", "1h", 0)],
+    )
+
+
+def test_live_files_that_overtake_their_history_give_the_same_bars(site):
+    with site.slow_fetch(0, 62):
+        site.send(62, 71)
+        assert site.run().barrier.held().count() == 10 and Warehouse(site.folder).read().isEmpty()
+    with site.slow_fetch(71, 130, run_id=2):
+        site.send(131, 185, run_id=2)
+        assert site.run().barrier.held().count() == 55
+        site.assert_whole_bars(14, 1)
+    assert not site.run().barrier.is_holding()
+    site.assert_whole_bars(37, 3)
+
+
+def test_only_the_series_without_history_waits_and_can_be_released_by_hand(site, capsys):
+    site.fetch(0, 9)
+    ticks = [tick(symbol, minute) for minute in range(10, 21) for symbol in ("AUSDT", "BUSDT")]
+    land(site.live, "live_messages", as_messages(ticks, 100))
+    place = ["--market", "spot", "--destination", site.folder.path]
+    collect = ["collect", *place, "--assets", "A,B", "--history", str(site.history), "--live-inbox", str(site.live)]
+    main(collect)
+    assert capsys.readouterr().out == "appended 4 bars\n11 arrivals up to seq 121 wait for the other feed\n"
+    main(["release", *place, "--through", "121"])
+    main(collect)
+    assert capsys.readouterr().out == "appended 2 bars\n"
+
+
+@pytest.mark.parametrize("later_wait", [Wait(seconds=1), NO_WAIT])
+def test_a_gap_that_no_history_fills_holds_its_series_only_for_a_while(site, later_wait):
+    site.fetch(0, 3)
+    site.send(10, 15)
+    with mock.patch("wickmill.streaming.barrier.time", **{"time.return_value": T0}):
+        assert site.run().appended().isEmpty()
+    site.send(16, 16)
+    collector = site.run(wait=later_wait)
+    assert_same_rows(collector.appended().select("timestamp", "volume"), [(T0, 4.0), (T0 + 600, 5.0)])
+    assert not collector.barrier.is_holding()
+
+
+def test_landed_files_may_have_any_name(site):
+    site.fetch(0, 60)
+    Path(site.history, "0.parquet").rename(site.history / "100% of [spot] {a,b} é+*.parquet")
+    site.run()
+    site.assert_whole_bars(12, 1)

@@ -1,18 +1,22 @@
 """Compacting the warehouse. The failure here is made up for the test."""
 
 import math
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, texts_opened
 from wickmill.__main__ import main
 from wickmill.folders import Folder
 from wickmill.jobs.maintenance import compact
 from wickmill.plans.inputs_sql import NINETEEN, STORED, date_of
 from wickmill.schemas import BAR_KEY, BAR_MEASURES
+from wickmill.sources.dated import DatedTable
+from wickmill.sources.snapshots import Snapshots
 from wickmill.sources.tables import read_stored_bars
 from wickmill.sources.warehouse import Warehouse
 
@@ -61,3 +65,46 @@ def test_a_compacted_date_can_be_repaired_and_compacted_again(warehouse):
     assert_same_rows(warehouse.loaded_by(load_id).select("cl"), [(math.pi,)])
     assert warehouse.compact() == 1
     assert_same_rows(warehouse.loaded_by(load_id).select("cl"), [(math.pi,)])
+
+
+def test_plain_readers_get_the_compacted_files_even_if_the_first_try_died_before_publishing(spark, warehouse, awkward):
+    snapshots, rows, compact_tables = Snapshots(warehouse), warehouse.read().count(), Warehouse.compact
+
+    def compact_and_die(self):
+        compact_tables(self)
+        raise OSError("made-up failure")
+
+    with mock.patch.object(Warehouse, "compact", compact_and_die), pytest.raises(OSError):
+        compact(warehouse)
+    assert snapshots.read().count() == rows
+
+    for day in compact(warehouse).collect():
+        paths = snapshots.paths(day.target_table, dates=[day.bar_date])
+        assert (len(paths), sum(pq.read_metadata(path).num_rows for path in paths)) == (day.files_after, day.rows_after)
+    assert snapshots.current() == 2 and snapshots.read(1).count() == rows
+    assert snapshots.unneeded_files(oldest_version=1) == []
+    for path in snapshots.unneeded_files(oldest_version=2):
+        Path(path).unlink()
+    assert len(list(Path(warehouse.folder.path).glob("ohlcv*/**/*.parquet"))) == len(snapshots.read().inputFiles())
+    for tables in (snapshots, warehouse):
+        assert_matches_sql(tables.read().select(*BAR_KEY, "load_id", *BAR_MEASURES), awkward, COMPACTED)
+
+
+def test_reading_a_date_opens_as_many_manifests_after_fifty_compactions_as_after_one(spark, folder):
+    table, days = DatedTable(folder, "id long, bar_date date"), [date(2024, 1, 1), date(2024, 1, 2)]
+
+    def row(number, day):
+        return spark.range(number, number + 1, 1, 1).withColumn("bar_date", F.lit(day))
+
+    def first_date():
+        with texts_opened() as opened:
+            return sorted(each.id for each in table.read(days[:1]).collect()), len(opened)
+
+    table.append(row(-1, days[0]).union(row(-1, days[1])))
+    table.replace(days[:1], row(0, days[0]))
+    assert first_date() == ([0], 1)
+    for number in range(1, 50):
+        table.replace([days[number % 2]], row(number, days[number % 2]))
+    assert first_date() == ([48], 1)
+    table.append(row(50, days[0]))
+    assert first_date() == ([48, 50], 2)

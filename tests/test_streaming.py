@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.made_up import T0, as_history, as_messages, land, numbered, table, tick
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, data_files
 from wickmill.__main__ import main
 from wickmill.jobs.collector import Collector, InvalidSettings, run_collector
 from wickmill.plans import inputs_sql, streams_sql
@@ -83,6 +83,38 @@ def test_bars_appear_when_their_series_moves_on_and_their_minutes_are_let_go(spa
         assert (job.bars.read().count(), job.builder.pending().count()) == (bars, pending)
 
 
+def test_a_batch_writes_only_the_minutes_that_it_changes_and_closed_hours_expire(spark, folder):
+    job = BarStream(folder)
+
+    def state_written(batch_id, *minutes):
+        before = data_files(job.progress)
+        job.process(table(spark, "minute_bars", numbered([minutes], batch_id)), batch_id)
+        return spark.read.parquet(*map(str, data_files(job.progress) - before)).groupBy("symbol").count()
+
+    half_hours = (tick(symbol, minute) for symbol in "AB" for minute in range(30))
+    assert_same_rows(state_written(0, *half_hours), [("A", 30), ("B", 30)])
+    first_deltas = data_files(job.progress / "settled_minutes")
+    assert_same_rows(state_written(1, tick("A", 29, 2)), [("A", 1)])
+    assert_same_rows(state_written(2, tick("A", 30)), [("A", 2)])
+    assert_same_rows(state_written(3, tick("A", 60)), [("A", 1)])
+    assert_same_rows(state_written(4, tick("B", 60)), [("B", 1)])
+    assert_same_rows(state_written(5, tick("B", 61)), [("B", 2)])
+    assert first_deltas.isdisjoint(data_files(job.progress))
+    hours = job.bars.read().where("bar_interval = '1h'")
+    assert_same_rows(hours.select("symbol", "volume", "hi"), [("A", 31.0, 2.0), ("B", 30.0, 1.0)])
+
+
+def test_merging_deltas_loses_no_minute_of_a_stalled_series(spark, folder):
+    with mock.patch("wickmill.streaming.bars._SETTLED_FAN_IN", 3):
+        job = BarStream(folder)
+    batches = [[tick("B", 0), tick("B", 1)], *([tick("A", 57 + step // 2, step + 1)] for step in range(10))]
+    for batch_id, minutes in enumerate([*batches, [tick("B", 60)]]):
+        job.process(table(spark, "minute_bars", numbered([minutes], batch_id)), batch_id)
+    hours = job.bars.read().where("bar_interval = '1h'")
+    assert_same_rows(hours.select("symbol", "volume", "twap"), [("A", 3.0, 4.0), ("B", 2.0, 1.0)])
+    assert_same_rows(job.builder.pending().select("symbol", "cl"), [("A", 8.0), ("A", 10.0), ("B", 1.0)])
+
+
 def test_calls_delivered_again_in_a_later_batch_repeat_no_bar(spark, folder):
     job = BarStream(folder)
     calls = numbered([[tick("A", minute)] for minute in (0, 5, 70)])

@@ -1,22 +1,33 @@
-"""Command line: ``python -m wickmill collect | resume | backfill | repair | compact | watchdog | query``."""
+"""The command line: see ``python -m wickmill --help``."""
 
 import argparse
 import sys
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from wickmill.audits.liveness import watchdog
 from wickmill.folders import Folder
+from wickmill.functions.naming import TABLE_NAMES
 from wickmill.jobs.backfill import load_all, readable_history, resume
-from wickmill.jobs.collector import BATCH_ROWS, InvalidSettings, one_deployment, run_collector, validated_markets
-from wickmill.jobs.maintenance import repair_gaps
+from wickmill.jobs.catch_up import backlog_of, history_index_of
+from wickmill.jobs.collector import InvalidSettings, notices_of, one_deployment, run_collector, validated_markets
+from wickmill.jobs.maintenance import publish_restatement, repair_gaps
+from wickmill.jobs.rebalance import collector_settings, rebalance
 from wickmill.operators.bars import history_bars
+from wickmill.operators.decode import bars_among
 from wickmill.plans.catalogue import PLANS
+from wickmill.plans.inputs import parsed_live
+from wickmill.schemas import MARKETS
 from wickmill.session import build_session
 from wickmill.sources.landing import FILE_FORMATS, read_history_files
+from wickmill.sources.snapshots import Snapshots
+from wickmill.sources.tables import read_table
 from wickmill.sources.warehouse import Warehouse
+from wickmill.streaming.admission import BATCH_ROWS, declare_landed
+from wickmill.streaming.barrier import Wait
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -31,17 +42,32 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
         refetch_inbox=args.refetch_inbox,
         every=args.every,
         batch_rows=args.batch_rows,
+        wait=Wait(args.wait_seconds, args.wait_for_both_feeds),
     )
     query.awaitTermination()
-    print(f"appended {collector.appended().count()} bars")
+    print(f"appended {collector.writes().agg(F.sum('bar_count')).first()[0] or 0} bars")
+    if collector.barrier.is_holding():
+        rows, last_seq = collector.barrier.held().agg(F.count("*"), F.max("seq")).first()
+        print(f"{rows} arrivals up to seq {last_seq} wait for the other feed")
     for stop in collector.intake.stopped_runs().toLocalIterator():
         print(f"run {stop.run_id} stopped at message {stop.stop_seq}: {stop.stop_kind}")
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    declare_landed(notices_of(Folder(spark, args.destination), [args.market]), args.through)
+
+
+def _backlog(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = args.market, args.assets, args.intervals
+    report = backlog_of(Folder(spark, args.destination), *settings, args.history, args.format)
+    for series in report.orderBy("symbol").toLocalIterator():
+        print(f"{series.symbol}: {series.minutes_due} minutes due after {series.resume_point}")
+
+
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = one_deployment(spark, args.market, args.assets, args.intervals)
     warehouse = Warehouse(Folder(spark, args.destination), validated_markets(settings))
-    load_id = resume(settings, read_history_files(spark, args.history, args.format), warehouse)
+    load_id = resume(settings, history_index_of(warehouse, args.history, args.format), warehouse)
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 
@@ -55,8 +81,44 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 
+def _snapshots(spark: SparkSession, args: argparse.Namespace) -> Snapshots:
+    return Snapshots(Warehouse(Folder(spark, args.destination)))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(f"compacted {Warehouse(Folder(spark, args.destination)).compact()} dates")
+    warehouse = Warehouse(Folder(spark, args.destination))
+    dates = warehouse.compact()
+    Snapshots(warehouse).publish()
+    print(f"compacted {dates} dates")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"version {_snapshots(spark, args).publish()} is current")
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    recomputed = history_bars(readable_history(read_history_files(spark, args.history, args.format)))
+    print(f"version {publish_restatement(recomputed, _snapshots(spark, args))} is current")
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"version {_snapshots(spark, args).roll_back(args.version)} is current")
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    for number, reason in _snapshots(spark, args).history():
+        print(f"{number}: {reason}")
+
+
+def _paths(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in _snapshots(spark, args).paths(args.table, args.version, args.date):
+        print(path)
+
+
+def _rebalance(spark: SparkSession, args: argparse.Namespace) -> None:
+    runs, messages = read_table(spark, args.data_dir, "collector_runs"), bars_among(parsed_live(spark, args.data_dir))
+    settings = collector_settings(rebalance(runs, messages, Folder(spark, args.output)))
+    print(f"wrote the settings of {settings.count()} collectors")
 
 
 def _watchdog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,36 +140,53 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    collect = commands.add_parser("collect", help="start or resume: catch up from history, and follow the live feed")
-    catch_up = commands.add_parser("resume", help="append the bars of some history that lie after the stored ones")
-    for deployment in (collect, catch_up):
+    def command(name: str, action: Callable, purpose: str, takes_history: bool = False) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.add_argument("--destination", required=True, help="warehouse folder")
+        if takes_history:
+            added.add_argument("--history", required=True, help="folder of raw history rows")
+            added.add_argument("--format", choices=FILE_FORMATS, default="parquet")
+        added.set_defaults(run=action)
+        return added
+
+    collect = command("collect", _collect, "start or resume: catch up from history, and follow the live feed")
+    for deployment in (
+        collect,
+        command("resume", _resume, "append the bars of some history that lie after the stored ones", True),
+        command("backlog", _backlog, "tell how many landed minutes lie after the stored bars", True),
+    ):
         deployment.add_argument("--market", required=True, help="spot or perp")
         deployment.add_argument("--assets", required=True, help="comma-separated, such as AAA,BBB")
         deployment.add_argument("--intervals", default="5m,1h", help="5m, 1h or both (default)")
-        deployment.add_argument("--destination", required=True, help="warehouse folder")
-        deployment.add_argument("--history", required=True, help="folder in which raw history rows land")
-    catch_up.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-    catch_up.set_defaults(run=_resume)
+    collect.add_argument("--history", required=True, help="folder in which raw history rows land")
     collect.add_argument("--live-inbox", required=True, help="folder in which live messages land")
     collect.add_argument("--refetch-inbox", help="a second folder in which history rows land")
     collect.add_argument("--every", help="keep running and look for files this often, such as '10 seconds'")
     collect.add_argument("--batch-rows", type=int, default=BATCH_ROWS, help="rows of a backlog to commit at a time")
-    collect.set_defaults(run=_collect)
-
-    for name, purpose in (("backfill", "store all bars of some history"), ("repair", "fill holes from history")):
-        load = commands.add_parser(name, help=purpose)
-        load.add_argument("--history", required=True, help="folder of raw history rows")
-        load.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-        load.add_argument("--destination", required=True, help="warehouse folder")
-        load.set_defaults(run=_load)
-
-    for name, purpose, action in (
-        ("compact", "rewrite closed dates into few files without duplicates", _compact),
-        ("watchdog", "tell whether each collector has written recently enough", _watchdog),
-    ):
-        upkeep = commands.add_parser(name, help=purpose)
-        upkeep.add_argument("--destination", required=True, help="warehouse folder")
-        upkeep.set_defaults(run=action)
+    collect.add_argument("--wait-seconds", type=int, default=Wait().seconds, help="how long a series waits for history")
+    collect.add_argument("--wait-for-both-feeds", action="store_true", help="take nothing until both have passed it")
+    release = command("release", _release, "tell a collector that nothing more will land up to a seq")
+    release.add_argument("--market", required=True, choices=MARKETS)
+    release.add_argument("--through", required=True, type=int, metavar="SEQ")
+
+    command("backfill", _load, "store all bars of some history", True)
+    command("repair", _load, "fill holes from history", True)
+    command("compact", _compact, "rewrite closed dates into few files without duplicates, and publish them")
+    command("watchdog", _watchdog, "tell whether each collector has written recently enough")
+    command("publish", _publish, "publish the tables as a new version, if they have changed")
+    command("restate", _restate, "publish bars recomputed from history over the current version", True)
+    command("versions", _versions, "list the published versions")
+    roll_back = command("roll-back", _roll_back, "publish an earlier version again")
+    roll_back.add_argument("--version", required=True, type=int)
+    paths = command("paths", _paths, "list the Parquet files of a published table")
+    paths.add_argument("--table", required=True, choices=TABLE_NAMES.values())
+    paths.add_argument("--version", type=int, help="by default the current one")
+    paths.add_argument("--date", action="append", help="only this UTC date, such as 2024-01-31; may be repeated")
+
+    spread = commands.add_parser("rebalance", help="spread each market's series over its collectors by message load")
+    spread.add_argument("data_dir", help="folder of recorded tables")
+    spread.add_argument("--output", required=True, help="new folder for the assignment and the collectors' settings")
+    spread.set_defaults(run=_rebalance)
 
     listing = "\n".join(f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in PLANS.items())
     query = commands.add_parser(

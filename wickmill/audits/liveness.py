@@ -18,6 +18,11 @@ def _write_spans(writes: DataFrame) -> DataFrame:
     return writes.groupBy("run_id").agg(F.min("ping_at").alias("first_ping_at"), F.max("ping_at").alias("last_ping_at"))
 
 
+def current_runs(runs: DataFrame) -> DataFrame:
+    """The run of each deployment that started last."""
+    return keep_last(runs, ["tag"], RUN_ORDER)
+
+
 def watchdog(runs: DataFrame, writes: DataFrame, as_of: int | None = None) -> DataFrame:
     """Whether each deployment's current run has been silent too long: 'ok', 'start_delayed' or 'ping_delayed'.
 
@@ -25,7 +30,7 @@ def watchdog(runs: DataFrame, writes: DataFrame, as_of: int | None = None) -> Da
     """
     times = runs.select(F.col("start_at").alias("at")).union(writes.select("ping_at"))
     now = times.agg(F.max("at")).scalar() if as_of is None else F.lit(as_of)
-    current = keep_last(runs.select("tag", *RUN_ORDER, "start_limit", "ping_limit"), ["tag"], RUN_ORDER)
+    current = current_runs(runs.select("tag", *RUN_ORDER, "start_limit", "ping_limit"))
     wrote, silent = F.isnotnull("last_ping_at"), F.col("silent_seconds")
     status = (
         F.when(wrote & (silent > F.col("ping_limit")), "ping_delayed")

@@ -1,12 +1,16 @@
 """Folders on any file system that Spark can reach, through the session's Hadoop configuration."""
 
+import re
 import uuid
 from collections.abc import Collection
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MADE_BY_THIS_PROCESS: dict[str, "OwnedFolder"] = {}
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -20,6 +24,11 @@ def read_folders(spark: SparkSession, folders: Collection["Folder"], schema: str
     return spark.read.schema(schema).options(**options).parquet(*(folder.path for folder in folders))
 
 
+def literal_path(uri: str) -> str:
+    """The path by which Spark's readers open just the file that a scan reported under this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
 class Folder:
     """A location that may or may not exist yet."""
 
@@ -27,9 +36,12 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -45,6 +57,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted relative paths that match a glob pattern; none if this folder is missing."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-1 - pattern.count("/") :]) for entry in found)
+
     def children(self) -> list["Folder"]:
         """The folders directly inside, by name; none if this one is missing."""
         if not self.exists():
@@ -55,9 +72,20 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
-    def mark(self, marker: str) -> None:
-        """Leave an empty file as evidence that a step has finished."""
-        self._file_system.createNewFile((self / marker)._hadoop_path)
+    def mark(self, marker: str, text: str | None = None) -> None:
+        """Leave a file as evidence that a step has finished.
+
+        With a ``text``, the file appears whole or not at all, and it is an error if there is one already.
+        """
+        target = (self / marker)._hadoop_path
+        if text is None:
+            self._file_system.createNewFile(target)
+            return
+        draft = (self / f"_draft_{uuid.uuid4().hex}")._hadoop_path
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            raise FileExistsError(f"another writer has left {marker} in {self.path}")
 
     def is_marked(self, marker: str) -> bool:
         return (self / marker).exists()
@@ -68,14 +96,17 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def marked_children(self, marker: str) -> list["Folder"]:
-        """The folders directly inside that have the marker."""
-        markers = self._file_system.globStatus((self / "*" / marker)._hadoop_path)
-        return [self / found.getPath().getParent().getName() for found in markers]
+        """The folders directly inside that have the marker, by name."""
+        return [self / name.partition("/")[0] for name in self.names(f"*/{marker}")]
 
     def new_child(self, prefix: str) -> "OwnedFolder":
         """A folder inside this one, under a name that nothing else has."""
         return OwnedFolder(self, prefix)
 
+    def if_owned(self) -> "OwnedFolder | None":
+        """The object through which this process made the folder, if it did."""
+        return _MADE_BY_THIS_PROCESS.get(self.path)
+
     def read_parquet(self, schema: str) -> DataFrame:
         """The table here. A missing table is empty; any other failure to read it is raised."""
         return read_folders(self.spark, [self] if self.exists() else [], schema)
@@ -87,14 +118,15 @@ class OwnedFolder(Folder):
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}_{uuid.uuid4().hex}")
 
+    def remember(self) -> None:
+        """Let ``if_owned`` find this object until the folder is removed."""
+        _MADE_BY_THIS_PROCESS[self.path] = self
+
     def remove(self, part: str | None = None) -> None:
         """Remove the folder, or only the named part of it."""
-        self._file_system.delete((self / part if part else self)._hadoop_path, True)
-
-    def write_text(self, name: str, text: str) -> None:
-        stream = self._file_system.create((self / name)._hadoop_path, False)
-        with closing(stream):
-            stream.write(text.encode())
+        removed = self / part if part else self
+        self._file_system.delete(removed._hadoop_path, True)
+        _MADE_BY_THIS_PROCESS.pop(removed.path, None)
 
     def remove_at_exit(self) -> None:
         self.create()

@@ -28,6 +28,16 @@ def symbol_of(asset: Column) -> Column:
     return F.concat(asset, F.lit(QUOTE_ASSET))
 
 
+def asset_of(symbol: str) -> Column:
+    """The asset of a configured symbol."""
+    return F.left(symbol, F.length(symbol) - len(QUOTE_ASSET))
+
+
+def comma_list(item: Column | str) -> Column:
+    """An aggregate: the distinct items, sorted, as a setting."""
+    return F.array_join(F.sort_array(F.collect_set(item)), ",")
+
+
 def channel_of(symbol: Column) -> Column:
     """The live channel of a symbol. The collation keeps lower-casing independent of the JVM's locale."""
     lowered = F.lower(F.collate(symbol, "UNICODE")).cast("string")

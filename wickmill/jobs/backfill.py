@@ -12,6 +12,7 @@ from wickmill.operators.decode import bars_among, parse_history, rejects_among,
 from wickmill.operators.revisions import latest_minutes
 from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, QUARANTINE_SCHEMA, SERIES_TIME
 from wickmill.scratch import materialize
+from wickmill.sources.history_index import HistoryIndex
 from wickmill.sources.warehouse import Warehouse
 
 
@@ -42,13 +43,15 @@ class Resumption(NamedTuple):
     history: DataFrame
 
     @classmethod
-    def plan(cls, runs: DataFrame, stored: DataFrame, raw_history: DataFrame) -> "Resumption":
+    def plan(cls, runs: DataFrame, stored: DataFrame, raw_history: DataFrame | HistoryIndex) -> "Resumption":
         """Fix the cursors of everything that ``runs`` configure at the end of the ``stored`` bars.
 
         History up to a series' resume point is discarded before it is parsed, and up to the earliest of those
-        points even before it is joined to them.
+        points even before it is joined to them. Of indexed history, files with nothing later are not opened.
         """
         cursors = materialize(recover_cursors(runs, stored))
+        if isinstance(raw_history, HistoryIndex):
+            raw_history = raw_history.rows_after(resume_points(cursors))
         earliest = cursors.agg(F.min("resume_point")).scalar()
         recent = with_claimed_timestamp(raw_history).where(F.col("timestamp") > earliest)
         return cls(cursors, readable_history(after_resume_point(recent, resume_points(cursors))))
@@ -67,10 +70,10 @@ class Resumption(NamedTuple):
         return latest_minutes(pending).select(*SERIES_TIME, "resume_point", *MINUTE_MEASURES)
 
 
-def resume(runs: DataFrame, raw_history: DataFrame, warehouse: Warehouse) -> int:
+def resume(runs: DataFrame, raw_history: DataFrame | HistoryIndex, warehouse: Warehouse) -> int:
     """Append the finished bars after the end of each configured table; returns the load id.
 
     Holes before a cursor stay as they are; ``maintenance.repair_gaps`` fills those.
     """
     warehouse.recover()
-    return warehouse.append(Resumption.plan(runs, warehouse.read(), raw_history).new_bars())
+    return warehouse.append(Resumption.plan(runs, warehouse.ends(), raw_history).new_bars())

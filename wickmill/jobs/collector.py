@@ -1,8 +1,8 @@
 """The collector: check settings, recover cursors, catch up from history and follow the live feed."""
 
 import time
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.audits.liveness import SILENCE_LIMIT
 from wickmill.folders import Folder
-from wickmill.functions.naming import QUOTE_ASSET, settings_problem
+from wickmill.functions.naming import asset_of, comma_list, settings_problem
 from wickmill.operators.cursors import after_cursor, after_resume_point, recover_cursors, resume_points
-from wickmill.operators.decode import parse_history, parse_live, rejects_among, with_claimed_timestamp
+from wickmill.operators.decode import parse_history, parse_live, with_claimed_timestamp
 from wickmill.operators.joins import lookup, union_all
-from wickmill.operators.ordered import range_cuts
-from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, QUARANTINE_SCHEMA, SERIES, SERIES_INTERVAL
-from wickmill.scratch import materialize, summarized_table
+from wickmill.schemas import BAR_KEY, BAR_MEASURES, MARKETS, SERIES, SERIES_INTERVAL
+from wickmill.scratch import materialize
 from wickmill.session import run_together
 from wickmill.sources.landing import read_inbox, reject_unplaced
-from wickmill.sources.versioned import BatchLog, CarriedState
 from wickmill.sources.warehouse import Warehouse
-from wickmill.streaming.bars import BarBuilder
-from wickmill.streaming.job import Intake, MicroBatchJob
-
-BATCH_ROWS = 50_000_000
-_STEPS_PER_TRIGGER = 1_000_000
+from wickmill.streaming.admission import BATCH_ROWS, Part
+from wickmill.streaming.barrier import Wait
+from wickmill.streaming.handover import TwoFeedJob
 
 
 class InvalidSettings(ValueError):
@@ -51,54 +47,49 @@ def validated_markets(settings: DataFrame) -> list[str]:
     return markets
 
 
-class Collector(MicroBatchJob):
+def notices_of(destination: Folder, markets: Sequence[str]) -> Folder:
+    """The folder through which ``declare_landed`` reaches the collector of some markets."""
+    return destination / "notices" / "_".join(["for", *sorted(markets)])
+
+
+class Collector(TwoFeedJob):
     """Keeps the warehouse at ``destination`` current for any number of deployments.
 
     ``settings`` has a row of ``market``, ``assets`` and ``intervals`` for each. Creating the collector validates
-    them, takes cursors from the warehouse and logs a run for each market; then call ``follow``. History and live
-    messages are one stream with one ``seq`` order and one lateness rule, so every start first catches up with
-    whatever has landed of either. A backlog is committed in batches of about ``batch_rows``.
+    them, takes cursors from the warehouse's index and logs a run for each market; then call ``follow``. History and
+    live messages have one ``seq`` order and one lateness rule, so every start first catches up with whatever has
+    landed of either. A backlog is parsed and committed in batches of about ``batch_rows``, and ``wait`` says how
+    long live messages are held for history that has not landed yet.
 
     Progress is saved per set of series and intervals, however they are spelled. After a change the collector
     therefore starts over from the cursors, so that a new asset or interval gets its whole history.
     """
 
-    def __init__(self, settings: DataFrame, destination: Folder, batch_rows: int = BATCH_ROWS):
-        self._markets, self._batch_rows = validated_markets(settings), batch_rows
+    def __init__(self, settings: DataFrame, destination: Folder, batch_rows: int = BATCH_ROWS, wait: Wait = Wait()):
+        self._markets = validated_markets(settings)
         self.warehouse = Warehouse(destination, self._markets)
         self.warehouse.recover()
-        self.cursors = materialize(recover_cursors(settings, self.warehouse.read()))
+        self.cursors = materialize(recover_cursors(settings, self.warehouse.ends()))
         digest = self.cursors.agg(F.bit_xor(F.xxhash64(*SERIES_INTERVAL))).first()[0] or 0
-        super().__init__(destination / "collectors" / f"{digest % 2**64:016x}")
-        self.intake = Intake(self.progress)
-        self.builder = BarBuilder(self.progress)
-        self.quarantine = BatchLog(self.folder / "quarantine", QUARANTINE_SCHEMA)
-        self._cuts = CarriedState(self.progress / "backlog_cuts", "seq long")
-        self._first_run_id = time.time_ns() // 1000
-        log_start = partial(self.warehouse.runs.append, self._runs(), self._first_run_id)
+        own_folder = destination / "collectors" / f"{digest % 2**64:016x}"
+        super().__init__(own_folder, notices_of(destination, self._markets), wait, batch_rows)
+        starts = self.warehouse.runs.of("_".join(["of", *self._markets]))
+        self._first_run_id = max(time.time_ns() // 1000, starts.last_batch() + len(MARKETS))
+        log_start = partial(starts.append, self._runs(), self._first_run_id)
         fix_points = partial(materialize, resume_points(self.cursors))
         self._resume_points, _ = run_together(destination.spark, [fix_points, log_start])
 
-    def intake_of(self, live: DataFrame, *history: DataFrame) -> DataFrame:
-        """Raw messages and history rows, parsed. Other markets, and history that is not needed, are dropped first."""
-        is_ours = F.col("market").isin(self._markets)
-        feeds = [parse_live(live.where(is_ours))]
-        if history:
-            rows = with_claimed_timestamp(reject_unplaced(union_all(history).where(is_ours | F.isnull("market"))))
-            rows = lookup(rows, self._resume_points, SERIES, "left")
-            wanted = rows.where("timestamp IS NULL OR timestamp > resume_point")
-            feeds.append(parse_history(wanted))
-        return union_all(feeds)
-
     def follow(self, live: DataFrame, *history: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start on a stream of live messages and any streams of history rows; give the same ones on every start."""
-        return self.start(self.intake_of(live, *history), every)
+        """Start on the file streams of both feeds. Files with nothing of our markets are never parsed."""
+        fetched = (rows.where(self._is_ours() | F.isnull("market")) for rows in history)
+        return super().follow(live.where(self._is_ours()), *fetched, every=every)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with summarized_table(batch, rows=F.count("*"), rejects=F.count("reason")) as (parsed, counts):
-            for step, part in enumerate(self._parts(parsed, counts["rows"], batch_id), batch_id * _STEPS_PER_TRIGGER):
-                if not self.builder.has_passed(step):
-                    self._take_in(part, step, counts["rejects"] > 0)
+    def intake_of(self, live: DataFrame, history: DataFrame) -> DataFrame:
+        """Raw messages and history rows, parsed. Other markets, and history that is not needed, are dropped first."""
+        rows = with_claimed_timestamp(reject_unplaced(history.where(self._is_ours() | F.isnull("market"))))
+        rows = lookup(rows, self._resume_points, SERIES, "left")
+        wanted = rows.where("timestamp IS NULL OR timestamp > resume_point")
+        return union_all([parse_live(live.where(self._is_ours())), parse_history(wanted)])
 
     def appended(self) -> DataFrame:
         """The bars that the warehouse has gained since this collector took its cursors."""
@@ -108,42 +99,25 @@ class Collector(MicroBatchJob):
         """The rows of the warehouse's write log that this start is responsible for."""
         return self.warehouse.writes.read().where((F.col("run_id") - self._first_run_id).between(0, len(MARKETS) - 1))
 
+    def _is_ours(self) -> Column:
+        return F.col("market").isin(self._markets)
+
     def _run_id(self) -> Column:
         return self._first_run_id + F.array_position(F.lit(list(MARKETS)), F.col("market")) - 1
 
     def _runs(self) -> DataFrame:
-        def listed(items: Column | str) -> Column:
-            return F.array_join(F.sort_array(F.collect_set(items)), ",")
-
-        asset = F.left("symbol", F.length("symbol") - len(QUOTE_ASSET))
         return self.cursors.groupBy("market").agg(
             self._run_id().alias("run_id"),
             F.concat("market", F.lit(f"_{self.folder.name}")).alias("tag"),
-            listed(asset).alias("assets"),
-            listed("bar_interval").alias("intervals"),
+            comma_list(asset_of("symbol")).alias("assets"),
+            comma_list("bar_interval").alias("intervals"),
             F.expr(f"{self._first_run_id // 1_000_000}L AS start_at"),
             F.expr(f"{SILENCE_LIMIT}L AS start_limit"),
             F.expr(f"{SILENCE_LIMIT}L AS ping_limit"),
         )
 
-    def _parts(self, parsed: DataFrame, rows: int, batch_id: int) -> list[DataFrame]:
-        """A trigger's rows in ranges of ``seq`` that are common to all feeds. A replay finds the same cuts again."""
-        if rows <= self._batch_rows and not self._cuts.has(batch_id):
-            return [parsed]
-        measured = range_cuts(parsed, "seq", min(-(-rows // self._batch_rows), _STEPS_PER_TRIGGER))
-        proposed = parsed.sparkSession.createDataFrame([(int(cut),) for cut in measured], "seq long")
-        cuts = sorted(cut for (cut,) in self._cuts.save(proposed, batch_id).collect())
-        ranges = [F.col("seq").between(first, end - 1) for first, end in pairwise([-(2**63), *cuts, 2**63])]
-        ranges[0] |= F.isnull("seq")
-        return [parsed.where(within) for within in ranges]
-
-    def _take_in(self, parsed: DataFrame, step: int, has_rejects: bool) -> None:
-        def build() -> None:
-            arrivals = after_resume_point(self.intake.take(parsed, step, has_rejects), self._resume_points)
-            self.builder.advance(arrivals.drop("resume_point"), step, self._store)
-
-        set_aside = [partial(self.quarantine.append, rejects_among(parsed), step)] if has_rejects else []
-        run_together(self.folder.spark, [build, *set_aside])
+    def _offer(self, arrivals: DataFrame, part: Part, build: Callable[[DataFrame], None]) -> None:
+        self.barrier.pass_on(after_resume_point(arrivals, self._resume_points), part, build)
 
     def _store(self, bars: DataFrame) -> None:
         self.warehouse.append(after_cursor(bars, self.cursors), self._run_id())
@@ -161,13 +135,15 @@ def run_collector(
     refetch_inbox: str | None = None,
     every: str | None = None,
     batch_rows: int = BATCH_ROWS,
+    wait: Wait = Wait(),
 ) -> tuple[Collector, StreamingQuery]:
     """Start or resume one deployment, such as ``run_collector(spark, "perp", "AAA,BBB", "5m,1h", ...)``.
 
-    ``history`` and the inboxes are folders to which Parquet files of raw history rows and messages are added in
-    ``seq`` order. Invalid settings are rejected before any of them is opened. The stream looks for new files
-    ``every`` so often or, by default, ends once it has caught up.
+    ``history`` and the inboxes are folders to which Parquet files of raw history rows and messages are added, each
+    feed in ``seq`` order. Invalid settings are rejected before any of them is opened. The stream looks for new
+    files ``every`` so often or, by default, ends once it has caught up.
     """
-    collector = Collector(one_deployment(spark, market, assets, intervals), Folder(spark, destination), batch_rows)
+    settings = one_deployment(spark, market, assets, intervals)
+    collector = Collector(settings, Folder(spark, destination), batch_rows, wait)
     fetched = (read_inbox(spark, path, "history_rows") for path in (history, refetch_inbox) if path)
     return collector, collector.follow(read_inbox(spark, live_inbox, "live_messages"), *fetched, every=every)

@@ -1,5 +1,7 @@
 """Warehouse upkeep: load bars from elsewhere, fill holes, restate from history, compact and take stock."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from wickmill.functions.numeric import finite
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import keep_last
 from wickmill.schemas import BAR_KEY, LOADED_BAR_SCHEMA, SERIES_INTERVAL
-from wickmill.scratch import materialize
+from wickmill.scratch import materialize, temporary_table
+from wickmill.sources.snapshots import Snapshots
 from wickmill.sources.versioned import KeyedTable
 from wickmill.sources.warehouse import Warehouse
 
@@ -36,21 +39,24 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return by_date.agg(*stock_figures())
 
 
-def _files_by_date(warehouse: Warehouse) -> DataFrame:
-    columns = utc_date("timestamp"), finite("volume"), F.input_file_name()
-    tables = (
-        warehouse.table(*target).read().select(F.lit(name).alias("target_table"), *columns)
-        for target, name in TABLE_NAMES.items()
-    )
+def _files_by_date(snapshots: Snapshots, version: int) -> DataFrame:
+    columns, names = (utc_date("timestamp"), finite("volume"), F.input_file_name()), TABLE_NAMES.values()
+    tables = (snapshots.table(name, version).select(F.lit(name).alias("target_table"), *columns) for name in names)
     by_date = union_all(tables).toDF("target_table", "bar_date", "volume", "file").groupBy("target_table", "bar_date")
     return by_date.agg(*map(F.expr, ("count(*) AS rows", "count(DISTINCT file) AS files", "sum(volume) AS volume")))
 
 
 def compact(warehouse: Warehouse) -> DataFrame:
-    """Compact the closed dates, and report every table's rows and files per UTC date before and after."""
-    before = _files_by_date(warehouse).alias("before")
+    """Compact the closed dates and publish the result, so that other engines read the compacted files too.
+
+    The tables are published beforehand as well. The report has every table's rows and files per UTC date in
+    both versions, as a plain Parquet read of their paths finds them.
+    """
+    snapshots = Snapshots(warehouse)
+    before = _files_by_date(snapshots, snapshots.publish()).alias("before")
     warehouse.compact()
-    return before.join(_files_by_date(warehouse).alias("after"), ["target_table", "bar_date"]).select(
+    after = _files_by_date(snapshots, snapshots.publish()).alias("after")
+    return before.join(after, ["target_table", "bar_date"]).select(
         "target_table",
         "bar_date",
         (F.col("bar_date") < F.max("bar_date").over(Window.partitionBy("target_table"))).alias("closed"),
@@ -72,6 +78,18 @@ def repair_gaps(recomputed: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.append(lookup(recomputed, spans, SERIES_INTERVAL).where(inside))
 
 
+def _without_earliest(recomputed: DataFrame) -> DataFrame:
+    """History may lack the first minutes of each series' earliest bar, so that one never restates a stored bar."""
+    starts = recomputed.groupBy(*SERIES_INTERVAL).agg(F.min("timestamp").alias("earliest"))
+    return lookup(recomputed, starts, SERIES_INTERVAL).where(F.col("timestamp") > F.col("earliest")).drop("earliest")
+
+
+def publish_restatement(recomputed: DataFrame, snapshots: Snapshots) -> int:
+    """Publish bars recomputed from history over the current version, as one new load; returns the new version."""
+    with temporary_table(recomputed.withColumn("load_id", F.lit(time.time_ns() // 1000))) as load:
+        return snapshots.merge(_without_earliest(load), "restated from history")
+
+
 def _surviving_versions(versions: DataFrame) -> DataFrame:
     """The latest restatement wins, else the latest load. ``load_id`` remembers that a bar was ever stored."""
     ranked = versions.withColumn("loaded", F.col("load_id"))
@@ -95,9 +113,7 @@ class RestatedBars:
     def restate(self, recomputed: DataFrame) -> None:
         """Replace or insert the recomputed bars, except each series' earliest, which may lack its first minutes."""
         recomputed = materialize(recomputed.withColumn("restatement", F.unix_micros(F.current_timestamp())))
-        starts = recomputed.groupBy(*SERIES_INTERVAL).agg(F.min("timestamp").alias("earliest"))
-        complete = lookup(recomputed, starts, SERIES_INTERVAL).where(F.col("timestamp") > F.col("earliest"))
-        self._table.merge(complete.drop("earliest"))
+        self._table.merge(_without_earliest(recomputed))
 
     def read(self) -> DataFrame:
         """The bars, each with the ``outcome`` of restating: 'kept', 'inserted' or 'replaced'."""

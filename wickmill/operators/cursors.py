@@ -18,8 +18,16 @@ def _resume_point(cursor: str) -> Column:
     return F.min(cursor).over(Window.partitionBy(*SERIES))
 
 
+def table_ends(bars: DataFrame) -> DataFrame:
+    """The last ``timestamp`` of each series and interval. The result can stand in for the bars in another call."""
+    return bars.groupBy(*SERIES_INTERVAL).agg(F.max("timestamp").alias("timestamp"))
+
+
 def recover_cursors(runs: DataFrame, stored: DataFrame) -> DataFrame:
-    """A cursor for everything that the valid runs configure, and the ``start_ms`` to fetch history from."""
+    """A cursor for everything that the valid runs configure, and the ``start_ms`` to fetch history from.
+
+    ``stored`` are the stored bars, or just their ``table_ends``.
+    """
     wanted = configured_intervals(runs).withColumn("wanted", F.lit(True))
     return (
         union_all([wanted, stored.select(*SERIES_INTERVAL, "timestamp")])

@@ -24,16 +24,16 @@ def _with_bar(decoded: DataFrame) -> DataFrame:
     )
 
 
-def parse_history(rows: DataFrame) -> DataFrame:
+def parse_history(rows: DataFrame, *extras: str) -> DataFrame:
     """One row per history row, of ``kind`` 'bar' or 'unreadable'.
 
     Bars have a timestamp and the nine measures, non-finite ones null. Only unreadable rows keep their
-    ``payload``, along with a ``reason``.
+    ``payload``, along with a ``reason``. The columns named in ``extras`` are passed on.
     """
     decoded = rows.select("*", payloads.decode_row()).withColumns(
         {"origin": F.lit("history"), "kind": F.expr("if(fault IS NULL, 'bar', 'unreadable')"), "reason": F.col("fault")}
     )
-    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS)
+    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS, *extras)
 
 
 def with_claimed_timestamp(rows: DataFrame) -> DataFrame:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from wickmill.audits.liveness import watchdog
 from wickmill.functions.naming import target_table
-from wickmill.jobs import backfill, maintenance
+from wickmill.jobs import backfill, maintenance, rebalance
 from wickmill.jobs.collector import Collector
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import recover_cursors
+from wickmill.operators.decode import bars_among
 from wickmill.operators.joins import union_all
 from wickmill.operators.settings import valid_runs
 from wickmill.plans import inputs
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, PRICES
 from wickmill.scratch import materialize, scratch_folder
 from wickmill.sources.replay import Replay
+from wickmill.sources.snapshots import Snapshots
 from wickmill.sources.tables import read_payloads, read_stored_bars, read_table
 from wickmill.sources.warehouse import Warehouse
+from wickmill.streaming.barrier import NO_WAIT
 
 logger = logging.getLogger(__name__)
 
@@ -85,14 +88,31 @@ def restate_bars_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BAR_KEY, "outcome", *PRICES, "volume", "twap")
 
 
+def publish_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored bars, restate them from history and roll that back; tell what each version changed."""
+    snapshots = Snapshots(Warehouse(scratch_folder(spark, "warehouse")))
+    as_stored = snapshots.merge(read_stored_bars(spark, data_dir), "the stored bars")
+    restated = maintenance.publish_restatement(history_bars(inputs.history(spark, data_dir)), snapshots)
+    return union_all(map(snapshots.changes, (as_stored, restated, snapshots.roll_back(as_stored))))
+
+
+def rebalance_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every configured series one collector of its market, so that their message loads are nearly equal."""
+    runs, messages = read_table(spark, data_dir, "collector_runs"), bars_among(inputs.parsed_live(spark, data_dir))
+    return rebalance.rebalance(runs, messages, scratch_folder(spark, "subscriptions")).drop("intervals")
+
+
 def _collector_sessions(spark: SparkSession, data_dir: str, cuts: Sequence[float]) -> Iterator[Collector]:
-    """After each delivery of both feeds, a new collector for all valid settings that has caught up and stopped."""
+    """After each delivery of both feeds, a new collector for all valid settings that has caught up and stopped.
+
+    A delivery takes both feeds to the same ``seq``, so no message has history to wait for.
+    """
     runs = valid_runs(read_table(spark, data_dir, "collector_runs"))
     destination = inputs.warehouse_copy(spark, data_dir).folder
     feeds = {name: read_table(spark, data_dir, name) for name in ("live_messages", "history_rows")}
     replay = Replay("seq", cuts, **feeds)
     for _ in replay:
-        collector = Collector(runs, destination)
+        collector = Collector(runs, destination, wait=NO_WAIT)
         collector.follow(*map(replay.stream, feeds)).awaitTermination()
         yield collector
 
@@ -116,10 +136,11 @@ def collector_restart_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "live_messages")
     first, last = messages.agg(F.min("seq"), F.max("seq")).fillna(0).first()
     cuts = [first + session * ((last - first) // 3) + 1 for session in (1, 2)]
+    sessions = [(collector, collector.appended()) for collector in _collector_sessions(spark, data_dir, cuts)]
     journals = []
-    for session, collector in enumerate(_collector_sessions(spark, data_dir, cuts), 1):
+    for session, (collector, bars) in enumerate(sessions, 1):
         table = target_table(F.col("market"), F.col("bar_interval")).alias("target_table")
-        appended = collector.appended().groupBy(table, "symbol").agg(*maintenance.stock_figures())
+        appended = bars.groupBy(table, "symbol").agg(*maintenance.stock_figures())
         logged = collector.writes().groupBy("target_table").agg(F.sum("bar_count").alias("logged_bars"))
         journals.append(appended.join(logged, "target_table", "left").select(F.lit(session).alias("session"), "*"))
     health = watchdog(collector.warehouse.runs.read(), collector.warehouse.writes.read())

@@ -4,10 +4,12 @@ from wickmill.plans.inputs_sql import (
     BOTH_FEEDS,
     HISTORY_BARS,
     HISTORY_MINUTES,
+    LIVE_MINUTES,
     NINE,
     STORED,
     TARGET_TABLE,
     accepted,
+    date_of,
     each,
     finished_bars,
     latest,
@@ -82,3 +84,28 @@ FROM (SELECT * FROM {STORED}
 FULL JOIN (SELECT * FROM {HISTORY_BARS}
            QUALIFY timestamp > min(timestamp) OVER (PARTITION BY market, symbol, bar_interval)) AS h
     USING (market, symbol, bar_interval, timestamp)"""
+
+# What ``publish_bar_snapshots`` reports, but for the numbers of files.
+VERSION_CHANGES = f"""
+WITH keys AS (
+    SELECT {TARGET_TABLE} AS target_table, {date_of("timestamp")} AS bar_date, outcome, volume, stored_volume
+    FROM ({RESTATE_BARS_FROM_HISTORY})
+    LEFT JOIN (SELECT market, symbol, bar_interval, timestamp, arg_max(volume, load_id) AS stored_volume
+               FROM {STORED} GROUP BY ALL) USING (market, symbol, bar_interval, timestamp)
+    WHERE market IN ('spot', 'perp'))
+SELECT target_table, version, bar_date, count(*) FILTER (version = 2 OR outcome <> 'inserted') AS bars,
+       coalesce(sum(held) FILTER (isfinite(held)), 0) AS volume,
+       count(*) FILTER (version = if(outcome = 'inserted', 2, 1)) AS added,
+       count(*) FILTER (version = 3 AND outcome = 'inserted') AS removed,
+       count(*) FILTER (version > 1 AND outcome = 'replaced') AS replaced
+FROM (SELECT *, if(version = 2, volume, stored_volume) AS held FROM (SELECT *, unnest([1, 2, 3]) AS version FROM keys))
+GROUP BY target_table, version, bar_date HAVING version > 1 OR bars > 0"""
+
+# What ``rebalance_subscriptions`` starts from.
+SERIES_LOADS = f"""
+WITH received AS (
+    SELECT tag, m.market, symbol, count(*) AS n FROM {LIVE_MINUTES} AS m JOIN collector_runs USING (run_id) GROUP BY ALL)
+SELECT market, symbol, coalesce(n, 0) AS messages, coalesce(tags, 1) AS collectors
+FROM (SELECT DISTINCT market, symbol FROM ({CURSOR_RECOVERY}))
+LEFT JOIN (SELECT market, symbol, max(n) AS n FROM received GROUP BY ALL) USING (market, symbol)
+LEFT JOIN (SELECT market, count(DISTINCT tag) AS tags FROM received GROUP BY ALL) USING (market)"""

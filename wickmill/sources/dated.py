@@ -1,103 +1,126 @@
 """A Parquet table partitioned by ``bar_date`` whose dates can be compacted without touching a file.
 
-A compaction writes its dates to a new folder under ``_compacted``, with a list of the appended files that they
-stand for, and counts once that folder is marked complete. Readers then take those dates from there, plus any
-files appended later. Other engines ignore the folder and go on reading the appended files.
+A compaction writes its dates to a new folder under ``_compacted``, each with a list of the appended files that it
+stands for. It counts once the table's index, which has one line per compacted date, points there. Readers then
+take such a date from that folder, plus any files appended later. To read one date they open the index and at
+most that date's list, however many compactions there have been. ``Snapshots`` hands the same files to other engines.
 """
 
-import json
 import uuid
 from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wickmill.folders import Folder, read_folders
+from wickmill.functions.epochs import utc_date
+from wickmill.sources.ledger import Ledger, digest_of
 
-_COMPLETE = "_COMPLETE"
-_MANIFEST = "_replaced_files.json"
+_COMPACTED = "_compacted"
+_REPLACED = "_replaced_files.txt"
+_FIRST_SECOND_OF_0001 = -62_135_596_800
+_LAST_SECOND_OF_9999 = 253_402_300_799
 
 
-class _Compacted(NamedTuple):
-    folder: Folder
-    replaces: frozenset[str]
+def partition_date() -> Column:
+    """The date of ``timestamp``. Absurd ones share the first or last partition instead of failing the write."""
+    return utc_date(f"least(greatest(timestamp, {_FIRST_SECOND_OF_0001}), {_LAST_SECOND_OF_9999})")
 
 
-def _partition(day: date | str) -> str:
+def partition_name(day: date | str) -> str:
     return f"bar_date={day}"
 
 
+class _Date(NamedTuple):
+    """Where a date's rows are: in the folder of its last ``compaction``, if any, and in ``loose`` appended files."""
+
+    compaction: str | None
+    loose: set[str]
+    superseded: set[str]
+
+
 class DatedTable:
     """``schema`` includes ``bar_date``. A table that has not been created is empty."""
 
     def __init__(self, folder: Folder, schema: str):
-        self._folder, self._schema = folder, schema
-        self._compactions = folder / "_compacted"
+        self.folder, self._schema = folder, schema
+        self._index = Ledger(folder / _COMPACTED / "_index")
 
     def append(self, rows: DataFrame, mode: str = "append") -> None:
         # With an attempt number of its own, this write cannot commit task output left by a killed one.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
         writer = rows.hint("rebalance", "bar_date").write.options(**attempt)
-        writer.parquet(self._folder.path, mode=mode, partitionBy="bar_date")
+        writer.parquet(self.folder.path, mode=mode, partitionBy="bar_date")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows or, without listing any others, those of some dates."""
-        compacted = {day: part for day, part in self._compacted().items() if dates is None or day in dates}
-        if not compacted:
+        compactions = self._compactions(dates)
+        if not compactions:
             return self._appended(dates)
-        appended = []
-        for day, names in self._appended_files(dates).items():
-            partition = self._folder / _partition(day)
-            if day in compacted:
-                appended += [partition / name for name in names - compacted[day].replaces]
-            else:
-                appended.append(partition)
-        rewritten = self._read(self._compactions, [part.folder for part in compacted.values()]).drop("version")
-        return self._read(self._folder, appended).unionByName(rewritten)
+        appended, rewritten = [], []
+        for day, (compaction, loose, _) in self._dates(compactions, dates).items():
+            partition = self.folder / partition_name(day)
+            appended += [partition / name for name in loose] if compaction else [partition]
+            rewritten += [self.folder / compaction] if compaction else []
+        compacted = self._read(self.folder / _COMPACTED, rewritten).drop("version")
+        return self._read(self.folder, appended).unionByName(compacted)
+
+    def files(self) -> dict[date, list[str]]:
+        """For each date, the data files that hold its rows, relative to the table's folder."""
+        files = defaultdict(list)
+        for day, (compaction, loose, _) in self._dates(self._compactions()).items():
+            files[day] += [f"{partition_name(day)}/{name}" for name in sorted(loose)]
+            if compaction:
+                files[day] += [f"{compaction}/{name}" for name in (self.folder / compaction).names("*.parquet")]
+        return dict(files)
 
     def loose_closed_dates(self) -> list[date]:
         """The dates before the table's last that have files which no compaction stands for."""
-        compacted, appended = self._compacted(), self._appended_files()
-        last = max([*compacted, *appended], default=None)
-        loose = (day for day, names in appended.items() if day not in compacted or names - compacted[day].replaces)
-        return sorted(day for day in loose if day < last)
+        held = self._dates(self._compactions())
+        return [day for day in sorted(held)[:-1] if held[day].loose]
 
     def replace(self, dates: Collection[date], rows: DataFrame) -> None:
         """Let ``rows`` stand for everything that the dates hold now, all or nothing. No append may run meanwhile."""
-        version = self._compactions.new_child(f"version={len(self._compactions.children()):08}")
-        replaced = {str(day): sorted(names) for day, names in self._appended_files(dates).items()}
+        last = self._index.last()
+        version, replaced = (self.folder / _COMPACTED).new_child(f"version={last + 1:08}"), self._appended_files(dates)
         rows.write.parquet(version.path, partitionBy="bar_date")
-        version.write_text(_MANIFEST, json.dumps(replaced))
-        version.mark(_COMPLETE)
+        for day in dates:
+            (version / partition_name(day)).mark(_REPLACED, "\n".join(sorted(replaced[day])))
+        lines = {str(day): [version.name, digest_of(replaced[day])] for day in dates}
+        self._index.add(self._index.read(last) | lines, after=last)
 
     def superseded_files(self) -> list[str]:
-        """The appended files that this class no longer reads. Whether to keep them is up to the table's owner."""
-        appended = self._appended_files()
-        return sorted(
-            (self._folder / _partition(day) / name).path
-            for day, part in self._compacted().items()
-            for name in part.replaces & appended[day]
-        )
+        """The appended files that this class no longer reads. Published versions may still name them."""
+        held = self._dates(self._compactions())
+        return sorted((self.folder / partition_name(day) / name).path for day in held for name in held[day].superseded)
 
     def _read(self, base: Folder, parts: list[Folder]) -> DataFrame:
         return read_folders(base.spark, parts, self._schema, basePath=base.path)
 
     def _appended(self, dates: Collection[date] | None) -> DataFrame:
-        folders = [self._folder] if dates is None else [self._folder / _partition(day) for day in dates]
-        return self._read(self._folder, list(filter(Folder.exists, folders)))
+        folders = [self.folder] if dates is None else [self.folder / partition_name(day) for day in dates]
+        return self._read(self.folder, list(filter(Folder.exists, folders)))
 
     def _appended_files(self, dates: Collection[date] | None = None) -> dict[date, set[str]]:
         files = defaultdict(set)
         for *_, partition, name in (path.split("/") for path in self._appended(dates).inputFiles()):
-            files[date.fromisoformat(partition.removeprefix(_partition("")))].add(name)
+            files[date.fromisoformat(partition.removeprefix(partition_name("")))].add(name)
         return files
 
-    def _compacted(self) -> dict[date, _Compacted]:
-        versions = sorted(self._compactions.marked_children(_COMPLETE), key=lambda version: version.name)
-        return {
-            date.fromisoformat(day): _Compacted(version / _partition(day), frozenset(names))
-            for version in versions
-            for day, names in json.loads(version.read_text(_MANIFEST)).items()
-        }
+    def _compactions(self, dates: Collection[date] | None = None) -> dict[date, list[str]]:
+        """The index's lines: each date's last compaction, and a digest of the files that it replaced."""
+        lines = {date.fromisoformat(day): line for day, line in self._index.read(self._index.last()).items()}
+        return lines if dates is None else {day: lines[day] for day in dates if day in lines}
+
+    def _dates(self, compactions: dict[date, list[str]], dates: Collection[date] | None = None) -> dict[date, _Date]:
+        """A date's list of replaced files is opened only if files have come or gone since it was compacted."""
+        appended = self._appended_files(dates)
+        held = {day: _Date(None, names, set()) for day, names in appended.items()}
+        for day, (version, digest) in compactions.items():
+            place, superseded = f"{_COMPACTED}/{version}/{partition_name(day)}", appended[day]
+            if superseded and digest_of(superseded) != digest:
+                superseded = superseded.intersection((self.folder / place).read_text(_REPLACED).splitlines())
+            held[day] = _Date(place, appended[day] - superseded, superseded)
+        return held

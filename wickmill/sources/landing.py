@@ -1,6 +1,6 @@
 """Landed files: raw history as CSV, JSON lines or Parquet, and Parquet inboxes read as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickmill.functions.numeric import any_of
@@ -28,14 +28,17 @@ def write_history_files(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
 
 
-def read_history_files(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """One raw history row per record.
+def read_history_files(
+    spark: SparkSession, path: str | list[str], file_format: str = "parquet", *extras: Column
+) -> DataFrame:
+    """One raw history row per record of the files at or anywhere under ``path``, with any ``extras`` of the scan.
 
     A record that does not fit the schema, or lacks its series or arrival order, gets its whole text as its
     payload. That makes it unreadable, so it is set aside with the other rejects rather than lost.
     """
     reader = spark.read.format(file_format).schema(f"{TABLES['history_rows']}, broken_record string")
-    records = reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record").load(path)
+    reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record", recursiveFileLookup=True)
+    records = reader.load(path).select("*", *extras)
     return reject_unplaced(records).withColumn("payload", F.coalesce("broken_record", "payload")).drop("broken_record")
 
 

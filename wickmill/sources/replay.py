@@ -41,14 +41,19 @@ class Replay:
         """The stream on which one of the tables arrives."""
         return read_inbox(self._folder.spark, (self._folder / f"inbox/{table}").path, table)
 
+    def deliver(self) -> str | None:
+        """Land the next delivery and return its name, or None if all have landed."""
+        if not self._waiting:
+            return None
+        delivery = self._waiting.pop(0)
+        for name in self._tables:
+            if (self._folder / f"staged/{name}/{delivery}").exists():
+                self._folder.move(f"staged/{name}/{delivery}", f"inbox/{name}/{delivery.replace('=', '_')}")
+        return delivery
+
     def __iter__(self) -> Iterator[str]:
         """Land the waiting deliveries, pausing after each. The landed copies of the tables are removed at the end."""
-        while self._waiting:
-            delivery = self._waiting.pop(0)
-            for name in self._tables:
-                if (self._folder / f"staged/{name}/{delivery}").exists():
-                    self._folder.move(f"staged/{name}/{delivery}", f"inbox/{name}/{delivery.replace('=', '_')}")
-            yield delivery
+        yield from iter(self.deliver, None)
         self._folder.remove()
 
     def feed(self, start: Callable[[], StreamingQuery]) -> None:

@@ -11,20 +11,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wickmill.folders import Folder
-from wickmill.functions.epochs import utc_date
+from wickmill.folders import Folder, empty_frame
 from wickmill.functions.naming import TABLE_NAMES
+from wickmill.operators.cursors import table_ends
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.revisions import keep_last
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, INTERVALS, LOADED_BAR_SCHEMA, MARKETS, TABLES, doubles, measures_of
 from wickmill.session import run_together
-from wickmill.sources.dated import DatedTable
-from wickmill.sources.versioned import BatchLog
+from wickmill.sources.dated import DatedTable, partition_date
+from wickmill.sources.deltas import DeltaLog, SharedLog
 
 ROWS_PER_FILE = 1_000_000
-_LAST_SECOND_OF_9999 = 253_402_300_799
-_TARGETS = list(TABLE_NAMES)
 _JOURNALLED = f"{LOADED_BAR_SCHEMA}, run_id long"
+_TABLE_END = "market string, symbol string, bar_interval string, timestamp long"
+_STAGED, _ADOPTING = "_STAGED", "_ADOPTING"
 
 
 class _Share(NamedTuple):
@@ -38,18 +38,35 @@ class _Share(NamedTuple):
     first_timestamp: int
 
 
-def _partition_date() -> Column:
-    """Absurd timestamps share the first or last partition instead of failing the write."""
-    return utc_date(f"least(greatest(timestamp, 0), {_LAST_SECOND_OF_9999})")
+def file_schema(interval: str) -> str:
+    """The columns in the files of an interval's tables."""
+    return f"timestamp long, {doubles(measures_of(interval))}, symbol string, load_id long"
 
 
-def _bound_for(market: str, interval: str) -> str:
-    return f"market = '{market}' AND bar_interval = '{interval}'"
+def bound_for(bars: DataFrame, market: str, interval: str) -> DataFrame:
+    """The bars that belong in one table."""
+    return bars.where(f"market = '{market}' AND bar_interval = '{interval}'")
+
+
+def as_stored(bars: DataFrame, interval: str) -> DataFrame:
+    """Bars with the columns of an interval's files, and their ``bar_date``."""
+    rows = bars.selectExpr("timestamp", *measures_of(interval), "symbol", "load_id")
+    return rows.withColumn("bar_date", partition_date())
+
+
+def with_target(rows: DataFrame, market: str, interval: str) -> DataFrame:
+    """One table's rows behind the columns ``target_table``, ``market`` and ``bar_interval``."""
+    name = TABLE_NAMES[market, interval]
+    return rows.selectExpr(f"'{name}' AS target_table", f"'{market}' AS market", f"'{interval}' AS bar_interval", "*")
+
+
+def _published(market: str) -> str:
+    return f"_PUBLISHED_{market}"
 
 
 def _contents() -> list[Column]:
     """Aggregates of a load: where its bars go, and the ``first`` of their timestamps."""
-    place = F.struct("market", "bar_interval", "load_id", "run_id", _partition_date())
+    place = F.struct("market", "bar_interval", "load_id", "run_id", partition_date())
     places = F.to_json(F.collect_set(place), {"ignoreNullFields": "false"})
     return [places.alias("places"), F.min("timestamp").alias("first")]
 
@@ -58,7 +75,11 @@ def _shares(places: str, first: int) -> list[_Share]:
     dates = defaultdict(list)
     for *target, day in map(dict.values, json.loads(places)):
         dates[tuple(target)].append(date.fromisoformat(day))
-    return [_Share(*target, days, first) for target, days in dates.items()]
+    return [_Share(*target, days, first) for target, days in dates.items() if target[:2] in TABLE_NAMES]
+
+
+def _staged_shares(entry: Folder) -> list[_Share]:
+    return _shares(*entry.read_parquet(_JOURNALLED).agg(*_contents()).first())
 
 
 def _compact(table: DatedTable, dates: list[date], rows_per_file: int) -> None:
@@ -80,31 +101,37 @@ class Warehouse:
 
     Appending Parquet files is not atomic, and a cursor taken from a half-written table would step over
     the missing bars for good. So each load is first written whole to a journal, and the market's
-    next writer completes the loads that are still there.
+    next writer completes the loads that are still there. A load leaves the journal once the tables, the
+    market's index of where each series ends, and the write log all have it.
 
     ``runs`` and ``writes`` log the collectors' starts and successful appends, as the watchdog expects them.
     """
 
     def __init__(self, folder: Folder, markets: Sequence[str] = MARKETS):
         self.folder = folder
-        self.runs = BatchLog(folder / "collector_runs", TABLES["collector_runs"])
-        self.writes = BatchLog(folder / "write_log", TABLES["write_log"])
-        self._markets = [market for market in MARKETS if market in markets]
+        self.markets = [market for market in MARKETS if market in markets]
+        self.runs = SharedLog(folder / "collector_runs", TABLES["collector_runs"])
+        self.writes = SharedLog(folder / "write_log", TABLES["write_log"])
         self._journal = folder / "_journal"
+        self._ends = {name: DeltaLog(folder / "_cursors" / name, _TABLE_END, table_ends) for name in self.markets}
 
     def table(self, market: str, interval: str) -> DatedTable:
         """One table as it is stored."""
-        schema = f"timestamp long, {doubles(measures_of(interval))}, symbol string, load_id long, bar_date date"
-        return DatedTable(self.folder / TABLE_NAMES[market, interval], schema)
+        return DatedTable(self.folder / TABLE_NAMES[market, interval], f"{file_schema(interval)}, bar_date date")
 
     def read(self) -> DataFrame:
         """All four tables, with ``target_table``, ``market`` and ``bar_interval`` telling them apart."""
-        return union_all(
-            self.table(market, interval)
-            .read()
-            .selectExpr(f"'{name}' AS target_table", f"'{market}' AS market", f"'{interval}' AS bar_interval", "*")
-            for (market, interval), name in TABLE_NAMES.items()
-        )
+        return union_all(self._bars(*target) for target in TABLE_NAMES)
+
+    def ends(self) -> DataFrame:
+        """The last ``timestamp`` of each series and interval of ``markets``, as a scan of the tables would give it.
+
+        It comes from the index, and nothing is written. Bars are opened only for the dates of a load that is still
+        in the journal, or if the tables were filled by other means and no writer has indexed them yet.
+        """
+        if not self.markets:
+            return empty_frame(self.folder.spark, _TABLE_END)
+        return union_all(map(self._ends_of, self.markets))
 
     def stored(self, interval: str) -> DataFrame:
         """One interval's bars of both markets, with the columns of a ``stored_bars`` input table."""
@@ -116,9 +143,18 @@ class Warehouse:
         return self.read().where(F.col("load_id").isin(*load_ids)).selectExpr(*BAR_KEY, *BAR_MEASURES)
 
     def adopt(self, stored: DataFrame, mode: str = "error") -> None:
-        """Create the tables, or 'append' to them, from bars stored elsewhere: with their load ids and duplicates."""
-        writes = (partial(self._write, stored.where(_bound_for(*target)), *target, mode) for target in TABLE_NAMES)
-        run_together(self.folder.spark, writes)
+        """Create the tables, or 'append' to them, from bars stored elsewhere: with their load ids and duplicates.
+
+        This is not journalled. If it is interrupted, the next writer indexes whatever has arrived.
+        """
+        self.recover()
+        load_id = self._next_load_id()
+        entry = self._journal.new_child("_".join([str(load_id), *self.markets]))
+        entry.mark(_ADOPTING)
+        targets = [(market, interval) for market in self.markets for interval in INTERVALS]
+        steps = [partial(self._write, bound_for(stored, *target), *target, mode) for target in targets]
+        run_together(self.folder.spark, [*steps, *(partial(self._index, stored, m, load_id) for m in self.markets)])
+        entry.remove()
 
     def append(self, bars: DataFrame, run_id: Column | None = None) -> int:
         """Add the bars, one per key, that their tables do not hold yet, and return the id of this load.
@@ -126,21 +162,29 @@ class Warehouse:
         Given the ``run_id`` of each bar's market, every table that gains bars gets one row in ``writes``.
         """
         self.recover()
-        load_id = time.time_ns() // 1000
-        entry = self._journal.new_child("_".join([str(load_id), *self._markets]))
+        load_id = self._next_load_id()
+        entry = self._journal.new_child("_".join([str(load_id), *self.markets]))
         signed, contents = bars.withColumn("run_id", F.lit(run_id).cast("long")), Observation()
         load = signed.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id", "run_id")
         load.observe(contents, *_contents()).write.parquet(entry.path)
-        entry.mark("_STAGED")
-        self._publish(entry, _shares(**contents.get))
+        entry.mark(_STAGED)
+        self._publish(entry, _shares(**contents.get), self.markets)
         entry.remove()
         return load_id
 
     def recover(self) -> None:
-        """Complete interrupted appends. Call this before taking cursors from the tables."""
-        for entry in self._journal.marked_children("_STAGED"):
-            if any(market in entry.name and not entry.is_marked(f"_PUBLISHED_{market}") for market in self._markets):
-                self._publish(entry, _shares(*entry.read_parquet(_JOURNALLED).agg(*_contents()).first()))
+        """Complete interrupted appends, and index tables that were filled by other means. Writers call this first."""
+        for market in self.markets:
+            if not self._is_indexed(market):
+                self.reindex(market)
+            for entry in self._unfinished(market, _STAGED):
+                self._publish(entry, _staged_shares(entry), [market])
+
+    def reindex(self, market: str) -> None:
+        """Build a market's index of ``ends`` anew from a scan, as is needed after its files were changed by hand."""
+        self._ends[market].replace(self._scanned_ends(market), self._next_load_id())
+        for entry in self._unfinished(market, _ADOPTING):
+            entry.mark(_published(market))
 
     def compact(self, rows_per_file: int = ROWS_PER_FILE) -> int:
         """Rewrite each table's closed dates into few files, with the last load of each bar; returns how many.
@@ -149,24 +193,63 @@ class Warehouse:
         were compacted. An interrupted compaction changes nothing. No file is removed: see ``DatedTable``.
         """
         self.recover()
-        tables = [self.table(market, interval) for market in self._markets for interval in INTERVALS]
+        tables = [self.table(market, interval) for market in self.markets for interval in INTERVALS]
         work = [(table, dates) for table in tables if (dates := table.loose_closed_dates())]
         run_together(self.folder.spark, (partial(_compact, *each, rows_per_file) for each in work))
         return sum(len(dates) for _, dates in work)
 
-    def _publish(self, entry: Folder, shares: list[_Share]) -> None:
-        load = entry.read_parquet(_JOURNALLED)
-        own = (share for share in shares if share.market in self._markets and share.interval in INTERVALS)
-        run_together(self.folder.spark, (partial(self._append_missing, load, share) for share in own))
-        for market in self._markets:
-            entry.mark(f"_PUBLISHED_{market}")
+    def _bars(self, market: str, interval: str, dates: list[date] | None = None) -> DataFrame:
+        return with_target(self.table(market, interval).read(dates), market, interval)
+
+    def _next_load_id(self) -> int:
+        """The time in microseconds, unless the clock has gone back."""
+        return max([time.time_ns() // 1000, *(index.last_batch() + 1 for index in self._ends.values())])
+
+    def _unfinished(self, market: str, marker: str) -> list[Folder]:
+        entries = self._journal.marked_children(marker)
+        return [entry for entry in entries if market in entry.name and not entry.is_marked(_published(market))]
+
+    def _is_indexed(self, market: str) -> bool:
+        if self._unfinished(market, _ADOPTING):
+            return False
+        is_begun = self._ends[market].last_batch() >= 0
+        return is_begun or not any(self.table(market, interval).folder.exists() for interval in INTERVALS)
+
+    def _scanned_ends(self, market: str) -> DataFrame:
+        return table_ends(union_all(self._bars(market, interval) for interval in INTERVALS))
+
+    def _ends_of(self, market: str) -> DataFrame:
+        if not self._is_indexed(market):
+            return self._scanned_ends(market)
+        index, entries = self._ends[market], self._unfinished(market, _STAGED)
+        shares = [share for entry in entries for share in _staged_shares(entry) if share.market == market]
+        if not shares:
+            return index.read()
+        if shares[0].load_id < index.last_batch():
+            return self._scanned_ends(market)
+        arrived = (self._bars(market, share.interval, share.dates) for share in shares)
+        return table_ends(union_all([index.before(shares[0].load_id), *arrived]))
+
+    def _publish(self, entry: Folder, shares: list[_Share], markets: Sequence[str]) -> None:
+        load, own = entry.read_parquet(_JOURNALLED), [share for share in shares if share.market in markets]
+        steps = [partial(self._append_missing, load, share) for share in own]
+        steps += [partial(self._index, load, *each) for each in {(share.market, share.load_id) for share in own}]
+        run_together(self.folder.spark, steps)
+        for market in markets:
+            entry.mark(_published(market))
+
+    def _index(self, bars: DataFrame, market: str, load_id: int) -> None:
+        """An index that was rebuilt while the load was unfinished has passed its id, but still needs its bars."""
+        index = self._ends[market]
+        own = bars.where((F.col("market") == market) & F.col("bar_interval").isin(*INTERVALS))
+        index.append(table_ends(own), load_id if load_id >= (last := index.last_batch()) else last + 1)
 
     def _append_missing(self, load: DataFrame, share: _Share) -> None:
         """To find what is already there, only the load's own dates are listed, and only their keys are read."""
         key, target = ["timestamp", "symbol"], (share.market, share.interval)
         table = self.table(*target)
         held = table.read(share.dates).where(f"timestamp >= {share.first_timestamp}").select(*key).distinct()
-        self._write(load.where(_bound_for(*target)).join(held, key, "left_anti"), *target, "append")
+        self._write(bound_for(load, *target).join(held, key, "left_anti"), *target, "append")
         if share.run_id is not None:
             written = table.read(share.dates).where(f"load_id = {share.load_id}")
             entry = written.selectExpr(
@@ -175,8 +258,7 @@ class Warehouse:
                 f"'{TABLE_NAMES[target]}' AS target_table",
                 "count(*) AS bar_count",
             )
-            self.writes.append(entry.where("bar_count > 0"), share.load_id * len(TABLE_NAMES) + _TARGETS.index(target))
+            self.writes.of(TABLE_NAMES[target]).append(entry.where("bar_count > 0"), share.load_id)
 
     def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:
-        rows = bars.selectExpr("timestamp", *measures_of(interval), "symbol", "load_id")
-        self.table(market, interval).append(rows.withColumn("bar_date", _partition_date()), mode)
+        self.table(market, interval).append(as_stored(bars, interval), mode)

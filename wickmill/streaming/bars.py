@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
@@ -11,64 +11,80 @@ from wickmill.functions.epochs import bucket_start
 from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minutes
 from wickmill.operators.decode import ARRIVAL_COLUMNS, parse_live
 from wickmill.operators.joins import lookup, union_all
-from wickmill.operators.revisions import accepted_minutes, clean_arrivals
+from wickmill.operators.revisions import accepted_minutes, clean_arrivals, keep_last, newest_timestamps
 from wickmill.schemas import BAR_SCHEMA, FIVE_MINUTES, HOUR, INTERVALS, MINUTE_MEASURES, SERIES, SERIES_TIME, doubles
 from wickmill.scratch import summarized_table
 from wickmill.session import run_together
-from wickmill.sources.versioned import BatchLog, CarriedState
+from wickmill.sources.deltas import DeltaLog
+from wickmill.sources.versioned import BatchLog
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.job import BEFORE_ALL_ARRIVALS, Intake, MicroBatchJob
 
-_MINUTE = f"market string, symbol string, timestamp long, {doubles(MINUTE_MEASURES)}"
-_MINUTE_COLUMNS = (*SERIES_TIME, *MINUTE_MEASURES)
+_MINUTE = f"market string, symbol string, timestamp long, origin string, {doubles(MINUTE_MEASURES)}"
+_MINUTE_COLUMNS = (*SERIES_TIME, "origin", *MINUTE_MEASURES)
+# With a delta for every minute, those of an hour expire before there are enough of them to be merged.
+_SETTLED_FAN_IN = 64
+
+
+def _latest(newest: DataFrame) -> DataFrame:
+    return keep_last(newest, SERIES, ["batch_id"]).select(*_MINUTE_COLUMNS, "batch_id")
+
+
+def _in_open_hours(newest: DataFrame, minutes: DataFrame) -> DataFrame:
+    return unfinished_minutes(lookup(minutes, newest_timestamps(newest), SERIES)).drop("newest")
 
 
 class BarBuilder:
     """Builds bars across micro-batches and releases each once, when its series moves on to a later bucket.
 
-    Between batches it keeps only the minutes of each series' open hour, in two tables. The *newest* minute can
+    Between batches it keeps the minutes of each series' open hour, as deltas in two logs. The *newest* minute can
     still be revised and is the limit for lateness, so it is all that a batch has to meet. The *settled* minutes
-    before it are touched only when a series moves on, and are rolled up only for the buckets that this closes.
-    They are ``dealt_with`` once their five minutes are closed, and then wait only for the end of their hour.
+    before it are written once, are read only when a bucket closes, and expire with their hour. A batch thus writes
+    only the minutes that it changes. ``on_settled`` is shown each batch's newly settled minutes and its id.
     """
 
-    def __init__(self, progress: Folder):
-        self._newest = CarriedState(progress / "newest_minutes", _MINUTE)
-        self._settled = CarriedState(progress / "settled_minutes", f"{_MINUTE}, dealt_with boolean")
+    def __init__(self, progress: Folder, on_settled: Callable[[DataFrame, int], object] | None = None):
+        self._newest = DeltaLog(progress / "newest_minutes", f"{_MINUTE}, batch_id long", _latest)
+        self._settled = DeltaLog(progress / "settled_minutes", _MINUTE, fan_in=_SETTLED_FAN_IN)
+        self._on_settled = on_settled
+
+    def open_minutes(self) -> DataFrame:
+        """The newest minute of each series."""
+        return self._newest.read().drop("batch_id")
 
     def pending(self) -> DataFrame:
         """The minutes of unfinished buckets."""
-        return self._settled.read().drop("dealt_with").union(self._newest.read())
-
-    def has_passed(self, batch_id: int) -> bool:
-        """Whether a later batch has been begun, which shows that this one is complete."""
-        return self._newest.has_passed(batch_id) or self._settled.has_passed(batch_id)
+        return _in_open_hours(self.open_minutes(), self._settled.read()).unionByName(self.open_minutes())
 
     def advance(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], object]) -> None:
         """Take in one batch of decoded arrivals and, if it closes any bucket, ``store`` the bars that it finishes."""
-        carried = self._newest.before(batch_id).withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS))
-        is_closed = F.col("timestamp") < bucket_start("newest", FIVE_MINUTES)
-
-        def save(state: CarriedState, rows: DataFrame, *extras: Column) -> None:
-            state.save(rows.select(*_MINUTE_COLUMNS, *extras).hint("rebalance"), batch_id)
-
-        def release(known: DataFrame) -> None:
-            in_closed_hour = F.col("timestamp") < bucket_start("newest", HOUR)
+        carried = self._newest.before(batch_id).drop("batch_id").withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS))
+        is_closed, in_closed_hour = (F.col("timestamp") < bucket_start("newest", span) for span in (FIVE_MINUTES, HOUR))
+
+        def release(minutes: DataFrame) -> None:
+            """A series' first minute here was its newest, so the five minutes before that one's are dealt with."""
+            moves = minutes.groupBy(*SERIES, "newest").agg(F.min("timestamp").alias("was_newest"))
+            earlier = lookup(self._settled.before(batch_id), moves, SERIES)
+            is_dealt_with = (F.col("timestamp") < bucket_start("was_newest", FIVE_MINUTES)).eqNullSafe(True)
+            known = union_all([minutes, earlier]).withColumn("dealt_with", is_dealt_with)
             needed = known.where(is_closed & (in_closed_hour | ~F.col("dealt_with")))
             buckets = roll_up(needed, INTERVALS.values(), dealt_with=F.bool_and("dealt_with"))
             store(labelled(finished(buckets.where("NOT dealt_with"))))
 
-        accepted = accepted_minutes(union_all([arrivals, carried]))
-        events = {"moves_on": F.expr("bool_or(timestamp < newest)"), "closes": F.bool_or(is_closed)}
-        with summarized_table(accepted, **events) as (minutes, some_series):
-            newest = minutes.where("timestamp = newest")
-            steps = [partial(save, self._newest, newest)]
+        is_changed = (F.col("seq") != BEFORE_ALL_ARRIVALS) | F.expr("timestamp < newest")
+        changed = accepted_minutes(union_all([arrivals, carried])).where(is_changed)
+        events = {"moves_on": F.expr("timestamp < newest"), "closes": is_closed, "ends_hour": in_closed_hour}
+        summary = {"changes": F.count("*")} | {name: F.bool_or(event) for name, event in events.items()}
+        with summarized_table(changed.select(*_MINUTE_COLUMNS, "newest"), **summary) as (minutes, some_series):
+            newest = minutes.where("timestamp = newest").selectExpr(*_MINUTE_COLUMNS, f"{batch_id}L AS batch_id")
+            steps = [partial(release, minutes)] if some_series["closes"] else []
+            steps += [partial(self._newest.append, newest, batch_id)] if some_series["changes"] else []
             if some_series["moves_on"]:
-                earlier = lookup(self._settled.before(batch_id), newest.select(*SERIES, "newest"), SERIES)
-                known = union_all([minutes.withColumn("dealt_with", F.lit(False)), earlier])
-                settled = unfinished_minutes(known).where("timestamp < newest")
-                steps.append(partial(save, self._settled, settled, is_closed.alias("dealt_with")))
-                steps += [partial(release, known)] if some_series["closes"] else []
+                settled = minutes.where("timestamp < newest")
+                delta = unfinished_minutes(settled).drop("newest")
+                unexpired = partial(_in_open_hours, newest.union(self._newest.deltas_before(batch_id)))
+                steps.append(partial(self._settled.append, delta, batch_id, unexpired, some_series["ends_hour"]))
+                steps += [partial(self._on_settled, settled, batch_id)] if self._on_settled else []
             run_together(minutes.sparkSession, steps)
 
 

@@ -7,12 +7,13 @@ every message of the hottest series through one Python task.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickmill.folders import Folder
-from wickmill.operators.decode import run_stops, taken_bars
+from wickmill.operators.decode import ARRIVAL_COLUMNS, run_stops, taken_bars
 from wickmill.sources.versioned import CarriedState
 
 # Carried rows arrived before anything in a new batch, even if a file was delivered out of order or twice.
@@ -47,10 +48,14 @@ class Intake:
     def __init__(self, progress: Folder):
         self._stops = CarriedState(progress / "stopped_runs", "run_id long, stop_seq long, stop_kind string")
 
-    def take(self, parsed: DataFrame, batch_id: int, has_rejects: bool = True) -> DataFrame:
+    def take(
+        self, parsed: DataFrame, batch_id: int, has_rejects: bool = True, columns: Sequence[str] = ARRIVAL_COLUMNS
+    ) -> DataFrame:
         """The bars to act on among one batch of parsed payloads. One that is known to have no rejects stops no run."""
         stops = self._stops.before(batch_id)
-        return taken_bars(parsed, self._stops.save(run_stops(parsed, stops), batch_id) if has_rejects else stops)
+        if has_rejects:
+            stops = self._stops.save(run_stops(parsed, stops), batch_id)
+        return taken_bars(parsed, stops, columns)
 
     def stopped_runs(self) -> DataFrame:
         """The runs that have stopped so far, with the ``stop_seq`` and ``stop_kind`` of the message at fault."""
