@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import xxhash
 
+from tests.llm.corpora import sha256
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -107,3 +109,27 @@ def removal_masks(rows, min_length=100) -> list[bytes]:
             seen.add(data[start : start + min_length])
         masks[row] = bytes(mask)
     return [masks[row] for row in rows]
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The report of a prefix trie, from one that is built turn by turn and summed up from its deepest nodes."""
+    members, children, sizes, parents, depths = [sorted(conversations)], [{}], [0], [None], [0]
+    for conv_id in sorted(conversations):
+        node = 0
+        for role, text in conversations[conv_id]:
+            if (role, text) not in children[node]:
+                children[node][role, text] = len(members)
+                columns = (members, children, sizes, parents, depths)
+                for column, value in zip(columns, ([], {}, len(text.encode()), node, depths[node] + 1)):
+                    column.append(value)
+            node = children[node][role, text]
+            members[node].append(conv_id)
+    rows, leaves, saved = [], {}, {}
+    for node in reversed(range(len(members) if conversations else 0)):
+        own, below = members[node], children[node].values()
+        leaves[node] = sum(leaves[child] for child in below) or 1
+        saved[node] = (len(own) - 1) * sizes[node] + sum(saved[child] for child in below)
+        ends = sha256(",".join(str(each) for each in own if len(conversations[each]) == depths[node]))
+        parent = members[parents[node]][0] if node else None
+        rows.append((own[0], depths[node], parent, len(own), len(below), leaves[node], saved[node], ends))
+    return rows

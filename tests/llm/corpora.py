@@ -16,6 +16,7 @@ _COLUMNS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
+    "conversations": {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()},
 }
 _SYLLABLES = ("an", "ber", "cho", "de", "é", "fu", "gim", "ho", "ing", "ka", "lö", "mu", "ne", "or", "pa", "the")
 
@@ -54,7 +55,7 @@ def with_clashes(docs: DataFrame) -> DataFrame:
 
 
 def write_corpus(folder, **tables: Sequence[Sequence]) -> str:
-    """A folder with the three tables of a corpus, of which those not given are empty."""
+    """A folder with the tables of a corpus, of which those not given are empty."""
     for name, columns in _COLUMNS.items():
         rows = [dict(zip(columns, row)) for row in tables.get(name, ())]
         if name == "documents":

@@ -21,8 +21,9 @@ def odd(tmp_path_factory):
         (queries.line_dedup, queries_sql.LINE_DEDUP),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
         (queries.quality_rules, queries_sql.QUALITY_RULES),
+        (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH),
     ],
-    ids=["lines", "contamination", "quality"],
+    ids=["lines", "contamination", "quality", "search"],
 )
 def test_the_report_matches_its_sql(request, spark, report, sql, tables):
     data_dir = request.getfixturevalue(tables)

@@ -10,8 +10,11 @@ from wickmill.llm.documents import spread
 from wickmill.llm.lines import MIN_DOCUMENTS, drop_common_lines
 from wickmill.llm.piece_encoding import encode
 from wickmill.llm.piece_model import PieceModel
+from wickmill.llm.pii import redact_pii
+from wickmill.llm.prefix_trie import PrefixTrie
 from wickmill.llm.quality import POLICIES, STANDARD, drop_low_quality
 from wickmill.llm.repeats import MIN_LENGTH, drop_repeats
+from wickmill.llm.search import Ranking, build_index, search
 from wickmill.llm.secret_scan import redact_secrets
 from wickmill.llm.sharding import assign_shards, write_shards
 from wickmill.llm.simhash import MAX_DISTANCE, drop_near_duplicates
@@ -34,6 +37,14 @@ def _score(docs: DataFrame, labels: str) -> DataFrame:
     return score_toxicity(docs, fit_toxicity(docs, docs.sparkSession.read.parquet(labels)))
 
 
+def _search(docs: DataFrame, items: str, depth: int) -> DataFrame:
+    return search(build_index(docs), docs.sparkSession.read.parquet(items), Ranking(depth))
+
+
+def _trie(turns: DataFrame) -> DataFrame:
+    return PrefixTrie(turns).nodes()
+
+
 def _write_table(_docs: DataFrame, result: DataFrame, path: str) -> None:
     result.write.parquet(path)
 
@@ -61,6 +72,11 @@ def _parser() -> argparse.ArgumentParser:
     leaks = step("decontaminate", _decontaminate, "drop the documents that quote a benchmark")
     leaks.add_argument("--benchmark", required=True, help="Parquet table with item_id and text")
     step("redact", redact_secrets, "mask credentials, also encoded ones")
+    step("redact-personal", redact_pii, "mask personal data, as learned from the votes of labelers")
+    ranked = step("search", _search, "rank the documents for each of some texts")
+    ranked.add_argument("--items", required=True, help="Parquet table with item_id and text")
+    ranked.add_argument("--depth", type=int, default=Ranking().depth, help="documents to list for each")
+    step("prefix-trie", _trie, "find shared prefixes; the table has conv_id, turn, role and text instead")
     toxicity = step("score-toxicity", _score, "fit the toxicity network and score every document")
     toxicity.add_argument("--labels", required=True, help="Parquet table with doc_id and toxic")
     for command in (step("encode", encode, "give BPE token ids"), step("count", count_tokens, "count unigram tokens")):

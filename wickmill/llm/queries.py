@@ -3,6 +3,8 @@
 Long outputs, such as rewritten texts and token ids, are given as digests, which makes runs easy to compare.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,11 @@ from wickmill.llm import (
     decontamination,
     lines,
     piece_encoding,
+    pii,
+    prefix_trie,
     quality,
     repeats,
+    search,
     secret_scan,
     sharding,
     simhash,
@@ -21,6 +26,7 @@ from wickmill.llm import (
 from wickmill.llm.documents import read_corpus_table, read_documents
 from wickmill.llm.expressions import joined_sha256
 from wickmill.llm.piece_model import PieceModel
+from wickmill.llm.pii_candidates import PLAIN_KINDS
 
 FOLDS = 5
 SHARDS = 24
@@ -89,25 +95,62 @@ def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plain secrets, counted and digested, and its spans with those under encodings as well."""
+def _span_report(found: DataFrame, is_plain: Callable[[Column], Column], kinds: Iterable[str], rest: str) -> DataFrame:
+    """The plain ones of each row's ``spans``, counted by kind and digested; all of them; and the number of the rest."""
 
-    def labels(findings: Column | str) -> Column:
-        return F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+    def labels(spans: str) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("plain", lambda found: found["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = secret_scan.find_secrets(read_documents(spark, data_dir).select("doc_id", "text"))
-    return found.withColumn("plain", F.filter("secrets", lambda each: each["layers"] == "")).select(
+    return found.withColumn("plain", F.filter("spans", is_plain)).select(
         "doc_id",
-        *map(count, secret_scan.DETECTORS),
+        *map(count, kinds),
         joined_sha256(labels("plain")).alias("base_sha256"),
-        F.array_join(labels("secrets"), ",").alias("spans"),
-        (F.size("secrets") - F.size("plain")).cast("long").alias("n_encoded"),
+        F.array_join(labels("spans"), ",").alias("spans"),
+        (F.size("spans") - F.size("plain")).cast("long").alias(rest),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain secrets, counted and digested, and its spans with those under encodings as well."""
+    found = secret_scan.find_secrets(read_documents(spark, data_dir)).selectExpr("doc_id", "secrets AS spans")
+    return _span_report(found, lambda span: span["layers"] == "", secret_scan.DETECTORS, "n_encoded")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's plain personal data, counted and digested, and its spans with those of the classifier as well."""
+    found = pii.find_pii(read_documents(spark, data_dir))
+    return _span_report(found, lambda span: span["is_plain"], PLAIN_KINDS, "n_learned")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each ``benchmark`` item, by BM25."""
+    index = search.build_index(read_documents(spark, data_dir))
+    return search.search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of a ``PrefixTrie``, with bytes as tokens and a digest of the conversations that end at each."""
+    trie = prefix_trie.PrefixTrie(turns, conversations)
+    return trie.nodes().join(trie.ending_digests(), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
 
 
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct prefix of the folder's ``conversations``, and what sharing it saves."""
+    return trie_report(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once every 100-byte string that also starts earlier in the corpus is removed."""
     docs = read_documents(spark, data_dir)

@@ -82,3 +82,26 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        concat_ws(',', {", ".join(f"if({RULES[rule]}, '{rule}', NULL)" for rule in STANDARD.rules)}) AS rejected_by
 FROM (SELECT *, ({" + ".join(f"if({RULES[rule]}, {bit}, 0)" for rule, bit in BITS.items())})::BIGINT AS failed_bits
       FROM measured)"""
+
+
+def _terms(text: str) -> str:
+    return rf"regexp_extract_all({_lower(text)}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"
+
+
+BENCHMARK_SEARCH = f"""
+WITH counts AS MATERIALIZED (
+    SELECT *, sum(tf) OVER (PARTITION BY row_id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT row_id, doc_id, term, count(*) AS tf
+          FROM (SELECT row_id, doc_id, unnest({_terms("text")}) AS term FROM {_TEXTS}) GROUP BY ALL)),
+totals AS (SELECT count(DISTINCT row_id) AS documents, sum(tf) AS terms FROM counts),
+asked AS (
+    SELECT item_row, item_id, unnest({_terms("text")}) AS term
+    FROM (SELECT row_number() OVER () AS item_row, * FROM benchmark)),
+scores AS (
+    SELECT item_row, item_id, row_id, doc_id,
+           sum(floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * documents // terms))))::BIGINT AS score
+    FROM asked JOIN counts USING (term), totals GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_row ORDER BY score DESC, doc_id NULLS FIRST))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
