@@ -1,15 +1,20 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import hashlib
+import pickle
 import random
+import subprocess
+import sys
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+ROOT = Path(__file__).parents[2]
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("doc", "row", "id", "high", "position", "fingerprint", "root", "size", "kept", "n_words", "start", "a.b")
 _COLUMNS = {
@@ -84,3 +89,17 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+_MEASURE = """
+import pickle, re, sys
+work, arguments = pickle.load(sys.stdin.buffer)
+result = work(*arguments)
+pickle.dump((result, int(re.search(r"VmHWM:\\s*(\\d+)", open("/proc/self/status").read())[1]) >> 10), sys.stdout.buffer)
+"""
+
+
+def with_peak_megabytes(work: Callable, *arguments) -> tuple[object, int]:
+    """The result of a call in a new process, and the most memory that this held, mapped files included."""
+    call = pickle.dumps((work, arguments))
+    return pickle.loads(subprocess.check_output([sys.executable, "-c", _MEASURE], input=call, cwd=ROOT, timeout=600))

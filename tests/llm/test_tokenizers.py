@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.llm.corpora import bag, frame, odd_rows, read_rows, sha256, with_clashes
+from tests.llm.corpora import bag, frame, odd_rows, prose, read_rows, sha256, with_clashes, with_peak_megabytes
 from wickmill.llm import piece_encoding, queries, token_counts
 from wickmill.llm.automaton import NO_MATCH, Automaton
 from wickmill.llm.piece_model import DEFAULT_FILE, PieceModel
@@ -133,6 +133,31 @@ def test_ties_and_rounding_fall_as_in_the_library(unit):
     assert counts.tolist() == [len(library.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("is_made_up", [False, True])
+def test_cutting_texts_into_stretches_changes_no_id_and_no_count(serialized, hard_texts, is_made_up):
+    chance, texts = random.Random(4), hard_texts[::25] + hard_texts[-2:]
+    if is_made_up:
+        serialized = made_up_model(chance, MERGES, lambda: -0.7 * chance.randint(1, 6))
+        texts = jumbles(chance, "aaabb ??", 60, 200)
+    merging, unigram = (SentencePieceProcessor(model_proto=declared_as(serialized, kind)) for kind in (MERGES, UNIGRAM))
+    ids = piece_encoding.PieceCodec(PieceModel(serialized), stretch_bytes=7).encode(texts)
+    counts = token_counts.UnigramCounter(PieceModel(serialized), stretch_bytes=7).count(texts)
+    assert [each.tolist() for each in ids] == [merging.encode(text) for text in texts]
+    assert counts.tolist() == [len(unigram.encode(text)) for text in texts]
+
+
+def count_and_round_trip(text):
+    [count] = token_counts.UnigramCounter(PieceModel.load()).count([text])
+    codec = piece_encoding.PieceCodec(PieceModel.load())
+    return count, codec.decode(*codec.encode([text])).encode() == text
+
+
+def test_a_text_of_twenty_megabytes_takes_little_memory():
+    text = (prose(1, 30_000) + "\n").encode() * 83
+    (count, is_restored), megabytes = with_peak_megabytes(count_and_round_trip, text)
+    assert len(text) > 20e6 and count > 2e6 and is_restored and megabytes < 400
+
+
 def test_unsuitable_models_are_refused(serialized):
     with pytest.raises(ValueError, match="merge-type"):
         piece_encoding.PieceCodec(PieceModel(declared_as(serialized, UNIGRAM)))

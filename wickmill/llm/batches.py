@@ -6,7 +6,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from wickmill.llm.documents import text_bytes
 
@@ -34,6 +35,22 @@ def map_texts(
     return texts.mapInArrow(run, f"doc_id long, {schema}")
 
 
+def shared[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast an object of bounded size, and return the function by which tasks get it. A worker builds it once.
+
+    A plain broadcast would name the object's class instead of carrying it, and executors may lack this package.
+    """
+    broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get():
+        held = broadcast.value
+        if "built" not in held:
+            held["built"] = cloudpickle.loads(held["pickled"])
+        return held["built"]
+
+    return get
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of some consecutive parts starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

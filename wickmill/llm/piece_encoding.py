@@ -7,7 +7,7 @@ automaton's matches, and the ids are read from it backwards. The time is linear
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache, cached_property, lru_cache
 from itertools import chain, pairwise
 from typing import NamedTuple
@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.llm.automaton import NO_MATCH, SEPARATOR, Automaton, starts_character
-from wickmill.llm.batches import map_texts, offsets_of
+from wickmill.llm.batches import map_texts, offsets_of, shared
 from wickmill.llm.expressions import or_empty
-from wickmill.llm.piece_model import Kind, PieceModel, lenient_text
+from wickmill.llm.piece_model import STRETCH_BYTES, Kind, PieceModel, lenient_text
 
 _CHUNK_BYTES = 3 << 20
 _SIDE_BY_SIDE_CHARACTERS = 32
 _REMEMBERED_PAIRS = 1 << 18
+_JOINED_AT_ONCE = 1 << 16
 
 
 class _Stage(NamedTuple):
@@ -123,9 +124,9 @@ class _Encoder:
         ids = np.where(unknown, self._fallbacks[data], tokens)[emitted]
         return pa.ListArray.from_arrays(np.cumsum(emitted)[is_separator], ids)
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """If no piece spans two words, as is usual, each distinct word is encoded once."""
-        normalized = [self._model.normalize(text).encode() for text in texts]
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The ids of normalized texts. If no piece spans two words, as is usual, each distinct word is encoded once."""
+        normalized = [text.encode() for text in texts]
         data, text_bounds = b"".join(normalized), offsets_of([len(text) for text in normalized])
         is_space = np.frombuffer(data + b" ", np.uint8) == ord(" ")
         opens_word = is_space & ~np.roll(is_space, 1) & (not self._joins_words)
@@ -140,10 +141,10 @@ class _Encoder:
 class PieceCodec:
     """Encodes and decodes as the sentencepiece library does. Its tables are built where it is first used."""
 
-    def __init__(self, model: PieceModel):
+    def __init__(self, model: PieceModel, stretch_bytes: int = STRETCH_BYTES):
         if not model.merges:
             raise ValueError("the prefix table needs a merge-type (BPE) model")
-        self._model = model
+        self._model, self._stretch_bytes = model, stretch_bytes
 
     @cached_property
     def _encoder(self) -> _Encoder:
@@ -163,20 +164,32 @@ class PieceCodec:
         return np.array(self._model.kinds, np.uint8)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        return self._encoder.encode(texts)
+        """Short texts are encoded together, and long ones a stretch at a time."""
+        ids = self._encoder.encode(self._model.normalize(text * (len(text) <= self._stretch_bytes)) for text in texts)
+        for number, text in enumerate(texts):
+            if len(text) > self._stretch_bytes:
+                stretches = self._model.stretches(text, self._stretch_bytes)
+                ids[number] = np.concatenate([self._encoder.encode([each])[0] for each in stretches])
+        return ids
 
     def decode(self, ids: np.ndarray) -> str:
         """Control ids give nothing but end a run of bytes, and the space that encoding put in front is removed."""
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._kinds):
             raise ValueError("token id out of range")
-        kinds, parts = self._kinds[ids], self._surfaces[ids].tolist()
-        for at in np.flatnonzero(kinds != Kind.CONTROL):
-            if kinds[at] == Kind.NORMAL and (self._model.dummy_prefix or self._model.collapses_spaces):
-                parts[at] = parts[at].removeprefix(b" ")
-            if parts[at] or not self._model.collapses_spaces:
+        kinds, added_spaces = self._kinds[ids], 0
+        for at in (at for at, kind in enumerate(kinds) if kind != Kind.CONTROL):
+            surface, may_strip = self._surfaces[ids[at]], self._model.dummy_prefix or self._model.collapses_spaces
+            is_added = may_strip and kinds[at] == Kind.NORMAL and surface.startswith(b" ")
+            added_spaces += is_added
+            if len(surface) > is_added or not self._model.collapses_spaces:
                 break
-        cuts = [0, *np.flatnonzero(kinds == Kind.CONTROL), len(parts)]
-        return "".join(lenient_text(b"".join(parts[first:end])) for first, end in pairwise(cuts))
+        runs = np.split(ids, np.flatnonzero(kinds == Kind.CONTROL))
+        return "".join(lenient_text(self._joined(run)) for run in runs)[added_spaces:]
+
+    def _joined(self, ids: np.ndarray) -> bytes:
+        """Joining takes far more memory for each piece than the piece itself, so it is done in two steps."""
+        lots = (ids[first : first + _JOINED_AT_ONCE] for first in range(0, len(ids), _JOINED_AT_ONCE))
+        return b"".join([b"".join(self._surfaces[lot].tolist()) for lot in lots])
 
 
 def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> DataFrame:
@@ -185,13 +198,13 @@ def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> Da
     Null and empty texts have no ids, and ``doc_id`` is only passed on. With ``decode_again`` the ids are also
     turned back into the text ``decoded``, which differs from the input where normalization loses something.
     """
-    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(model))
+    codec = shared(docs.sparkSession, PieceCodec(model))
 
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        ids = codec.value.encode(texts)
+        ids = codec().encode(texts)
         columns = {"token_ids": pa.ListArray.from_arrays(offsets_of([len(each) for each in ids]), np.concatenate(ids))}
         if decode_again:
-            columns["decoded"] = pa.array([codec.value.decode(each) for each in ids], pa.string())
+            columns["decoded"] = pa.array([codec().decode(each) for each in ids], pa.string())
         return columns
 
     return map_texts(docs, work, "token_ids array<int>" + ", decoded string" * decode_again, _CHUNK_BYTES)
@@ -199,11 +212,11 @@ def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> Da
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the text ``decoded`` of ``token_ids``. Null lists and ids give nothing; an id out of range is an error."""
-    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(model))
+    codec = shared(encoded.sparkSession, PieceCodec(model))
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield pa.array([codec.value.decode(ids.values.to_numpy()) for ids in lists], pa.string())
+            yield pa.array([codec().decode(ids.values.to_numpy()) for ids in lists], pa.string())
 
     return encoded.withColumn("decoded", decoded(F.array_compact(or_empty("token_ids"))))

@@ -1,16 +1,20 @@
 """SentencePiece model files (Kudo and Richardson, 2018): their vocabulary and their text normalization."""
 
+import codecs
 import os
 import re
 import struct
 from collections import defaultdict
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cached_property
 
 from sentencepiece import SentencePieceProcessor
 
 DEFAULT_FILE = "piece_bpe_32k.model"
+STRETCH_BYTES = 1 << 20
 _SPACE_MARK = "▁"
+_MALFORMED = re.compile("[\udc80-\udcff]")
 
 # Field numbers of the model file: its parts, then those of a piece, of the trainer's and the normalizer's settings.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -59,7 +63,7 @@ def lenient_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape"))
+        return _MALFORMED.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 class PieceModel:
@@ -113,3 +117,30 @@ class PieceModel:
         if self._rules:
             return self._normalizer.normalize(lenient_text(text)).replace(_SPACE_MARK, " ")
         return " " * (self.dummy_prefix and bool(text)) + lenient_text(text).replace(_SPACE_MARK, " ")
+
+    @cached_property
+    def _spelled(self) -> set[str]:
+        """The characters, and pairs of neighbouring characters, that occur in any piece."""
+        pieces = self.vocabulary().values()
+        return {piece[at : at + width] for piece in pieces for at in range(len(piece)) for width in (1, 2)}
+
+    def _can_part(self, pair: str) -> bool:
+        """No piece spans the two characters, and they are not joined as one unknown token."""
+        return pair not in self._spelled and (self.byte_fallback or not self._spelled.isdisjoint(pair))
+
+    def stretches(self, text: bytes, size: int = STRETCH_BYTES) -> Iterator[str]:
+        """A normalized text in stretches of about ``size``, which end where no token can span the cut."""
+        if self._rules:
+            whole = self.normalize(text)
+            pending, slices = "", (whole[first : first + size] for first in range(0, len(whole), size))
+        else:
+            raw = (text[first : first + size] for first in range(0, len(text), size))
+            decoded = codecs.iterdecode(raw, "utf-8", "surrogateescape")
+            pending = " " * (self.dummy_prefix and bool(text))
+            slices = (_MALFORMED.sub("\ufffd", each).replace(_SPACE_MARK, " ") for each in decoded)
+        for part in slices:
+            if cut := next((at for at in range(len(part) - 1, 0, -1) if self._can_part(part[at - 1 : at + 1])), 0):
+                yield pending + part[:cut]
+                pending = ""
+            pending += part[cut:]
+        yield pending

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wickmill.llm.automaton import NO_MATCH, SEPARATOR, Automaton, starts_character
-from wickmill.llm.batches import map_texts, offsets_of
-from wickmill.llm.piece_model import PieceModel
+from wickmill.llm.batches import map_texts, offsets_of, shared
+from wickmill.llm.piece_model import STRETCH_BYTES, PieceModel
 
 LANE_CHARACTERS = 2048
 _UNKNOWN_PENALTY = 10.0
@@ -30,9 +30,9 @@ _CHUNK_BYTES = 3 << 20
 class UnigramCounter:
     """Counts tokens of UTF-8 texts. Its tables are built where it is first used."""
 
-    def __init__(self, model: PieceModel, lane_characters: int = LANE_CHARACTERS):
+    def __init__(self, model: PieceModel, lane_characters: int = LANE_CHARACTERS, stretch_bytes: int = STRETCH_BYTES):
         self._model = model
-        self._lane_characters = lane_characters
+        self._lane_characters, self._stretch_bytes = lane_characters, stretch_bytes
 
     @cached_property
     def _automaton(self) -> Automaton:
@@ -73,28 +73,38 @@ class UnigramCounter:
         wanted = [np.arange(*bounds, self._lane_characters)[1:] for bounds in zip(text_bounds, text_bounds[1:])]
         return np.union1d(text_bounds, unspanned[np.searchsorted(unspanned, np.concatenate(wanted))])
 
-    def _lane_counts(self, matches: np.ndarray, bounds: np.ndarray, continues: np.ndarray) -> np.ndarray:
+    def _run_lanes(self, matches: np.ndarray, bounds: np.ndarray, continues: np.ndarray, entry: float):
+        """The piece count and final score of each lane. One that ``continues`` no other starts from ``entry``."""
         starts, lengths = bounds[:-1], np.diff(bounds)
         entries, exits = np.zeros((2, len(starts)), np.float32)
         counts, stale, passes = np.zeros(len(starts), np.int64), np.ones(len(starts), bool), 0
         while stale.any():
-            inherited = np.roll(exits, 1) * continues
+            inherited = np.where(continues, np.roll(exits, 1), entry)
             # Where guesses do not settle, a lane waits for the one before it, which keeps the work linear.
             lanes = np.flatnonzero(stale if passes < _GUESSING_PASSES else _first_in_text(stale, continues))
             lanes = lanes[np.argsort(-lengths[lanes])]
             entries[lanes] = inherited[lanes]
             exits[lanes], counts[lanes] = self._viterbi(matches, starts[lanes], lengths[lanes], entries[lanes])
-            stale, passes = np.roll(exits, 1) * continues != entries, passes + 1
-        return counts
+            stale, passes = np.where(continues, np.roll(exits, 1), entry) != entries, passes + 1
+        return counts, exits
 
     def count(self, texts: list[bytes]) -> np.ndarray:
-        normalized = [self._model.normalize(text) for text in texts]
+        """Short texts are counted together. Long ones go a stretch at a time, each from the score of the one before."""
+        counts, _ = self._count([self._model.normalize(text * (len(text) <= self._stretch_bytes)) for text in texts])
+        for number, text in enumerate(texts):
+            exits = [0.0]
+            for stretch in self._model.stretches(text, self._stretch_bytes) if len(text) > self._stretch_bytes else ():
+                (count,), exits = self._count([stretch], exits[-1])
+                counts[number] += count
+        return counts
+
+    def _count(self, normalized: list[str], entry: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         text_bounds = offsets_of([len(text) for text in normalized])
         data = np.frombuffer(SEPARATOR.join(map(str.encode, normalized)), np.uint8)
         is_character = starts_character(data) & (data != SEPARATOR[0])
         matches = self._automaton.longest_matches(data[::-1])[::-1][is_character]
         bounds = self._lane_bounds(matches, text_bounds)
-        counts = self._lane_counts(matches, bounds, ~np.isin(bounds[:-1], text_bounds))
+        counts, exits = self._run_lanes(matches, bounds, ~np.isin(bounds[:-1], text_bounds), entry)
 
         # An unknown character is one step of every path. It becomes its bytes, or else joins an unknown neighbour.
         unknown = np.flatnonzero(matches == NO_MATCH)
@@ -103,7 +113,7 @@ class UnigramCounter:
         else:
             corrections = -1 * ((matches[unknown - 1] == NO_MATCH) & ~np.isin(unknown, text_bounds))
         owners = np.searchsorted(text_bounds, np.concatenate([bounds[:-1], unknown]), "right") - 1
-        return np.bincount(owners, np.concatenate([counts, corrections]), len(texts)).astype(np.int64)
+        return np.bincount(owners, np.concatenate([counts, corrections]), len(normalized)).astype(np.int64), exits
 
 
 def _first_in_text(marked: np.ndarray, continues: np.ndarray) -> np.ndarray:
@@ -118,9 +128,9 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     The model's pieces and scores are read as a unigram vocabulary, whatever type it declares. Null and empty
     texts count 0, and ``doc_id`` is only passed on.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(UnigramCounter(model))
+    counter = shared(docs.sparkSession, UnigramCounter(model))
 
     def work(texts: list[bytes]) -> dict[str, pa.Array]:
-        return {"n_tokens": pa.array(counter.value.count(texts)), "n_bytes": pa.array(map(len, texts), pa.int64())}
+        return {"n_tokens": pa.array(counter().count(texts)), "n_bytes": pa.array(map(len, texts), pa.int64())}
 
     return map_texts(docs, work, "n_tokens long, n_bytes long", _CHUNK_BYTES)
