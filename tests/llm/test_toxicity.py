@@ -1,13 +1,15 @@
 """The recurrent network and the toxicity scores. The insults here are made up for the test."""
 
 import zlib
+from unittest import mock
 
 import numpy as np
 import pytest
+import xxhash
 
 from tests.llm.corpora import bag, frame, odd_rows, prose, read_rows, with_clashes, write_corpus
 from wickmill.llm import gru, queries, toxicity
-from wickmill.llm.toxicity_model import WINDOW_WORDS
+from wickmill.llm.toxicity_model import WINDOW_STRIDE, WINDOW_WORDS, ToxicityModel
 
 INSULTS = ["grobwit", "grobwits", "grobwitted", "snarx"]
 LABELLED = [(i, f"{prose(i, i % 70)} {INSULTS[i % 4] * (i % 3 == 0)} {prose(-i - 999, i % 40)}") for i in range(600)]
@@ -36,6 +38,59 @@ def test_gradients_match_finite_differences():
             assert (losses[0] - losses[1]) / 2e-6 == pytest.approx(gradient[index], abs=1e-7)
 
 
+def plain_vector(model, word):
+    """A word's embedding, beside the greatest of those of the 3 and 5 bytes from each place of it between spaces."""
+    spelled = f" {word} ".encode()
+    grams = [int.from_bytes(spelled[at : at + size], "little") for at in range(len(spelled) - 1) for size in (3, 5)]
+    key = np.array([xxhash.xxh3_64_intdigest(word.encode())], np.uint64).view(np.int64)
+    tables = (model._words, key), (model._grams, np.array(grams))
+    return np.concatenate([table.vectors[table.rows_of(keys)].max(axis=0) for table, keys in tables])
+
+
+def plain_window_score(weights, vectors):
+    """The textbook equations, a step and a direction at a time, on a window that is padded with zeros."""
+    padded, states = [*vectors, *[0 * vectors[0]] * (WINDOW_WORDS - len(vectors))], []
+    for direction, step in enumerate((1, -1)):
+        state, passed = np.zeros(weights["state"].shape[-1]), []
+        for vector in padded[::step]:
+            driven = np.split(weights["input"][direction] @ vector + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["state"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(driven[2] + reset * recalled[2])
+            passed.append(state)
+        states.append(passed[::step][: len(vectors)])
+    states = np.hstack(states)
+    attention = np.exp(states @ weights["attention"])
+    return 1 / (1 + np.exp(-attention @ states @ weights["output"] / attention.sum() - weights["offset"][0]))
+
+
+@pytest.mark.parametrize("length", [1, 31, 32, 33, 57, 200])
+def test_scores_equal_a_plain_pass_over_each_window(model, length):
+    for words in (prose(length, length).split(), [*prose(length, length - 1).split(), "snarx"]):
+        vectors, last = [plain_vector(model, word) for word in words], max(0, length - WINDOW_WORDS)
+        starts = [*range(0, last, WINDOW_STRIDE), last]
+        scores = [plain_window_score(model.weights, vectors[start : start + WINDOW_WORDS]) for start in starts]
+        [score], [start] = model.score([" ".join(words).encode()])
+        assert score == pytest.approx(max(scores), rel=1e-3) == scores[starts.index(start)]
+
+
+def test_the_first_of_equally_bad_windows_is_named(model):
+    period = " ".join([*prose(1, WINDOW_STRIDE - 1).split(), "snarx "])
+    assert model.score([(period * 9 + prose(1, WINDOW_WORDS - WINDOW_STRIDE)).encode()])[1].tolist() == [0]
+
+
+def test_every_sampled_text_is_trained_on_whole_and_teaches_an_insult_found_only_in_long_ones(spark):
+    long = [(i, f"{prose(i, 900 * i)} {'blorvax' * (i % 2)} {prose(-i, 13_000 - 900 * i)}") for i in range(14)]
+    rows = long + [(i, f"{prose(i, 30)} {'snarx' * (i % 20 == 1)}") for i in range(100, 200)]
+    labels = frame(spark, rows).selectExpr("doc_id", "int(text RLIKE 'blorvax|snarx') AS toxic")
+    with mock.patch.object(ToxicityModel, "learn", autospec=True, side_effect=ToxicityModel.learn) as learn:
+        fitted = toxicity.fit_toxicity(frame(spark, rows), labels)
+    assert min(len(text) for _, text in long) > 100_000
+    assert {text for call in learn.call_args_list for text in call.args[1]} == {text.encode() for _, text in rows}
+    scores, _ = fitted.score([f"{prose(777, 50)} {word} {prose(778, 50)}".encode() for word in ("blorvax", "")])
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_one_insult_is_found_anywhere_in_a_long_text(model):
     words = prose(5000, 3001).split()
     places = [*range(60), 1500, 2999, 3000, 3001]

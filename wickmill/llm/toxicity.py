@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.llm import gru
-from wickmill.llm.batches import chunks, map_texts
+from wickmill.llm.batches import chunks, map_texts, shared
 from wickmill.llm.documents import spread, text_bytes
 from wickmill.llm.toxicity_model import Embedding, ToxicityModel, Words
 from wickmill.operators.joins import union_all
@@ -23,19 +23,17 @@ from wickmill.scratch import temporary_table
 THRESHOLD = 0.5
 _CONFIDENCE = 4.0
 _MIN_DOCUMENTS = 2
-_PASSAGE_BYTES = 4096
-_PASSAGE_OVERLAP = 256
 
 
 class Training(NamedTuple):
-    """The sample has at most ``rows_per_class`` whole texts of each label, of at most ``bytes_per_class`` together.
+    """The sample takes whole texts of each label, until it has ``rows_per_class`` or has reached ``bytes_per_class``.
 
-    A long text is read whole once, and then stands in the steps of training by its worst ``passages_per_text``.
+    Every one of them is trained on, whole, in ``steps`` batches of ``batch_rows`` or as many more as that takes. A
+    small class is gone through repeatedly to fill its half of them, until ``bytes_per_class`` have been read.
     """
 
     rows_per_class: int = 4000
     bytes_per_class: int = 24 << 20
-    passages_per_text: int = 8
     vocabulary_size: int = 1 << 15
     steps: int = 120
     batch_rows: int = 32
@@ -57,14 +55,13 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     )
     return (
         docs.select("doc_id", text_bytes().alias("text"))
-        .where(F.octet_length("text") <= training.bytes_per_class // 8)
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("toxic", "draw")
         .agg(F.max("text").alias("text"))
         .groupBy("toxic", "text")
         .agg(F.min("draw").alias("draw"))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy("draw")))
-        .where(F.col("bytes") <= training.bytes_per_class)
+        .where(F.col("bytes") - F.octet_length("text") < training.bytes_per_class)
     )
 
 
@@ -100,12 +97,15 @@ def _embeddings(sample: DataFrame, prior: float, size: int, chance: np.random.Ge
             yield Embedding(keys, _evidence(toxic, documents, prior), chance)
 
 
-def _worst_passages(text: bytes, model: ToxicityModel, count: int) -> bytes:
-    if len(text) <= count * _PASSAGE_BYTES:
-        return text
-    starts = range(0, len(text), _PASSAGE_BYTES - _PASSAGE_OVERLAP)
-    passages = [text[start : start + _PASSAGE_BYTES] for start in starts]
-    return b"\n".join(passages[number] for number in np.argsort(-model.score(passages)[0], kind="stable")[:count])
+def _batches(sizes: np.ndarray, toxic: np.ndarray, training: Training, chance: np.random.Generator) -> list[np.ndarray]:
+    """The rows of each step. Every class is gone through in whole, shuffled passes that are spread over the steps."""
+    classes, half, passes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)], training.batch_rows // 2, []
+    draws = max([training.steps * half, *map(len, classes)])
+    for members in classes:
+        wanted, affordable = -(-draws // len(members)), training.bytes_per_class // max(1, sizes[members].sum())
+        passes.append(np.concatenate([chance.permutation(members) for _ in range(max(1, min(wanted, affordable)))]))
+    steps = min([draws // half, *map(len, passes)])
+    return [np.concatenate(shares) for shares in zip(*(np.array_split(rows, steps) for rows in passes))]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -113,8 +113,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
     The sample and the result depend on the seed, not on how the input is partitioned. Labels with a null in
     either column are ignored, and a document with conflicting labels is toxic. Of several texts under one id,
-    one is used. A text of more than an eighth of ``bytes_per_class`` is not drawn. Without any label the
-    network stays as it starts, and scores everything low.
+    one is used. Without any label the network stays as it starts, and scores everything low.
     """
     chance = np.random.default_rng(training.seed)
     with temporary_table(_sample(docs, labels, training)) as sample:
@@ -122,13 +121,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         texts, toxic = rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.float32)
         prior = (toxic.sum() + 1) / (len(toxic) + 2)
         model = ToxicityModel(*_embeddings(sample, prior, training.vocabulary_size, chance), chance)
-    texts = [_worst_passages(text, model, training.passages_per_text) for text in texts]
     optimizer = gru.Adam(model.weights)
-    classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
-    for step in range(training.steps if classes else 0):
-        batch = np.concatenate([chance.choice(members, training.batch_rows // 2) for members in classes])
-        pace = 1 - step / training.steps
-        gradients = model.learn([texts[row] for row in batch], toxic[batch], pace * training.embedding_rate)
+    batches = _batches(np.array([len(text) for text in texts]), toxic, training, chance)
+    for step, batch in enumerate(batches):
+        pace = 1 - step / len(batches)
+        gradients = model.learn([texts[row] for row in batch], toxic[batch], pace * training.embedding_rate, chance)
         optimizer.step(gradients, pace * training.rate)
     return model
 
@@ -139,10 +136,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, and nothing is shuffled. Null and empty texts are scored as one window
     without words. Of equally bad windows the first is named. The model's size is fixed by its vocabulary.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    network = shared(docs.sparkSession, model)
 
     def work(texts: list[bytes]) -> dict[str, np.ndarray]:
-        scores, starts = shared.value.score(texts)
+        scores, starts = network().score(texts)
         return {"score": scores, "predicted": (scores >= THRESHOLD).astype(np.int32), "worst_window_start": starts}
 
     return map_texts(docs, work, "score double, predicted int, worst_window_start long")

@@ -17,6 +17,7 @@ _GRAM_BYTES = (3, 5)
 _EMBEDDING_SIZE = 8
 _STATE_SIZE = 12
 _WINDOWS_AT_ONCE = 512
+_WORD_DROPOUT = 0.1
 _ASCII_PUNCTUATION_AS_SPACE = bytes(value if value > 127 or chr(value).isalnum() else 32 for value in range(256))
 _OTHER_PUNCTUATION = re.compile("[\x80-\xbf\u2000-\u206f\u3000-\u303f]")
 
@@ -102,8 +103,10 @@ class ToxicityModel:
             self.weights[name].reshape(2, -1)[:, -3:] = 1.5
         self.weights["offset"][:] = -3
 
-    def _inputs(self, texts: list[bytes]) -> _Inputs:
+    def _inputs(self, texts: list[bytes], chance: np.random.Generator | None = None) -> _Inputs:
         words = Words(texts)
+        if chance:
+            words.keys[chance.random(len(words.keys)) < _WORD_DROPOUT] = 0
         word_rows, gram_rows = self._words.rows_of(words.keys), self._grams.rows_of(words.grams)
         firsts = words.gram_offsets[:-1] * len(_GRAM_BYTES)
         spelling = [np.maximum.reduceat(feature.take(gram_rows.ravel()), firsts) for feature in self._grams.vectors.T]
@@ -128,12 +131,19 @@ class ToxicityModel:
         worst = _worst_windows(logits, inputs.first_windows)
         return gru.sigmoid(logits[worst].astype(np.float64)), inputs.window_starts[worst] - inputs.words.offsets[:-1]
 
-    def learn(self, texts: list[bytes], toxic: np.ndarray, embedding_rate: float) -> gru.Weights:
-        """Take a step of gradient descent on the embeddings, and return the loss's gradients by ``weights``."""
-        inputs = self._inputs(texts)
+    def learn(
+        self, texts: list[bytes], toxic: np.ndarray, embedding_rate: float, chance: np.random.Generator
+    ) -> gru.Weights:
+        """Take a step of gradient descent on the embeddings, and return the loss's gradients by ``weights``.
+
+        Both classes weigh the same, however many of the texts each has. A training text has itself added to the
+        evidence of its words, as no new text will have, so some words are shown as unknown.
+        """
+        shares = 0.5 / np.where(toxic, toxic.sum(), len(toxic) - toxic.sum())
+        inputs = self._inputs(texts, chance)
         codes, present = inputs.windows(_worst_windows(self._window_logits(inputs), inputs.first_windows))
         worst = gru.Pass(self.weights, inputs.vectors[codes], present, for_training=True)
-        gradients, by_inputs = worst.gradients((gru.sigmoid(worst.logits) - toxic) / len(texts))
+        gradients, by_inputs = worst.gradients((gru.sigmoid(worst.logits) - toxic) * shares)
         codes, (word_steps, gram_steps) = codes[present], np.split(embedding_rate * by_inputs[present], 2, axis=1)
         np.subtract.at(self._words.vectors, inputs.word_rows[codes], word_steps)
         places, word = inputs.words.gram_rows(codes)
