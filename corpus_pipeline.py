@@ -23,11 +23,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out long lines that five documents share, and bring ``n_chars`` up to date. Every row stays, even empty."""
+    """Take out long lines that five documents share. Every row stays, even empty.
+
+    An int or long column ``n_chars`` is brought up to date; one of any other type is passed through.
+    """
     cleaned = drop_common_lines(docs)
-    if "n_chars" not in docs.columns:
+    kinds = [kind for name, kind in docs.dtypes if name == "n_chars"]
+    if kinds not in (["int"], ["bigint"]):
         return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast(kinds[0]), "n_chars"))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
