@@ -8,13 +8,25 @@ import lzma
 import random
 import re
 import zlib
-from urllib.parse import quote
+from contextlib import suppress
+from urllib.parse import quote, quote_plus, unquote_to_bytes
 
 import pytest
 import zstandard
 
-from tests.llm.corpora import CLASHING, bag, frame, odd_rows, read_rows, sha256, with_clashes, write_corpus
-from wickmill.llm import queries, secret_scan
+from tests.llm.corpora import (
+    CLASHING,
+    bag,
+    frame,
+    odd_rows,
+    prose,
+    read_rows,
+    sha256,
+    with_clashes,
+    with_peak_megabytes,
+    write_corpus,
+)
+from wickmill.llm import buffers, layers, queries, secret_scan
 from wickmill.llm.layers import Unwrapped
 from wickmill.llm.secret_scan import Finding, scan
 
@@ -26,6 +38,10 @@ PLAIN = [
 ]
 
 
+def deflate(data):
+    return zlib.compress(data, wbits=-zlib.MAX_WBITS)
+
+
 def plain_report(doc_id, text):
     spans = sorted(
         (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
@@ -58,6 +74,7 @@ def test_lengths_case_overlaps_and_odd_rows(spark, tmp_path):
     ("before", "carrier", "layers"),
     [
         ("é ?password%3D", "not%2Da-real%2Done", "url"),
+        ("a=1&password+%3D+%22", "not-a-real-one", "form"),
         ("password%253D", "not-a-real-one", "url>url"),
         ("\\u0070assword\\x3d", "\\u006eot-a-real-on&#101;", "unicode"),
         ('{\\"token\\": \\"', "not-a-real-one", "unicode"),
@@ -79,6 +96,7 @@ def test_spans_map_back_to_what_carries_the_secret(before, carrier, layers):
     [
         ("gzip", gzip.compress),
         ("zlib", zlib.compress),
+        ("deflate", deflate),
         ("bzip2", bz2.compress),
         ("xz", lzma.compress),
         ("zstd", zstandard.compress),
@@ -140,6 +158,75 @@ def test_a_bomb_is_reported_and_does_not_hide_its_neighbours():
     assert [f"{found.kind} {found.layers}" for found in findings] == ["opaque base64>gzip", "assign base64", "assign "]
 
 
+WRAPPERS = [
+    lambda data: quote(data, safe="").encode(),
+    lambda data: quote_plus(data).encode(),
+    lambda data: re.sub(rb"[=aA/\\]", lambda match: b"\\u%04x" % match[0][0], data),
+    *(
+        lambda data, compress=compress: base64.b64encode(compress(data))
+        for compress in (bytes, gzip.compress, zlib.compress, deflate, bz2.compress, lzma.compress)
+    ),
+]
+UNWRAPPERS = [
+    unquote_to_bytes,
+    lambda data: unquote_to_bytes(data.replace(b"+", b" ")),
+    lambda data: re.sub(rb"\\u00([0-9a-f]{2})", lambda match: bytes.fromhex(match[1].decode()), data),
+    lambda data: base64.b64decode(data, validate=True),
+    lambda data: zlib.decompress(data, -zlib.MAX_WBITS),
+    *(codec.decompress for codec in (gzip, zlib, bz2, lzma)),
+]
+
+
+def naive_secrets(data, seen):
+    """The kinds and values under every chain of the standard library's decoders, applied to the data and its words."""
+    if data in seen:
+        return set()
+    seen.add(data)
+    matches = ((spec, match) for spec in PLAIN for match in re.finditer(spec[1], data.decode("latin-1")))
+    found = {(kind, match[group]) for (kind, _, group, length), match in matches if len(match[group]) >= length}
+    for part in {data, *data.split()}:
+        for unwrap in UNWRAPPERS:
+            with suppress(ValueError, OSError, EOFError, zlib.error, lzma.LZMAError):
+                found |= naive_secrets(unwrap(part), seen)
+    return found
+
+
+def nested(seed):
+    chance = random.Random(seed)
+    key = chance.randbytes(16).hex().encode()
+    data = chance.choice([b'password = "not-a-real-one"', b"AKIA" + key[:16].upper(), key, b"nothing = here"])
+    for _ in range(chance.randint(1, 5)):
+        data = b"%b %b end" % (prose(seed, chance.randrange(9)).encode(), chance.choice(WRAPPERS)(b"it: " + data))
+    return data
+
+
+def test_random_nestings_match_a_naive_recursive_decoder():
+    for text in map(nested, range(300)):
+        expected, findings, masked = naive_secrets(text, set()), scan(text), list(text.decode())
+        assert {found.kind for found in findings} == {kind for kind, _ in expected}, text
+        for found in findings:
+            masked[found.start : found.end] = "!" * (found.end - found.start)
+        assert naive_secrets("".join(masked).encode(), set()).isdisjoint(expected), text
+
+
+def test_windows_slices_and_spill_files_change_no_finding(monkeypatch):
+    texts = [b"\n".join(map(nested, range(seed, seed + 3))) for seed in range(0, 120, 3)]
+    expected = list(map(scan, texts))
+    monkeypatch.setattr(buffers, "WINDOW", 8)
+    monkeypatch.setattr(buffers, "_IN_MEMORY", 40)
+    monkeypatch.setattr(layers, "_SLICE", 5)
+    assert list(map(scan, texts)) == expected
+
+
+@pytest.mark.parametrize(("filler", "megabytes"), [(b"some words. ", 64), (b"%20", 30)])
+def test_both_ends_of_a_huge_layer_are_scanned_in_little_memory(filler, megabytes):
+    compressor, block = zstandard.ZstdCompressor().compressobj(), filler * ((1 << 20) // len(filler))
+    stream = b"".join(map(compressor.compress, [SECRET + b" ", *megabytes * [block], b" AK%49A" + b"X" * 12]))
+    findings, peak = with_peak_megabytes(scan, base64.b64encode(stream + compressor.flush()))
+    inflated = [(found.kind, found.layers) for found in findings if "zstd" in found.layers]
+    assert inflated == [("assign", "base64>zstd"), ("access", "base64>zstd>url")] and peak < 120
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, f"é token={'a' * 32} and password%3Dnot-a-real-one!"), (2, "f" * 32), (None, None), (3, "")]
     redacted = secret_scan.redact_secrets(with_clashes(frame(spark, rows)), "*")

@@ -1,19 +1,26 @@
-"""Decoders that take one wrapping off a stretch of bytes, and can tell where any decoded span came from."""
+"""Decoders that take one wrapping off a stretch of bytes, and can tell where any decoded span came from.
+
+All of them work piece by piece, so neither a layer nor its map of positions has to fit in memory.
+"""
 
 import base64
 import bz2
 import html
 import lzma
+import math
 import re
 import unicodedata
 import zlib
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
-from functools import partial
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import zstandard
 
+from wickmill.llm.buffers import WINDOW, Data, Search, collected, copied, runs_of, windows
+
 Span = tuple[int, int]
 
 
@@ -21,142 +28,233 @@ class Unwrapped(NamedTuple):
     """Decoded ``data``, and the function that maps a span of it to a span of what it was decoded from."""
 
     encoding: str
-    data: bytes
+    data: Data
     source: Callable[[int, int], Span]
 
 
-_PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
+class Allowance:
+    """How many more bytes may be decoded. It is overdrawn by at most one piece, and the layer then ends there."""
+
+    def __init__(self, left: float = math.inf):
+        self.left = left
+
+    def collect(self, pieces: Iterable[bytes]) -> Data:
+        def charged() -> Iterator[bytes]:
+            for piece in pieces:
+                self.left -= len(piece)
+                yield piece
+                if self.left < 0:
+                    return
+
+        return collected(charged())
+
+
+_PERCENT = re.compile(rb"(%[0-9A-Fa-f]{2})")
+_PERCENT_OR_PLUS = re.compile(rb"(%[0-9A-Fa-f]{2}|\+)")
+# Only next to an escape or on both sides of a separator is a plus taken for the space of a web form.
+_FORM = re.compile(rb"\+(?:%[0-9A-Fa-f]{2}|[:=]\+)|%[0-9A-Fa-f]{2}\+")
 _UNICODE = re.compile(
-    rb"""\\x(?P<byte>[0-9A-Fa-f]{2})
-       | \\(?P<code>u[0-9A-Fa-f]{4} | U000[0-9A-Fa-f]{5} | u\{[0-9A-Fa-f]{1,5}\})
-       | \\(?P<quoted>["'/\\nr])
-       | &(?P<entity>\#[0-9]{1,7} | \#[xX][0-9A-Fa-f]{1,6} | amp | quot | apos | equals | colon);
-       | \xef(?P<full_width>[\xbc\xbd][\x80-\xbf])
-       | \xe2\x80[\x8b-\x8d] | \xe2\x81\xa0 | \xef\xbb\xbf | \xc2\xad  # invisible characters
-    """,
+    rb"""( \\(?:x[0-9A-Fa-f]{2} | u[0-9A-Fa-f]{4} | U000[0-9A-Fa-f]{5} | u\{[0-9A-Fa-f]{1,5}\} | ["'/\\nr])
+         | &(?:\#[0-9]{1,7} | \#[xX][0-9A-Fa-f]{1,6} | amp | quot | apos | equals | colon);
+         | \xef[\xbc\xbd][\x80-\xbf]  # full-width forms
+         | \xe2\x80[\x8b-\x8d] | \xe2\x81\xa0 | \xef\xbb\xbf | \xc2\xad  # invisible characters
+         )""",
     re.VERBOSE,
 )
 _ESCAPED_BREAKS = {b"n": b"\n", b"r": b"\r"}
+_LONGEST_ESCAPE = 16
+_SLICE = 16 << 10
+_FEW_PARTS = 100
 _SHORTEST_SECRET = len("token=12345678")
 # ASCII in UTF-16. In either byte order, a zero stands between any two characters.
-_UTF16 = re.compile(rb"[\t\n\r -~](?:\x00[\t\n\r -~]){%d,}+" % (_SHORTEST_SECRET - 1))
+_UTF16 = Search(
+    re.compile(rb"[\t\n\r -~](?:\x00[\t\n\r -~])++"),
+    re.compile(b"\0".join([b"a"] * _SHORTEST_SECRET)),
+    re.sub(rb"[\t\n\r -~]", b"a", bytes(range(256))),
+)
 # Nineteen digits hold the shortest secret. Lines of sixty or more go on after a line break, as in mail and keys.
-_BASE64 = re.compile(rb"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*")
-_BASE64_DIGITS = bytes(bool(re.fullmatch(rb"[\w+/-]", bytes([value]))) for value in range(256))
-_LINE_BREAK = re.compile(rb"\r?\n")
+_BASE64 = runs_of(rb"[\w+/-]", 19, rb"[\w+/-]++(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+")
+_LINE_BREAK = re.compile(rb"(\r?\n)")
 # The bytes with which each compressed format starts.
-_COMPRESSED = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+_COMPRESSED = Search(
+    re.compile(
+        rb"\x1f(?P<gzip>\x8b\x08)|\x78(?P<zlib>[\x01\x5e\x9c\xda])|B(?P<bzip2>Zh[1-9]1AY&SY)"
+        rb"|\xfd(?P<xz>7zXZ\x00)|\x28(?P<zstd>\xb5\x2f\xfd)"
+    )
 )
-_DECOMPRESSORS = {
+DECOMPRESSORS = {
     "gzip": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
     "zlib": zlib.decompressobj,
+    "deflate": partial(zlib.decompressobj, -zlib.MAX_WBITS),
     "bzip2": bz2.BZ2Decompressor,
     "xz": partial(lzma.LZMADecompressor, memlimit=128 << 20),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 _DAMAGE = (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError)
+# So many bytes of zstd or deflate can hold no more than a few megabytes.
+_FEED = 128
+
+
+def _url_character(escape: bytes) -> bytes:
+    return b" " if escape == b"+" else bytes([int(escape[1:], 16)])
+
+
+def _plain_character(escape: bytes) -> bytes:
+    if escape.startswith(rb"\x"):
+        return bytes([int(escape[2:], 16)])
+    if escape.startswith((rb"\u", rb"\U")):
+        return chr(int(escape[2:].strip(b"{}"), 16)).encode(errors="replace")
+    if escape.startswith(b"\\"):
+        return _ESCAPED_BREAKS.get(escape[1:], escape[1:])
+    if escape.startswith(b"&"):
+        return html.unescape(escape.decode()).encode()
+    is_invisible = unicodedata.category(escape.decode()) == "Cf"
+    return b"" if is_invisible else unicodedata.normalize("NFKC", escape.decode()).encode()
+
+
+class _Substitution:
+    """A span of the data with every escape replaced. A replacement maps to its whole escape, other bytes one to one.
+
+    Only the start of each slice is remembered. To map a position, its slice is decoded again.
+    """
+
+    def __init__(self, data: Data, within: Span, escapes: re.Pattern, decode: Callable[[bytes], bytes]):
+        self._data, self._within, self._escapes, self._decode = data, within, escapes, decode
+        self._starts, self._decoded_starts, self._remembered = [within[0]], [0], (None, None)
+
+    def pieces(self) -> Iterator[bytes]:
+        while self._starts[-1] < self._within[1]:
+            parts, decoded = self._slice(self._starts[-1])
+            piece = b"".join(decoded)
+            self._starts.append(self._starts[-1] + sum(map(len, parts)))
+            self._decoded_starts.append(self._decoded_starts[-1] + len(piece))
+            yield piece
+
+    def source(self, start: int, end: int) -> Span:
+        if (start, end) == (0, self._decoded_starts[-1]):
+            return self._starts[0], self._starts[-1]
+        return self._origin(start)[0], self._origin(end - 1)[1]
+
+    def _slice(self, start: int) -> tuple[list[bytes], list[bytes]]:
+        """Plain stretches and escapes by turns, and the same decoded. A slice never ends within an escape."""
+        end = min(start + _SLICE + _LONGEST_ESCAPE, self._within[1])
+        parts, surplus = self._escapes.split(copied(self._data, start, end)), _LONGEST_ESCAPE * (end < self._within[1])
+        while len(parts[-1]) < surplus:
+            surplus -= len(parts.pop())
+        if surplus and len(parts) % 2:
+            parts[-1] = parts[-1][:-surplus]
+        decoded = parts.copy()
+        decoded[1::2] = map(lru_cache(None)(self._decode) if len(parts) > _FEW_PARTS else self._decode, parts[1::2])
+        return parts, decoded
+
+    def _part_starts(self, number: int) -> list[list[int]]:
+        """Where each part of a slice starts, in the data and decoded. That is kept if the parts are few."""
+        if self._remembered[0] == number:
+            return self._remembered[1]
+        sides = zip(self._slice(self._starts[number]), (self._starts, self._decoded_starts))
+        starts = [list(accumulate(map(len, parts), initial=firsts[number])) for parts, firsts in sides]
+        if len(starts[0]) < _FEW_PARTS:
+            self._remembered = number, starts
+        return starts
+
+    def _origin(self, at: int) -> Span:
+        starts, decoded_starts = self._part_starts(bisect_right(self._decoded_starts, at) - 1)
+        index = bisect_right(decoded_starts, at) - 1
+        plain = starts[index] + at - decoded_starts[index]
+        return (starts[index], starts[index + 1]) if index % 2 else (plain, plain + 1)
+
+
+def _unescaped_lines(data: Data, allowance: Allowance) -> Iterator[Unwrapped]:
+    for encoding, sign, escapes, decode in (
+        ("url", _PERCENT, _PERCENT, _url_character),
+        ("form", _FORM, _PERCENT_OR_PLUS, _url_character),
+        ("unicode", _UNICODE, _UNICODE, _plain_character),
+    ):
+        for line in Search(sign).lines(data):
+            replaced = _Substitution(data, line, escapes, decode)
+            yield Unwrapped(encoding, allowance.collect(replaced.pieces()), replaced.source)
+
+
+def _utf16_runs(data: Data, allowance: Allowance) -> Iterator[Unwrapped]:
+    for run in _UTF16.matches(data):
+        narrow = allowance.collect(piece[::2] for piece in windows(data, *run.span()))
+        yield Unwrapped("utf16", narrow, lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1))
+
+
+def _base64_source(digits: _Substitution, skipped: int, start: int, end: int) -> Span:
+    return digits.source(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
 
-def _substituted(
-    encoding: str, data: bytes, within: Span, pattern: re.Pattern, decode: Callable[[re.Match], bytes]
-) -> Unwrapped:
-    """A span of the data with every match replaced. A replacement maps to its whole match, other bytes one to one."""
-    decoded, done = bytearray(), within[0]
-    starts, edits = [0], [(0, done, done)]
-    for match in pattern.finditer(data, *within):
-        decoded += data[done : match.start()]
-        starts.append(len(decoded))
-        decoded += decode(match)
-        edits.append((len(decoded), *match.span()))
-        done = match.end()
-
-    def origin(at: int) -> Span:
-        end, source_start, source_end = edits[bisect_right(starts, at) - 1]
-        return (source_start, source_end) if at < end else (source_end + at - end, source_end + at - end + 1)
-
-    return Unwrapped(encoding, bytes(decoded + data[done : within[1]]), lambda a, b: (origin(a)[0], origin(b - 1)[1]))
-
-
-def _unescaped_lines(
-    encoding: str, data: bytes, pattern: re.Pattern, decode: Callable[[re.Match], bytes]
-) -> Iterator[Unwrapped]:
-    end = 0
-    while match := pattern.search(data, end):
-        start, end = data.rfind(b"\n", 0, match.start()) + 1, data.find(b"\n", match.end()) + 1 or len(data)
-        yield _substituted(encoding, data, (start, end), pattern, decode)
-
-
-def _plain_character(match: re.Match) -> bytes:
-    if match["byte"]:
-        return bytes([int(match["byte"], 16)])
-    if match["code"]:
-        return chr(int(match["code"][1:].strip(b"{}"), 16)).encode(errors="replace")
-    if match["entity"]:
-        return html.unescape(match[0].decode()).encode()
-    if match["full_width"]:
-        return unicodedata.normalize("NFKC", match[0].decode()).encode()
-    return _ESCAPED_BREAKS.get(match["quoted"], match["quoted"]) or b""
-
-
-def _utf16_runs(data: bytes) -> Iterator[Unwrapped]:
-    if data.count(0) >= _SHORTEST_SECRET - 1:
-        for run in _UTF16.finditer(data):
-            yield Unwrapped("utf16", run[0][::2], lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1))
-
-
-def _base64_source(digits: Unwrapped, skipped: int, start: int, end: int) -> Span:
-    return digits.source(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
+def _from_base64(digits: bytes) -> bytes:
+    return base64.urlsafe_b64decode(digits + b"A" * (-len(digits) % 4))[: 3 * len(digits) // 4]
 
 
-def _base64_runs(data: bytes) -> Iterator[Unwrapped]:
+def _base64_runs(data: Data, allowance: Allowance) -> Iterator[Unwrapped]:
     """Each run in all four alignments, since it may begin with a path or a word that is no part of it."""
-    is_digit, end = data.translate(_BASE64_DIGITS), 0
-    while (start := is_digit.find(b"\1" * 19, end)) >= 0:
-        end = _BASE64.match(data, start).end()
-        digits = _substituted("base64", data, (start, end), _LINE_BREAK, lambda _: b"")
+    for run in _BASE64.matches(data):
+        joined = _Substitution(data, run.span(), _LINE_BREAK, lambda _: b"")
+        digits = collected(joined.pieces())
         for skipped in range(4):
-            run = digits.data[skipped:]
-            decoded = base64.urlsafe_b64decode(run + b"A" * (-len(run) % 4))[: 3 * len(run) // 4]
-            yield Unwrapped("base64", decoded, partial(_base64_source, digits, skipped))
+            decoded = allowance.collect(map(_from_base64, windows(digits, skipped, len(digits))))
+            yield Unwrapped("base64", decoded, partial(_base64_source, joined, skipped))
 
 
-def _inflated(codec: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
-    """The content of a stream, which may be cut off, and how many bytes hold it."""
-    if codec == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(stream).read(limit), len(stream)
-    decompressor = _DECOMPRESSORS[codec]()
-    return decompressor.decompress(stream, limit), len(stream) - len(decompressor.unused_data)
+class _Stream:
+    """A compressed stream, read as far as it goes. One that is damaged is read up to just before its fault."""
 
+    def __init__(self, codec: str, data: Data, start: int):
+        self._codec, self._data, self._start = codec, data, start
+        self.end, self.is_whole = start, False
 
-def _salvaged(codec: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
-    """Like ``_inflated``. A damaged stream, such as one with a wrong checksum, is cut off just before its fault."""
+    def pieces(self) -> Iterator[bytes]:
+        given = 0
+        try:
+            for piece in self._inflate(careful_from=len(self._data)):
+                given += len(piece)
+                yield piece
+        except _DAMAGE:
+            yield from self._salvage(given) if self._codec != "deflate" else ()
 
-    def is_damaged(length: int) -> bool:
+    def _salvage(self, given: int) -> Iterator[bytes]:
+        """A failing call loses its output, so the stream is read again and the last stretch fed byte by byte."""
         try:
-            _inflated(codec, stream[:length], limit)
+            for piece in self._inflate(careful_from=self.end):
+                yield piece[max(given, 0) :]
+                given -= len(piece)
         except _DAMAGE:
-            return True
-        return False
+            return
+
+    def _inflate(self, careful_from: int) -> Iterator[bytes]:
+        decompressor, self.end = DECOMPRESSORS[self._codec](), self._start
+        limit = [WINDOW] if hasattr(decompressor, "needs_input") else []
+        while self.end < len(self._data) and not decompressor.eof:
+            fed = copied(self._data, self.end, self.end + (_FEED if self.end < careful_from else 1))
+            yield decompressor.decompress(fed, *limit)
+            while limit and not (decompressor.needs_input or decompressor.eof):
+                yield decompressor.decompress(b"", *limit)
+            self.end += len(fed) - len(decompressor.unused_data)
+        self.is_whole = decompressor.eof
+
 
-    try:
-        return _inflated(codec, stream, limit)
-    except _DAMAGE:
-        return _inflated(codec, stream[: bisect_left(range(len(stream)), True, 1, key=is_damaged) - 1], limit)
+def _decompressed(data: Data, allowance: Allowance) -> Iterator[Unwrapped]:
+    """Any part of a stream maps to all of it. Deflate has no header, so it counts only if it fills the data."""
 
+    def read(codec: str, start: int) -> Iterator[Unwrapped]:
+        stream = _Stream(codec, data, start)
+        content = allowance.collect(stream.pieces())
+        allowance.left -= stream.end - start
+        if codec != "deflate" or allowance.left < 0 or stream.is_whole and len(data) - stream.end < 3:
+            yield Unwrapped(codec, content, lambda *_: (start, len(data) if allowance.left < 0 else stream.end))
 
-def _decompressed(data: bytes, limit: int) -> Iterator[Unwrapped]:
-    """Each stream, as far as it goes and up to ``limit`` bytes. Any part of it maps to the whole stream."""
-    for match in _COMPRESSED.finditer(data):
-        content, length = _salvaged(match.lastgroup, memoryview(data)[match.start() :], limit)
-        yield Unwrapped(match.lastgroup, content, lambda *_, whole=(match.start(), match.start() + length): whole)
+    for header in _COMPRESSED.matches(data):
+        yield from read(header.lastgroup, header.start())
+    yield from read("deflate", 0)
 
 
-def unwrap(data: bytes, is_text: bool, limit: int) -> Iterator[Unwrapped]:
+def unwrap(data: Data, is_text: bool, allowance: Allowance) -> Iterator[Unwrapped]:
     """Everything that one step of decoding makes of the data. Text cannot hold a compressed stream directly."""
-    yield from _unescaped_lines("url", data, _PERCENT, lambda match: bytes([int(match[0][1:], 16)]))
-    yield from _unescaped_lines("unicode", data, _UNICODE, _plain_character)
-    yield from _utf16_runs(data)
-    yield from _base64_runs(data)
     if not is_text:
-        yield from _decompressed(data, limit)
+        yield from _decompressed(data, allowance)
+    yield from _unescaped_lines(data, allowance)
+    yield from _utf16_runs(data, allowance)
+    yield from _base64_runs(data, allowance)

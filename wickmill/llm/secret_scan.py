@@ -1,12 +1,14 @@
 """Finding credentials in texts, also under nested URL, Unicode, base64 and compression layers.
 
 A worklist starts with the text. Each layer is scanned, then unwrapped into further layers, until nothing new
-comes out. A layer with the content and origin of an earlier one is skipped, which ends cycles and decoders
-that commute. Every finding is mapped back, layer by layer, to the code points that carry it in the text.
+comes out. A layer with the content and origin of an earlier one that lay no deeper is skipped, which ends cycles
+and decoders that commute. Every finding is mapped back, layer by layer, to the code points that carry it.
+
+The worklist is a stack, so only the layers around the current one exist, and long ones lie in spill files.
 """
 
+import math
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,29 +19,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.llm.automaton import starts_character
+from wickmill.llm.buffers import Data, Search, runs_of, windows
 from wickmill.llm.documents import text_bytes
-from wickmill.llm.layers import Span, Unwrapped, unwrap
+from wickmill.llm.layers import DECOMPRESSORS, Allowance, Span, Unwrapped, unwrap
 
-DECODING_BUDGET = 32 << 20
+DECODING_BUDGET = 1 << 30
 OPAQUE = "opaque"
 _BUDGET_PER_BYTE = 16
+# Mapping a span back through one layer takes about as long as scanning this many bytes.
+_BYTES_PER_STEP_BACK = 256
+_REMEMBERED_LAYERS = 1 << 17
 
 
 class Detector(NamedTuple):
     """A secret is the ``group`` of a leftmost, non-overlapping match, if it is long enough."""
 
-    pattern: re.Pattern
+    search: Search
     group: int
     min_length: int
 
 
+_ASSIGNMENT = re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 DETECTORS = {
-    "assign": Detector(
-        re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 2, 8
-    ),
-    "access": Detector(re.compile(rb"AKIA[A-Z0-9]+"), 0, 16),
-    # Beginning with a plain class lets the search skip ahead to it.
-    "hex": Detector(re.compile(rb"[0-9a-f][0-9a-f]{31,}"), 0, 32),
+    "assign": Detector(Search(_ASSIGNMENT, re.compile(rb"passw|secret|token|api"), bytes(range(256)).lower()), 2, 8),
+    "access": Detector(Search(re.compile(rb"AKIA[A-Z0-9]+"), re.compile(rb"AKIA")), 0, 16),
+    "hex": Detector(runs_of(rb"[0-9a-f]", 32, rb"[0-9a-f]+"), 0, 32),
 }
 KINDS = (*DETECTORS, OPAQUE)
 
@@ -54,50 +58,83 @@ class Finding(NamedTuple):
 
 
 class _Layer(NamedTuple):
+    """Its ``origin`` is a span of the text. Under compression a layer ``is_blurred``: all of it maps to all of that."""
+
     content: Unwrapped
-    parent: "_Layer | None"
-    path: str
-
-    def in_text(self, start: int, end: int) -> Span:
-        layer = self
-        while layer.parent:
-            (start, end), layer = layer.content.source(start, end), layer.parent
-        return start, end
-
-
-def _scan_layers(text: bytes, budget: int) -> Iterator[Finding]:
-    """Findings in bytes of the text, outer layers first."""
-    worklist, seen = deque([_Layer(Unwrapped("", text, lambda *span: span), None, "")]), set()
-    while worklist:
-        layer = worklist.popleft()
-        for kind, (pattern, group, min_length) in DETECTORS.items():
-            for match in pattern.finditer(layer.content.data):
-                if len(match[group]) >= min_length:
-                    yield Finding(kind, *layer.in_text(*match.span(group)), layer.path)
-        for content in unwrap(layer.content.data, layer.parent is None, budget + 1):
-            if not content.data:
-                continue
-            inner = _Layer(content, layer, f"{layer.path}>{content.encoding}".lstrip(">"))
-            origin = inner.in_text(0, len(content.data))
-            identity = (origin, xxhash.xxh3_128_digest(content.data))
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if len(content.data) > budget:
-                yield Finding(OPAQUE, *origin, inner.path)
-            else:
-                budget -= len(content.data)
-                worklist.append(inner)
-
-
-def _distinct_findings(text: bytes, budget: int) -> list[Finding]:
-    outermost = {}
-    for finding in _scan_layers(text, budget + _BUDGET_PER_BYTE * len(text)):
-        outermost.setdefault((finding.start, KINDS.index(finding.kind), finding.end), finding)
-    return [outermost[key] for key in sorted(outermost)]
-
-
-def scan(text: bytes, budget: int = DECODING_BUDGET) -> list[Finding]:
+    origin: Span
+    is_blurred: bool
+    inner: Iterator[Unwrapped]
+
+
+def _in_text(stack: list[_Layer], start: int, end: int) -> Span:
+    """Where a span of the innermost layer lies in the text."""
+    for depth in reversed(range(1, len(stack))):
+        layer = stack[depth]
+        if layer.is_blurred or end - start == len(layer.content.data):
+            return layer.origin
+        start, end = layer.content.source(start, end)
+    return start, end
+
+
+def _path(stack: list[_Layer]) -> str:
+    return ">".join(layer.content.encoding for layer in stack[1:])
+
+
+def _detected(stack: list[_Layer]) -> Iterator[Finding]:
+    for kind, (search, group, min_length) in DETECTORS.items():
+        for match in search.matches(stack[-1].content.data):
+            if match.end(group) - match.start(group) >= min_length:
+                yield Finding(kind, *_in_text(stack, *match.span(group)), _path(stack))
+                if stack[-1].is_blurred:
+                    break
+
+
+def _digest(data: Data) -> bytes:
+    digest = xxhash.xxh3_128()
+    for piece in windows(data, 0, len(data)):
+        digest.update(piece)
+    return digest.digest()
+
+
+def _scan_layers(text: bytes, budget: float) -> Iterator[Finding]:
+    """Findings in bytes of the text. Each outermost layer adds to the budget, so a bomb starves no neighbour."""
+    allowance, depths = Allowance(budget), {}
+    whole = Unwrapped("", text, lambda *span: span)
+    stack = [_Layer(whole, (0, len(text)), False, iter(unwrap(text, True, Allowance())))]
+    yield from _detected(stack)
+    while stack:
+        content = next(stack[-1].inner, None)
+        if content is None:
+            stack.pop()
+            continue
+        if len(stack) == 1:
+            allowance.left = max(allowance.left, 0) + _BUDGET_PER_BYTE * len(content.data)
+        allowance.left -= _BYTES_PER_STEP_BACK * (len(stack) - 1)
+        if len(content.data):
+            origin = _in_text(stack, *content.source(0, len(content.data)))
+            identity = origin, _digest(content.data)
+            if len(stack) < depths.get(identity, math.inf):
+                depths = depths if len(depths) < _REMEMBERED_LAYERS else {}
+                depths[identity] = len(stack)
+                is_blurred = stack[-1].is_blurred or content.encoding in DECOMPRESSORS
+                stack.append(_Layer(content, origin, is_blurred, iter(unwrap(content.data, False, allowance))))
+                yield from _detected(stack)
+        if allowance.left < 0:
+            yield Finding(OPAQUE, *stack[1].origin, _path(stack))
+            del stack[1:]
+
+
+def _distinct_findings(text: bytes, budget: float) -> list[Finding]:
+    """Of several ways to one finding, that through the fewest layers is named."""
+    plainest = {}
+    for finding in _scan_layers(text, budget):
+        key = finding.start, KINDS.index(finding.kind), finding.end
+        ways = plainest.get(key, finding), finding
+        plainest[key] = min(ways, key=lambda way: way.layers.count(">") + bool(way.layers))
+    return [plainest[key] for key in sorted(plainest)]
+
+
+def scan(text: bytes, budget: float = DECODING_BUDGET) -> list[Finding]:
     """The distinct findings of a UTF-8 text, in code points, by start, then kind as in ``KINDS``, then end."""
     findings = _distinct_findings(text, budget)
     if not findings or text.isascii():
@@ -106,7 +143,7 @@ def scan(text: bytes, budget: int = DECODING_BUDGET) -> list[Finding]:
     return [each._replace(start=int(begun[each.start]) - 1, end=int(begun[each.end - 1])) for each in findings]
 
 
-def _findings(text: Column, budget: int) -> Column:
+def _findings(text: Column, budget: float) -> Column:
     finding = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.string()})
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long, layers: string>>")
@@ -116,17 +153,18 @@ def _findings(text: Column, budget: int) -> Column:
     return secrets(text)
 
 
-def find_secrets(docs: DataFrame, budget: int = DECODING_BUDGET) -> DataFrame:
+def find_secrets(docs: DataFrame, budget: float = DECODING_BUDGET) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, exclusive ``end`` and ``layers`` of each finding. Nothing is shuffled.
 
-    Null and empty texts have none, and each row is scanned on its own. A text's layers may take ``budget``
-    bytes more than 16 times its length. What would exceed that, such as a decompression bomb, is not passed
-    over but reported as a finding of the kind ``opaque``. Plain secrets are found whatever the budget.
+    Null and empty texts have none, and each row is scanned on its own. Memory does not depend on the size of a
+    layer, but time and spill space do, and a kilobyte of nested bzip2 can hold petabytes. So a text's layers may take
+    ``budget`` bytes, which may be infinite, plus 16 times the outermost ones. All that fits is scanned, and the
+    encoded stretch that overdraws it is also reported whole, as a finding of the kind ``opaque``.
     """
     return docs.withColumn("secrets", _findings(text_bytes(), budget))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", budget: int = DECODING_BUDGET) -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", budget: float = DECODING_BUDGET) -> DataFrame:
     """Replace each stretch of ``text`` that findings cover by the mask. A null text stays null."""
 
     def redact(text: bytes) -> bytes:

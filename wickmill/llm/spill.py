@@ -16,7 +16,7 @@ from numpy.typing import DTypeLike
 _BLOCK = 1 << 14
 
 
-def _spill_file() -> BinaryIO:
+def spill_file() -> BinaryIO:
     folders = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")
     return tempfile.TemporaryFile(dir=folders[os.getpid() % len(folders)] or None)
 
@@ -30,7 +30,7 @@ class Workspace:
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:
         if length <= self.capacity:
             return np.zeros(length, dtype)
-        with _spill_file() as file:
+        with spill_file() as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=int(length)))
 
     def indices(self, length: int, bound: int) -> np.ndarray:
@@ -45,7 +45,7 @@ class Spool:
     """An array of unknown length that is written to disk piece by piece."""
 
     def __init__(self, dtype: DTypeLike):
-        self._dtype, self._file = dtype, _spill_file()
+        self._dtype, self._file = dtype, spill_file()
 
     def extend(self, values: np.ndarray) -> None:
         self._file.write(np.ascontiguousarray(values, self._dtype))
