@@ -42,6 +42,11 @@ def test_line_dedup_updates_the_length(spark, recorded):
     assert trimmed.dtypes == docs.dtypes and trimmed.where("n_chars != length(text)").isEmpty()
 
 
+def test_line_dedup_passes_on_a_length_column_that_is_no_number(spark):
+    docs = frame(spark, [(1, "a")]).selectExpr("*", "array(7) AS n_chars")
+    assert bag(corpus_pipeline.line_dedup(spark, docs, "")) == bag(docs)
+
+
 @pytest.mark.parametrize("report", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path)).collect() == []

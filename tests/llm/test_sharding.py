@@ -68,6 +68,15 @@ def test_planning_on_the_histogram_equals_packing_group_by_group(spark, capacity
     assert bag(assignment) == bag(sharding.assign_shards(frame(spark, rows[::-1]).coalesce(1), capacity=capacity))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_24_shards_are_packed_as_by_hand_at_a_capacity_that_cannot_lose_a_byte(spark, seed):
+    chance = random.Random(seed)
+    rows = [(i, prose(group := chance.randrange(200), 1 + group % 17)) for i in range(300)]
+    loads = checked_loads(sharding.assign_shards(frame(spark, rows), shards=24), rows)
+    assert loads == loads_group_by_group(rows, max(loads))
+    assert len(loads) == 24 < len(loads_group_by_group(rows, max(loads) - 1))
+
+
 def test_a_huge_group_takes_one_shard_and_the_others_stay_even(spark):
     rows = [(i, prose(0 if i % 3 == 0 else i, 1 + i % 3 * (i % 5))) for i in range(3000)]
     loads = checked_loads(sharding.assign_shards(frame(spark, rows), shards=24), rows)
@@ -87,4 +96,4 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     sharding.write_shards(docs, assignment, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.select("row.*")) == bag(row + CLASHING for row in odd_rows())
-    assert bag(written.select("row.doc_id", "shard")) == bag(assignment.select("doc_id", "shard"))
+    assert bag(written.select("row.doc_id", "shard", "slot")) == bag(assignment.select("doc_id", "shard", "slot"))

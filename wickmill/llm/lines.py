@@ -115,7 +115,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         )
 
     # Hashing the bitmaps of a partition spares sorting its texts.
-    joined = packed(docs).join(bitmaps.hint("shuffle_hash"), "doc", "left").withColumn("keep_bitmap", or_empty(bitmap))
+    joined = lookup(packed(docs), bitmaps.hint("shuffle_hash"), ["doc"], "left")
+    joined = joined.withColumn("keep_bitmap", or_empty(bitmap))
     return joined.select("row", bitmap, fields_once(let(F.split(whole_text("row.text"), "\n"), outcome)))
 
 

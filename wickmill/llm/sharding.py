@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.llm.balanced_tree import BalancedTree
@@ -130,9 +130,10 @@ def assign_shards(docs: DataFrame, capacity: int | None = None, shards: int | No
 def write_shards(docs: DataFrame, assignment: DataFrame, path: str) -> None:
     """Write a new Parquet table with a folder for each shard, whose files hold each ``row`` in ``slot`` order.
 
-    Repeated rows cannot be told apart, so all of them are written with the first of their slots.
+    Rows with the same id and text have consecutive slots, and take them in any order.
     """
     places = assignment.groupBy("doc", "shard").agg(F.min("slot").alias("slot"))
     placed = lookup(packed(docs), places, ["doc"]).select("shard", "slot", "row")
-    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.parquet(path, partitionBy="shard")
+    earlier_copies = F.row_number().over(Window.partitionBy("shard", "slot").orderBy("slot")) - 1
+    ordered = placed.repartitionByRange("shard", "slot").withColumn("slot", F.col("slot") + earlier_copies)
+    ordered.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")

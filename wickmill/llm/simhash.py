@@ -10,6 +10,7 @@ fingerprint beforehand, and a bucket yields a spanning forest and never its pair
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from wickmill.llm.documents import document_key, packed, text_bytes, unpacked
 from wickmill.llm.expressions import let, tabulate
 from wickmill.operators.components import component_roots
 from wickmill.operators.joins import lookup, union_all
-from wickmill.scratch import materialize
+from wickmill.scratch import materialize, temporary_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -129,25 +130,27 @@ def fingerprint_roots(
     if bucket_limit < 2 ** (2 * segment_count - 1):
         raise ValueError(f"a distance of {max_distance} needs a bucket_limit of {2 ** (2 * segment_count - 1)} or more")
     crowded, small = fingerprints.select(F.lit(-1).cast("long").alias("free"), "fingerprint"), []
-    while not small or not crowded.isEmpty():
-        members = materialize(_split_buckets(crowded.distinct(), segment_count))
-        small.append(members.where(F.col("size") <= bucket_limit))
-        crowded = members.where(F.col("size") > bucket_limit).drop("size")
-    edges = (
-        union_all(small)
-        .groupBy("free", F.expr("fingerprint & ~free"))
-        .agg(F.collect_set("fingerprint").alias("members"))
-        .select("members")
-        .mapInArrow(partial(_verified_forest, max_distance=max_distance), "node long, parent long")
-    )
-    # The forests depend on how buckets are batched, so they are written before any shuffle can be retried.
-    roots = component_roots(materialize(edges)).toDF("fingerprint", "root")
+    with ExitStack() as tables:
+        while not small or not crowded.isEmpty():
+            members = tables.enter_context(temporary_table(_split_buckets(crowded.distinct(), segment_count)))
+            small.append(members.where(F.col("size") <= bucket_limit))
+            crowded = members.where(F.col("size") > bucket_limit).drop("size")
+        edges = (
+            union_all(small)
+            .groupBy("free", F.expr("fingerprint & ~free"))
+            .agg(F.collect_set("fingerprint").alias("members"))
+            .select("members")
+            .mapInArrow(partial(_verified_forest, max_distance=max_distance), "node long, parent long")
+        )
+        # The forests depend on how buckets are batched, so they are written before any shuffle can be retried.
+        roots = component_roots(tables.enter_context(temporary_table(edges))).toDF("fingerprint", "root")
     return lookup(fingerprints, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    marked = materialize(docs.select(document_key(), fingerprint(text_bytes(), shingle_words).alias("fingerprint")))
-    return materialize(fingerprint_roots(marked, max_distance))
+    marked = docs.select(document_key(), fingerprint(text_bytes(), shingle_words).alias("fingerprint"))
+    with temporary_table(marked) as fingerprints:
+        return materialize(fingerprint_roots(fingerprints, max_distance))
 
 
 def near_duplicate_components(
