@@ -1,11 +1,13 @@
 """Benchmark decontamination."""
 
 import random
+import re
+from unittest import mock
 
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING, bag, frame, odd_rows, prose, read_rows, sha256, with_clashes
+from tests.llm.corpora import CLASHING, bag, frame, odd_rows, physical_plan, prose, read_rows, sha256, with_clashes
 from wickmill.llm import decontamination, queries
 from wickmill.session import configured
 
@@ -67,3 +69,20 @@ def test_only_contaminated_rows_are_dropped(spark):
     rows = [(1, prose(1, 30)), (None, prose(1, 30)), (1, prose(2, 30)), (None, None), (None, None)]
     kept = decontamination.drop_contaminated(with_clashes(frame(spark, rows)), frame(spark, [rows[0]], "item_id"))
     assert bag(kept) == bag(row + CLASHING for row in rows[2:])
+
+
+def test_no_python_runs_and_no_text_is_copied_for_each_fingerprint(spark):
+    plans, materialize = [], decontamination.materialize
+
+    def note_and_materialize(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    docs = spark.range(3).selectExpr("id AS doc_id", "repeat('a b ', int(id) * 6) AS text")
+    items = spark.range(12).selectExpr("id AS item_id", "left(repeat('a b ', 6), int(id) * 2) AS text")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with mock.patch.object(decontamination, "materialize", note_and_materialize):
+            plans.append(physical_plan(decontamination.benchmark_overlap(docs, items)))
+    assert not re.search("Python|Arrow|Pandas|RDD", "".join(plans))
+    stages = re.findall(r"\*\((\d+)\) (?:BroadcastHashJoin \[fingerprint|Generate explode\(marks)", plans[1])
+    assert len(stages) == 2 and len(set(stages)) == 1

@@ -4,9 +4,10 @@ Of every ``width`` consecutive hashes of ``gram`` words, a text keeps the least.
 ``width + gram - 1`` words alone, so texts that share a span of that length share a fingerprint, at the same
 place in the span. Training fingerprints are joined to the benchmark's, and each hit is extended to the windows
 around it, which are then compared word for word. No occurrence is missed, and no hash collision counts.
+
+Items shorter than a window need a width of one. Every gram is then chosen, which takes no pass over the hashes.
 """
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,30 +40,28 @@ class _Scheme(NamedTuple):
     """How to winnow for benchmark windows of ``shortest`` to ``longest`` words."""
 
     gram: int
+    width: int
     shortest: int
     longest: int
 
-    @property
-    def width(self) -> int:
-        return self.shortest - self.gram + 1
-
 
 def _words() -> Column:
     return matches(lower_ascii(whole_text()), WORD)
 
 
-def _winnow(words: Column, scheme: _Scheme, more: Callable[[Column], list[Column]] = lambda _: []) -> Column:
-    """The chosen grams, each as ``fingerprint``, ``position`` and ``more`` of that. Ties go to the leftmost."""
+def _winnow(words: Column, scheme: _Scheme, offset: int = 0) -> Column:
+    """The positions of the chosen grams, plus an offset. Ties go to the leftmost."""
+    offset = F.lit(offset).cast("long")
+    if scheme.width == 1:
+        return or_empty(F.when(F.size(words) >= scheme.gram, F.sequence(offset, offset + F.size(words) - scheme.gram)))
+    ranks = F.transform(gram_hashes(words, scheme.gram), lambda value, at: value.bitwiseAND(~_POSITION_BITS) + at)
+    least = F.array_distinct(sliding_fold(ranks, scheme.width, F.least))
+    return F.transform(least, lambda rank: rank.bitwiseAND(_POSITION_BITS) + offset)
 
-    def choose(hashes: Column) -> Column:
-        ranks = F.transform(hashes, lambda value, position: value.bitwiseAND(~_POSITION_BITS) + position)
-        least = F.array_distinct(sliding_fold(ranks, scheme.width, F.least))
-        chosen = F.transform(least, lambda rank: rank.bitwiseAND(_POSITION_BITS).cast("int"))
-        return F.transform(
-            chosen, lambda at: F.struct(hashes[at].alias("fingerprint"), at.alias("position"), *more(at))
-        )
 
-    return let(gram_hashes(words, scheme.gram), choose)
+def _fingerprint(scheme: _Scheme) -> Column:
+    """The hash of the gram of ``words`` at ``position``."""
+    return F.xxhash64(*(F.col("words")[F.col("position") + ahead] for ahead in range(scheme.gram)))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -82,17 +81,21 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _schemes(windows: DataFrame, window_words: int, gram_words: int) -> list[_Scheme]:
-    """One scheme for all windows of a gram or more, and one for each shorter length that the benchmark has."""
-    lengths = windows.groupBy(F.least("length", F.lit(gram_words))).agg(F.min("length"), F.max("length"))
-    return sorted(_Scheme(*row) for row in lengths.collect()) or [_Scheme(window_words, window_words, window_words)]
+    """One scheme for whole windows. If the benchmark has any, one for single words and one for other short items."""
+    gram = min(gram_words, window_words)
+    short = windows.where(F.col("length") < window_words).groupBy(F.col("length") > 1)
+    ranges = sorted(row[1:] for row in short.agg(F.min("length"), F.max("length")).collect())
+    whole = _Scheme(gram, window_words - gram + 1, window_words, window_words)
+    return [whole, *(_Scheme(min(gram, shortest), 1, shortest, longest) for shortest, longest in ranges)]
 
 
 def _test_fingerprints(windows: DataFrame, schemes: list[_Scheme]) -> DataFrame:
     """Each window's first ``fingerprint``, with the few distinct ``shapes`` of the windows around it."""
     marked = union_all(
-        windows.where(F.col("length").between(scheme.shortest, scheme.longest)).select(
-            "length", fields_once(let(F.split("window", " "), lambda words: _winnow(words, scheme)[0]))
-        )
+        windows.where(F.col("length").between(scheme.shortest, scheme.longest))
+        .withColumn("words", F.split("window", " "))
+        .withColumn("position", _winnow(F.col("words"), scheme)[0].cast("int"))
+        .select("length", "position", _fingerprint(scheme).alias("fingerprint"))
         for scheme in schemes
     )
     shape = F.struct(F.col("position").alias("lead"), "length")
@@ -100,18 +103,34 @@ def _test_fingerprints(windows: DataFrame, schemes: list[_Scheme]) -> DataFrame:
 
 
 def _training_fingerprints(docs: DataFrame, schemes: list[_Scheme]) -> DataFrame:
-    """Each fingerprint carries the ``context`` that a hit can extend over, so that no text is read twice."""
+    """Each ``fingerprint`` of all schemes with its ``position`` in the ``words`` of its ``doc``, from one reading."""
 
-    def with_context(words: Column, scheme: _Scheme) -> Column:
-        def context(position: Column) -> list[Column]:
-            first = F.greatest(position - (scheme.width - 1), F.lit(0))
-            around = F.slice(words, first + 1, scheme.width - 1 + scheme.longest)
-            return [first.alias("first"), F.array_join(around, " ").alias("context")]
+    def marked(words: Column) -> Column:
+        marks = (_winnow(words, scheme, number << 32) for number, scheme in enumerate(schemes))
+        return F.struct(document_key(), words.alias("words"), F.concat(*marks).alias("marks"))
+
+    number = F.shiftright("mark", 32)
+    fingerprint = F.coalesce(*(F.when(number == each, _fingerprint(scheme)) for each, scheme in enumerate(schemes)))
+    return (
+        docs.select(fields_once(let(_words(), marked)))
+        .select("doc", "words", F.explode("marks").alias("mark"))
+        .withColumn("position", F.col("mark").bitwiseAND(_POSITION_BITS).cast("int"))
+        .select("doc", "words", "position", F.coalesce(fingerprint, F.lit(0)).alias("fingerprint"))
+    )
 
-        return _winnow(words, scheme, context)
 
-    marks = let(_words(), lambda words: F.concat(*(with_context(words, scheme) for scheme in schemes)))
-    return docs.select(fields_once(F.struct(document_key(), "text"))).select("doc", F.inline(marks))
+def _hits(marks: DataFrame, seeds: DataFrame, window_words: int, broadcast_bytes: int) -> DataFrame:
+    """The marks that have seeds, each with the ``words`` from ``first`` on that it can extend over.
+
+    Generated code passes a text's words through a broadcast join without copying them. In any other plan, each
+    mark takes only its own surroundings along.
+    """
+    sized = broadcast_if_small(seeds, 64 + 32 * F.size("shapes"), broadcast_bytes)
+    if sized is not seeds and marks.sparkSession.conf.get("spark.sql.codegen.wholeStage") == "true":
+        return marks.withColumn("first", F.lit(0)).join(sized, "fingerprint")
+    first = F.greatest(F.col("position") - window_words, F.lit(0))
+    narrow = marks.withColumns({"first": first, "words": F.slice("words", first + 1, 2 * window_words)})
+    return lookup(narrow, sized, ["fingerprint"])
 
 
 def _overlaps(
@@ -121,19 +140,17 @@ def _overlaps(
     with temporary_table(_benchmark_windows(benchmark, window_words)) as windows:
         schemes = _schemes(windows, window_words, gram_words)
         seeds = materialize(_test_fingerprints(windows, schemes))
-        seeds = broadcast_if_small(seeds, 64 + 32 * F.size("shapes"), broadcast_bytes)
         window_bytes = 64 + F.octet_length("window") + 8 * F.octet_length(F.to_json("item_ids"))
         windows = broadcast_if_small(windows.drop("length"), window_bytes, broadcast_bytes)
         extended = (
-            lookup(_training_fingerprints(docs, schemes), seeds, ["fingerprint"])
+            _hits(_training_fingerprints(docs, schemes), seeds, window_words, broadcast_bytes)
             .select("*", F.inline("shapes"))
+            .where("position >= lead AND position - lead - first + length <= size(words)")
             .selectExpr(
                 "doc",
                 "named_struct('start', position - lead, 'last', position - lead + length - 1) AS span",
-                "array_join(slice(split(context, ' '), position - lead - first + 1, length), ' ') AS window",
-                "position >= lead AND position - lead - first + length <= size(split(context, ' ')) AS fits",
+                "concat_ws(' ', slice(words, position - lead - first + 1, length)) AS window",
             )
-            .where("fits")
         )
         hit = F.transform(F.collect_set("span"), lambda span: F.sequence(span["start"], span["last"]))
         return materialize(
