@@ -102,10 +102,9 @@ _NUMERIC_FORMS = (
     _Form("address", _apart(rf"(?:{_CAPITAL}[a-zß-ÿ]{{2,24}}(?:straße|strasse|weg)|Calle {_NAME_WORD}) [0-9]{{1,4}}")),
 )
 _PHONE = _Form("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 8 <= len(_digits(value)) <= 15, True)
+_SPELLED_DOMAIN = r"[a-z0-9-]{1,63}+(?:(?:\.| ?[\[({]dot[])}] ?)[a-z0-9-]{1,63}+){1,8}"
 _SPELLED_EMAIL = _Form(
-    "email",
-    _apart(r"(?i:[\w.%+-]{1,64}+ ?[\[({]at[])}] ?[a-z0-9-]{1,63}+(?:(?:\.| ?[\[({]dot[])}] ?)[a-z0-9-]{1,63}+){1,8})"),
-    lambda value: True,
+    "email", _apart(rf"(?i:[\w.%+-]{{1,64}}+ ?{_SPELLED_AT.pattern} ?{_SPELLED_DOMAIN})"), lambda value: True
 )
 _EMAIL = _Form("email", _DOMAIN, lambda value: True, True)
 # Beginning with a plain class lets the search skip ahead to it.
