@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.made_up import T0, arrivals, as_history, land, numbered, table, tick
@@ -99,7 +100,8 @@ def test_load_ids_rise_even_if_the_clock_goes_back(folder, bars):
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_each_landed_file_is_indexed_once_by_its_readable_rows(spark, folder, file_format):
     index = HistoryIndex(folder / "landed", folder / "index", file_format)
-    assert index.refresh() == 0
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        index.refresh()
     cut_off = [row | {"payload": row["payload"][:-9]} for row in fetched(500, 500, 3)]
     for name, rows in {"a b": fetched(0, 9, 1) + fetched(5, 6, 2, "B") + cut_off, "100%": [], "c": cut_off}.items():
         write_history_files(table(spark, "history_rows", rows).coalesce(1), f"{folder.path}/landed/{name}", file_format)
@@ -118,6 +120,14 @@ def test_each_landed_file_is_indexed_once_by_its_readable_rows(spark, folder, fi
     )
 
 
+def test_history_may_be_partitioned_by_its_series(spark, folder):
+    rows = table(spark, "history_rows", fetched(0, 9, 1) + fetched(0, 4, 2, "B/C")).coalesce(1)
+    rows.write.parquet(f"{folder.path}/landed", partitionBy=["market", "symbol"])
+    points = spark.sql("SELECT 'spot' AS market, 'B/C' AS symbol, 0L AS resume_point")
+    due = HistoryIndex(folder / "landed", folder / "index").rows_after(points)
+    assert_same_rows(due.select(rows.columns), rows.where("symbol = 'B/C'"))
+
+
 def test_backlog_and_resume_open_no_history_file_without_minutes_due(spark, folder, tmp_path, capsys):
     def run(command):
         main([command, "--market", "spot", "--assets", "A", "--history", history, "--destination", folder.path])

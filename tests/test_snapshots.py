@@ -55,6 +55,18 @@ def test_publishing_copies_nothing_and_later_appends_leave_the_version_alone(fol
     assert (snapshots.read(0).count(), snapshots.read(1).count(), snapshots.read().count()) == (0, 9, 18)
 
 
+def test_a_version_never_has_part_of_a_load(folder, snapshots, bars):
+    write, published = Warehouse._write, []
+
+    def write_and_publish(self, rows, market, interval, mode):
+        write(self, rows, market, interval, mode)
+        published.append(snapshots.publish())
+
+    with mock.patch.object(Warehouse, "_write", write_and_publish):
+        Warehouse(folder).append(bars.withColumn("symbol", F.lit("BUSDT")))
+    assert published == [1, 1] and snapshots.read(snapshots.publish()).count() == 18
+
+
 def test_another_engine_reads_every_version_from_its_paths(snapshots, bars):
     snapshots.merge(restated(bars))
     snapshots.roll_back(1)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tests.made_up import T0, as_history, as_messages, land, numbered, table, tick
 from tests.support import assert_matches_sql, assert_same_rows, data_files
 from wickmill.__main__ import main
-from wickmill.jobs.collector import Collector, InvalidSettings, run_collector
+from wickmill.jobs.collector import Collector, InvalidSettings, notices_of, run_collector
 from wickmill.plans import inputs_sql, streams_sql
 from wickmill.schemas import BAR_KEY, BAR_MEASURES, SERIES_TIME
 from wickmill.sources.landing import read_inbox
 from wickmill.sources.replay import Replay
 from wickmill.sources.tables import read_table
 from wickmill.sources.warehouse import Warehouse
+from wickmill.streaming.admission import declare_landed
 from wickmill.streaming.bars import BarStream, LiveBarStream
 from wickmill.streaming.gaps import GapAlertStream, gap_alerts
 from wickmill.streaming.minutes import LiveMinuteStream, MinuteReconciler
@@ -220,6 +221,7 @@ def test_changed_settings_backfill_the_new_assets_and_intervals(spark, folder, t
         "history": land(tmp_path / "history", "history_rows", as_history(numbered(calls))),
         "live_inbox": land(tmp_path / "live", "live_messages", as_messages([tick("AUSDT", 65)], 10)),
     }
+    declare_landed(notices_of(folder, ["spot"]), through=10)
     steps = {
         ("A", "5m"): [("AUSDT", "5m", 13)],
         ("A,B", "5m,1h"): [("AUSDT", "1h", 1), ("BUSDT", "5m", 12), ("BUSDT", "1h", 1)],

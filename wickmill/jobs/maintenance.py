@@ -52,6 +52,7 @@ def compact(warehouse: Warehouse) -> DataFrame:
     The tables are published beforehand as well. The report has every table's rows and files per UTC date in
     both versions, as a plain Parquet read of their paths finds them.
     """
+    warehouse.recover()
     snapshots = Snapshots(warehouse)
     before = _files_by_date(snapshots, snapshots.publish()).alias("before")
     warehouse.compact()

@@ -104,7 +104,8 @@ GROUP BY target_table, version, bar_date HAVING version > 1 OR bars > 0"""
 # What ``rebalance_subscriptions`` starts from.
 SERIES_LOADS = f"""
 WITH received AS (
-    SELECT tag, m.market, symbol, count(*) AS n FROM {LIVE_MINUTES} AS m JOIN collector_runs USING (run_id) GROUP BY ALL)
+    SELECT tag, m.market, symbol, count(*) AS n
+    FROM {LIVE_MINUTES} AS m JOIN collector_runs USING (run_id) GROUP BY ALL)
 SELECT market, symbol, coalesce(n, 0) AS messages, coalesce(tags, 1) AS collectors
 FROM (SELECT DISTINCT market, symbol FROM ({CURSOR_RECOVERY}))
 LEFT JOIN (SELECT market, symbol, max(n) AS n FROM received GROUP BY ALL) USING (market, symbol)

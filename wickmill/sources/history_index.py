@@ -1,5 +1,7 @@
 """An index of landed history: which series each file holds, and over what time."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wickmill.sources.landing import read_history_files
 from wickmill.sources.tables import spread
 
 FILES_PER_COMMIT = 10_000
+_PARTITION_FOLDER = re.compile("/(?:market|symbol|run_id|seq)=")
 _ENTRY = "file string, market string, symbol string, first_timestamp long, last_timestamp long, records long"
 
 
@@ -40,7 +43,8 @@ class HistoryIndex:
 
         Files are committed some at a time and each whole, so after an interruption the next call does the rest.
         """
-        listed = self._read([self._landed.path]).inputFiles() if self._landed.exists() else []
+        spark, path = self._landed.spark, self._landed.path
+        listed = read_history_files(spark, path, self._format, recursiveFileLookup="true").inputFiles()
         unseen = self._named(listed).join(self._log.read().select("file").distinct(), "file", "left_anti")
         files = sorted(file for (file,) in unseen.collect())
         for first in range(0, len(files), files_per_commit):
@@ -65,7 +69,8 @@ class HistoryIndex:
         if not paths:
             return empty_frame(self._landed.spark, f"{TABLES['history_rows']}, file string")
         file = _spelled_alike("_metadata.file_path")
-        return spread(read_history_files(self._landed.spark, paths, self._format, file), splits_per_core=0.5)
+        base = {"basePath": self._landed.path} if _PARTITION_FOLDER.search(paths[0]) else {}
+        return spread(read_history_files(self._landed.spark, paths, self._format, file, **base), splits_per_core=0.5)
 
     def _describe(self, files: list[str]) -> DataFrame:
         """Every file also gets an entry without a series, so that an empty one is known too."""

@@ -29,15 +29,15 @@ def write_history_files(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def read_history_files(
-    spark: SparkSession, path: str | list[str], file_format: str = "parquet", *extras: Column
+    spark: SparkSession, path: str | list[str], file_format: str = "parquet", *extras: Column, **options: str
 ) -> DataFrame:
-    """One raw history row per record of the files at or anywhere under ``path``, with any ``extras`` of the scan.
+    """One raw history row per record, with any ``extras`` of the scan. ``options`` go to Spark's reader.
 
     A record that does not fit the schema, or lacks its series or arrival order, gets its whole text as its
     payload. That makes it unreadable, so it is set aside with the other rejects rather than lost.
     """
     reader = spark.read.format(file_format).schema(f"{TABLES['history_rows']}, broken_record string")
-    reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record", recursiveFileLookup=True)
+    reader.options(**_READ_OPTIONS[file_format], columnNameOfCorruptRecord="broken_record", **options)
     records = reader.load(path).select("*", *extras)
     return reject_unplaced(records).withColumn("payload", F.coalesce("broken_record", "payload")).drop("broken_record")
 

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.folders import read_folders
+from wickmill.folders import empty_frame
 from wickmill.functions.epochs import utc_date
 from wickmill.functions.naming import TABLE_NAMES, target_table
 from wickmill.functions.numeric import finite
@@ -74,25 +74,27 @@ class Snapshots:
 
         If that is nothing, no version is added. The warehouse's files are named as they are, duplicates included.
         Only a date into which bars were merged here is rewritten, with the greatest ``load_id`` of each bar, so
-        that a restatement outlasts later appends and compactions. Like a writer, this completes interrupted appends.
+        that a restatement outlasts later appends and compactions.
+
+        Collectors may go on meanwhile. A version never has part of a load: a market that is in the middle of one
+        stays as it was published before.
         """
-        self._warehouse.recover()
-        base = self.current()
+        base, warehouse = self.current(), self._warehouse
         contents, diverged = self._contents(base), {}
+        settled = {market: warehouse.settled_files(market) for market in warehouse.markets}
         for name, (market, interval) in _TARGETS.items():
-            if market not in self._warehouse.markets:
-                continue
-            table, merged_days = self._warehouse.table(market, interval), []
-            for day, files in table.files().items():
+            merged_days, merged_paths = [], []
+            for day, files in settled.get(market, {}).get(interval, {}).items():
                 paths, line = [f"{name}/{file}" for file in files], contents[name].setdefault(str(day), {})
                 if line.get("taken") != (manifest := _manifest_of(name, str(day), paths)):
                     if line.get("manifest") == line.get("taken"):
                         line["manifest"] = self._save_manifest(name, str(day), paths)
                     else:
                         merged_days.append(day)
+                        merged_paths += [(self._folder / path).path for path in paths]
                     line["taken"] = manifest
             if merged_days:
-                diverged[name] = table.read(merged_days), merged_days
+                diverged[name] = self._read(name, merged_paths), merged_days
         if contents == self._contents(base):
             return base
         return self._commit(base, contents, diverged, ["load_id"], "published the warehouse")
@@ -186,7 +188,7 @@ class Snapshots:
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         spark, schema = self._folder.spark, file_schema(_TARGETS[table][1])
-        return spark.read.schema(schema).parquet(*paths) if paths else read_folders(spark, [], schema)
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
     def _save_manifest(self, table: str, day: str, files: list[str]) -> str:
         manifest = _manifest_of(table, day, files)

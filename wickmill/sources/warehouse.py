@@ -2,8 +2,8 @@
 
 import json
 import time
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from wickmill.sources.deltas import DeltaLog, SharedLog
 ROWS_PER_FILE = 1_000_000
 _JOURNALLED = f"{LOADED_BAR_SCHEMA}, run_id long"
 _TABLE_END = "market string, symbol string, bar_interval string, timestamp long"
+_REMEMBERED_LOADS = 8
 _STAGED, _ADOPTING = "_STAGED", "_ADOPTING"
 
 
@@ -112,7 +113,7 @@ class Warehouse:
         self.markets = [market for market in MARKETS if market in markets]
         self.runs = SharedLog(folder / "collector_runs", TABLES["collector_runs"])
         self.writes = SharedLog(folder / "write_log", TABLES["write_log"])
-        self._journal = folder / "_journal"
+        self._journal, self._recent_loads = folder / "_journal", deque(maxlen=_REMEMBERED_LOADS)
         self._ends = {name: DeltaLog(folder / "_cursors" / name, _TABLE_END, table_ends) for name in self.markets}
 
     def table(self, market: str, interval: str) -> DatedTable:
@@ -139,8 +140,26 @@ class Warehouse:
         return bars.selectExpr("timestamp", *measures_of(interval), "symbol", "market", "load_id")
 
     def loaded_by(self, *load_ids: int) -> DataFrame:
-        """The bars that the given appends added."""
-        return self.read().where(F.col("load_id").isin(*load_ids)).selectExpr(*BAR_KEY, *BAR_MEASURES)
+        """The bars that the given appends added. For this object's last few, only their own dates are read."""
+        recent = dict(self._recent_loads)
+        if recent.keys() >= set(load_ids):
+            dates = {target: set() for target in TABLE_NAMES}
+            for share in (share for load_id in load_ids for share in recent[load_id]):
+                dates[share.market, share.interval].update(share.dates)
+            bars = union_all(self._bars(*target, days) for target, days in dates.items())
+        else:
+            bars = self.read()
+        return bars.where(F.col("load_id").isin(*load_ids)).selectExpr(*BAR_KEY, *BAR_MEASURES)
+
+    def settled_files(self, market: str) -> dict[str, dict[date, list[str]]]:
+        """The ``files`` of a market's tables, by interval; nothing if a load is unfinished or came in meanwhile."""
+
+        def is_loading() -> bool:
+            return bool(self._unfinished(market, _STAGED) or self._unfinished(market, _ADOPTING))
+
+        last_load, was_loading = self._ends[market].last_batch(), is_loading()
+        files = {interval: self.table(market, interval).files() for interval in INTERVALS}
+        return {} if was_loading or is_loading() or self._ends[market].last_batch() != last_load else files
 
     def adopt(self, stored: DataFrame, mode: str = "error") -> None:
         """Create the tables, or 'append' to them, from bars stored elsewhere: with their load ids and duplicates.
@@ -168,8 +187,9 @@ class Warehouse:
         load = signed.selectExpr(*BAR_KEY, *BAR_MEASURES, f"{load_id}L AS load_id", "run_id")
         load.observe(contents, *_contents()).write.parquet(entry.path)
         entry.mark(_STAGED)
-        self._publish(entry, _shares(**contents.get), self.markets)
+        self._publish(entry, shares := _shares(**contents.get), self.markets)
         entry.remove()
+        self._recent_loads.append((load_id, shares))
         return load_id
 
     def recover(self) -> None:
@@ -198,7 +218,7 @@ class Warehouse:
         run_together(self.folder.spark, (partial(_compact, *each, rows_per_file) for each in work))
         return sum(len(dates) for _, dates in work)
 
-    def _bars(self, market: str, interval: str, dates: list[date] | None = None) -> DataFrame:
+    def _bars(self, market: str, interval: str, dates: Collection[date] | None = None) -> DataFrame:
         return with_target(self.table(market, interval).read(dates), market, interval)
 
     def _next_load_id(self) -> int:

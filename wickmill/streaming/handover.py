@@ -17,7 +17,6 @@ from wickmill.scratch import summarized_table
 from wickmill.session import run_together
 from wickmill.sources.deltas import DeltaLog
 from wickmill.sources.landing import reject_unplaced
-from wickmill.sources.versioned import BatchLog
 from wickmill.sources.warehouse import Warehouse
 from wickmill.streaming.admission import BATCH_ROWS, Admission, Part, landings
 from wickmill.streaming.barrier import Barrier, Wait
@@ -41,7 +40,7 @@ class TwoFeedJob(MicroBatchJob):
         self.intake = Intake(self.progress)
         self.barrier = Barrier(self.progress, wait)
         self.builder = BarBuilder(self.progress, self._note_settled)
-        self.quarantine = BatchLog(folder / "quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = DeltaLog(folder / "quarantine", QUARANTINE_SCHEMA)
         self._admission = Admission(self.progress, batch_rows)
 
     def follow(self, live: DataFrame, *history: DataFrame, every: str | None = None) -> StreamingQuery:
