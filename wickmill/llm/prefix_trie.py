@@ -21,7 +21,7 @@ from wickmill.functions.epochs import floor_div
 from wickmill.llm.documents import whole_text
 from wickmill.operators.joins import lookup, union_all
 from wickmill.operators.ordered import BLOCK_ROWS, Fold, fold_before, total
-from wickmill.scratch import materialize
+from wickmill.scratch import materialize, temporary_table
 
 BLOCK_TURNS = 4
 _HALVES = ("high", "low")
@@ -56,12 +56,16 @@ def _bytes_of(turns: Column) -> Column:
     return F.aggregate(turns["bytes"], F.lit(0).cast("long"), lambda so_far, size: so_far + size)
 
 
-def _blocks(turns: DataFrame, block_turns: int) -> DataFrame:
-    """Each conversation's blocks, without texts. ``reach`` is the depth at its exit, or one more if it goes on."""
+def _hashed(turns: DataFrame) -> DataFrame:
     role, text = whole_text("role"), whole_text()
     hashes = [F.xxhash64(F.lit(seed), role, text).alias(half) for seed, half in enumerate(_HALVES)]
     ids = turns["conv_id"].cast("long"), turns["turn"].cast("long")
-    numbered = numbered_turns(turns.select(*ids, *hashes, F.octet_length(text).alias("bytes")), *_HALVES)
+    return turns.select(*ids, *hashes, F.octet_length(text).alias("bytes")).where("conv_id IS NOT NULL")
+
+
+def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
+    """Each conversation's blocks. ``reach`` is the depth at a block's exit, or one more if the conversation goes on."""
+    numbered = numbered_turns(hashed, *_HALVES)
     block = F.expr(f"position div {block_turns}")
     # A block's first turn also tells the block before it that the conversation goes on.
     is_first = (F.col("position") % block_turns == 0) & (block > 0)
@@ -145,7 +149,8 @@ class PrefixTrie:
     """
 
     def __init__(self, turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = BLOCK_TURNS):
-        self._blocks = materialize(_blocks(turns.where(turns["conv_id"].isNotNull()), block_turns))
+        with temporary_table(_hashed(turns)) as hashed:
+            self._blocks = materialize(_blocks(hashed, block_turns))
         several = F.expr("min(exit.high) < max(exit.high) OR min(exit.low) < max(exit.low)").alias("diverges")
         self._forks = materialize(self._blocks.groupBy("entry").agg(several).where("diverges"))
         self._members = materialize(_members(self._blocks, self._forks, conversations).where("conv_id IS NOT NULL"))
