@@ -5,8 +5,9 @@ import random
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import CLASHING, bag, frame, odd_rows, prose, read_rows, with_clashes, write_corpus
+from tests.llm.corpora import CLASHING, bag, frame, odd_rows, physical_plan, prose, read_rows, with_clashes, write_corpus
 from wickmill.llm import queries, simhash
+from wickmill.session import configured
 
 
 def assert_report_is_right(spark, data_dir):
@@ -55,3 +56,12 @@ def test_one_row_of_each_component_stays(spark):
     rows = [(7, long), *2 * [(3, f"{long} more")], (None, long), (None, prose(2, 50)), (9, None), (10, "")]
     kept = simhash.drop_near_duplicates(with_clashes(frame(spark, rows)))
     assert bag(kept) == bag(rows[index] + CLASHING for index in (1, 4, 5))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_texts_are_shuffled_only_if_the_dropped_keys_are_too_large_to_broadcast(spark, broadcast_bytes):
+    rows = [(i, prose(i if i % 3 else 0, 40)) for i in range(60)] + [(None, prose(1, 40)), (None, prose(99, 40))]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(frame(spark, rows), broadcast_bytes=broadcast_bytes)
+        assert ("Exchange hashpartitioning" in physical_plan(kept)) == (broadcast_bytes == 0)
+        assert bag(kept) == bag([rows[0], *(row for row in rows[:60] if row[0] % 3), rows[-1]])

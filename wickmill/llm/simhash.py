@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickmill.llm.documents import document_key, packed, text_bytes, unpacked
+from wickmill.llm.documents import KEY_BYTES, document_key, packed, text_bytes, unpacked
 from wickmill.llm.expressions import let, tabulate
 from wickmill.operators.components import component_roots
-from wickmill.operators.joins import lookup, union_all
+from wickmill.operators.joins import BROADCAST_BYTES, broadcast_if_small, lookup, union_all
 from wickmill.scratch import materialize, temporary_table
 
 SHINGLE_WORDS = 3
@@ -168,12 +168,34 @@ def near_duplicate_components(
     )
 
 
+def _surplus(rooted: DataFrame) -> DataFrame:
+    """Each key ``doc`` that has rows to lose. ``one_stays`` if it is its component's choice and merely repeated."""
+    preference = F.struct(F.col("doc.id").isNull().alias("nameless"), "doc")
+    chosen = rooted.groupBy("root").agg(F.min(preference)["doc"].alias("chosen"), F.count("*").alias("size"))
+    return (
+        lookup(rooted, chosen.where("size > 1"), ["root"])
+        .groupBy("doc", F.expr("doc = chosen AS one_stays"))
+        .count()
+        .where("NOT one_stays OR count > 1")
+        .drop("count")
+    )
+
+
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Exactly one row of each component, with all its columns: one with the least id, if any has an id."""
-    preference = F.struct(F.col("doc.id").isNull().alias("nameless"), "doc")
-    keepers = _rooted(docs, shingle_words, max_distance).groupBy("root").agg(F.min(preference)["doc"].alias("doc"))
-    # With keys of the very same type, the join reuses the shuffle that drops repeated rows.
-    keyed = packed(docs).withColumn("doc", F.col("doc").cast(keepers.schema["doc"].dataType))
-    return unpacked(keyed.dropDuplicates(["doc"]).join(keepers, "doc"))
+    """Exactly one row of each component, with all its columns: one with the least id, if any has an id.
+
+    If the keys of the rows that go measure at most ``broadcast_bytes``, they are broadcast, and no text is shuffled
+    but those of repeated rows. Beyond that they are joined by a shuffle, with the same result.
+    """
+    keyed, surplus = packed(docs), materialize(_surplus(_rooted(docs, shingle_words, max_distance)))
+    kept = keyed.join(broadcast_if_small(surplus, KEY_BYTES, broadcast_bytes), "doc", "left_anti")
+    repeated = surplus.where("one_stays")
+    if not repeated.isEmpty():
+        copies = keyed.join(broadcast_if_small(repeated, KEY_BYTES, broadcast_bytes), "doc", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc"]))
+    return unpacked(kept)
