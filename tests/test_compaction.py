@@ -20,6 +20,7 @@ from wickmill.sources.snapshots import Snapshots
 from wickmill.sources.tables import read_stored_bars
 from wickmill.sources.warehouse import Warehouse
 
+DAY = date(2024, 1, 1)
 COMPACTED = f"""
 SELECT market, symbol, bar_interval, timestamp, load_id, {NINETEEN} FROM {STORED} WHERE market IN ('spot', 'perp')
 QUALIFY load_id = max(load_id) OVER (PARTITION BY market, symbol, bar_interval, timestamp)
@@ -101,10 +102,73 @@ def test_reading_a_date_opens_as_many_manifests_after_fifty_compactions_as_after
             return sorted(each.id for each in table.read(days[:1]).collect()), len(opened)
 
     table.append(row(-1, days[0]).union(row(-1, days[1])))
-    table.replace(days[:1], row(0, days[0]))
+    table.replace(days[:1], lambda _: row(0, days[0]))
     assert first_date() == ([0], 1)
     for number in range(1, 50):
-        table.replace([days[number % 2]], row(number, days[number % 2]))
+        table.replace([days[number % 2]], lambda _: row(number, days[number % 2]))
     assert first_date() == ([48], 1)
     table.append(row(50, days[0]))
     assert first_date() == ([48, 50], 2)
+
+
+@pytest.fixture
+def numbers(spark, folder):
+    """A table with the ids 0 and 1 on ``DAY``."""
+    table = DatedTable(folder, "id long, bar_date date")
+    table.append(on_the_day(spark, 0, 1))
+    return table
+
+
+def on_the_day(spark, *ids):
+    return spark.range(min(ids), max(ids) + 1, 1, 1).withColumn("bar_date", F.lit(DAY))
+
+
+def ids_in(table):
+    return sorted(row.id for row in table.read().collect())
+
+
+def test_rows_appended_at_any_point_of_a_compaction_are_kept_once(spark, numbers):
+    listed, late = DatedTable._appended_files, iter(range(2, 99))
+
+    def list_and_append(*arguments):
+        files = listed(*arguments)
+        numbers.append(on_the_day(spark, next(late)))
+        return files
+
+    def append_and_keep(rows):
+        numbers.append(on_the_day(spark, next(late)))
+        return rows
+
+    for _ in range(2):
+        with mock.patch.object(DatedTable, "_appended_files", list_and_append):
+            numbers.replace([DAY], append_and_keep)
+    assert ids_in(numbers) == list(range(6)) and len(numbers.files()[DAY]) > 2
+    numbers.replace([DAY], lambda rows: rows.coalesce(1))
+    assert ids_in(numbers) == list(range(6)) and len(numbers.files()[DAY]) == 1
+
+
+def test_an_overtaken_compaction_fails_and_its_files_are_listed_as_superseded(numbers):
+    def be_overtaken(rows):
+        numbers.replace([DAY], lambda same: same.coalesce(1))
+        return rows.withColumn("id", -F.col("id"))
+
+    with pytest.raises(FileExistsError):
+        numbers.replace([DAY], be_overtaken)
+    for path in numbers.superseded_files():
+        Path(path).unlink()
+    assert ids_in(numbers) == [0, 1] and len(files_in(numbers)) == 1
+
+
+def test_a_compaction_in_the_middle_of_a_load_leaves_that_load_to_its_writer(warehouse):
+    oldest = warehouse.read().where("target_table = 'ohlcv_spot'").orderBy("timestamp", "symbol").limit(1)
+    write, compacted = Warehouse._write, []
+
+    def compact_and_write(*arguments):
+        compacted.append(Warehouse(warehouse.folder, ["spot"]).compact())
+        write(*arguments)
+
+    with mock.patch.object(Warehouse, "_write", compact_and_write):
+        load_id = warehouse.append(oldest.withColumn("symbol", F.lit("LATEUSDT")))
+    assert len(compacted) == 1 and compacted[0] > 0
+    assert_same_rows(warehouse.loaded_by(load_id).select("symbol"), [("LATEUSDT",)])
+    assert Warehouse(warehouse.folder, ["spot"]).compact() == 1

@@ -8,7 +8,7 @@ most that date's list, however many compactions there have been. ``Snapshots`` h
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 
@@ -33,6 +33,10 @@ def partition_name(day: date | str) -> str:
     return f"bar_date={day}"
 
 
+def _version_name(number: int) -> str:
+    return f"version={number:08}"
+
+
 class _Date(NamedTuple):
     """Where a date's rows are: in the folder of its last ``compaction``, if any, and in ``loose`` appended files."""
 
@@ -59,13 +63,7 @@ class DatedTable:
         compactions = self._compactions(dates)
         if not compactions:
             return self._appended(dates)
-        appended, rewritten = [], []
-        for day, (compaction, loose, _) in self._dates(compactions, dates).items():
-            partition = self.folder / partition_name(day)
-            appended += [partition / name for name in loose] if compaction else [partition]
-            rewritten += [self.folder / compaction] if compaction else []
-        compacted = self._read(self.folder / _COMPACTED, rewritten).drop("version")
-        return self._read(self.folder, appended).unionByName(compacted)
+        return self._rows(self._dates(compactions, dates))
 
     def files(self) -> dict[date, list[str]]:
         """For each date, the data files that hold its rows, relative to the table's folder."""
@@ -81,20 +79,45 @@ class DatedTable:
         held = self._dates(self._compactions())
         return [day for day in sorted(held)[:-1] if held[day].loose]
 
-    def replace(self, dates: Collection[date], rows: DataFrame) -> None:
-        """Let ``rows`` stand for everything that the dates hold now, all or nothing. No append may run meanwhile."""
+    def replace(self, dates: Collection[date], rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Let what ``rewrite`` makes of the dates' rows stand for them, all or nothing.
+
+        One listing decides both what is read and what is replaced, so files that are appended meanwhile stay in
+        use beside the result. Of two replacements at once, the one that ends later fails.
+        """
         last = self._index.last()
-        version, replaced = (self.folder / _COMPACTED).new_child(f"version={last + 1:08}"), self._appended_files(dates)
-        rows.write.parquet(version.path, partitionBy="bar_date")
-        for day in dates:
-            (version / partition_name(day)).mark(_REPLACED, "\n".join(sorted(replaced[day])))
-        lines = {str(day): [version.name, digest_of(replaced[day])] for day in dates}
+        held = self._dates(self._compactions(dates), dates)
+        version = (self.folder / _COMPACTED).new_child(_version_name(last + 1))
+        rewrite(self._rows(held, as_listed=True)).write.parquet(version.path, partitionBy="bar_date")
+        replaced = {day: loose | superseded for day, (_, loose, superseded) in held.items()}
+        for day, names in replaced.items():
+            (version / partition_name(day)).mark(_REPLACED, "\n".join(sorted(names)))
+        lines = {str(day): [version.name, digest_of(names)] for day, names in replaced.items()}
         self._index.add(self._index.read(last) | lines, after=last)
 
     def superseded_files(self) -> list[str]:
-        """The appended files that this class no longer reads. Published versions may still name them."""
+        """The data files that this class will never read again. Published versions may still name them.
+
+        They are the appended files that a compaction stands for, and the output of compactions that a later one has
+        overtaken, finished or not. That of a compaction which can still commit is not among them.
+        """
+        next_version = f"{_COMPACTED}/{_version_name(self._index.last() + 1)}"
         held = self._dates(self._compactions())
-        return sorted((self.folder / partition_name(day) / name).path for day in held for name in held[day].superseded)
+        in_use = {compaction for compaction, _, _ in held.values()}
+        written = self.folder.names(f"{_COMPACTED}/version=*/{partition_name('*')}/*.parquet")
+        files = [file for file in written if file < next_version and file.rpartition("/")[0] not in in_use]
+        files += [f"{partition_name(day)}/{name}" for day in held for name in held[day].superseded]
+        return sorted((self.folder / file).path for file in files)
+
+    def _rows(self, held: dict[date, _Date], as_listed: bool = False) -> DataFrame:
+        """A date that was never compacted is opened as a folder, which is quicker, unless it must be ``as_listed``."""
+        appended, rewritten = [], []
+        for day, (compaction, loose, _) in held.items():
+            partition = self.folder / partition_name(day)
+            appended += [partition / name for name in loose] if compaction or as_listed else [partition]
+            rewritten += [self.folder / compaction] if compaction else []
+        compacted = self._read(self.folder / _COMPACTED, rewritten).drop("version")
+        return self._read(self.folder, appended).unionByName(compacted)
 
     def _read(self, base: Folder, parts: list[Folder]) -> DataFrame:
         return read_folders(base.spark, parts, self._schema, basePath=base.path)

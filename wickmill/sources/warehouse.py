@@ -83,15 +83,14 @@ def _staged_shares(entry: Folder) -> list[_Share]:
     return _shares(*entry.read_parquet(_JOURNALLED).agg(*_contents()).first())
 
 
-def _compact(table: DatedTable, dates: list[date], rows_per_file: int) -> None:
+def _compacted(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """A date never ends up in more files than it had."""
-    rows = table.read(dates)
     latest = keep_last(rows, ["bar_date", "symbol", "timestamp"], ["load_id"])
     had = rows.select("bar_date", F.input_file_name()).distinct().groupBy("bar_date").agg(F.count("*").alias("had"))
     needs = latest.groupBy("bar_date").agg(F.ceil(F.count("*") / rows_per_file).alias("needs"))
     file_number = F.pmod(F.hash("symbol"), F.least("had", "needs"))
     filed = lookup(latest, had.join(needs, "bar_date"), ["bar_date"]).repartition("bar_date", file_number)
-    table.replace(dates, filed.select(*rows.columns).sortWithinPartitions("bar_date", "symbol", "timestamp"))
+    return filed.select(*rows.columns).sortWithinPartitions("bar_date", "symbol", "timestamp")
 
 
 class Warehouse:
@@ -211,11 +210,13 @@ class Warehouse:
 
         A table's last date is still being written and is left alone, as are dates with nothing new since they
         were compacted. An interrupted compaction changes nothing. No file is removed: see ``DatedTable``.
+
+        The markets' writers may go on meanwhile. What they add to a closed date is taken in by the next compaction.
         """
-        self.recover()
         tables = [self.table(market, interval) for market in self.markets for interval in INTERVALS]
         work = [(table, dates) for table in tables if (dates := table.loose_closed_dates())]
-        run_together(self.folder.spark, (partial(_compact, *each, rows_per_file) for each in work))
+        rewrite = partial(_compacted, rows_per_file=rows_per_file)
+        run_together(self.folder.spark, (partial(table.replace, dates, rewrite) for table, dates in work))
         return sum(len(dates) for _, dates in work)
 
     def _bars(self, market: str, interval: str, dates: Collection[date] | None = None) -> DataFrame:
