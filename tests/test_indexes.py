@@ -1,5 +1,6 @@
 """The indexes of cursors and of landed history. All rows and failures are made up for the tests."""
 
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -8,18 +9,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.made_up import T0, arrivals, as_history, land, numbered, table, tick
-from tests.support import assert_same_rows, damaged, data_files
+from tests.support import assert_matches_sql, assert_same_rows, damaged, data_files
 from wickmill.__main__ import main
 from wickmill.folders import Folder
-from wickmill.jobs.catch_up import backlog_of
-from wickmill.jobs.maintenance import append_loads
+from wickmill.jobs.catch_up import backlog_of, history_index_of
+from wickmill.jobs.maintenance import append_loads, repair_from_index
 from wickmill.operators.bars import history_bars
 from wickmill.operators.cursors import table_ends
+from wickmill.operators.ordered import overlapping
+from wickmill.plans.inputs import warehouse_copy
+from wickmill.plans.loading_sql import REPAIR_GAPS_FROM_HISTORY
 from wickmill.scratch import materialize
 from wickmill.sources.deltas import DeltaLog
 from wickmill.sources.history_index import HistoryIndex
 from wickmill.sources.landing import FILE_FORMATS, write_history_files
-from wickmill.sources.tables import read_stored_bars
+from wickmill.sources.tables import read_stored_bars, read_table
 from wickmill.sources.warehouse import Warehouse, as_stored, bound_for
 
 
@@ -149,3 +153,40 @@ def test_backlog_and_resume_open_no_history_file_without_minutes_due(spark, fold
                 ],
             )
         assert run("resume") == "appended 12 bars\n"
+
+
+def test_overlapping_ranges_match_a_comparison_of_all_pairs(spark):
+    def ranges(count):
+        starts = (100 * chance.randrange(-150, 150) for _ in range(count))
+        return [(chance.choice("abc"), start, start + chance.choice([0, 99, 100, 2500])) for start in starts]
+
+    chance = random.Random(5)
+    rows, spans, open_ended = ranges(400), ranges(30), [("a", None, 10**6), ("b", -(10**6), None)]
+    frames = (
+        spark.createDataFrame(rows + open_ended, "key string, low long, high long"),
+        spark.createDataFrame(spans + open_ended, "key string, span_start long, span_end long"),
+    )
+    met = [row for row in rows if any(key == row[0] and start <= row[2] and row[1] <= end for key, start, end in spans)]
+    assert 0 < len(met) < len(rows)
+    assert_same_rows(overlapping(*frames, ["key"], "low", "high", step=1), met)
+
+
+def test_a_repair_from_the_index_fills_the_holes_that_all_of_history_would(spark, data_dir, folder):
+    read_table(spark, data_dir, "history_rows").repartitionByRange(12, "seq").write.parquet(folder.path)
+    warehouse = warehouse_copy(spark, data_dir)
+    load_id = repair_from_index(history_index_of(warehouse, folder.path), warehouse)
+    assert assert_matches_sql(warehouse.loaded_by(load_id), data_dir, REPAIR_GAPS_FROM_HISTORY) > 0
+
+
+def test_a_repair_opens_only_the_history_files_that_reach_into_a_hole(folder, bars, tmp_path):
+    for seq, rows in enumerate([(0, 59), (60, 91), (92, 119), (120, 180)]):
+        history = land(tmp_path / "history", "history_rows", fetched(*rows, seq))
+    land(tmp_path / "history", "history_rows", fetched(0, 180, 4, "BUSDT"))
+    warehouse, in_hole = Warehouse(folder), F.col("timestamp").between(T0 + 3600, T0 + 7199)
+    warehouse.append(bars.where(~in_hole))
+    index = history_index_of(warehouse, history)
+    index.refresh()
+    with damaged(Path(history, f"{number}.parquet") for number in (0, 3, 4)):
+        assert_same_rows(warehouse.loaded_by(repair_from_index(index, warehouse)), bars.where(in_hole))
+    with damaged(Path(history).iterdir()):
+        assert warehouse.loaded_by(repair_from_index(index, warehouse)).isEmpty()

@@ -121,3 +121,40 @@ def test_restating_and_rolling_back_on_the_command_line(spark, folder, snapshots
     assert run("versions") == ["1: published the warehouse", "2: restated from history", "3: rolled back to version 1"]
     with pytest.raises(LookupError):
         snapshots.roll_back(4)
+
+
+def test_the_changed_bars_turn_a_copy_of_one_version_into_another(folder, snapshots, bars):
+    def by_key(rows):
+        return {(bar.target_table, bar.symbol, bar.timestamp): bar for bar in rows.orderBy("load_id").collect()}
+
+    snapshots.merge(restated(bars))
+    Warehouse(folder).append(bars.withColumn("symbol", F.lit("BUSDT")))
+    Warehouse(folder).adopt(restated(bars).withColumn("timestamp", F.lit(T0).cast("long")), "append")
+    assert snapshots.publish() == 3 and snapshots.read().count() == 20
+    copies = [by_key(snapshots.read(version)) for version in range(4)]
+    for since, until, differing in [(0, 3, 18), (1, 3, 13), (3, 2, 11), (2, 2, 0)]:
+        copy, changes = dict(copies[since]), snapshots.changed_bars(since, until).collect()
+        for bar in changes:
+            key = bar.target_table, bar.symbol, bar.timestamp
+            assert (copy.pop(key, None) is None) == (bar.change == "added")
+            copy |= {} if bar.change == "removed" else {key: bar}
+        assert len(changes) == differing and copy.keys() == copies[until].keys()
+        assert all((copy[key].cl, copy[key].load_id) == (bar.cl, bar.load_id) for key, bar in copies[until].items())
+
+
+def test_changes_are_written_without_opening_the_unchanged_dates(spark, folder, snapshots, bars, tmp_path, capsys):
+    snapshots.merge(restated(bars))
+    with damaged(path for path in Path(folder.path).rglob("bar_date=*/*") if str(DAYS[1]) not in str(path)):
+        main(["changes", "--destination", folder.path, "--since", "1", "--output", f"{tmp_path}/feed"])
+    assert capsys.readouterr().out == "2 bars differ between versions 1 and 2\n"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/feed").select("change", "cl"), 2 * [("replaced", 7.0)])
+
+
+def test_the_files_of_an_interrupted_merge_are_unneeded_once_its_number_is_taken(folder, snapshots, bars, capsys):
+    with mock.patch.object(Ledger, "add", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        snapshots.merge(restated(bars))
+    left_over = data_files(folder / "published")
+    assert left_over and snapshots.unneeded_files(1) == []
+    snapshots.merge(restated(bars))
+    main(["unneeded", "--destination", folder.path, "--oldest-version", "1"])
+    assert set(map(Path, capsys.readouterr().out.splitlines())) == left_over

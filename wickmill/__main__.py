@@ -14,13 +14,14 @@ from wickmill.functions.naming import TABLE_NAMES
 from wickmill.jobs.backfill import load_all, readable_history, resume
 from wickmill.jobs.catch_up import backlog_of, history_index_of
 from wickmill.jobs.collector import InvalidSettings, notices_of, one_deployment, run_collector, validated_markets
-from wickmill.jobs.maintenance import publish_restatement, repair_gaps
+from wickmill.jobs.maintenance import publish_restatement, repair_from_index
 from wickmill.jobs.rebalance import collector_settings, rebalance
 from wickmill.operators.bars import history_bars
 from wickmill.operators.decode import bars_among
 from wickmill.plans.catalogue import PLANS
 from wickmill.plans.inputs import parsed_live
 from wickmill.schemas import MARKETS
+from wickmill.scratch import write_table
 from wickmill.session import build_session
 from wickmill.sources.landing import FILE_FORMATS, read_history_files
 from wickmill.sources.snapshots import Snapshots
@@ -71,13 +72,16 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(Folder(spark, args.destination))
     history = readable_history(read_history_files(spark, args.history, args.format), warehouse.folder / "quarantine")
-    if args.command == "repair":
-        load_id = repair_gaps(history_bars(history), warehouse)
-    else:
-        load_id = load_all(history, warehouse)
+    print(f"appended {warehouse.loaded_by(load_all(history, warehouse)).count()} bars")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(Folder(spark, args.destination))
+    index = history_index_of(warehouse, args.history, args.format)
+    load_id = repair_from_index(index, warehouse, warehouse.folder / "quarantine")
     print(f"appended {warehouse.loaded_by(load_id).count()} bars")
 
 
@@ -115,6 +119,18 @@ def _paths(spark: SparkSession, args: argparse.Namespace) -> None:
         print(path)
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    snapshots = _snapshots(spark, args)
+    until = snapshots.current() if args.until is None else args.until
+    changed = write_table(snapshots.changed_bars(args.since, until), Folder(spark, args.output))
+    print(f"{changed.count()} bars differ between versions {args.since} and {until}")
+
+
+def _unneeded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for path in _snapshots(spark, args).unneeded_files(args.oldest_version):
+        print(path)
+
+
 def _rebalance(spark: SparkSession, args: argparse.Namespace) -> None:
     runs, messages = read_table(spark, args.data_dir, "collector_runs"), bars_among(parsed_live(spark, args.data_dir))
     settings = collector_settings(rebalance(runs, messages, Folder(spark, args.output)))
@@ -169,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     release.add_argument("--market", required=True, choices=MARKETS)
     release.add_argument("--through", required=True, type=int, metavar="SEQ")
 
-    command("backfill", _load, "store all bars of some history", True)
-    command("repair", _load, "fill holes from history", True)
+    command("backfill", _backfill, "store all bars of some history", True)
+    command("repair", _repair, "fill holes from the history files that reach into them", True)
     command("compact", _compact, "rewrite closed dates into few files without duplicates, and publish them")
     command("watchdog", _watchdog, "tell whether each collector has written recently enough")
     command("publish", _publish, "publish the tables as a new version, if they have changed")
@@ -182,6 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     paths.add_argument("--table", required=True, choices=TABLE_NAMES.values())
     paths.add_argument("--version", type=int, help="by default the current one")
     paths.add_argument("--date", action="append", help="only this UTC date, such as 2024-01-31; may be repeated")
+    changes = command("changes", _changes, "write the bars that were added, replaced or removed between two versions")
+    changes.add_argument("--since", required=True, type=int, help="the version that the reader has; 0 is empty")
+    changes.add_argument("--until", type=int, help="by default the current version")
+    changes.add_argument("--output", required=True, help="new folder for the changed bars")
+    unneeded = command("unneeded", _unneeded, "list the data files that nothing reads any more; none is removed")
+    unneeded.add_argument("--oldest-version", required=True, type=int, help="the first version to keep readable")
 
     spread = commands.add_parser("rebalance", help="spread each market's series over its collectors by message load")
     spread.add_argument("data_dir", help="folder of recorded tables")

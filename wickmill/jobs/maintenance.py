@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.folders import Folder
-from wickmill.functions.epochs import utc_date
+from wickmill.functions.epochs import bucket_start, interval_seconds, utc_date
 from wickmill.functions.naming import TABLE_NAMES
 from wickmill.functions.numeric import finite
+from wickmill.jobs.backfill import readable_history
+from wickmill.operators.bars import finished_bars
 from wickmill.operators.joins import lookup, union_all
-from wickmill.operators.revisions import keep_last
-from wickmill.schemas import BAR_KEY, LOADED_BAR_SCHEMA, SERIES_INTERVAL
+from wickmill.operators.ordered import fold_before, greatest, overlapping, time_block
+from wickmill.operators.revisions import keep_last, latest_minutes
+from wickmill.schemas import BAR_KEY, FIVE_MINUTES, LOADED_BAR_SCHEMA, SERIES, SERIES_INTERVAL
 from wickmill.scratch import materialize, temporary_table
+from wickmill.sources.history_index import HistoryIndex
 from wickmill.sources.snapshots import Snapshots
 from wickmill.sources.versioned import KeyedTable
 from wickmill.sources.warehouse import Warehouse
@@ -50,7 +54,8 @@ def compact(warehouse: Warehouse) -> DataFrame:
     """Compact the closed dates and publish the result, so that other engines read the compacted files too.
 
     The tables are published beforehand as well. The report has every table's rows and files per UTC date in
-    both versions, as a plain Parquet read of their paths finds them.
+    both versions, as a plain Parquet read of their paths finds them. So that it covers every market, interrupted
+    loads are completed first; unlike ``Warehouse.compact`` alone, this needs the collectors to be stopped.
     """
     warehouse.recover()
     snapshots = Snapshots(warehouse)
@@ -79,6 +84,33 @@ def repair_gaps(recomputed: DataFrame, warehouse: Warehouse) -> int:
     return warehouse.append(lookup(recomputed, spans, SERIES_INTERVAL).where(inside))
 
 
+def _holes(stored: DataFrame) -> DataFrame:
+    """The spans of the buckets that start between two stored bars, which need not lie on the grid themselves."""
+    present, seconds = stored.select(*BAR_KEY, interval_seconds().alias("seconds")).distinct(), F.col("seconds")
+    start, end = bucket_start("previous", "seconds") + seconds, bucket_start("timestamp - 1", "seconds") + seconds - 1
+    return (
+        fold_before(present, SERIES_INTERVAL, time_block(FIVE_MINUTES), previous=greatest("timestamp"))
+        .where(start < F.col("timestamp"))
+        .select(*SERIES_INTERVAL, start.alias("span_start"), end.alias("span_end"))
+    )
+
+
+def repair_from_index(history: HistoryIndex, warehouse: Warehouse, quarantine: Folder | None = None) -> int:
+    """Fill the same holes as ``repair_gaps``, but open only the history files that reach into one; returns the load id.
+
+    Whether history has moved on from a bucket is told by the index, so the file with that later minute is not
+    needed. Unreadable payloads of the opened files go to ``quarantine``.
+    """
+    warehouse.recover()
+    with temporary_table(_holes(warehouse.read().where(F.col("market").isin(warehouse.markets)))) as holes:
+        minutes = latest_minutes(readable_history(history.rows_during(holes), quarantine))
+        # Outside the holes, a bucket may lack the minutes of a file that was not opened.
+        bars = finished_bars(lookup(minutes, materialize(history.newest()), SERIES))
+        with temporary_table(bars) as recomputed:
+            missing = overlapping(recomputed, holes, SERIES_INTERVAL, "timestamp", "timestamp", FIVE_MINUTES)
+            return warehouse.append(missing)
+
+
 def _without_earliest(recomputed: DataFrame) -> DataFrame:
     """History may lack the first minutes of each series' earliest bar, so that one never restates a stored bar."""
     starts = recomputed.groupBy(*SERIES_INTERVAL).agg(F.min("timestamp").alias("earliest"))

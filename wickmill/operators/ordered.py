@@ -122,6 +122,19 @@ def _fold(
     return union_all([blocked, carried]).withColumns(results).where("_is_row").drop("_block", "_is_row")
 
 
+def overlapping(rows: DataFrame, spans: DataFrame, keys: Sequence[str], first: str, last: str, step: int) -> DataFrame:
+    """The rows whose range from ``first`` to ``last`` meets a span of their key, from ``span_start`` to ``span_end``.
+
+    All ends are included, a null one meets nothing, and ranges usually start at least ``step`` apart. No pairs are
+    formed: it is enough to know how far the spans reach that start by a row's last point.
+    """
+    probes = rows.withColumns({"_at": F.col(last), "_is_probe": F.lit(True)})
+    marks = spans.selectExpr(*keys, "span_start AS _at", "span_end AS _end", "false AS _is_probe")
+    points = union_all([probes, marks]).where("_at IS NOT NULL")
+    swept = fold_before(points, keys, time_block(step, "_at"), ["_at", "_is_probe"], _reach=greatest("_end"))
+    return swept.where(F.col("_is_probe") & (F.col("_reach") >= F.col(first))).select(*rows.columns)
+
+
 class Frame(NamedTuple):
     """An aggregate over the rows whose order lies from ``start`` to ``end`` away, both included."""
 

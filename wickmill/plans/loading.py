@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,12 +89,24 @@ def restate_bars_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BAR_KEY, "outcome", *PRICES, "volume", "twap")
 
 
-def publish_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored bars, restate them from history and roll that back; tell what each version changed."""
+def _restated_and_rolled_back(spark: SparkSession, data_dir: str) -> tuple[Snapshots, list[int]]:
     snapshots = Snapshots(Warehouse(scratch_folder(spark, "warehouse")))
     as_stored = snapshots.merge(read_stored_bars(spark, data_dir), "the stored bars")
     restated = maintenance.publish_restatement(history_bars(inputs.history(spark, data_dir)), snapshots)
-    return union_all(map(snapshots.changes, (as_stored, restated, snapshots.roll_back(as_stored))))
+    return snapshots, [as_stored, restated, snapshots.roll_back(as_stored)]
+
+
+def publish_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored bars, restate them from history and roll that back; tell what each version changed."""
+    snapshots, versions = _restated_and_rolled_back(spark, data_dir)
+    return union_all(map(snapshots.changes, versions))
+
+
+def bar_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that a copy of the published tables must add, replace or remove for a restatement and its rollback."""
+    snapshots, versions = _restated_and_rolled_back(spark, data_dir)
+    steps = (snapshots.changed_bars(old, new).withColumn("version", F.lit(new)) for old, new in pairwise(versions))
+    return union_all(steps).select("version", "target_table", "symbol", "timestamp", "change", *PRICES, "volume")
 
 
 def rebalance_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:

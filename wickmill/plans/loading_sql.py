@@ -101,6 +101,16 @@ SELECT target_table, version, bar_date, count(*) FILTER (version = 2 OR outcome
 FROM (SELECT *, if(version = 2, volume, stored_volume) AS held FROM (SELECT *, unnest([1, 2, 3]) AS version FROM keys))
 GROUP BY target_table, version, bar_date HAVING version > 1 OR bars > 0"""
 
+BAR_CHANGE_FEED = f"""
+SELECT version, {TARGET_TABLE} AS target_table, symbol, timestamp,
+       CASE WHEN outcome = 'replaced' THEN outcome WHEN version = 2 THEN 'added' ELSE 'removed' END AS change,
+       {each("if(version = 2, r.{0}, coalesce(s.{0}, r.{0})) AS {0}", ("op", "hi", "lo", "cl", "volume"))}
+FROM (SELECT *, unnest([2, 3]) AS version FROM ({RESTATE_BARS_FROM_HISTORY}) WHERE outcome <> 'kept') AS r
+LEFT JOIN (SELECT * FROM {STORED}
+           QUALIFY load_id = max(load_id) OVER (PARTITION BY market, symbol, bar_interval, timestamp)) AS s
+    USING (market, symbol, bar_interval, timestamp)
+WHERE market IN ('spot', 'perp')"""
+
 # What ``rebalance_subscriptions`` starts from.
 SERIES_LOADS = f"""
 WITH received AS (

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wickmill.folders import Folder, empty_frame, literal_path
 from wickmill.operators.decode import parse_history
 from wickmill.operators.joins import lookup, union_all
-from wickmill.schemas import SERIES, TABLES
+from wickmill.operators.ordered import overlapping
+from wickmill.schemas import FIVE_MINUTES, SERIES, TABLES
 from wickmill.sources.deltas import DeltaLog
 from wickmill.sources.landing import read_history_files
 from wickmill.sources.tables import spread
@@ -23,11 +24,15 @@ def _spelled_alike(uri: str) -> Column:
     return F.regexp_replace(uri, "^file:/+", "file:/").alias("file")
 
 
+def _files_of(entries: DataFrame) -> list[str]:
+    return sorted(file for (file,) in entries.select("file").distinct().collect())
+
+
 class HistoryIndex:
     """The raw history files under ``landed``, with an index of them in ``folder``, which has one writer at a time.
 
     A file is parsed once, by the first ``refresh`` after it lands, and must not change afterwards. From then on it
-    is opened only for series that it takes beyond their resume point.
+    is opened only for series that it takes beyond their resume point, or into a span of time that is asked for.
     """
 
     def __init__(self, landed: Folder, folder: Folder, file_format: str = "parquet"):
@@ -53,14 +58,26 @@ class HistoryIndex:
 
     def files_after(self, points: DataFrame) -> list[str]:
         """The indexed files in which a series of ``points`` has a readable row after its ``resume_point``."""
-        useful = lookup(self.entries(), points, SERIES).where("last_timestamp > resume_point")
-        return sorted(file for (file,) in useful.select("file").distinct().collect())
+        return _files_of(lookup(self.entries(), points, SERIES).where("last_timestamp > resume_point"))
 
     def rows_after(self, points: DataFrame) -> DataFrame:
         """The raw rows of ``files_after``, once the index is up to date. They include earlier rows of those files."""
         self.refresh()
         return self._read(list(map(literal_path, self.files_after(points)))).drop("file")
 
+    def rows_during(self, spans: DataFrame) -> DataFrame:
+        """The raw rows of the files in which a series of ``spans`` meets one, from ``span_start`` to ``span_end``.
+
+        The index is brought up to date first. Like ``rows_after``, this gives whole files.
+        """
+        self.refresh()
+        useful = overlapping(self.entries(), spans, SERIES, "first_timestamp", "last_timestamp", FIVE_MINUTES)
+        return self._read(list(map(literal_path, _files_of(useful)))).drop("file")
+
+    def newest(self) -> DataFrame:
+        """Each series' ``newest`` readable minute in any indexed file."""
+        return self.entries().groupBy(*SERIES).agg(F.max("last_timestamp").alias("newest"))
+
     def _named(self, uris: list[str]) -> DataFrame:
         lines = F.explode(F.array_remove(F.split(F.lit("\n".join(uris)), "\n"), "")).alias("uri")
         return self._landed.spark.range(0, 1, 1, 1).select(lines).select(_spelled_alike("uri"))

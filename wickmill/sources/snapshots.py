@@ -23,6 +23,7 @@ from wickmill.functions.naming import TABLE_NAMES, target_table
 from wickmill.functions.numeric import finite
 from wickmill.operators.joins import union_all
 from wickmill.operators.revisions import keep_last
+from wickmill.schemas import BAR_KEY, BAR_MEASURES
 from wickmill.scratch import summarized_table
 from wickmill.session import run_together
 from wickmill.sources.dated import partition_date, partition_name
@@ -128,12 +129,7 @@ class Snapshots:
         new, old = self._contents(version), self._contents(version - 1)
 
         def side(contents: _Contents, other: _Contents, is_shared: bool, is_new: bool) -> DataFrame:
-            tables = []
-            for name, target in _TARGETS.items():
-                own, others = ({line["manifest"] for line in each[name].values()} for each in (contents, other))
-                files = self._listed(own & others if is_shared else own - others)
-                tables.append(with_target(self._read(name, files), *target))
-            bars = union_all(tables).withColumn("volume", finite("volume"))
+            bars = self._compared_to(other, contents, is_shared).withColumn("volume", finite("volume"))
             return bars.selectExpr(
                 "target_table",
                 "symbol",
@@ -161,8 +157,27 @@ class Snapshots:
             .select("target_table", "version", "bar_date", "bars", "volume", *outcomes, "files_written")
         )
 
+    def changed_bars(self, since: int, until: int | None = None) -> DataFrame:
+        """The bars that turn a copy of version ``since`` into one of ``until``, whichever is the later.
+
+        A key's bar is that of its greatest ``load_id``. Its ``change`` is 'added', 'replaced' if it comes from
+        another load than before, or 'removed', in which case the row has the old values. Only dates whose manifests
+        differ are opened, and none of the versions in between, so a reader that has fallen behind takes one step.
+        """
+        old, new = self._contents(since), self._contents(self.current() if until is None else until)
+        gone = self._compared_to(new, old).selectExpr("*", "false AS is_new", "load_id AS old_load")
+        come = self._compared_to(old, new).selectExpr("*", "true AS is_new")
+        last = keep_last(union_all([gone, come]), BAR_KEY, ["is_new", "load_id"], old_load=F.max("old_load"))
+        change = F.when(~F.col("is_new"), "removed").when(F.isnull("old_load"), "added").otherwise("replaced")
+        changed = last.where("NOT (is_new AND load_id <=> old_load)")
+        return changed.select("target_table", *BAR_KEY, change.alias("change"), "load_id", *BAR_MEASURES)
+
     def unneeded_files(self, oldest_version: int) -> list[str]:
-        """Data files that neither the warehouse nor the versions from ``oldest_version`` on read. None is removed."""
+        """Data files that neither the warehouse nor the versions from ``oldest_version`` on read. None is removed.
+
+        What an interrupted merge or compaction wrote is listed once a later one has taken its number. Until then it
+        cannot be told from one that is still running.
+        """
 
         def files_of(versions: Iterable[int]) -> set[str]:
             tables = (days for version in versions for days in self._contents(version).values())
@@ -172,7 +187,19 @@ class Snapshots:
         oldest_version = min(oldest_version, current)
         in_use = {(table.folder / file).path for table in tables for files in table.files().values() for file in files}
         retired = files_of(range(1, oldest_version)).union(*(table.superseded_files() for table in tables))
-        return sorted(retired - in_use - files_of(range(oldest_version, current + 1)))
+        data = self._folder / _ROOT / "data"
+        merged = data.names(f"*/*/{partition_name('*')}/*.parquet")
+        retired.update((data / file).path for file in merged if int(file.partition("_")[0]) <= current)
+        return sorted(retired - in_use - files_of(range(oldest_version, self.current() + 1)))
+
+    def _compared_to(self, other: _Contents, contents: _Contents, is_shared: bool = False) -> DataFrame:
+        """The bars of the dates that ``contents`` has in other files than ``other``, or else in the same ones."""
+        tables = []
+        for name, target in _TARGETS.items():
+            own, others = ({line["manifest"] for line in each[name].values()} for each in (contents, other))
+            files = self._listed(own & others if is_shared else own - others)
+            tables.append(with_target(self._read(name, files), *target))
+        return union_all(tables)
 
     def _contents(self, version: int) -> _Contents:
         return {name: {} for name in _TARGETS} | self._versions.read(version).get("tables", {})
