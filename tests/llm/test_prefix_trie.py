@@ -10,6 +10,7 @@ from tests.llm.brute_force import trie_nodes
 from tests.llm.corpora import bag, read_rows, with_clashes
 from wickmill.llm import queries
 from wickmill.llm.prefix_trie import PrefixTrie
+from wickmill.operators.ordered import BLOCK_ROWS
 
 TURNS = "conv_id long, turn long, role string, text string"
 FIGURES = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_bytes")
@@ -54,6 +55,12 @@ def test_a_very_long_conversation_and_thousands_of_copies(spark):
     assert bag(queries.trie_report(turns_of(spark, conversations))) == bag(trie_nodes(conversations))
 
 
+def test_a_prefix_is_shared_whether_its_conversation_is_scanned_whole_or_in_parts(spark):
+    turns = [("u", str(at % 7)) for at in range(BLOCK_ROWS + 2)]
+    conversations = {length: turns[:length] for length in range(BLOCK_ROWS - 1, BLOCK_ROWS + 3)}
+    assert bag(queries.trie_report(turns_of(spark, conversations))) == bag(trie_nodes(conversations))
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     huge = "🙂" * 500_000
     rows = [(1, 0, "u", huge), (1, None, None, None), (2, -9, "", ""), (2, 5, "u", huge), (2, 5, "u", huge)]

@@ -10,11 +10,12 @@ from the depth at which it *forks* from all smaller ones. Every total is then a
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickmill.functions.epochs import floor_div
@@ -27,12 +28,41 @@ BLOCK_TURNS = 4
 _HALVES = ("high", "low")
 _IDS_PER_CHUNK = 1 << 10
 _DIGESTS_PER_BATCH = 10_000
+# Adds folds over the earlier rows of each conversation, in an order whose first column is an integer.
+_Scan = Callable[..., DataFrame]
+
+
+def _scan_whole(rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
+    earlier = Window.partitionBy("conv_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = {name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()}
+    return rows.withColumns({name: F.coalesce(so_far[name], F.lit(fold.of_nothing)) for name, fold in folds.items()})
+
+
+def _scan_in_parts(rows: DataFrame, order: Sequence[str], **folds: Fold) -> DataFrame:
+    return fold_before(rows, ["conv_id"], floor_div(order[0], BLOCK_ROWS), order, **folds)
+
+
+def _by_length(turns: DataFrame, work: Callable[[DataFrame, _Scan], DataFrame]) -> DataFrame:
+    """Let ``work`` scan each conversation in the way that suits its length. Both ways give the same result.
+
+    All scans of a conversation of up to ``BLOCK_ROWS`` turns share one shuffle. A longer one is spread over tasks.
+    """
+    turns = turns.where("conv_id IS NOT NULL")
+    is_long = (F.count("*") > BLOCK_ROWS).alias("_is_long")
+    long = materialize(turns.groupBy("conv_id").agg(is_long).where("_is_long"))
+    if long.isEmpty():
+        return work(turns, _scan_whole)
+    marked = lookup(turns, long, ["conv_id"], "left")
+    ways = {"_is_long IS NULL": _scan_whole, "_is_long": _scan_in_parts}
+    return union_all(work(marked.where(chosen).drop("_is_long"), scan) for chosen, scan in ways.items())
 
 
 def numbered_turns(turns: DataFrame, *tie_breaks: str) -> DataFrame:
-    """Add each turn's ``position`` in its conversation, from 0: by ``turn``, null first, and then the tie breaks."""
-    block = floor_div("turn", BLOCK_ROWS)
-    return fold_before(turns, ["conv_id"], block, ["turn", *tie_breaks], position=total(F.lit(1)))
+    """Add each turn's ``position`` in its conversation, from 0: by ``turn``, null first, and then the tie breaks.
+
+    Turns with a null ``conv_id`` are left out.
+    """
+    return _by_length(turns, lambda rows, scan: scan(rows, ["turn", *tie_breaks], position=total(F.lit(1))))
 
 
 def _key(high: Column, low: Column) -> Column:
@@ -63,9 +93,9 @@ def _hashed(turns: DataFrame) -> DataFrame:
     return turns.select(*ids, *hashes, F.octet_length(text).alias("bytes")).where("conv_id IS NOT NULL")
 
 
-def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
+def _blocks(hashed: DataFrame, scan: _Scan, block_turns: int) -> DataFrame:
     """Each conversation's blocks. ``reach`` is the depth at a block's exit, or one more if the conversation goes on."""
-    numbered = numbered_turns(hashed, *_HALVES)
+    numbered = scan(hashed, ["turn", *_HALVES], position=total(F.lit(1)))
     block = F.expr(f"position div {block_turns}")
     # A block's first turn also tells the block before it that the conversation goes on.
     is_first = (F.col("position") % block_turns == 0) & (block > 0)
@@ -81,7 +111,7 @@ def _blocks(hashed: DataFrame, block_turns: int) -> DataFrame:
     )
     digest = _extended(_root(), F.col("turns"))
     earlier = {half: Fold(F.bit_xor, digest[half], 0) for half in _HALVES} | {"start": total(_bytes_of(F.col("turns")))}
-    chained = fold_before(blocks, ["conv_id"], floor_div("block", BLOCK_ROWS), ["block"], **earlier)
+    chained = scan(blocks, ["block"], **earlier)
     entry = _key(*map(F.col, _HALVES))
     return chained.select(
         "conv_id", "turns", "reach", "start", entry.alias("entry"), _extended(entry, F.col("turns")).alias("exit")
@@ -150,7 +180,7 @@ class PrefixTrie:
 
     def __init__(self, turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = BLOCK_TURNS):
         with temporary_table(_hashed(turns)) as hashed:
-            self._blocks = materialize(_blocks(hashed, block_turns))
+            self._blocks = materialize(_by_length(hashed, partial(_blocks, block_turns=block_turns)))
         several = F.expr("min(exit.high) < max(exit.high) OR min(exit.low) < max(exit.low)").alias("diverges")
         self._forks = materialize(self._blocks.groupBy("entry").agg(several).where("diverges"))
         self._members = materialize(_members(self._blocks, self._forks, conversations).where("conv_id IS NOT NULL"))
