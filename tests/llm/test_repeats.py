@@ -101,6 +101,14 @@ def test_crowded_passages_and_small_shards_lose_nothing(spark, min_length, tunin
     assert bag(cut.select("row.doc_id", *cut.columns[1:])) == bag(expected_report(rows, min_length))
 
 
+def test_of_overlapping_texts_under_one_id_that_with_the_smaller_hash_keeps_the_passage(spark):
+    passage = "".join(random.Random(4).choices("abcdefgh", k=150))
+    docs = frame(spark, [(7, f"{mark}{passage}{mark}") for mark in "<<>!"])
+    earliest = docs.selectExpr("min_by(text, xxhash64(text))").first()[0]
+    expected = [(7, text if text == earliest else 2 * text[0]) for _, text in docs.collect()]
+    assert bag(repeats.drop_repeats(docs)) == bag(expected)
+
+
 def test_a_periodic_text_of_several_pieces_keeps_one_period(spark):
     spans = repeats.repeated_spans(frame(spark, [(1, "word " * 300_000)]))
     assert spans.first().edges == [5, 1_500_000]
