@@ -44,7 +44,7 @@ def deflate(data):
 
 def plain_report(doc_id, text):
     spans = sorted(
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, length) in enumerate(PLAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -70,6 +70,23 @@ def test_lengths_case_overlaps_and_odd_rows(spark, tmp_path):
     assert bag(report) == bag(plain_report(*row) for row in rows)
 
 
+def test_a_reported_assignment_starts_at_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    rows = [(1, f"é token = '{'a' * 32}'"), (2, "password = 1234567"), (3, f"{'0' * 31}api_key=12345678")]
+    named, overlapping = "assign:2:43,hex:11:43", "hex:0:32,assign:31:47"
+    assert bag(queries.secret_spans(spark, write_corpus(tmp_path, documents=rows))) == bag(
+        [
+            (1, 1, 0, 1, sha256(named), named, 0),
+            (2, 0, 0, 0, sha256(""), "", 0),
+            (3, 1, 0, 1, sha256(overlapping), overlapping, 0),
+        ]
+    )
+
+
+def test_names_are_covered_under_encodings_too_and_a_plain_assignment_is_found_once():
+    text = SECRET + b" token%3Dnot-a-real-one"
+    assert scan(text, with_names=True) == [Finding("assign", 0, 23, ""), Finding("assign", 24, 46, "url")]
+
+
 @pytest.mark.parametrize(
     ("before", "carrier", "layers"),
     [

@@ -114,8 +114,12 @@ def _span_report(found: DataFrame, is_plain: Callable[[Column], Column], kinds:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plain secrets, counted and digested, and its spans with those under encodings as well."""
-    found = secret_scan.find_secrets(read_documents(spark, data_dir)).selectExpr("doc_id", "secrets AS spans")
+    """Each document's plain secrets, counted and digested, and its spans with those under encodings as well.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
+    scanned = secret_scan.find_secrets(read_documents(spark, data_dir), with_names=True)
+    found = scanned.selectExpr("doc_id", "secrets AS spans")
     return _span_report(found, lambda span: span["layers"] == "", secret_scan.DETECTORS, "n_encoded")
 
 
