@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import T0
+from wickmill.operators import revisions
 from wickmill.operators.bars import finished_bars
 from wickmill.operators.ordered import fold_before, time_block, total, trailing, with_nearby
-from wickmill.operators.revisions import accepted_minutes
+from wickmill.operators.revisions import accepted_minutes, measured_blocks
 from wickmill.plans import audits, bars, ingest, research
 from wickmill.schemas import MINUTE_MEASURES, SERIES
 from wickmill.session import configured
+from wickmill.sources.replay import Replay
 
 # What a cluster sees when nothing is small enough to broadcast or to merge into one task.
 LARGE_DATA = {
@@ -39,6 +41,36 @@ def test_a_minute_with_half_of_all_arrivals_is_split_across_tasks(spark):
         assert "skew=true" in executed_plan(finished_bars(accepted_minutes(arrivals)))
 
 
+def test_measured_arrivals_are_shuffled_and_sorted_once(spark):
+    arrivals = made_up_arrivals(spark, "id div 3")
+    with measured_blocks(arrivals) as blocks:
+        physical = executed_plan(accepted_minutes(arrivals, blocks))
+    assert physical.count("+- Exchange") == physical.count(" Sort [") == 1
+
+
+def test_a_crowded_block_is_still_split_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "CROWDED_ROWS", 50_000)
+    arrivals = made_up_arrivals(spark, "if(id < 60000, 0, id div 100)")
+    with configured(spark, LARGE_DATA), measured_blocks(arrivals) as blocks:
+        minutes = accepted_minutes(arrivals, blocks._replace(table=F.broadcast(blocks.table)))
+        assert "skew=true" in executed_plan(minutes)
+
+
+def test_a_table_with_a_split_per_core_is_replayed_without_a_shuffle(spark):
+    rows = spark.range(0, 9000, 1, spark.sparkContext.defaultParallelism).toDF("seq")
+    replay, files = Replay("seq", [3000, 6000], live_messages=rows), []
+    while replay.deliver():
+        pass
+
+    def note_files(batch, _):
+        files.extend(batch.groupBy("file_path").agg(F.min("seq"), F.max("seq"), F.count("*")).collect())
+
+    landed = replay.stream("live_messages").select("_metadata.file_path", "seq")
+    landed.writeStream.trigger(availableNow=True).foreachBatch(note_files).start().awaitTermination()
+    assert sum(count for *_, count in files) == 9000
+    assert all(last - first + 1 == count and first // 3000 == last // 3000 for _, first, last, count in files)
+
+
 @pytest.mark.parametrize(
     "operator",
     [

@@ -10,7 +10,7 @@ The private helpers return SQL text over a column named ``payload``.
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickmill.functions.naming import QUOTE_ASSET
@@ -148,35 +148,48 @@ def _any_message() -> str:
     return _let("data", f"{message}.data", _let("texts", f"array({texts})", result))
 
 
-def _decode(usual: str, from_groups: str, otherwise: str) -> Column:
-    """The struct ``from_groups`` where the payload matches ``usual``, else the struct ``otherwise``, as columns.
+def _decode(rows: DataFrame, usual: str, first_measure: int, otherwise: str, **from_groups: str) -> DataFrame:
+    """Add columns ``from_groups`` where the payload matches ``usual``, else the fields of the struct ``otherwise``.
 
-    The result is a generator of one row. Filters cannot be pushed through it, so none repeats the parsing.
+    A usual payload is dropped once it is taken apart, which happens in generated code. The others are parsed in a
+    generator of one row. Filters cannot be pushed through it, so none repeats the parsing.
     """
     listed = ",".join(f"${group}" for group in range(1, usual.count("(") - usual.count("(?:") + 1))
     groups = rf"split(regexp_replace(payload, r'\A(?:{usual}\z|(?s:.*+))', '{listed}'), ',')"
-    decoded = _let("groups", groups, f"if(groups[0] != '', {from_groups}, {otherwise})")
-    return F.expr(f"inline(array({decoded}))")
+    sources = {name: (value, f"_other.{name}") for name, value in from_groups.items()}
+    for index, name in enumerate(MINUTE_MEASURES):
+        texts = f"_groups[{first_measure + index}]", f"get(_other.measures, {index})"
+        sources[name] = tuple(f"try_cast({text} AS double)" for text in texts)
+    is_usual = "_groups[0] != ''"
+    matched = {name: F.expr(f"if({is_usual}, {value}, NULL)") for name, (value, _) in sources.items()}
+    merged = {name: F.expr(f"if(_is_usual, {name}, {value})") for name, (_, value) in sources.items()}
+    return (
+        rows.withColumn("_groups", F.expr(groups))
+        .withColumns({**matched, "_is_usual": F.expr(is_usual), "payload": F.expr(f"if({is_usual}, NULL, payload)")})
+        .selectExpr("*", f"explode(array(if(_is_usual, NULL, {otherwise}))) AS _other")
+        .withColumns({**merged, "fault": F.col("_other.fault")})
+        .drop("_groups", "_is_usual", "_other")
+    )
 
 
-def decode_row() -> Column:
-    """The columns of a history payload: its ``fault`` if unreadable, ``open_ms`` and the nine ``measures`` as text."""
-    usual = _struct(fault="string(NULL)", open_ms="bigint(groups[0])", measures="slice(groups, 2, 9)")
-    return _decode(_USUAL_ROW, usual, _any_row())
+def decode_rows(rows: DataFrame) -> DataFrame:
+    """Add the columns of each history payload: its ``fault`` if unreadable, ``open_ms`` and the nine measures."""
+    return _decode(rows, _USUAL_ROW, 1, _any_row(), open_ms="bigint(_groups[0])")
 
 
-def decode_message() -> Column:
-    """Like ``decode_row`` for a live payload, with its ``event``, ``sent_ms``, ``symbol`` and ``is_final``."""
-    usual = _struct(
-        fault="string(NULL)",
+def decode_messages(messages: DataFrame) -> DataFrame:
+    """Like ``decode_rows`` for live payloads, with their ``event``, ``sent_ms``, ``symbol`` and ``is_final``."""
+    return _decode(
+        messages,
+        _USUAL_MESSAGE,
+        3,
+        _any_message(),
         event=f"'{BAR_EVENT}'",
-        sent_ms="bigint(groups[0])",
-        symbol="groups[1]",
-        open_ms="bigint(groups[2])",
-        measures="slice(groups, 4, 9)",
-        is_final="groups[12] = 'true'",
+        sent_ms="bigint(_groups[0])",
+        symbol="_groups[1]",
+        open_ms="bigint(_groups[2])",
+        is_final="_groups[12] = 'true'",
     )
-    return _decode(_USUAL_MESSAGE, usual, _any_message())
 
 
 def leading_integer() -> Column:

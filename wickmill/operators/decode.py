@@ -13,13 +13,13 @@ from wickmill.schemas import ARRIVAL_ORDER, MINUTE_MEASURES, SERIES_TIME
 
 FATAL_KINDS = ("error", "unreadable")
 ARRIVAL_COLUMNS = (*SERIES_TIME, *ARRIVAL_ORDER, "origin", *MINUTE_MEASURES)
-_PARSED_COLUMNS = (*ARRIVAL_COLUMNS, "run_id", "kind", "reason", "payload")
+PARSED_COLUMNS = (*ARRIVAL_COLUMNS, "run_id", "kind", "reason", "payload")
 
 
 def _with_bar(decoded: DataFrame) -> DataFrame:
     """Turn wire values into a minute bar, and keep only the payloads that have a ``reason`` to be set aside."""
-    measures = {name: finite(f"get(numbers, {index})") for index, name in enumerate(MINUTE_MEASURES)}
-    return decoded.withColumn("numbers", F.expr("try_cast(measures AS array<double>)")).withColumns(
+    measures = {name: finite(name) for name in MINUTE_MEASURES}
+    return decoded.withColumns(
         {"timestamp": floor_div("open_ms", 1000), "payload": F.expr("if(reason IS NULL, NULL, payload)"), **measures}
     )
 
@@ -30,10 +30,10 @@ def parse_history(rows: DataFrame, *extras: str) -> DataFrame:
     Bars have a timestamp and the nine measures, non-finite ones null. Only unreadable rows keep their
     ``payload``, along with a ``reason``. The columns named in ``extras`` are passed on.
     """
-    decoded = rows.select("*", payloads.decode_row()).withColumns(
+    decoded = payloads.decode_rows(rows).withColumns(
         {"origin": F.lit("history"), "kind": F.expr("if(fault IS NULL, 'bar', 'unreadable')"), "reason": F.col("fault")}
     )
-    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS, *extras)
+    return _with_bar(decoded).selectExpr(*PARSED_COLUMNS, *extras)
 
 
 def with_claimed_timestamp(rows: DataFrame) -> DataFrame:
@@ -52,10 +52,10 @@ def parse_live(messages: DataFrame) -> DataFrame:
     kind = f"""CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN event = '{payloads.BAR_EVENT}' THEN 'bar'
                     WHEN {is_error} THEN 'error' ELSE 'other' END"""
     reason = f"if({is_error}, 'the feed reported an error', fault)"
-    decoded = messages.select("*", payloads.decode_message()).withColumns(
+    decoded = payloads.decode_messages(messages).withColumns(
         {"origin": F.lit("live"), "pos": F.expr("0L"), "kind": F.expr(kind), "reason": F.expr(reason)}
     )
-    return _with_bar(decoded).selectExpr(*_PARSED_COLUMNS, "received_ms", "sent_ms", "is_final")
+    return _with_bar(decoded).selectExpr(*PARSED_COLUMNS, "received_ms", "sent_ms", "is_final")
 
 
 def bars_among(parsed: DataFrame) -> DataFrame:

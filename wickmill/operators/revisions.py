@@ -1,14 +1,23 @@
 """Which version of a minute or bar counts: last arrival wins, and lateness is judged per series."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickmill.functions.epochs import floor_div
 from wickmill.functions.numeric import all_finite, finite
 from wickmill.operators.joins import lookup
 from wickmill.operators.ordered import fold_after, greatest, least, time_block
-from wickmill.schemas import ARRIVAL_ORDER, BAR_MEASURES, MINUTE, MINUTE_MEASURES, SERIES, SERIES_TIME
+from wickmill.schemas import ARRIVAL_ORDER, BAR_MEASURES, HOUR, MINUTE, MINUTE_MEASURES, SERIES, SERIES_TIME
+from wickmill.scratch import summarized_table
+
+# The most arrivals of one block that are sorted together, about 50 MB.
+CROWDED_ROWS = 250_000
+_BLOCK_SECONDS = 4 * HOUR
+_BLOCK = (*SERIES, "_period")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -28,10 +37,13 @@ def clean_arrivals(arrivals: DataFrame, measures: Sequence[str] = MINUTE_MEASURE
     return arrivals.select(*SERIES_TIME, *ARRIVAL_ORDER, *(finite(name).alias(name) for name in measures))
 
 
+def _revision_order(arrivals: DataFrame) -> Sequence[str]:
+    return ("seq", "origin", "pos") if "origin" in arrivals.columns else ARRIVAL_ORDER
+
+
 def latest_minutes(arrivals: DataFrame) -> DataFrame:
     """The last arrival of each minute, late or not. Within one ``seq``, 'live' sorts after 'history' and wins."""
-    order = ("seq", "origin", "pos") if "origin" in arrivals.columns else ARRIVAL_ORDER
-    return keep_last(arrivals, SERIES_TIME, order)
+    return keep_last(arrivals, SERIES_TIME, _revision_order(arrivals))
 
 
 def with_lateness(arrivals: DataFrame) -> DataFrame:
@@ -54,9 +66,63 @@ def on_time(arrivals: DataFrame) -> DataFrame:
     return with_lateness(arrivals).where(~F.col("is_late")).drop("is_late")
 
 
-def accepted_minutes(arrivals: DataFrame) -> DataFrame:
-    """The minutes that a live collector ends up with: late rows dropped, then the last revision of each."""
-    return latest_minutes(on_time(arrivals))
+class Blocks(NamedTuple):
+    """A ``table`` with a row per series and block of a few hours, and the number of arrivals in the ``largest``."""
+
+    table: DataFrame
+    largest: int
+
+
+def _in_blocks(arrivals: DataFrame) -> DataFrame:
+    return arrivals.withColumn("_period", floor_div("timestamp", _BLOCK_SECONDS))
+
+
+def _after(seq: Column, deadline: Column) -> Column:
+    return (seq > deadline).eqNullSafe(True)
+
+
+@contextmanager
+def measured_blocks(arrivals: DataFrame) -> Iterator[Blocks]:
+    """For ``accepted_minutes``: each block's size, the deadline that later ones set, and its series' newest minute."""
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("_period"))
+    blocks = _in_blocks(arrivals).groupBy(*_BLOCK).agg(
+        F.count("*").alias("_arrivals"),
+        F.min(F.min("seq")).over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("_deadline"),
+        F.max(F.max("timestamp")).over(backwards.rowsBetween(Window.unboundedPreceding, 0)).alias("_newest"),
+    )
+    with summarized_table(blocks, largest=F.max("_arrivals")) as (table, summary):
+        yield Blocks(table, summary["largest"] or 0)
+
+
+def _accepted_within_blocks(arrivals: DataFrame) -> DataFrame:
+    """Read from the last minute and revision backwards, a row is late if a lower ``seq`` stands before it.
+
+    A minute's late rows therefore come first, and the one after them counts. The digest gives the sort a cheap prefix.
+    """
+    ranked = ("timestamp", *_revision_order(arrivals))
+    ties = (name for name in arrivals.columns if name not in (*_BLOCK, *ranked))
+    backwards = Window.partitionBy("_digest", *_BLOCK).orderBy(*map(F.desc, (*ranked, *ties)))
+    deadline = F.min("seq").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    opens_minute = ~F.lag("timestamp").over(backwards).eqNullSafe(F.col("timestamp"))
+    counts = ~_after(F.col("seq"), deadline) & (opens_minute | _after(F.lag("seq").over(backwards), deadline))
+    keyed = arrivals.withColumn("_digest", F.xxhash64(*_BLOCK))
+    return keyed.withColumn("_counts", counts).where("_counts").select(*arrivals.columns)
+
+
+def accepted_minutes(arrivals: DataFrame, blocks: Blocks | None = None) -> DataFrame:
+    """The minutes that a live collector ends up with: late rows dropped, then the last revision of each.
+
+    Given the arrivals' ``measured_blocks``, the same rows take one shuffle and one sort. Only blocks too crowded for
+    one task are then joined with a deadline for every minute, which can split even a single minute over many tasks.
+    """
+    if blocks is None:
+        return latest_minutes(on_time(arrivals))
+    placed = lookup(_in_blocks(arrivals), blocks.table, _BLOCK).where(~_after(F.col("seq"), F.col("_deadline")))
+    is_crowded, columns = F.col("_arrivals") > CROWDED_ROWS, (*arrivals.columns, "_newest")
+    minutes = _accepted_within_blocks(placed.where(~is_crowded).select(*columns, "_period")).select(*columns)
+    if blocks.largest > CROWDED_ROWS:
+        minutes = minutes.union(accepted_minutes(placed.where(is_crowded).select(*columns)).select(*columns))
+    return minutes.withColumnRenamed("_newest", "newest")
 
 
 def newest_timestamps(rows: DataFrame) -> DataFrame:

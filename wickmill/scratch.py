@@ -25,9 +25,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnedFolder:
     return folder
 
 
-def write_table(rows: DataFrame, folder: Folder) -> DataFrame:
+def write_table(rows: DataFrame, folder: Folder, **options: str) -> DataFrame:
     """Write rows as a new Parquet table and return them read back. An existing table is an error."""
-    rows.write.parquet(folder.path)
+    rows.write.options(**options).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
@@ -37,21 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_table(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the length of the block, so that a stream leaves nothing behind."""
     folder = Folder(rows.sparkSession, _shared_root(rows.sparkSession)).new_child("wickmill_batch")
     try:
-        yield write_table(rows, folder)
+        yield write_table(rows, folder, **options)
     finally:
         folder.remove()
 
 
 @contextmanager
 def summarized_table(rows: DataFrame, /, **aggregates: Column) -> Iterator[tuple[DataFrame, dict]]:
-    """A ``temporary_table``, and aggregates of it that are taken during the write instead of by another job."""
+    """A ``temporary_table``, and aggregates of it that are taken during the write instead of by another job.
+
+    Numbers are stored without dictionaries, which take longer to build than the table's few reads would gain.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    with temporary_table(observed) as table:
+    numbers = (name for name, kind in rows.dtypes if kind in ("bigint", "double"))
+    with temporary_table(observed, **{f"parquet.enable.dictionary#{name}": "false" for name in numbers}) as table:
         yield table, observation.get
 
 

@@ -9,17 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.operators.ordered import range_cuts
 from wickmill.scratch import scratch_folder
-from wickmill.session import run_together
+from wickmill.session import configured, run_together
 from wickmill.sources.landing import read_inbox
 from wickmill.sources.tables import spread
 
+# Row groups of the size of Spark's smallest split, and no attempt at a dictionary of payloads, which hardly repeat.
+_FILE_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary#payload": False}
+
 
 class Replay:
     """Lands the rows of ``tables`` in inboxes, in up to ``deliveries`` consecutive ranges of ``order``.
 
     The first table's quantiles cut all of them, so rows with the same ``order`` always arrive together. Instead
     of their number, ``deliveries`` may give the values at which the second and later ones start.
-    Each delivery is written in parallel, as a file or more per core, and becomes one micro-batch.
+    Each delivery becomes one micro-batch. A table with enough splits is copied in one pass, neither shuffled nor
+    sorted. Its row groups are small, so all cores can read a delivery however few files it has.
     """
 
     def __init__(self, order: str, deliveries: int | Sequence[float] = 3, **tables: DataFrame):
@@ -31,11 +35,14 @@ class Replay:
         delivery = sum((F.when(F.col(order) >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
         def stage(name: str) -> None:
-            numbered = spread(tables[name], len(self._waiting)).withColumn("delivery", delivery)
-            numbered.write.parquet((self._folder / f"staged/{name}").path, partitionBy="delivery")
+            numbered = spread(tables[name], splits_per_core=0.5).withColumn("delivery", delivery)
+            writer = numbered.write.options(**_FILE_OPTIONS)
+            writer.parquet((self._folder / f"staged/{name}").path, partitionBy="delivery")
             (self._folder / f"inbox/{name}").create()
 
-        run_together(leading.sparkSession, (partial(stage, name) for name in tables))
+        # A task that reaches this many open files sorts the rest of its rows.
+        with configured(leading.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(len(cuts) + 2)}):
+            run_together(leading.sparkSession, (partial(stage, name) for name in tables))
 
     def stream(self, table: str) -> DataFrame:
         """The stream on which one of the tables arrives."""

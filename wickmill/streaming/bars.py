@@ -11,7 +11,14 @@ from wickmill.functions.epochs import bucket_start
 from wickmill.operators.bars import finished, labelled, roll_up, unfinished_minutes
 from wickmill.operators.decode import ARRIVAL_COLUMNS, parse_live
 from wickmill.operators.joins import lookup, union_all
-from wickmill.operators.revisions import accepted_minutes, clean_arrivals, keep_last, newest_timestamps
+from wickmill.operators.revisions import (
+    Blocks,
+    accepted_minutes,
+    clean_arrivals,
+    keep_last,
+    measured_blocks,
+    newest_timestamps,
+)
 from wickmill.schemas import BAR_SCHEMA, FIVE_MINUTES, HOUR, INTERVALS, MINUTE_MEASURES, SERIES, SERIES_TIME, doubles
 from wickmill.scratch import summarized_table
 from wickmill.session import run_together
@@ -59,6 +66,7 @@ class BarBuilder:
     def advance(self, arrivals: DataFrame, batch_id: int, store: Callable[[DataFrame], object]) -> None:
         """Take in one batch of decoded arrivals and, if it closes any bucket, ``store`` the bars that it finishes."""
         carried = self._newest.before(batch_id).drop("batch_id").withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS))
+        offered = union_all([arrivals, carried])
         is_closed, in_closed_hour = (F.col("timestamp") < bucket_start("newest", span) for span in (FIVE_MINUTES, HOUR))
 
         def release(minutes: DataFrame) -> None:
@@ -71,11 +79,13 @@ class BarBuilder:
             buckets = roll_up(needed, INTERVALS.values(), dealt_with=F.bool_and("dealt_with"))
             store(labelled(finished(buckets.where("NOT dealt_with"))))
 
-        is_changed = (F.col("seq") != BEFORE_ALL_ARRIVALS) | F.expr("timestamp < newest")
-        changed = accepted_minutes(union_all([arrivals, carried])).where(is_changed)
+        def changed(blocks: Blocks) -> DataFrame:
+            is_changed = (F.col("seq") != BEFORE_ALL_ARRIVALS) | F.expr("timestamp < newest")
+            return accepted_minutes(offered, blocks).where(is_changed).select(*_MINUTE_COLUMNS, "newest")
+
         events = {"moves_on": F.expr("timestamp < newest"), "closes": is_closed, "ends_hour": in_closed_hour}
         summary = {"changes": F.count("*")} | {name: F.bool_or(event) for name, event in events.items()}
-        with summarized_table(changed.select(*_MINUTE_COLUMNS, "newest"), **summary) as (minutes, some_series):
+        with measured_blocks(offered) as blocks, summarized_table(changed(blocks), **summary) as (minutes, some_series):
             newest = minutes.where("timestamp = newest").selectExpr(*_MINUTE_COLUMNS, f"{batch_id}L AS batch_id")
             steps = [partial(release, minutes)] if some_series["closes"] else []
             steps += [partial(self._newest.append, newest, batch_id)] if some_series["changes"] else []

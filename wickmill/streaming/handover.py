@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickmill.folders import Folder
 from wickmill.functions.epochs import bucket_start, interval_seconds
-from wickmill.operators.decode import ARRIVAL_COLUMNS, parse_history, parse_live, rejects_among
+from wickmill.operators.decode import ARRIVAL_COLUMNS, PARSED_COLUMNS, parse_history, parse_live, rejects_among
 from wickmill.operators.joins import lookup, union_all
 from wickmill.schemas import BAR_KEY, FIVE_MINUTES, INTERVALS, QUARANTINE_SCHEMA, SERIES, SERIES_INTERVAL
 from wickmill.scratch import summarized_table
@@ -54,7 +54,8 @@ class TwoFeedJob(MicroBatchJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         waiting = self.barrier.held() if self.barrier.is_holding() else None
         for part in self._admission.parts(batch, batch_id, waiting):
-            with summarized_table(self.intake_of(part.live, part.history), rejects=F.count("reason")) as (parsed, some):
+            needed = self.intake_of(part.live, part.history).select(*PARSED_COLUMNS)
+            with summarized_table(needed, rejects=F.count("reason")) as (parsed, some):
                 steps = [partial(self._take_in, parsed, part, some["rejects"] > 0)]
                 if some["rejects"]:
                     steps.append(partial(self.quarantine.append, rejects_among(parsed), part.step))
