Read held messages only when a gate can open

Symptom: stream_handover_barrier read the whole backlog of held messages up to five times in every trigger, even in one that could release nothing.
Evidence: In the event log at sf0.1, the first history delivery scanned all 99k held rows to size the batch, to set the gates, to expire folders and twice to build bars.
Fix: The held log's manifest bounds the batch size, gates that cannot open stand for the rows behind them, and the remaining scans get a seq range that Parquet can skip by. Parts without live files no longer look for first messages.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1468 -> 1977 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.63 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6336 -> 4446 s, shuffle 9.69 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 58.67 -> 40.23 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 495 -> 495 MB; with hot keys, at 1 GB of input CPU 1482 -> 1201 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 5.64 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -57,6 +57,10 @@ class DeltaLog:
         """The folders that hold the rows."""
         return [self.folder / name for name in self._manifest().after]
 
+    def size(self) -> int:
+        """The number of rows in those folders, before any are combined. None is read."""
+        return sum(self._manifest().after.values())
+
     def read(self) -> DataFrame:
         """The rows now. They stay readable through the next batch, but perhaps no longer."""
         return self._combine(self._read(self._manifest().after))

@@ -42,6 +42,13 @@ class Part(NamedTuple):
     landed: Landed
 
 
+class Waiting(NamedTuple):
+    """The ``rows`` that are held from earlier triggers, and a bound on their number that took no scan."""
+
+    rows: DataFrame
+    at_most: int
+
+
 def declare_landed(notices: Folder, through: int = LAST_SEQ) -> None:
     """Tell a job, running or not, that neither feed will land anything more up to a ``seq``, by default ever."""
     notice = notices.spark.range(0, 1, 1, 1).select(F.lit(through).cast("long").alias("seq"))
@@ -64,7 +71,7 @@ class Admission:
     def __init__(self, progress: Folder, batch_rows: int = BATCH_ROWS):
         self._folder, self._batch_rows = progress / "admitted", batch_rows
 
-    def parts(self, batch: DataFrame, batch_id: int, waiting: DataFrame | None = None) -> Iterator[Part]:
+    def parts(self, batch: DataFrame, batch_id: int, waiting: Waiting | None = None) -> Iterator[Part]:
         """The parts that are still to do, in order. Asking for the next one commits the one before.
 
         A replayed trigger is cut as it was the first time. Rows ``waiting`` from earlier triggers count towards the
@@ -81,7 +88,7 @@ class Admission:
                 yield Part(batch_id * _STEPS_PER_TRIGGER + number, *feeds, end - 1, Landed(*plan["landed"]))
                 trigger.mark(f"_DONE_{number}")
 
-    def _planned(self, batch: DataFrame, batch_id: int, files: Sequence[Row], waiting: DataFrame | None) -> Folder:
+    def _planned(self, batch: DataFrame, batch_id: int, files: Sequence[Row], waiting: Waiting | None) -> Folder:
         name, earlier = f"{batch_id:012}", self._folder.marked_children(_PLAN)
         if earlier and earlier[-1].name.startswith(name):
             return earlier[-1]
@@ -91,8 +98,8 @@ class Admission:
             for origin, through in zip(_FEEDS, known)
         ]
         rows, backlog = sum(file.rows for file in files), batch.where("origin != 'notice'").select("seq")
-        if waiting is not None:
-            rows, backlog = rows + waiting.count(), backlog.union(waiting.select("seq"))
+        if waiting and rows + waiting.at_most > self._batch_rows:
+            rows, backlog = rows + waiting.rows.count(), backlog.union(waiting.rows.select("seq"))
         measured = range_cuts(backlog, "seq", min(-(-rows // self._batch_rows), _STEPS_PER_TRIGGER))
         cuts = [int(cut) for cut in measured if FIRST_SEQ < cut <= LAST_SEQ]
         trigger = self._folder.new_child(name)

@@ -19,7 +19,7 @@ from wickmill.operators.joins import lookup, union_all
 from wickmill.schemas import MINUTE, MINUTE_SCHEMA, SERIES
 from wickmill.session import run_together
 from wickmill.sources.deltas import DeltaLog
-from wickmill.streaming.admission import Part
+from wickmill.streaming.admission import Part, Waiting
 
 _RUN_SERIES = ("run_id", *SERIES)
 _HELD = f"{MINUTE_SCHEMA}, origin string, run_id long, resume_point long, held_at long"
@@ -51,8 +51,18 @@ def _behind(gates: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup(rows, gates, SERIES).where("seq >= closed_at").drop("closed_at")
 
 
+def _released(gates: DataFrame, rows: DataFrame, limit: int) -> DataFrame:
+    """The gates stop whatever lies beyond ``limit``, but only a plain filter reaches the scan."""
+    due = rows.where((F.col("seq") <= limit) | F.isnull("seq") | F.isnull("market"))
+    return lookup(due, gates, SERIES, "left").where("closed_at IS NULL OR seq < closed_at")
+
+
 class Barrier:
-    """Passes arrivals on in each series' ``seq`` order. A waiting row is written once, however long it waits."""
+    """Passes arrivals on in each series' ``seq`` order. A waiting row is written once, however long it waits.
+
+    Waiting rows are read only by a step that may open a gate, and then by ranges of ``seq``. The feeds land in that
+    order, so Parquet's statistics let a scan pass over the rest.
+    """
 
     def __init__(self, progress: Folder, wait: Wait):
         self._wait = wait
@@ -67,6 +77,10 @@ class Barrier:
         """The arrivals that are waiting, with the time since when (``held_at``)."""
         return _behind(self._gates.read(), self._held.read())
 
+    def waiting(self) -> Waiting | None:
+        """What is ``held``, if anything, for sizing the parts that may release it."""
+        return Waiting(self.held(), self._held.size()) if self.is_holding() else None
+
     def pass_on(self, arrivals: DataFrame, part: Part, consume: Callable[[DataFrame], object]) -> None:
         """Let ``consume`` have what may go on, of a part's arrivals and of those that were waiting.
 
@@ -77,20 +91,34 @@ class Barrier:
         if self._wait == NO_WAIT and not self.is_holding() and self._gates.last_batch() < step:
             consume(arrivals.select(*ARRIVAL_COLUMNS))
             return
+        # The gates that a replay finds saved may stem from another ``Wait``.
+        by_feeds = self._wait.for_both_feeds and self._gates.last_batch() < step
+        limit = min(part.last_seq, *part.landed) if by_feeds else part.last_seq
         new = arrivals.selectExpr(*ARRIVAL_COLUMNS, "run_id", "resume_point", f"{now}L AS held_at")
-        offered = new.unionByName(_behind(self._gates.before(step), self._held.before(step)))
-        self._gates.replace(self._closed_gates(offered, part, now), step)
+        earlier = self._gates.before(step)
+        first = earlier.orderBy("closed_at").first()
+        may_open = first is not None and first.closed_at <= limit
+        if may_open:
+            held = self._held.before(step).where(F.col("seq") >= first.closed_at)
+            offered = contenders = new.unionByName(_behind(earlier, held))
+        else:
+            # Each gate is at the first of the rows behind it, so it can stand for them all.
+            offered, contenders = new, union_all([new, earlier.dropna().withColumnRenamed("closed_at", "seq")])
+        self._gates.replace(self._closed_gates(contenders, part, limit, now), step)
         gates = self._gates.read()
-        released = lookup(offered, gates, SERIES, "left").where("closed_at IS NULL OR seq < closed_at")
+
+        def kept(rows: DataFrame) -> DataFrame:
+            return _behind(gates, rows.where(F.col("seq") > limit) if by_feeds else rows)
+
+        released = _released(gates, offered, limit)
         steps = [partial(consume, released.select(*ARRIVAL_COLUMNS))]
         if self.is_holding() or self._held.parts():
-            steps.append(partial(self._held.append, _behind(gates, new), step, partial(_behind, gates), sweep=True))
+            steps.append(partial(self._held.append, kept(new), step, kept, sweep=may_open))
         if not self._wait.for_both_feeds:
             steps.append(partial(self._reach.append, _reach(released.withColumnRenamed("timestamp", "reach")), step))
         run_together(arrivals.sparkSession, steps)
 
-    def _closed_gates(self, offered: DataFrame, part: Part, now: int) -> DataFrame:
-        limit = min(part.last_seq, *part.landed) if self._wait.for_both_feeds else part.last_seq
+    def _closed_gates(self, offered: DataFrame, part: Part, limit: int, now: int) -> DataFrame:
         causes = [offered.where(F.col("seq") > limit).select(*SERIES, "seq")]
         if self._wait.seconds and not self._wait.for_both_feeds:
             is_expected = (F.col("seq") > part.landed.history) & (F.col("held_at") > now - self._wait.seconds)

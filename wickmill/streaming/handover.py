@@ -52,8 +52,7 @@ class TwoFeedJob(MicroBatchJob):
         return union_all([parse_live(live), parse_history(reject_unplaced(history))])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self.barrier.held() if self.barrier.is_holding() else None
-        for part in self._admission.parts(batch, batch_id, waiting):
+        for part in self._admission.parts(batch, batch_id, self.barrier.waiting()):
             needed = self.intake_of(part.live, part.history).select(*PARSED_COLUMNS)
             with summarized_table(needed, rejects=F.count("reason")) as (parsed, some):
                 steps = [partial(self._take_in, parsed, part, some["rejects"] > 0)]
@@ -127,7 +126,7 @@ class HandoverStream(TwoFeedJob):
     def _offer(self, arrivals: DataFrame, part: Part, build: Callable[[DataFrame], None]) -> None:
         note_first = partial(self._first.append, _first_messages(arrivals.where("origin = 'live'")), part.step)
         pass_on = partial(self.barrier.pass_on, arrivals.withColumn("resume_point", F.expr("0L")), part, build)
-        run_together(self.folder.spark, [pass_on, note_first])
+        run_together(self.folder.spark, [pass_on, note_first] if part.live.inputFiles() else [pass_on])
 
     def _store(self, bars: DataFrame) -> None:
         self.warehouse.append(bars)
