@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,8 +69,10 @@ class Collector(TwoFeedJob):
         self._markets = validated_markets(settings)
         self.warehouse = Warehouse(destination, self._markets)
         self.warehouse.recover()
-        self.cursors = materialize(recover_cursors(settings, self.warehouse.ends()))
-        digest = self.cursors.agg(F.bit_xor(F.xxhash64(*SERIES_INTERVAL))).first()[0] or 0
+        self._last_load = self.warehouse.last_load()
+        cursors, written = recover_cursors(settings, self.warehouse.ends()), Observation()
+        self.cursors = materialize(cursors.observe(written, F.bit_xor(F.xxhash64(*SERIES_INTERVAL)).alias("digest")))
+        digest = written.get["digest"] or 0
         own_folder = destination / "collectors" / f"{digest % 2**64:016x}"
         super().__init__(own_folder, notices_of(destination, self._markets), wait, batch_rows)
         starts = self.warehouse.runs.of("_".join(["of", *self._markets]))
@@ -92,8 +94,9 @@ class Collector(TwoFeedJob):
         return union_all([parse_live(live.where(self._is_ours())), parse_history(wanted)])
 
     def appended(self) -> DataFrame:
-        """The bars that the warehouse has gained since this collector took its cursors."""
-        return after_cursor(self.warehouse.read(), self.cursors).selectExpr(*BAR_KEY, *BAR_MEASURES)
+        """The bars appended since this collector took its cursors. The scan skips the row groups of earlier loads."""
+        later = self.warehouse.read().where(F.col("load_id") > self._last_load)
+        return after_cursor(later, self.cursors).selectExpr(*BAR_KEY, *BAR_MEASURES)
 
     def writes(self) -> DataFrame:
         """The rows of the warehouse's write log that this start is responsible for."""

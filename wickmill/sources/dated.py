@@ -12,7 +12,8 @@ from collections.abc import Callable, Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from wickmill.folders import Folder, read_folders
 from wickmill.functions.epochs import utc_date
@@ -52,11 +53,14 @@ class DatedTable:
         self.folder, self._schema = folder, schema
         self._index = Ledger(folder / _COMPACTED / "_index")
 
-    def append(self, rows: DataFrame, mode: str = "append") -> None:
+    def append(self, rows: DataFrame, mode: str = "append", counted: Observation | None = None) -> None:
+        """``counted`` gets the number of ``rows``. It is taken after the shuffle, where a rerun task counts once."""
+        dealt = rows.hint("rebalance", "bar_date")
+        if counted is not None:
+            dealt = dealt.observe(counted, F.count("*").alias("rows"))
         # With an attempt number of its own, this write cannot commit task output left by a killed one.
         attempt = {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
-        writer = rows.hint("rebalance", "bar_date").write.options(**attempt)
-        writer.parquet(self.folder.path, mode=mode, partitionBy="bar_date")
+        dealt.write.options(**attempt).parquet(self.folder.path, mode=mode, partitionBy="bar_date")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows or, without listing any others, those of some dates."""

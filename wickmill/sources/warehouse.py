@@ -133,6 +133,10 @@ class Warehouse:
             return empty_frame(self.folder.spark, _TABLE_END)
         return union_all(map(self._ends_of, self.markets))
 
+    def last_load(self) -> int:
+        """An id that every later append to any of ``markets`` will exceed."""
+        return min((index.last_batch() for index in self._ends.values()), default=-1)
+
     def stored(self, interval: str) -> DataFrame:
         """One interval's bars of both markets, with the columns of a ``stored_bars`` input table."""
         bars = self.read().where(F.col("bar_interval") == interval)
@@ -197,7 +201,7 @@ class Warehouse:
             if not self._is_indexed(market):
                 self.reindex(market)
             for entry in self._unfinished(market, _STAGED):
-                self._publish(entry, _staged_shares(entry), [market])
+                self._publish(entry, _staged_shares(entry), [market], resumed=True)
 
     def reindex(self, market: str) -> None:
         """Build a market's index of ``ends`` anew from a scan, as is needed after its files were changed by hand."""
@@ -251,9 +255,9 @@ class Warehouse:
         arrived = (self._bars(market, share.interval, share.dates) for share in shares)
         return table_ends(union_all([index.before(shares[0].load_id), *arrived]))
 
-    def _publish(self, entry: Folder, shares: list[_Share], markets: Sequence[str]) -> None:
+    def _publish(self, entry: Folder, shares: list[_Share], markets: Sequence[str], resumed: bool = False) -> None:
         load, own = entry.read_parquet(_JOURNALLED), [share for share in shares if share.market in markets]
-        steps = [partial(self._append_missing, load, share) for share in own]
+        steps = [partial(self._append_missing, load, share, resumed) for share in own]
         steps += [partial(self._index, load, *each) for each in {(share.market, share.load_id) for share in own}]
         run_together(self.folder.spark, steps)
         for market in markets:
@@ -265,21 +269,29 @@ class Warehouse:
         own = bars.where((F.col("market") == market) & F.col("bar_interval").isin(*INTERVALS))
         index.append(table_ends(own), load_id if load_id >= (last := index.last_batch()) else last + 1)
 
-    def _append_missing(self, load: DataFrame, share: _Share) -> None:
-        """To find what is already there, only the load's own dates are listed, and only their keys are read."""
+    def _append_missing(self, load: DataFrame, share: _Share, resumed: bool) -> None:
+        """To find what is already there, only the load's own dates are listed, and only their keys are read.
+
+        The write counts its bars for the log. Only a ``resumed`` load, which may have added some before, is read back.
+        """
         key, target = ["timestamp", "symbol"], (share.market, share.interval)
         table = self.table(*target)
         held = table.read(share.dates).where(f"timestamp >= {share.first_timestamp}").select(*key).distinct()
-        self._write(bound_for(load, *target).join(held, key, "left_anti"), *target, "append")
-        if share.run_id is not None:
-            written = table.read(share.dates).where(f"load_id = {share.load_id}")
-            entry = written.selectExpr(
-                f"{share.run_id}L AS run_id",
-                f"{int(time.time())}L AS ping_at",
-                f"'{TABLE_NAMES[target]}' AS target_table",
-                "count(*) AS bar_count",
-            )
-            self.writes.of(TABLE_NAMES[target]).append(entry.where("bar_count > 0"), share.load_id)
-
-    def _write(self, bars: DataFrame, market: str, interval: str, mode: str) -> None:
-        self.table(market, interval).append(as_stored(bars, interval), mode)
+        missing = bound_for(load, *target).join(held, key, "left_anti")
+        if share.run_id is None:
+            self._write(missing, *target, "append")
+            return
+        self._write(missing, *target, "append", counted := Observation())
+        added = table.read(share.dates).where(f"load_id = {share.load_id}").count() if resumed else counted.get["rows"]
+        entry = self.folder.spark.range(0, 1, 1, 1).selectExpr(
+            f"{share.run_id}L AS run_id",
+            f"{int(time.time())}L AS ping_at",
+            f"'{TABLE_NAMES[target]}' AS target_table",
+            f"{added}L AS bar_count",
+        )
+        self.writes.of(TABLE_NAMES[target]).append(entry.where("bar_count > 0"), share.load_id)
+
+    def _write(
+        self, bars: DataFrame, market: str, interval: str, mode: str, counted: Observation | None = None
+    ) -> None:
+        self.table(market, interval).append(as_stored(bars, interval), mode, counted)
