@@ -52,16 +52,22 @@ class TwoFeedJob(MicroBatchJob):
         return union_all([parse_live(live), parse_history(reject_unplaced(history))])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        counts = {"rejects": F.count("reason"), "live_rejects": F.expr("count(if(origin = 'live', reason, NULL))")}
         for part in self._admission.parts(batch, batch_id, self.barrier.waiting()):
             needed = self.intake_of(part.live, part.history).select(*PARSED_COLUMNS)
-            with summarized_table(needed, rejects=F.count("reason")) as (parsed, some):
-                steps = [partial(self._take_in, parsed, part, some["rejects"] > 0)]
-                if some["rejects"]:
-                    steps.append(partial(self.quarantine.append, rejects_among(parsed), part.step))
-                run_together(self.folder.spark, steps)
-
-    def _take_in(self, parsed: DataFrame, part: Part, has_rejects: bool) -> None:
-        arrivals = self.intake.take(parsed, part.step, has_rejects, (*ARRIVAL_COLUMNS, "run_id"))
+            with summarized_table(needed, **counts) as (parsed, some):
+                rejects = self._set_aside(parsed, part.step) if some["rejects"] else None
+                self._take_in(parsed, part, some["live_rejects"] > 0, rejects)
+
+    def _set_aside(self, parsed: DataFrame, step: int) -> DataFrame | None:
+        """Quarantine a part's rejects and return the folder's rows, unless the quarantine has had that step before."""
+        if self.quarantine.last_batch() >= step:
+            return None
+        self.quarantine.append(rejects_among(parsed), step)
+        return self.quarantine.parts()[-1].read_parquet(QUARANTINE_SCHEMA)
+
+    def _take_in(self, parsed: DataFrame, part: Part, stops_a_run: bool, rejects: DataFrame | None) -> None:
+        arrivals = self.intake.take(parsed, part.step, stops_a_run, (*ARRIVAL_COLUMNS, "run_id"), rejects)
         self._offer(arrivals, part, lambda released: self.builder.advance(released, part.step, self._store))
 
     @abstractmethod

@@ -49,12 +49,20 @@ class Intake:
         self._stops = CarriedState(progress / "stopped_runs", "run_id long, stop_seq long, stop_kind string")
 
     def take(
-        self, parsed: DataFrame, batch_id: int, has_rejects: bool = True, columns: Sequence[str] = ARRIVAL_COLUMNS
+        self,
+        parsed: DataFrame,
+        batch_id: int,
+        has_rejects: bool = True,
+        columns: Sequence[str] = ARRIVAL_COLUMNS,
+        rejects: DataFrame | None = None,
     ) -> DataFrame:
-        """The bars to act on among one batch of parsed payloads. One that is known to have no rejects stops no run."""
+        """The bars to act on among one batch of parsed payloads. One that is known to have no rejects stops no run.
+
+        Given a table that holds the batch's ``rejects``, the stops are found there instead of by a scan of the batch.
+        """
         stops = self._stops.before(batch_id)
         if has_rejects:
-            stops = self._stops.save(run_stops(parsed, stops), batch_id)
+            stops = self._stops.save(run_stops(parsed if rejects is None else rejects, stops), batch_id)
         return taken_bars(parsed, stops, columns)
 
     def stopped_runs(self) -> DataFrame:
